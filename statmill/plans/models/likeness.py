@@ -56,8 +56,9 @@ def series_clusters(
     """
     target = target or scratch_path(spark, "clusters")
     profiles = series_profiles(read_input(spark, data_dir, "observations"), start_year, end_year)
-    profiles, n_series = materialize_measuring(profiles, F.count("*"))
-    if n_series and clusters > 1:
+    profiles, shapes_differ = materialize_measuring(profiles, F.min("profile") != F.max("profile"))
+    # MLlib's k-means fails when it finds only one centre.
+    if shapes_differ and clusters > 1:
         features = profiles.withColumn("features", array_to_vector(F.col("profile")))
         kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=iterations, seed=seed)
         assigned = kmeans.fit(features).transform(features)

@@ -73,8 +73,8 @@ def merge_updates(
 def _in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut the updates by ``received_at`` into batches of about equal size."""
     second = since_epoch(F.col("received_at")).cast("bigint")
-    shares = [step / batches for step in range(1, batches)]
-    cuts = updates.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    shares = [step / batches for step in range(batches)]
+    cuts = updates.select(second.alias("second")).approxQuantile("second", shares, 0.01)[1:]
     for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         yield updates.where((second > start) & (second <= end))
 

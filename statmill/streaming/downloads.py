@@ -15,7 +15,7 @@ from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES, page_links
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, drain_into, read_stream
 from statmill.streaming.views import maintain_view
 
 FILE_STATE_SCHEMA = """
@@ -81,8 +81,7 @@ def stream_fetch_health(
             F.expr("sum(coalesce(size, 0)) AS total_bytes"),
         )
     )
-    drain(health, target, lambda batch, label: table.upsert(batch, label=label), "update")
-    return table.read()
+    return drain_into(health, target, table)
 
 
 def stream_missed_downloads(
@@ -116,7 +115,7 @@ def stream_missed_downloads(
         deadline = F.col("listed.listed_at") + F.make_dt_interval(mins=F.lit(limit_minutes))
         same_file = F.expr("listed.page_id = fetched.page_id AND listed.name = fetched.name")
         in_time = F.col("fetched.fetched_at").between(F.col("listed.listed_at"), deadline)
-        return listed.join(fetched, same_file & in_time, "left_anti")
+        return listed.join(fetched, same_file & in_time, "left_anti").distinct()
 
     events = listings.unionByName(deliveries, allowMissingColumns=True)
     alerts = KeyedTable(spark, f"{target}/alerts", LISTED_FILE, ALERT_SCHEMA)

@@ -14,7 +14,7 @@ from statmill.sources.responses import (
 from statmill.sources.snapshots import FEED, SNAPSHOT_ORDER, with_figures
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, drain, drain_into, read_stream
 
 RECORD_SCHEMA = """
     response_id bigint, position int, indicator string, country_code string,
@@ -63,5 +63,5 @@ def stream_current_figures(
         .agg(F.max(F.struct(*SNAPSHOT_ORDER, "body")).alias("newest"))
         .select(*FEED, "newest.*")
     )
-    drain(with_figures(newest), target, lambda batch, label: feeds.upsert(batch, label=label), "update")
-    return feeds.read().select(*FEED, F.explode("figures").alias("year", "value"), "object_key")
+    current = drain_into(with_figures(newest), target, feeds)
+    return current.select(*FEED, F.explode("figures").alias("year", "value"), "object_key")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from statmill.actions import cached
 from statmill.sources.inputs import input_path, read_input
 from statmill.storage import filesystem
-from statmill.storage.tables import Table
+from statmill.storage.tables import KeyedTable, Table
+
+BatchHandler = Callable[[DataFrame, str], None]
 
 DEFAULT_BATCHES = 3
 # A large backlog is cut into more batches than asked for, so that a failure repeats little work.
@@ -37,24 +39,38 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def drain(
-    stream: DataFrame, target: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> None:
-    """Call ``handle(batch, label)`` for each batch that has rows, until the stream has no more.
+def drain(stream: DataFrame, target: str, handle: BatchHandler) -> None:
+    """Call ``handle(batch, label)`` for each batch of new rows, until the stream has no more.
 
     The batch that was under way when a run stopped comes again with the same label. Passing that label
     to the tables' writes makes each of them happen once.
     """
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the whole batch, which a stateful stream needs even if all writes are skipped.
+    def handle_cached(batch: DataFrame, label: str) -> None:
         with cached(batch):
             if batch.count():
-                handle(batch, f"batch-{batch_id}")
+                handle(batch, label)
+
+    _run(stream, target, "append", handle_cached)
+
+
+def drain_into(aggregate: DataFrame, target: str, table: KeyedTable) -> DataFrame:
+    """Upsert the changed groups of a streaming aggregate into a table, and return the table's rows."""
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The stream's state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        table.upsert(batch, label=label)
+
+    _run(aggregate, target, "update", upsert)
+    return table.read()
+
 
+def _run(stream: DataFrame, target: str, mode: str, handle: BatchHandler) -> None:
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(handle_batch)
+        .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(availableNow=True)
         .start()
