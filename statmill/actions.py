@@ -20,10 +20,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute ``rows`` once for all actions inside the block, which is given their number.
+
+    Cached blocks that are lost with an executor are computed again.
+    """
     try:
-        yield rows
+        yield rows.persist().count()
     finally:
         rows.unpersist()

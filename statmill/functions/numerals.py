@@ -16,13 +16,19 @@ SUM_DECIMALS = 6
 STATISTIC_DECIMALS = 9
 
 
+def _as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def _spells(text: Column | str, grammar: str) -> Column:
     return F.trim(text).rlike(rf"\A(?:{grammar})\z")
 
 
 def is_integer(text: Column | str) -> Column:
     """Whether the text is ASCII digits with an optional sign."""
-    return _spells(text, INTEGER)
+    # Four bytes that cast to 1000 or more can only be digits. This spares most years the regex.
+    four_digits = (F.octet_length(text) == 4) & (_as_column(text).try_cast("int") >= 1000)
+    return F.when(four_digits, True).otherwise(_spells(text, INTEGER))
 
 
 def is_decimal(text: Column | str) -> Column:
@@ -32,7 +38,7 @@ def is_decimal(text: Column | str) -> Column:
 
 def to_integer(text: Column | str, data_type: str = "int") -> Column:
     """The integer that the text spells; null if it spells none or does not fit ``data_type``."""
-    return F.when(is_integer(text), F.trim(text).try_cast(data_type))
+    return F.when(is_integer(text), _as_column(text).try_cast(data_type))
 
 
 def to_decimal(text: Column | str, *, allow_nan: bool = False) -> Column:
@@ -41,7 +47,7 @@ def to_decimal(text: Column | str, *, allow_nan: bool = False) -> Column:
     With ``allow_nan`` the text ``NaN`` gives NaN instead of null.
     """
     grammar = f"{DECIMAL}|NaN" if allow_nan else DECIMAL
-    return F.when(_spells(text, grammar), F.trim(text).try_cast("double"))
+    return F.when(_spells(text, grammar), _as_column(text).try_cast("double"))
 
 
 def percent_change(value: Column, earlier: Column) -> Column:

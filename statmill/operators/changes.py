@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.objects import file_key, unquote_etag
+from statmill.operators.joins import rows_with_keys
 
 FILE = ["directory", "name"]
 CHANGING_ACTIONS = ("added", "updated", "deleted")
@@ -86,7 +87,7 @@ def winning_rows(
     are null for new keys.
     """
     inherited = [column for column in stored.columns if column not in (*keys, *precedence)]
-    challenged = stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+    challenged = rows_with_keys(stored, incoming.select(*keys))
     rivals = challenged.withColumn("_stored", F.lit(True)).unionByName(
         incoming.select(*keys, *precedence, F.lit(False).alias("_stored")), allowMissingColumns=True
     )

@@ -11,25 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.operators.sequences import with_previous
-
-MAX_BROADCAST_BYTES = 128 << 20
-FIELD_BYTES = 16
-
-
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of flat columns and mark it for broadcast if it fits ``max_bytes``.
-
-    This costs a pass over ``rows``. It pays where Spark cannot estimate the size and the other side
-    of the join, such as file contents, is far too heavy to shuffle without need.
-    """
-    lengths = [
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, data_type in rows.dtypes
-        if data_type in ("string", "binary")
-    ]
-    row_bytes = sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("bigint"))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+from statmill.storage.scratch import broadcast_if_small
 
 
 def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,6 +23,11 @@ def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     return facts.join(lookup, list(keys), "left").select(*facts.columns, *added)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys``. Few keys are looked up without a shuffle."""
+    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
 def as_of_join(
     facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, version: str
 ) -> DataFrame:

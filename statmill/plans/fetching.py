@@ -96,7 +96,7 @@ def collect_files(
     visits = known.union(new).distinct().withColumn("url", url_below(files_url, F.col("directory")))
 
     pages = fetch_contents(visits, client).withColumn("html", utf8_text(F.col("content")))
-    pages = _numbered(materialize(pages.drop("content")), data_dir, "listing_pages", "page_id")
+    pages = materialize(_numbered(pages.drop("content"), data_dir, "listing_pages", "page_id"))
     _append_input(pages, data_dir, "listing_pages")
 
     downloads = materialize(fetch_contents(file_requests(pages, files_url, suffixes), client))
@@ -140,11 +140,11 @@ def collect_indicators(
     return check_responses(responses).select(*API_REQUEST, "http_status", "verdict", "error")
 
 
-def _numbered(stored: DataFrame, data_dir: str, table: str, column: str) -> DataFrame:
-    """Give rows that are read from files ids above all those in an input table."""
-    recorded = read_input(stored.sparkSession, data_dir, table, optional=True)
+def _numbered(rows: DataFrame, data_dir: str, table: str, column: str) -> DataFrame:
+    """Give the rows distinct ids above all those in an input table."""
+    recorded = read_input(rows.sparkSession, data_dir, table, optional=True)
     last_id = recorded.agg(F.max(column)).first()[0] or 0
-    return stored.withColumn(column, F.monotonically_increasing_id() + last_id + 1)
+    return rows.withColumn(column, F.monotonically_increasing_id() + last_id + 1)
 
 
 def _append_input(rows: DataFrame, data_dir: str, table: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmill.actions import run_together
 from statmill.functions.objects import content_id, directory_of, file_key
 from statmill.operators.aggregation import sum_by_period
-from statmill.operators.joins import broadcast_if_small, enrich_by_key
+from statmill.operators.joins import enrich_by_key, rows_with_keys
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import filter_fetched
 from statmill.sources.data_files import (
@@ -106,7 +106,7 @@ def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("rejection IS NULL AND content_id <> stored_id")
         .select(*OBJECT, "download_id")
     )
-    old = file_rows(stored.join(broadcast_if_small(changed.select(*OBJECT)), OBJECT, "left_semi"))
+    old = file_rows(rows_with_keys(stored, changed.select(*OBJECT)))
     new = file_rows(downloaded_objects(downloads, changed))
     both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
     return _compare_sides(both, "object_key", F.col("is_old")).where("change IS NOT NULL")

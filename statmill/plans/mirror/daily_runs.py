@@ -15,13 +15,12 @@ from statmill.operators.joins import enrich_by_key
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.sequences import with_previous
 from statmill.plans.mirror.sync import Mirror
-from statmill.sources.downloads import LISTED_FILE, with_payloads
+from statmill.sources.downloads import LISTED_FILE, since_first_page, with_payloads
 from statmill.sources.inputs import read_input
-from statmill.sources.listings import WANTED_SUFFIXES, wanted_entries
+from statmill.sources.listings import PAGE_ORDER, WANTED_SUFFIXES, wanted_entries
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import LogTable
 
-RUN_ORDER = ["fetched_at", "page_id"]
 LOG_SCHEMA = """
     page_id bigint, directory string, fetched_at timestamp_ntz, name string, action string,
     hash string, download_id bigint, size bigint, last_modified timestamp_ntz
@@ -43,7 +42,9 @@ def sync_daily_runs(
     target = target or scratch_path(spark, "mirror")
     downloads = read_input(spark, data_dir, "downloads")
     log = LogTable(spark, f"{target}/change_log", LOG_SCHEMA)
-    pages = _pages_after(log.read(), read_input(spark, data_dir, "listing_pages"))
+    pages = read_input(spark, data_dir, "listing_pages")
+    if log.exists():
+        pages = _pages_after(log.read(), pages)
     mirror, entries = run_together(
         spark,
         lambda: Mirror(spark, target).adopt(data_dir),
@@ -67,11 +68,11 @@ def replay_runs(
     A file has two kinds of event: it is fetched, or it drops off the listing. Dropping off deletes it
     only if it is in the manifest by then. Files that a run skips give no row.
     """
-    fetched = with_payloads(entries, downloads).where("hash IS NOT NULL")
+    fetched = with_payloads(entries, since_first_page(downloads, entries)).where("hash IS NOT NULL")
     events = fetched.unionByName(_dropped_names(entries, manifests), allowMissingColumns=True)
     events = materialize(events.withColumn("fetched", F.isnotnull("hash")))
 
-    history = with_previous(events, FILE, RUN_ORDER, {"just_fetched": "fetched", "last_hash": "hash"})
+    history = with_previous(events, FILE, PAGE_ORDER, {"just_fetched": "fetched", "last_hash": "hash"})
     adopted = manifests.select(*FILE, F.lit(True).alias("adopted"))
     history = with_stored_hash(enrich_by_key(history, adopted, FILE), objects)
 
@@ -90,17 +91,17 @@ def replay_runs(
 
 def _dropped_names(entries: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per run, the names it lacks that the run before listed or, for the first, the manifest holds."""
-    runs = entries.select("directory", *RUN_ORDER, F.col("page_id").alias("run")).distinct()
-    runs = with_previous(runs, ["directory"], RUN_ORDER, {"previous_run": "run"})
+    runs = entries.select("directory", *PAGE_ORDER, F.col("page_id").alias("run")).distinct()
+    runs = with_previous(runs, ["directory"], PAGE_ORDER, {"previous_run": "run"})
     listed_before = runs.join(entries.selectExpr("page_id AS previous_run", "name"), "previous_run")
     held_before = runs.where("previous_run IS NULL").join(manifests.select(*FILE), "directory")
-    expected = listed_before.unionByName(held_before).select(*FILE, *RUN_ORDER)
+    expected = listed_before.unionByName(held_before).select(*FILE, *PAGE_ORDER)
     return expected.join(entries, LISTED_FILE, "left_anti")
 
 
 def _pages_after(log: DataFrame, pages: DataFrame) -> DataFrame:
-    position = F.struct(*RUN_ORDER)
-    logged = log.groupBy("directory").agg(F.max(position).alias("last_run"))
+    position = F.struct(*PAGE_ORDER)
+    logged = materialize(log.groupBy("directory").agg(F.max(position).alias("last_run")))
     pending = F.isnull("last_run") | (position > F.col("last_run"))
     return enrich_by_key(pages, logged, ["directory"]).where(pending).drop("last_run")
 
@@ -109,6 +110,6 @@ def _apply_last_entry(log: LogTable, mirror: Mirror, downloads: DataFrame) -> No
     """Give the mirror the net effect of the last logged runs: each file is written at most once."""
     commit = log.commits()[-1]
     actions, label = log.read_commit(commit), f"runs-{commit.number}"
-    last_changes = latest_per_key(actions.where("action <> 'unchanged'"), FILE, RUN_ORDER)
+    last_changes = latest_per_key(actions.where("action <> 'unchanged'"), FILE, PAGE_ORDER)
     mirror.apply_changes(materialize(last_changes), downloads, label)
-    mirror.save_manifests(latest_per_key(actions, FILE, RUN_ORDER), label)
+    mirror.save_manifests(latest_per_key(actions, FILE, PAGE_ORDER), label)

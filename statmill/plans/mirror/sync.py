@@ -21,9 +21,9 @@ from statmill.operators.changes import (
     detect_deletions,
     merge_manifest,
 )
-from statmill.sources.downloads import downloaded_objects, with_payloads
+from statmill.sources.downloads import downloaded_objects, since_first_page, with_payloads
 from statmill.sources.inputs import SCHEMAS, read_input
-from statmill.sources.listings import WANTED_SUFFIXES, current_entries
+from statmill.sources.listings import WANTED_SUFFIXES, current_entries, newest_pages
 from statmill.sources.manifests import MANIFEST_SCHEMA, parse_manifests
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import KeyedTable, Table
@@ -57,7 +57,9 @@ class Mirror:
     ) -> DataFrame:
         """The change set that would bring the mirror up to each directory's newest page."""
         entries = current_entries(pages, suffixes)
-        return materialize(plan_changes(entries, downloads, self.objects.read(), self.manifests.read()))
+        recent = since_first_page(downloads, newest_pages(pages))
+        changes = plan_changes(entries, recent, self.objects.read(), self.manifests.read())
+        return materialize(changes)
 
     def sync(
         self, pages: DataFrame, downloads: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES
@@ -72,12 +74,12 @@ class Mirror:
         """Store the added and updated files with their MD5, and drop the deleted ones."""
         if changes.where(F.col("action").isin(*CHANGING_ACTIONS)).isEmpty():
             return
-        uploads = downloaded_objects(downloads, changes.where("action IN ('added', 'updated')"))
-        self.objects.upsert(
-            uploads.withColumns({"etag": etag_of("content"), "last_modified": F.col("fetched_at")}),
-            remove=changes.where("action = 'deleted'").select(file_key()),
-            label=label,
+        wanted = changes.where("action IN ('added', 'updated')").select("*", file_key())
+        uploads = downloaded_objects(since_first_page(downloads, wanted), wanted).withColumns(
+            {"etag": etag_of("content"), "last_modified": F.col("fetched_at")}
         )
+        deleted = changes.where("action = 'deleted'").select(file_key())
+        self.objects.upsert(uploads, remove=deleted, label=label)
 
     def save_manifests(self, changes: DataFrame, label: str = "") -> None:
         """Record changes that have been applied. Writes nothing if they are all on record."""

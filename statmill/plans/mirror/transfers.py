@@ -13,7 +13,13 @@ from statmill.operators.selection import SUCCEEDED, filter_fetched, filter_suffi
 from statmill.operators.sequences import collapse_runs, with_previous
 from statmill.sources.downloads import DOWNLOAD_ORDER, LISTED_FILE, distinct_attempts
 from statmill.sources.inputs import read_input
-from statmill.sources.listings import WANTED_SUFFIXES, page_links, parse_listing, wanted_entries
+from statmill.sources.listings import (
+    PAGE_ORDER,
+    WANTED_SUFFIXES,
+    page_links,
+    parse_listing,
+    wanted_entries,
+)
 
 
 def parse_listings(
@@ -76,7 +82,7 @@ def source_outages(
     stretches = collapse_runs(
         enrich_by_key(counted, usable, ["page_id"]),
         ["directory"],
-        ["fetched_at", "page_id"],
+        PAGE_ORDER,
         "usable",
         sums=["n_pages", "n_forbidden"],
     )

@@ -18,7 +18,7 @@ from statmill.sources.observations import (
     typed_observations,
 )
 from statmill.sources.points import year_rows
-from statmill.storage.scratch import scratch_path
+from statmill.storage.scratch import broadcast_if_small, materialize, scratch_path
 from statmill.storage.tables import Table
 
 # How the publisher writes a value that it withholds.
@@ -81,9 +81,16 @@ def preview_observations(spark: SparkSession, data_dir: str, *, count: int = 5)
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the figures that are stated more than once, and whether the statements conflict."""
+    """Find the figures that are stated more than once, and whether the statements conflict.
+
+    Distinct counts are costly and few keys repeat, so a cheap first pass picks the years that have
+    more lines than periods. It tells periods apart by one bit each; a clash only adds a suspect.
+    """
     lines = keyed_observations(read_input(spark, data_dir, "observations"))
-    keys = lines.groupBy(*KEY).agg(
+    crowded = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, pmod(hash(period), 64))))")
+    years = lines.groupBy(*SERIES_YEAR).agg(crowded.alias("crowded"))
+    suspects = materialize(years.where("crowded").drop("crowded"))
+    keys = lines.join(broadcast_if_small(suspects), SERIES_YEAR, "left_semi").groupBy(*KEY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name").alias("n_files"),
         F.count_distinct("value").alias("n_values"),

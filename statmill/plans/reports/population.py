@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statmill.functions.numerals import STATISTIC_DECIMALS
 from statmill.operators.aggregation import sum_by_period
-from statmill.operators.joins import as_of_join, broadcast_if_small, enrich_by_key
+from statmill.operators.joins import as_of_join, enrich_by_key
 from statmill.operators.selection import filter_equals, rename_project
 from statmill.plans.reports.defaults import INDICATOR
 from statmill.sources.inputs import read_input
@@ -17,7 +17,7 @@ from statmill.sources.snapshots import (
     snapshot_records,
     with_figures,
 )
-from statmill.storage.scratch import materialize
+from statmill.storage.scratch import broadcast_if_small, materialize
 
 COUNTRY_YEAR = ["country_code", "year"]
 

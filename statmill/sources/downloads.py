@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.functions.objects import file_key
-from statmill.operators.joins import broadcast_if_small, enrich_by_key
+from statmill.operators.joins import enrich_by_key
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import USABLE, filter_fetched
+from statmill.storage.scratch import broadcast_if_small
 
 LISTED_FILE = ["page_id", "name"]
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
@@ -34,10 +34,16 @@ def with_payloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     return enrich_by_key(entries, latest_per_key(hashed, LISTED_FILE, ["download_id"]), LISTED_FILE)
 
 
+def since_first_page(downloads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Leave out the downloads whose ``page_id`` is below that of all the given pages.
+
+    The bound reaches the Parquet reader, which then skips the old part of a growing log unread.
+    """
+    return downloads.where(F.col("page_id") >= pages.agg(F.min("page_id")).scalar())
+
+
 def downloaded_objects(downloads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``object_key``, ``fetched_at`` and ``content`` of the downloads whose id is in ``chosen``."""
-    ids = broadcast_if_small(chosen.select("download_id"))
-    copies = downloads.join(ids, "download_id", "left_semi").select(
-        file_key(), "download_id", "fetched_at", "content"
-    )
+    """For each chosen ``object_key``, the ``fetched_at`` and ``content`` of its ``download_id``."""
+    wanted = broadcast_if_small(chosen.select("download_id", "object_key"))
+    copies = downloads.select("download_id", "fetched_at", "content").join(wanted, "download_id")
     return latest_per_key(copies, ["object_key"], ["download_id"]).drop("download_id")

@@ -19,6 +19,8 @@ from statmill.functions.times import listing_time
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import SUCCEEDED, filter_suffix
 
+PAGE_ORDER = ["fetched_at", "page_id"]
+
 # The endings of the files that are mirrored unless others are asked for.
 WANTED_SUFFIXES = (".txt", ".Current", ".AllData")
 PARENT_LINK = "[To Parent Directory]"
@@ -74,6 +76,11 @@ def wanted_entries(pages: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES)
     return filter_suffix(parse_listing(pages), "name", suffixes)
 
 
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The page of each directory that was fetched last, whether or not it failed."""
+    return latest_per_key(pages, ["directory"], PAGE_ORDER)
+
+
 def current_entries(pages: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES) -> DataFrame:
     """The wanted entries of each directory's newest page. Older pages never fill in."""
-    return wanted_entries(latest_per_key(pages, ["directory"], ["fetched_at", "page_id"]), suffixes)
+    return wanted_entries(newest_pages(pages), suffixes)

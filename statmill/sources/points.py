@@ -38,11 +38,13 @@ def year_rows(
     raw: DataFrame,
     years: tuple[int, int] | None = PLAUSIBLE_YEARS,
     periods: Sequence[str] = QUARTERS,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """One row per series and year that has a point, with a column per period: ``q01``, ``q02``, ...
 
     Both steps keep only fixed-width state, so they run as hash aggregates without a sort, and the
-    first shrinks the lines of a year to one row before anything is shuffled.
+    first shrinks the lines of a year to one row before anything is shuffled. If only some
+    ``series`` are wanted and they are few enough to broadcast, Spark picks them at the scan.
     """
     columns = [period.lower() for period in periods]
     per_release = (
@@ -53,6 +55,8 @@ def year_rows(
     latest = per_release.groupBy(*SERIES_YEAR).agg(
         *(F.expr(f"max_by({c}, if({c} IS NULL, NULL, released_at)) AS {c}") for c in columns)
     )
+    if series is not None:
+        latest = latest.join(series, "series_id", "left_semi")
     return latest.dropna(how="all", subset=columns)
 
 
@@ -60,11 +64,8 @@ def read_year_rows(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = PLAUSIBLE_YEARS, **codes: str
 ) -> DataFrame:
     """The ``year_rows`` of all series, or of those that the register lists with the given codes."""
-    rows = year_rows(read_input(spark, data_dir, "observations"), years)
-    if not codes:
-        return rows
-    listed = filter_equals(read_input(spark, data_dir, "series_catalog"), **codes)
-    return rows.join(listed, "series_id", "left_semi")
+    listed = filter_equals(read_input(spark, data_dir, "series_catalog"), **codes) if codes else None
+    return year_rows(read_input(spark, data_dir, "observations"), years, series=listed)
 
 
 def series_paths(years: DataFrame) -> DataFrame:

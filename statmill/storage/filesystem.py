@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in all files at or below ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, with the scheme that Spark would assume for it."""
     filesystem, location = _locate(spark, path)

@@ -5,13 +5,18 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmill.session import is_local
 from statmill.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_BYTES = 128 << 20
+# What a field takes in a hash table, apart from its text.
+FIELD_BYTES = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -47,7 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and also evaluate the aggregate ``measure`` in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
-    return written, observation.get["measure"]
+    """Like ``materialize``, and also return the aggregate ``measure`` of what was written."""
+    written = materialize(rows)
+    return written, written.agg(measure).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the lookup side of a join, and mark it for broadcast only if it is small enough.
+
+    This costs a pass over ``rows``, whose columns must be flat. It pays where Spark cannot estimate
+    their size and the other side is too heavy to shuffle without need. A large side is written out
+    instead: the join then shuffles both sides afresh, which lets Spark split its hot keys.
+    """
+    lengths = [
+        F.coalesce(F.octet_length(name), F.lit(0))
+        for name, data_type in rows.dtypes
+        if data_type in ("string", "binary")
+    ]
+    row_bytes = sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("bigint"))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else materialize(rows).hint("merge")

@@ -20,8 +20,11 @@ from pyspark.sql.types import StructType
 
 from statmill.errors import MissingInputError
 from statmill.storage import filesystem
+from statmill.storage.scratch import broadcast_if_small
 
 FULL, PARTIAL = "full", "partial"
+# From this size on it is worth measuring the changed keys, to spare the table a shuffle.
+LARGE_TABLE_BYTES = 32 << 20
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -178,12 +181,15 @@ class KeyedTable(Table):
             return self._scan(commits, self.schema)
 
         changes = self._scan(partial, self._change_schema())
+        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        if sum(filesystem.size(self.spark, commit.path) for commit in commits) > LARGE_TABLE_BYTES:
+            newest = broadcast_if_small(newest)
+
         current = changes.where("NOT _removed")
         if len(partial) > 1:
-            newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
             current = current.join(newest, [*self.keys, "_commit"], "left_semi")
         if commits[0].kind == FULL:
-            untouched = self._scan(commits[:1], self.schema).join(changes, self.keys, "left_anti")
+            untouched = self._scan(commits[:1], self.schema).join(newest, self.keys, "left_anti")
             current = untouched.unionByName(current.drop("_removed", "_commit"))
         return current.select(*changes.drop("_removed", "_commit").columns)
 

@@ -15,7 +15,7 @@ from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES, page_links
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain_into, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, drain_into, drop_copies, read_stream
 from statmill.streaming.views import maintain_view
 
 FILE_STATE_SCHEMA = """
@@ -71,7 +71,7 @@ def stream_fetch_health(
         f"if({SUCCEEDED}, coalesce(octet_length(content), 0), NULL) AS size",
     )
     health = (
-        attempts.dropDuplicates(["download_id"])
+        drop_copies(attempts, "download_id")
         .groupBy(F.window("fetched_at", window, slide).start.alias("window_start"))
         .agg(
             F.count("*").alias("n_attempts"),

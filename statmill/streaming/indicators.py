@@ -14,7 +14,7 @@ from statmill.sources.responses import (
 from statmill.sources.snapshots import FEED, SNAPSHOT_ORDER, with_figures
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, drain_into, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, drain, drain_into, drop_copies, read_stream
 
 RECORD_SCHEMA = """
     response_id bigint, position int, indicator string, country_code string,
@@ -43,7 +43,7 @@ def stream_ingest_responses(
 
     checked = check_responses(read_stream(spark, data_dir, "api_responses", target, batches))
     slim = checked.withColumn("body", F.when(~F.expr(GOOD), F.col("body")))
-    drain(slim.drop("n_records", "expected_pages").dropDuplicates(["response_id"]), target, handle)
+    drain(drop_copies(slim.drop("n_records", "expected_pages"), "response_id"), target, handle)
     return records.read()
 
 

@@ -1,5 +1,7 @@
 """The headline reports, made once for each snapshot that the queue announces."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from statmill.sources.inputs import read_input
 from statmill.sources.snapshots import announcements, raw_records, snapshot_records
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import LogTable, Table
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, drain, drop_copies, read_stream
 
 STATS_SCHEMA = "object_key string, mean_population double, stddev_population double"
 SERIES_SCHEMA = """
@@ -78,7 +80,7 @@ def reports_on_arrival(
         )
         # A key is remembered only once its snapshot exists, so an early message blocks no later one.
         stored = announcements(messages).select("object_key").join(feed, "object_key", "left_semi")
-        drain(stored.dropDuplicates(), target, lambda batch, label: report(lines, batch, label))
+        drain(drop_copies(stored, "object_key"), target, partial(report, lines))
 
     best_years = best_year(sums_by_year(observations))
     run_together(spark, follow_queue, lambda: Table(spark, f"{target}/best_years").replace(best_years))

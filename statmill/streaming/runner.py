@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmill.actions import cached
 from statmill.sources.inputs import input_path, read_input
@@ -39,6 +40,16 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Let only the first row of each key through, however much later its copies arrive.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle. A first round salted by input
+    split does that, so that a flood of copies is not left to a single task.
+    """
+    salted = stream.withColumn("_split", F.spark_partition_id())
+    return salted.dropDuplicates([key, "_split"]).drop("_split").dropDuplicates([key])
+
+
 def drain(stream: DataFrame, target: str, handle: BatchHandler) -> None:
     """Call ``handle(batch, label)`` for each batch of new rows, until the stream has no more.
 
@@ -47,8 +58,8 @@ def drain(stream: DataFrame, target: str, handle: BatchHandler) -> None:
     """
 
     def handle_cached(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            if batch.count():
+        with cached(batch) as n_rows:
+            if n_rows:
                 handle(batch, label)
 
     _run(stream, target, "append", handle_cached)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from statmill.actions import run_together
+from statmill.operators.joins import rows_with_keys
 from statmill.storage.tables import KeyedTable, LogTable
 from statmill.streaming.runner import drain
 
@@ -19,8 +20,8 @@ def refresh_keys(
     view: KeyedTable, source: DataFrame, batch: DataFrame, derive: Transform, label: str
 ) -> None:
     """Set the view's rows for the keys in ``batch`` to what ``derive`` makes of their source rows."""
-    touched = batch.select(*view.keys).distinct()
-    view.upsert(derive(source.join(touched, view.keys, "left_semi")), remove=touched, label=label)
+    touched = batch.select(*view.keys)
+    view.upsert(derive(rows_with_keys(source, touched)), remove=touched.distinct(), label=label)
 
 
 def maintain_view(
