@@ -43,9 +43,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--output", help="new folder for the result; without it, rows are shown")
+        command.add_argument(
+            "--output", help="new folder for the result; without it, rows are shown"
+        )
         command.add_argument("--format", default="parquet", help="format of --output")
         for option in _options(job):
             _add_option(command, option)

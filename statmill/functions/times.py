@@ -25,6 +25,11 @@ def time_literal(moment: datetime | str) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def as_utc(instant: Column) -> Column:
+    """What a clock in UTC shows at a ``timestamp``."""
+    return F.expr(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def since_epoch(time: Column) -> Column:
     """The interval from the start of 1970 to ``time``. Cast to bigint, it gives seconds."""
     return time - F.expr(EPOCH)
@@ -38,8 +43,7 @@ def whole_seconds(time: Column) -> Column:
 def listing_time(text: Column | str) -> Column:
     """Read a time in the listing format, with any spacing; null if it is no real time."""
     in_utc = F.concat(collapse_white_space(text), F.lit(" Z"))
-    instant = F.try_to_timestamp(in_utc, F.lit(f"{LISTING_TIME_FORMAT} X"))
-    return F.expr(EPOCH) + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)
+    return as_utc(F.try_to_timestamp(in_utc, F.lit(f"{LISTING_TIME_FORMAT} X")))
 
 
 def snapshot_stamp(time: Column) -> Column:

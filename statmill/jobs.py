@@ -1,6 +1,6 @@
-"""Every runnable job. Each takes ``(spark, data_dir)`` and keyword options, and returns a DataFrame."""
+"""Every runnable job. Each takes ``(spark, data_dir)`` and options, and returns a DataFrame."""
 
-from statmill.plans import exports, extracts, fetching
+from statmill.plans import exports, extracts, fetching, imports
 from statmill.plans.indicators import figures, history, ingest
 from statmill.plans.mirror import (
     contents,
@@ -21,6 +21,7 @@ JOB_GROUPS = {
     "Reports": [
         daily.daily_refresh,
         headline.run_reports,
+        headline.report_from_files,
         headline.population_stats,
         headline.best_year_per_series,
         headline.series_population_report,
@@ -29,10 +30,12 @@ JOB_GROUPS = {
         population.population_as_of_release,
         population.series_population_correlation,
     ],
-    "Live sources and exports": [
+    "Live sources, imports and exports": [
         fetching.collect_files,
         fetching.collect_indicators,
         fetching.fetch_remote_sources,
+        imports.import_store,
+        imports.import_observations,
         exports.export_mirror,
         exports.export_snapshots,
     ],

@@ -82,9 +82,9 @@ def winning_rows(
 ) -> DataFrame:
     """The rows to upsert: per key the greatest incoming row, if it outranks the stored one.
 
-    Rows are ranked by the ``precedence`` columns in turn, null being lowest, so neither the order of
-    arrival nor a replay changes the outcome. Columns that only ``stored`` has keep their value, and
-    are null for new keys.
+    Rows are ranked by the ``precedence`` columns in turn, null being lowest, so neither the order
+    of arrival nor a replay changes the outcome. Columns that only ``stored`` has keep their value,
+    and are null for new keys.
     """
     inherited = [column for column in stored.columns if column not in (*keys, *precedence)]
     challenged = rows_with_keys(stored, incoming.select(*keys))

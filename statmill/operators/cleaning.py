@@ -53,7 +53,7 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: converted(name, data_type) for name, data_type in types.items()})
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a column that is costly to compute, such as a parsed document, and compute it once.
 
     After a plain ``withColumn`` the optimiser copies the expression into every later filter on the

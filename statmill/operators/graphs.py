@@ -16,8 +16,8 @@ GROWTH = 4
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``node -> target`` links, at most one per node, to where they end.
 
-    Returns ``node``, the last ``target`` and the number of ``hops`` to it. Both are null if the path
-    never ends.
+    Returns ``node``, the last ``target`` and the number of ``hops`` to it. Both are null if the
+    path never ends.
     """
     paths = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"))
     reach = 1
@@ -35,7 +35,9 @@ def follow_links(links: DataFrame) -> DataFrame:
         paths, just_within = materialize_measuring(extended, F.count_if(F.col("hops") == reach - 1))
         if not just_within:
             ends = F.col("hops") < reach
-            return paths.withColumns({name: F.when(ends, F.col(name)) for name in ("target", "hops")})
+            return paths.withColumns(
+                {name: F.when(ends, F.col(name)) for name in ("target", "hops")}
+            )
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

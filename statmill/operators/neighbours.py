@@ -46,12 +46,14 @@ def nearest_neighbours(
     """For each ``id`` and ``vector``: ``count`` others as ``place``, ``neighbour``, ``similarity``.
 
     Similarities are exact; about ``recall`` of the true neighbours are found. Vectors less than
-    ``copy_distance`` apart may stand in for each other as neighbours, which changes no similarity by
-    more than that, and keeps a crowd of copies from being compared with itself.
+    ``copy_distance`` apart may stand in for each other as neighbours, which changes no similarity
+    by more than that, and keeps a crowd of copies from being compared with itself.
     """
     vectors, n_vectors = materialize_measuring(vectors.select("id", "vector"), F.count("*"))
     if n_vectors < 2:
-        return vectors.limit(0).selectExpr("id", "1 AS place", "id AS neighbour", "0D AS similarity")
+        return vectors.limit(0).selectExpr(
+            "id", "1 AS place", "id AS neighbour", "0D AS similarity"
+        )
 
     members, n_members = materialize_measuring(
         _without_surplus_copies(vectors, count + 1, copy_distance), F.count("*")
@@ -92,7 +94,8 @@ def _greatest_products(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the indexes and values of its ``count`` greatest products, in no order.
 
-    ``own`` is each query's own index among the targets, or -1. That product counts as ``own_value``.
+    ``own`` is each query's own index among the targets, or -1. That product counts as
+    ``own_value``.
     """
     count = min(count, len(targets))
     step = max(1, MATRIX_ENTRIES // len(targets))
@@ -108,7 +111,7 @@ def _greatest_products(
 
 
 def _best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each query's ``count`` most similar members other than itself, with their row as ``member``."""
+    """Each query's ``count`` most similar other members, with their row number as ``member``."""
     own = pd.Index(members["id"]).get_indexer(queries["id"])
     indexes, values = _greatest_products(
         np.stack(queries["vector"]), np.stack(members["vector"]), count, own, -np.inf
@@ -140,7 +143,9 @@ def _exact_pairs(members: DataFrame, trials: _Sample, count: int) -> tuple[np.nd
     return np.array([asked[pair.id] for pair in pairs]), np.array([pair.vector for pair in pairs])
 
 
-def _probes_needed(centres: np.ndarray, queries: np.ndarray, answers: np.ndarray, recall: float) -> int:
+def _probes_needed(
+    centres: np.ndarray, queries: np.ndarray, answers: np.ndarray, recall: float
+) -> int:
     """How many of its nearest cells a query must search to reach ``recall`` of the answers."""
     answer_cells = (answers @ centres.T).argmax(axis=1, keepdims=True)
     closeness = queries @ centres.T

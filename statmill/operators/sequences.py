@@ -68,9 +68,9 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with equal ``value``.
 
-    Two nulls are equal, and a value that returns starts a new run. The result holds each run's first
-    row, with the ``sums`` columns added up over the run, its number ``run`` counted from 1, and
-    ``valid_to``, the time at which the next run starts.
+    Two nulls are equal, and a value that returns starts a new run. The result holds each run's
+    first row, with the ``sums`` columns added up over the run, its number ``run`` counted from 1,
+    and ``valid_to``, the time at which the next run starts.
 
     Pass ``span_seconds=None`` to skip the cutting where no key can be large.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statmill.operators.joins import enrich_by_key
 from statmill.plans.indicators.ingest import SnapshotStore
 from statmill.plans.mirror.inventory import scan_inventory
-from statmill.plans.mirror.sync import Mirror
+from statmill.plans.mirror.sync import Mirror, read_source
 from statmill.sources.files import read_objects, write_objects
 from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES
@@ -29,13 +29,13 @@ def export_mirror(
 ) -> DataFrame:
     """Sync the mirror and write each of its objects to a file in the new ``folder``.
 
-    Returns the size and MD5 of each file as read back, or the ``error`` that kept it from being written.
+    Returns the size and MD5 of each file as read back, or the ``error`` that kept it from being
+    written.
     """
     folder = folder or scratch_path(spark, "mirror-files")
-    pages = read_input(spark, data_dir, "listing_pages")
-    downloads = read_input(spark, data_dir, "downloads")
+    entries, downloads = read_source(spark, data_dir, suffixes)
     mirror = Mirror(spark, target or scratch_path(spark, "mirror")).adopt(data_dir)
-    mirror.sync(pages, downloads, suffixes)
+    mirror.sync(entries, downloads)
 
     written = write_objects(mirror.objects.read(), folder)
     found = scan_inventory(read_objects(spark, folder)).select("object_key", "size", "hash")
@@ -45,16 +45,18 @@ def export_mirror(
 def export_snapshots(
     spark: SparkSession, data_dir: str, *, target: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Ingest the responses and write each snapshot as a timestamp-named JSON file in the new ``folder``.
+    """Ingest the responses and write each snapshot as a JSON file in the new ``folder``.
 
-    Returns the number of records in each file as read back, or the ``error`` that kept it from being
-    written.
+    Returns the number of records in each file as read back, or the ``error`` that kept it from
+    being written.
     """
     folder = folder or scratch_path(spark, "snapshot-files")
     store = SnapshotStore(spark, target or scratch_path(spark, "snapshots"))
     store.ingest(read_input(spark, data_dir, "api_responses"))
 
-    written = write_objects(store.documents().withColumn("content", F.encode("body", "UTF-8")), folder)
+    written = write_objects(
+        store.documents().withColumn("content", F.encode("body", "UTF-8")), folder
+    )
     files = read_objects(spark, folder).withColumn("body", F.decode("content", "UTF-8"))
     found = files.select("object_key", F.array_size(raw_records()).alias("n_records"))
     return enrich_by_key(written, found, ["object_key"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statmill.operators.changes import FILE, classify_changes
 from statmill.operators.cleaning import trim_strings
 from statmill.operators.selection import filter_equals, filter_fetched, filter_range, rename_project
+from statmill.plans.mirror.sync import read_source
 from statmill.plans.reports.defaults import END_YEAR, INDICATOR, PERIOD, SERIES_ID, START_YEAR
 from statmill.plans.reports.headline import series_lines
 from statmill.sources.downloads import distinct_attempts, with_payloads
@@ -75,7 +76,6 @@ def listed_file_actions(
     spark: SparkSession, data_dir: str, *, suffixes: Sequence[str] = WANTED_SUFFIXES
 ) -> DataFrame:
     """Show what a sync would do with each wanted file, and which download decides that."""
-    downloads = read_input(spark, data_dir, "downloads")
-    fetched = with_payloads(wanted_files(spark, data_dir, suffixes=suffixes), downloads)
+    fetched = with_payloads(*read_source(spark, data_dir, suffixes))
     classified = classify_changes(fetched, read_input(spark, data_dir, "store_objects"))
     return classified.select(*FILE, "download_id", "hash", "action")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.functions.objects import file_key
 from statmill.functions.text import utf8_text
 from statmill.functions.times import time_literal
 from statmill.plans.reports.defaults import END_YEAR, START_YEAR
-from statmill.sources.inputs import input_path, read_input
+from statmill.sources.inputs import append_input, read_input
 from statmill.sources.listings import WANTED_SUFFIXES, current_entries
 from statmill.sources.remote import Client, fetch_contents, url_below
 from statmill.sources.responses import GOOD, YEAR_RANGE_QUERY, check_responses
@@ -26,7 +26,8 @@ FEED_PATH = "country/%s/indicator/%s"
 def file_requests(pages: DataFrame, files_url: str, suffixes: Sequence[str]) -> DataFrame:
     """The wanted files of each directory's newest page, with their ``url``.
 
-    The URL is built from the name, not taken from the link, so a page cannot point the job elsewhere.
+    The URL is built from the name, not taken from the link, so a page cannot point the job
+    elsewhere.
     """
     entries = current_entries(pages, suffixes).select("page_id", "directory", "name")
     return entries.withColumn("url", url_below(files_url, file_key()))
@@ -52,7 +53,8 @@ def fetch_remote_sources(
 ) -> DataFrame:
     """Fetch the listed files and every API page on record afresh, and store what came back.
 
-    Returns one row per request, with the size and MD5 of the answer or the reason why there is none.
+    Returns one row per request, with the size and MD5 of the answer or the reason why there is
+    none.
     """
     target = target or scratch_path(spark, "fetches")
     files = file_requests(read_input(spark, data_dir, "listing_pages"), files_url, suffixes)
@@ -85,7 +87,7 @@ def collect_files(
     suffixes: Sequence[str] = WANTED_SUFFIXES,
     connections: int = Client.connections,
 ) -> DataFrame:
-    """Fetch index pages and their wanted files, and add them to ``listing_pages`` and ``downloads``.
+    """Fetch index pages and their wanted files into ``listing_pages`` and ``downloads``.
 
     Visits every directory on record, and the new ``directories``, which end in a slash. Returns the
     outcome of each download.
@@ -96,11 +98,14 @@ def collect_files(
     visits = known.union(new).distinct().withColumn("url", url_below(files_url, F.col("directory")))
 
     pages = fetch_contents(visits, client).withColumn("html", utf8_text(F.col("content")))
-    pages = materialize(_numbered(pages.drop("content"), data_dir, "listing_pages", "page_id"))
-    _append_input(pages, data_dir, "listing_pages")
-
+    page_id = _new_ids(spark, data_dir, "page_id", ["listing_pages", "downloads"])
+    pages = materialize(pages.drop("content").withColumn("page_id", page_id))
     downloads = materialize(fetch_contents(file_requests(pages, files_url, suffixes), client))
-    _append_input(_numbered(downloads, data_dir, "downloads", "download_id"), data_dir, "downloads")
+
+    # The pages go in last, so that no sync ever sees a page without its downloads.
+    download_id = _new_ids(spark, data_dir, "download_id", ["downloads"])
+    append_input(downloads.withColumn("download_id", download_id), data_dir, "downloads")
+    append_input(pages, data_dir, "listing_pages")
     return downloads.select("page_id", "directory", "name", "http_status", "error")
 
 
@@ -115,10 +120,10 @@ def collect_indicators(
     end_year: int = END_YEAR,
     connections: int = Client.connections,
 ) -> DataFrame:
-    """Request a range of years of each feed, page by page, and add the answers to ``api_responses``.
+    """Request a range of years of each feed, page by page, into ``api_responses``.
 
-    Asks for every feed on record, and for the new ``feeds``, written ``indicator/country_code``. Returns
-    the verdict on each response.
+    Asks for every feed on record, and for the new ``feeds``, written ``indicator/country_code``.
+    Returns the verdict on each response.
     """
     client = Client(contact, connections)
     requested_at = time_literal(datetime.now(UTC))
@@ -135,18 +140,14 @@ def collect_indicators(
     longer = check_responses(first).where(f"{GOOD} AND expected_pages > 1")
     further = ask(longer.withColumn("page", F.explode(F.sequence(F.lit(2), "expected_pages"))))
 
-    responses = _numbered(first.unionByName(further), data_dir, "api_responses", "response_id")
-    _append_input(responses, data_dir, "api_responses")
+    responses = first.unionByName(further)
+    response_id = _new_ids(spark, data_dir, "response_id", ["api_responses"])
+    append_input(responses.withColumn("response_id", response_id), data_dir, "api_responses")
     return check_responses(responses).select(*API_REQUEST, "http_status", "verdict", "error")
 
 
-def _numbered(rows: DataFrame, data_dir: str, table: str, column: str) -> DataFrame:
-    """Give the rows distinct ids above all those in an input table."""
-    recorded = read_input(rows.sparkSession, data_dir, table, optional=True)
-    last_id = recorded.agg(F.max(column)).first()[0] or 0
-    return rows.withColumn(column, F.monotonically_increasing_id() + last_id + 1)
-
-
-def _append_input(rows: DataFrame, data_dir: str, table: str) -> None:
-    columns = read_input(rows.sparkSession, data_dir, table, optional=True).columns
-    rows.select(*columns).write.mode("append").parquet(input_path(data_dir, table))
+def _new_ids(spark: SparkSession, data_dir: str, column: str, tables: Sequence[str]) -> Column:
+    """Distinct ids above all those that ``column`` has in the input tables."""
+    recorded = (read_input(spark, data_dir, table, optional=True) for table in tables)
+    last_id = max(rows.agg(F.max(column)).first()[0] or 0 for rows in recorded)
+    return F.monotonically_increasing_id() + last_id + 1

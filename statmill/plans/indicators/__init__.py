@@ -1 +1,5 @@
-"""Yearly indicators, such as population, from API responses to snapshots and figures."""
+"""Yearly indicators, such as population, from API responses to snapshots and figures.
+
+Jobs that read snapshots take ``ingested``: the ``target`` of earlier ingests, whose snapshots then
+count beside those of the ``snapshot_files`` input table.
+"""

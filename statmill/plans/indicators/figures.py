@@ -8,6 +8,7 @@ from statmill.functions.numerals import SUM_DECIMALS, percent_change
 from statmill.operators.aggregation import mean_stddev
 from statmill.operators.changes import winning_rows
 from statmill.operators.ranking import latest_per_key
+from statmill.plans.indicators.ingest import stored_snapshots
 from statmill.plans.reports.defaults import END_YEAR, START_YEAR
 from statmill.sources.inputs import read_input
 from statmill.sources.responses import YEAR_RANGE_QUERY, check_responses, flatten_responses
@@ -29,19 +30,29 @@ FIGURE_SCHEMA = """
 
 
 def feed_range_stats(
-    spark: SparkSession, data_dir: str, *, start_year: int = START_YEAR, end_year: int = END_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ingested: str | None = None,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
 ) -> DataFrame:
-    """Give the mean and sample deviation over a range of years for every feed, even an empty one."""
-    newest = newest_snapshots(read_input(spark, data_dir, "snapshot_files"))
+    """Give every feed's mean and sample deviation over a range of years, even if it is empty."""
+    newest = newest_snapshots(stored_snapshots(spark, data_dir, ingested))
     in_range = F.when(F.col("year").between(start_year, end_year), F.col("value"))
     return mean_stddev(snapshot_records(newest, keep_empty=True), in_range, FEED)
 
 
 def backfill_requests(
-    spark: SparkSession, data_dir: str, *, start_year: int = START_YEAR, end_year: int = END_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ingested: str | None = None,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
 ) -> DataFrame:
     """List the ranges of years to request again because a feed's newest snapshot lacks them."""
-    feeds = with_figures(newest_snapshots(read_input(spark, data_dir, "snapshot_files")))
+    feeds = with_figures(newest_snapshots(stored_snapshots(spark, data_dir, ingested)))
     wanted = F.sequence(F.lit(start_year), F.lit(end_year), F.lit(1))
     missing = F.array_except(wanted, F.coalesce(F.map_keys("figures"), F.array()))
     # Consecutive missing years are equally far ahead of their position in the list.
@@ -54,12 +65,14 @@ def backfill_requests(
     )
 
 
-def indicator_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_growth(
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None
+) -> DataFrame:
     """Give each figure's growth on the year before, and its country's share and rank that year.
 
     The windows hold one row per year of one snapshot, or one row per country.
     """
-    figures = current_figures(read_input(spark, data_dir, "snapshot_files"))
+    figures = current_figures(stored_snapshots(spark, data_dir, ingested))
     feed = Window.partitionBy(*FEED).orderBy("year")
     countries = Window.partitionBy("indicator", "year")
     follows = F.col("year").cast("bigint") - F.lag("year").over(feed) == 1
@@ -74,11 +87,16 @@ def indicator_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_trend_forecast(
-    spark: SparkSession, data_dir: str, *, horizon: int = 3, min_years: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ingested: str | None = None,
+    horizon: int = 3,
+    min_years: int = 3,
 ) -> DataFrame:
     """Fit a least-squares line to every feed, and project it ``horizon`` years past its last."""
     lines = (
-        current_figures(read_input(spark, data_dir, "snapshot_files"))
+        current_figures(stored_snapshots(spark, data_dir, ingested))
         .groupBy(*FEED)
         .agg(
             F.count("*").alias("n_years"),
@@ -100,7 +118,7 @@ def indicator_trend_forecast(
 
 
 def upsert_indicator_values(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Merge newly fetched values into a table of figures that starts from the newest snapshots.
 
@@ -109,7 +127,7 @@ def upsert_indicator_values(
     """
     target = target or scratch_path(spark, "figures")
     precedence = ["requested_at", "response_id", "value"]
-    starting = current_figures(read_input(spark, data_dir, "snapshot_files")).selectExpr(
+    starting = current_figures(stored_snapshots(spark, data_dir, ingested)).selectExpr(
         "*", "value AS starting_value", "NULL AS requested_at", "NULL AS response_id"
     )
     records = flatten_responses(check_responses(read_input(spark, data_dir, "api_responses")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statmill.actions import run_together
 from statmill.functions.objects import content_id
 from statmill.operators.sequences import collapse_runs, with_previous
+from statmill.plans.indicators.ingest import stored_snapshots
 from statmill.sources.inputs import read_input
 from statmill.sources.snapshots import (
     FEED,
@@ -21,11 +22,11 @@ from statmill.storage.tables import Table
 
 
 def load_snapshot_records(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Read every stored JSON snapshot into one typed table, and list the unreadable ones."""
     target = target or scratch_path(spark, "snapshot-records")
-    snapshots = read_input(spark, data_dir, "snapshot_files")
+    snapshots = stored_snapshots(spark, data_dir, ingested)
     unreadable = snapshots.where(raw_records().isNull())
     records = Table(spark, f"{target}/snapshot_records")
     run_together(
@@ -36,21 +37,26 @@ def load_snapshot_records(
     return records.read()
 
 
-def latest_snapshot_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot_per_feed(
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None
+) -> DataFrame:
     """Name the snapshot that each feed's readers should use. Only those snapshots are parsed."""
-    snapshots = read_input(spark, data_dir, "snapshot_files")
+    snapshots = stored_snapshots(spark, data_dir, ingested)
     newest = newest_snapshots(snapshots).select(
         *FEED, "object_key", "last_modified", F.array_size(raw_records()).alias("n_records")
     )
     return newest.join(snapshots.groupBy(*FEED).agg(F.count("*").alias("n_snapshots")), FEED)
 
 
-def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_revisions(
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None
+) -> DataFrame:
     """Show which yearly figures were added, restated or dropped from one snapshot to the next.
 
-    Snapshots without figures are passed over, so that a broken file does not look like a retraction.
+    Snapshots without figures are passed over, so that a broken file does not look like a
+    retraction.
     """
-    parsed = materialize(with_figures(read_input(spark, data_dir, "snapshot_files")))
+    parsed = materialize(with_figures(stored_snapshots(spark, data_dir, ingested)))
     stated = parsed.where("cardinality(figures) > 0").select(
         *FEED, *SNAPSHOT_ORDER, F.struct("object_key", "figures").alias("later")
     )
@@ -59,7 +65,9 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "object_key",
         "earlier.object_key AS previous_key",
         """explode(map_zip_with(
-               earlier.figures, later.figures, (year, old, new) -> named_struct('old', old, 'new', new)
+               earlier.figures,
+               later.figures,
+               (year, old, new) -> named_struct('old', old, 'new', new)
            )) AS (year, figure)""",
     )
     return years.where("NOT figure.old <=> figure.new").selectExpr(
@@ -74,15 +82,20 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_snapshots(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def compact_snapshots(
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None, target: str | None = None
+) -> DataFrame:
     """Fold the snapshots into one history table, without those that repeat their predecessor.
 
     Returns the span of time and the number of snapshots that each kept one stands for.
     """
     target = target or scratch_path(spark, "snapshot-history")
-    snapshots = read_input(spark, data_dir, "snapshot_files")
-    hashed = snapshots.select(*FEED, *SNAPSHOT_ORDER, content_id("body"), F.lit(1).alias("n_snapshots"))
-    kept = collapse_runs(hashed, FEED, SNAPSHOT_ORDER, "content_id", sums=["n_snapshots"]).selectExpr(
+    snapshots = stored_snapshots(spark, data_dir, ingested)
+    hashed = snapshots.select(
+        *FEED, *SNAPSHOT_ORDER, content_id("body"), F.lit(1).alias("n_snapshots")
+    )
+    runs = collapse_runs(hashed, FEED, SNAPSHOT_ORDER, "content_id", sums=["n_snapshots"])
+    kept = runs.selectExpr(
         "object_key", *FEED, "last_modified AS valid_from", "valid_to", "n_snapshots"
     )
     # Bodies compress so well that Spark could take them for the small side and broadcast them.
@@ -90,7 +103,9 @@ def compact_snapshots(spark: SparkSession, data_dir: str, *, target: str | None
     return Table(spark, f"{target}/snapshot_history").replace(history).read().drop("body")
 
 
-def notification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_audit(
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None
+) -> DataFrame:
     """Reconcile the queue with the store: was each snapshot announced once, and does each exist?"""
     per_message = (
         announcements(read_input(spark, data_dir, "queue_messages"))
@@ -102,7 +117,7 @@ def notification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("n_deliveries"),
         F.min("first").alias("first_received_at"),
     )
-    stored = read_input(spark, data_dir, "snapshot_files").selectExpr("object_key", "true AS stored")
+    stored = stored_snapshots(spark, data_dir, ingested).selectExpr("object_key", "true AS stored")
     return (
         announced.join(stored, "object_key", "full")
         .fillna(0, ["n_messages", "n_deliveries"])

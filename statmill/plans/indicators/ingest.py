@@ -54,7 +54,7 @@ class SnapshotStore:
         """The snapshots with their pages joined into one JSON array, for export as single files."""
         pages = F.sort_array(F.collect_list(F.struct("page", "body"))).body
         records = F.array_join(F.transform(pages, lambda body: F.btrim(body, F.lit("[]"))), ",")
-        snapshots = self.parts.read().groupBy("object_key", *FEED, "last_modified")
+        snapshots = self.parts.read_existing().groupBy("object_key", *FEED, "last_modified")
         return snapshots.agg(F.format_string("[%s]", records).alias("body"))
 
     def _store(self, good: DataFrame) -> None:
@@ -62,7 +62,9 @@ class SnapshotStore:
             snapshot_key(F.col("requested_at")), F.col("requested_at").alias("last_modified"), "*"
         )
         stored = self.parts.read().selectExpr(*PART, "response_id AS stored_id")
-        new = enrich_by_key(parts, stored, PART).where("stored_id IS NULL OR response_id > stored_id")
+        new = enrich_by_key(parts, stored, PART).where(
+            "stored_id IS NULL OR response_id > stored_id"
+        )
         if not (self.parts.exists() and new.isEmpty()):
             self.parts.upsert(new)
 
@@ -72,6 +74,18 @@ class SnapshotStore:
             self.rejected.append(new)
 
 
+def superseding(earlier: DataFrame, ingested: DataFrame) -> DataFrame:
+    """The ingested snapshots, and the earlier ones whose keys they do not take."""
+    kept = earlier.join(ingested, "object_key", "left_anti")
+    return kept.unionByName(ingested.select(*earlier.columns))
+
+
+def stored_snapshots(spark: SparkSession, data_dir: str, ingested: str | None) -> DataFrame:
+    """The snapshots of the input table, and those in the ``ingested`` store if one is named."""
+    earlier = read_input(spark, data_dir, "snapshot_files", optional=ingested is not None)
+    return superseding(earlier, SnapshotStore(spark, ingested).documents()) if ingested else earlier
+
+
 def counted_pages(good: DataFrame) -> DataFrame:
     """Of the good responses, the last one for each page of each fetch."""
     return latest_per_key(by_fetch(good), [*FETCH, "page"], ["response_id"])

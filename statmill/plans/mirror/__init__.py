@@ -1 +1,5 @@
-"""Keeping a mirror of a publisher's web directories, and checking on it."""
+"""Keeping a mirror of a publisher's web directories, and checking on it.
+
+Jobs that only look at the store take a ``mirror``: the ``target`` of earlier syncs. Without one
+they look at the ``store_objects`` and ``sync_states`` input tables.
+"""

@@ -9,6 +9,7 @@ from statmill.operators.aggregation import sum_by_period
 from statmill.operators.joins import enrich_by_key, rows_with_keys
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import filter_fetched
+from statmill.plans.mirror.sync import stored_objects
 from statmill.sources.data_files import (
     HISTORY_SUFFIX,
     KNOWN_COLUMNS,
@@ -39,15 +40,19 @@ def load_files(files: DataFrame, target: str) -> Table:
     return rows
 
 
-def load_data_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def load_data_files(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None, target: str | None = None
+) -> DataFrame:
     """Read all mirrored tab-separated data files into one typed table."""
-    files = data_files(read_input(spark, data_dir, "store_objects"))
+    files = data_files(stored_objects(spark, data_dir, mirror))
     return load_files(files, target or scratch_path(spark, "data-files")).read()
 
 
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_headers(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None
+) -> DataFrame:
     """Show each data file's column names raw and cleaned, marking collisions and unknown names."""
-    files = check_headers(data_files(read_input(spark, data_dir, "store_objects")))
+    files = check_headers(data_files(stored_objects(spark, data_dir, mirror)))
     fields = files.select(*OBJECT, "header", F.posexplode(header_fields()).alias("i", "raw_name"))
     return fields.selectExpr(
         *OBJECT,
@@ -58,18 +63,21 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("expected", F.col("clean_name").isin(*KNOWN_COLUMNS))
 
 
-def reload_changed_files(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def reload_changed_files(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None, target: str | None = None
+) -> DataFrame:
     """Keep the typed table in step with the source by parsing only the files that changed.
 
-    Returns each file's row count and sum of values as the table then holds them. What has been loaded
-    is noted only after the rows are in, so a run that stops in between is simply repeated.
+    Returns each file's row count and sum of values as the table then holds them. What has been
+    loaded is noted only after the rows are in, so a run that stops in between is simply repeated.
     """
     target = target or scratch_path(spark, "data-files")
-    stored = data_files(read_input(spark, data_dir, "store_objects"))
+    stored = data_files(stored_objects(spark, data_dir, mirror))
     downloads = read_input(spark, data_dir, "downloads")
     rows = KeyedTable(spark, f"{target}/current_observations", OBJECT)
     loaded = KeyedTable(spark, f"{target}/loaded_files", OBJECT)
-    stored_ids = stored.select(*OBJECT, content_id("content")).selectExpr("*", "content_id AS stored_id")
+    stored_id = content_id("content")
+    stored_ids = stored.select(*OBJECT, stored_id, stored_id.alias("stored_id"))
 
     def find_changed() -> DataFrame:
         known = loaded.initialize(stored_ids).read().withColumnRenamed("content_id", "loaded_id")
@@ -91,13 +99,15 @@ def reload_changed_files(spark: SparkSession, data_dir: str, *, target: str | No
     )
 
 
-def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_file_row_changes(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None
+) -> DataFrame:
     """Show the observations that were inserted, removed or revised since a file was mirrored.
 
-    Only files whose bytes differ from their latest download are parsed. A file is left out if either
-    version is rejected, since all of its rows would seem to have changed.
+    Only files whose bytes differ from their latest download are parsed. A file is left out if
+    either version is rejected, since all of its rows would seem to have changed.
     """
-    stored = data_files(read_input(spark, data_dir, "store_objects"))
+    stored = data_files(stored_objects(spark, data_dir, mirror))
     downloads = read_input(spark, data_dir, "downloads")
     readable = check_headers(stored).where("rejection IS NULL")
     changed = materialize(
@@ -112,9 +122,11 @@ def data_file_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare_sides(both, "object_key", F.col("is_old")).where("change IS NOT NULL")
 
 
-def current_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_vs_history(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None
+) -> DataFrame:
     """Count per directory how far its current-data files agree with its full-history files."""
-    rows = file_rows(data_files(read_input(spark, data_dir, "store_objects")))
+    rows = file_rows(data_files(stored_objects(spark, data_dir, mirror)))
     located = rows.withColumn("directory", directory_of("object_key"))
     compared = _compare_sides(located, "directory", F.col("object_key").endswith(HISTORY_SUFFIX))
     counts = compared.groupBy("directory").agg(

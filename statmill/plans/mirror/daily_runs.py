@@ -36,8 +36,9 @@ def sync_daily_runs(
 ) -> DataFrame:
     """Sync once per index page, in order, and return every addition, update and deletion.
 
-    The runs are logged before they are applied. A restart first finishes what the log holds and then
-    takes up only later pages, so no run is logged twice.
+    The runs are logged before they are applied. A restart first finishes what the log holds and
+    then takes up only later pages, so no run is logged twice. A page must therefore be recorded
+    only once its downloads are, as ``collect_files`` does.
     """
     target = target or scratch_path(spark, "mirror")
     downloads = read_input(spark, data_dir, "downloads")
@@ -65,14 +66,16 @@ def replay_runs(
 ) -> DataFrame:
     """What each run does to each file, starting from the given objects and manifests.
 
-    A file has two kinds of event: it is fetched, or it drops off the listing. Dropping off deletes it
-    only if it is in the manifest by then. Files that a run skips give no row.
+    A file has two kinds of event: it is fetched, or it drops off the listing. Dropping off deletes
+    it only if it is in the manifest by then. Files that a run skips give no row.
     """
     fetched = with_payloads(entries, since_first_page(downloads, entries)).where("hash IS NOT NULL")
     events = fetched.unionByName(_dropped_names(entries, manifests), allowMissingColumns=True)
     events = materialize(events.withColumn("fetched", F.isnotnull("hash")))
 
-    history = with_previous(events, FILE, PAGE_ORDER, {"just_fetched": "fetched", "last_hash": "hash"})
+    history = with_previous(
+        events, FILE, PAGE_ORDER, {"just_fetched": "fetched", "last_hash": "hash"}
+    )
     adopted = manifests.select(*FILE, F.lit(True).alias("adopted"))
     history = with_stored_hash(enrich_by_key(history, adopted, FILE), objects)
 
@@ -90,7 +93,7 @@ def replay_runs(
 
 
 def _dropped_names(entries: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Per run, the names it lacks that the run before listed or, for the first, the manifest holds."""
+    """The names that each run lacks, of those in the run before or, at first, in the manifest."""
     runs = entries.select("directory", *PAGE_ORDER, F.col("page_id").alias("run")).distinct()
     runs = with_previous(runs, ["directory"], PAGE_ORDER, {"previous_run": "run"})
     listed_before = runs.join(entries.selectExpr("page_id AS previous_run", "name"), "previous_run")
@@ -111,5 +114,5 @@ def _apply_last_entry(log: LogTable, mirror: Mirror, downloads: DataFrame) -> No
     commit = log.commits()[-1]
     actions, label = log.read_commit(commit), f"runs-{commit.number}"
     last_changes = latest_per_key(actions.where("action <> 'unchanged'"), FILE, PAGE_ORDER)
-    mirror.apply_changes(materialize(last_changes), downloads, label)
+    mirror.apply_changes(materialize(last_changes), since_first_page(downloads, actions), label)
     mirror.save_manifests(latest_per_key(actions, FILE, PAGE_ORDER), label)

@@ -8,8 +8,8 @@ from statmill.operators.aggregation import with_group_total
 from statmill.operators.graphs import connected_components
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import filter_fetched
+from statmill.plans.mirror.sync import stored_manifests, stored_objects
 from statmill.sources.inputs import read_input
-from statmill.sources.manifests import parse_manifests
 from statmill.storage.scratch import materialize
 
 
@@ -29,20 +29,24 @@ def scan_inventory(objects: DataFrame) -> DataFrame:
     )
 
 
-def scan_store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_store_inventory(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None
+) -> DataFrame:
     """List every stored object with its size and true content hash, and check its etag."""
-    return scan_inventory(read_input(spark, data_dir, "store_objects"))
+    return scan_inventory(stored_objects(spark, data_dir, mirror))
 
 
-def mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_audit(spark: SparkSession, data_dir: str, *, mirror: str | None = None) -> DataFrame:
     """Find objects that are ``missing``, ``altered`` or ``stray`` according to the manifests.
 
     Contents are hashed afresh, because an etag can outlive an edit.
     """
-    claims = parse_manifests(read_input(spark, data_dir, "sync_states")).select(
+    claims = stored_manifests(spark, data_dir, mirror).select(
         file_key(), "directory", F.col("hash").alias("manifest_hash")
     )
-    stored = scan_store_inventory(spark, data_dir).selectExpr("object_key", "hash AS content_hash")
+    stored = scan_inventory(stored_objects(spark, data_dir, mirror)).selectExpr(
+        "object_key", "hash AS content_hash"
+    )
     compared = claims.join(stored, "object_key", "full").selectExpr(
         "object_key",
         "directory",
@@ -55,9 +59,9 @@ def mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where("problem IS NOT NULL")
 
 
-def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_files(spark: SparkSession, data_dir: str, *, mirror: str | None = None) -> DataFrame:
     """Find content that is stored more than once, and the bytes that the extra copies take."""
-    objects = read_input(spark, data_dir, "store_objects").select(
+    objects = stored_objects(spark, data_dir, mirror).select(
         "object_key",
         content_id("content"),
         F.md5("content").alias("hash"),
@@ -72,13 +76,15 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def file_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_lineage_groups(
+    spark: SparkSession, data_dir: str, *, mirror: str | None = None
+) -> DataFrame:
     """Group the files that are tied by content they once shared, through any number of steps.
 
     Each holder of a content is linked only to its first holder, so that a content with n holders
     gives n links rather than n squared.
     """
-    stored = read_input(spark, data_dir, "store_objects").where("octet_length(content) > 0")
+    stored = stored_objects(spark, data_dir, mirror).where("octet_length(content) > 0")
     fetched = filter_fetched(read_input(spark, data_dir, "downloads"))
     holdings = materialize(
         stored.select("object_key", content_id("content"))
@@ -90,7 +96,8 @@ def file_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     groups = components.selectExpr("node AS object_key", "component AS group_key")
     sized = with_group_total(groups, ["group_key"], "group_size", F.sum, F.lit(1), "object_key")
-    return enrich_by_key(holdings.select("object_key").distinct(), sized, ["object_key"]).selectExpr(
+    files = holdings.select("object_key").distinct()
+    return enrich_by_key(files, sized, ["object_key"]).selectExpr(
         "object_key",
         "coalesce(group_key, object_key) AS group_key",
         "coalesce(group_size, 1) AS group_size",

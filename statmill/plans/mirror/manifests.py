@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmill.actions import run_together
 from statmill.operators.changes import confirmed_entries, detect_deletions, merge_manifest
+from statmill.plans.mirror.sync import read_source
 from statmill.sources.downloads import with_payloads
 from statmill.sources.inputs import read_input
-from statmill.sources.listings import WANTED_SUFFIXES, current_entries
+from statmill.sources.listings import WANTED_SUFFIXES
 from statmill.sources.manifests import MANIFEST_SCHEMA, parse_manifests, unreadable_manifests
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import Table
@@ -22,7 +23,9 @@ def load_manifests(spark: SparkSession, data_dir: str, *, target: str | None = N
     run_together(
         spark,
         lambda: manifests.replace(parse_manifests(states)),
-        lambda: Table(spark, f"{target}/unreadable_manifests").replace(unreadable_manifests(states)),
+        lambda: Table(spark, f"{target}/unreadable_manifests").replace(
+            unreadable_manifests(states)
+        ),
     )
     return manifests.read()
 
@@ -40,8 +43,7 @@ def merge_manifests(
     """
     target = target or scratch_path(spark, "manifests")
     states = read_input(spark, data_dir, "sync_states")
-    downloads = read_input(spark, data_dir, "downloads")
-    entries = current_entries(read_input(spark, data_dir, "listing_pages"), suffixes)
+    entries, downloads = read_source(spark, data_dir, suffixes)
     table = Table(spark, f"{target}/manifests", MANIFEST_SCHEMA)
     old, listed = run_together(
         spark,

@@ -7,43 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from statmill.operators.changes import FILE, detect_deletions, summarize_changes
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import rename_project
-from statmill.plans.mirror.sync import plan_changes
+from statmill.plans.mirror.sync import plan_changes, read_source, stored_manifests, stored_objects
 from statmill.sources.downloads import with_payloads
 from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES, current_entries
-from statmill.sources.manifests import parse_manifests
-
-
-def _entries_and_manifests(
-    spark: SparkSession, data_dir: str, suffixes: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    entries = current_entries(read_input(spark, data_dir, "listing_pages"), suffixes)
-    return entries, parse_manifests(read_input(spark, data_dir, "sync_states"))
 
 
 def change_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    mirror: str | None = None,
     suffixes: Sequence[str] = WANTED_SUFFIXES,
     with_names: bool = True,
 ) -> DataFrame:
     """Report per directory which files a sync would add, update and delete."""
-    entries, manifests = _entries_and_manifests(spark, data_dir, suffixes)
-    downloads = read_input(spark, data_dir, "downloads")
-    objects = read_input(spark, data_dir, "store_objects")
+    entries, downloads = read_source(spark, data_dir, suffixes)
+    manifests = stored_manifests(spark, data_dir, mirror)
+    objects = stored_objects(spark, data_dir, mirror)
     changes = plan_changes(entries, downloads, objects, manifests)
     return summarize_changes(changes, with_names=with_names)
 
 
 def plan_downloads(
-    spark: SparkSession, data_dir: str, *, suffixes: Sequence[str] = WANTED_SUFFIXES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mirror: str | None = None,
+    suffixes: Sequence[str] = WANTED_SUFFIXES,
 ) -> DataFrame:
     """Tell from listed sizes and dates which files are new or changed, and so worth fetching.
 
     A file is the ``same`` only if both are known and agree with its manifest entry.
     """
-    entries, manifests = _entries_and_manifests(spark, data_dir, suffixes)
+    entries = current_entries(read_input(spark, data_dir, "listing_pages"), suffixes)
+    manifests = stored_manifests(spark, data_dir, mirror)
     recorded = manifests.selectExpr(*FILE, "struct(size, last_modified) AS recorded")
     return enrich_by_key(entries, recorded, FILE).selectExpr(
         *FILE,
@@ -55,11 +53,15 @@ def plan_downloads(
 
 
 def renamed_files(
-    spark: SparkSession, data_dir: str, *, suffixes: Sequence[str] = WANTED_SUFFIXES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mirror: str | None = None,
+    suffixes: Sequence[str] = WANTED_SUFFIXES,
 ) -> DataFrame:
     """Pair each name that left a directory with the new names there that have its content."""
-    entries, manifests = _entries_and_manifests(spark, data_dir, suffixes)
-    downloads = read_input(spark, data_dir, "downloads")
+    entries, downloads = read_source(spark, data_dir, suffixes)
+    manifests = stored_manifests(spark, data_dir, mirror)
     gone = manifests.join(entries, FILE, "left_anti")
     arrived = with_payloads(entries.join(manifests, FILE, "left_anti"), downloads)
 
@@ -70,8 +72,13 @@ def renamed_files(
 
 
 def pending_deletions(
-    spark: SparkSession, data_dir: str, *, suffixes: Sequence[str] = WANTED_SUFFIXES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mirror: str | None = None,
+    suffixes: Sequence[str] = WANTED_SUFFIXES,
 ) -> DataFrame:
     """List the manifest entries of the files that a sync would delete, for review beforehand."""
-    entries, manifests = _entries_and_manifests(spark, data_dir, suffixes)
+    entries = current_entries(read_input(spark, data_dir, "listing_pages"), suffixes)
+    manifests = stored_manifests(spark, data_dir, mirror)
     return detect_deletions(manifests, entries)

@@ -1,8 +1,8 @@
 """Bring the mirror in line with the source, judging every file by its content hash.
 
-Four rules guard against losing data. A page that failed or lists nothing leaves its directory alone.
-A file that could not be fetched keeps its copy. Only files that a manifest lists are ever deleted.
-And the manifest is saved last, so it never records a change that did not happen.
+Four rules guard against losing data. A page that failed or lists nothing leaves its directory
+alone. A file that could not be fetched keeps its copy. Only files that a manifest lists are ever
+deleted. And the manifest is saved last, so it never records a change that did not happen.
 """
 
 from collections.abc import Sequence
@@ -38,7 +38,9 @@ class Mirror:
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.objects = KeyedTable(spark, f"{target}/objects", ["object_key"], SCHEMAS["store_objects"])
+        self.objects = KeyedTable(
+            spark, f"{target}/objects", ["object_key"], SCHEMAS["store_objects"]
+        )
         self.manifests = Table(spark, f"{target}/manifests", MANIFEST_SCHEMA)
 
     def adopt(self, data_dir: str) -> Self:
@@ -52,20 +54,14 @@ class Mirror:
         )
         return self
 
-    def plan(
-        self, pages: DataFrame, downloads: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES
-    ) -> DataFrame:
-        """The change set that would bring the mirror up to each directory's newest page."""
-        entries = current_entries(pages, suffixes)
-        recent = since_first_page(downloads, newest_pages(pages))
-        changes = plan_changes(entries, recent, self.objects.read(), self.manifests.read())
+    def plan(self, entries: DataFrame, downloads: DataFrame) -> DataFrame:
+        """The change set that would bring the mirror in line with the listed ``entries``."""
+        changes = plan_changes(entries, downloads, self.objects.read(), self.manifests.read())
         return materialize(changes)
 
-    def sync(
-        self, pages: DataFrame, downloads: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES
-    ) -> DataFrame:
+    def sync(self, entries: DataFrame, downloads: DataFrame) -> DataFrame:
         """Plan the changes, make them and record them. Returns the change set."""
-        changes = self.plan(pages, downloads, suffixes)
+        changes = self.plan(entries, downloads)
         self.apply_changes(changes, downloads)
         self.save_manifests(changes)
         return changes
@@ -75,7 +71,7 @@ class Mirror:
         if changes.where(F.col("action").isin(*CHANGING_ACTIONS)).isEmpty():
             return
         wanted = changes.where("action IN ('added', 'updated')").select("*", file_key())
-        uploads = downloaded_objects(since_first_page(downloads, wanted), wanted).withColumns(
+        uploads = downloaded_objects(downloads, wanted).withColumns(
             {"etag": etag_of("content"), "last_modified": F.col("fetched_at")}
         )
         deleted = changes.where("action = 'deleted'").select(file_key())
@@ -89,6 +85,29 @@ class Mirror:
             self.manifests.replace(merge_manifest(manifests, confirmed, deleted), label)
 
 
+def read_source(
+    spark: SparkSession, data_dir: str, suffixes: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The wanted entries of each directory's newest page, and the downloads that may serve them."""
+    pages = read_input(spark, data_dir, "listing_pages")
+    downloads = since_first_page(read_input(spark, data_dir, "downloads"), newest_pages(pages))
+    return current_entries(pages, suffixes), downloads
+
+
+def stored_objects(spark: SparkSession, data_dir: str, mirror: str | None) -> DataFrame:
+    """The objects of the ``mirror`` that syncs maintain or, without one, of the input tables."""
+    if mirror is None:
+        return read_input(spark, data_dir, "store_objects")
+    return Mirror(spark, mirror).objects.read_existing()
+
+
+def stored_manifests(spark: SparkSession, data_dir: str, mirror: str | None) -> DataFrame:
+    """The manifests of the ``mirror`` that syncs maintain or, without one, of the input tables."""
+    if mirror is None:
+        return parse_manifests(read_input(spark, data_dir, "sync_states"))
+    return Mirror(spark, mirror).manifests.read_existing()
+
+
 def plan_changes(
     entries: DataFrame, downloads: DataFrame, objects: DataFrame, manifests: DataFrame
 ) -> DataFrame:
@@ -109,10 +128,9 @@ def sync_mirror(
 
     A second run on the same target changes nothing and writes nothing there.
     """
-    pages = read_input(spark, data_dir, "listing_pages")
-    downloads = read_input(spark, data_dir, "downloads")
+    entries, downloads = read_source(spark, data_dir, suffixes)
     mirror = Mirror(spark, target or scratch_path(spark, "mirror")).adopt(data_dir)
-    return mirror.sync(pages, downloads, suffixes).select(*FILE, "action", "hash")
+    return mirror.sync(entries, downloads).select(*FILE, "action", "hash")
 
 
 def sync_resume_after_stop(
@@ -128,15 +146,14 @@ def sync_resume_after_stop(
     it, finds those files in place by their hashes, and does the rest.
     """
     target = target or scratch_path(spark, "mirror")
-    pages = read_input(spark, data_dir, "listing_pages")
-    downloads = read_input(spark, data_dir, "downloads")
+    entries, downloads = read_source(spark, data_dir, suffixes)
 
     stopped = Mirror(spark, target).adopt(data_dir)
-    additions = stopped.plan(pages, downloads, suffixes).where("action = 'added'")
+    additions = stopped.plan(entries, downloads).where("action = 'added'")
     stopped.apply_changes(additions, downloads)
 
     restarted = Mirror(spark, target)
-    restarted.sync(pages, downloads, suffixes)
+    restarted.sync(entries, downloads)
     return restarted.objects.read().selectExpr(
         "object_key", "bigint(octet_length(content)) AS size", "md5(content) AS hash"
     )

@@ -65,7 +65,13 @@ def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = attempts.drop("page_id", "http_status").withColumn("n_downloads", F.lit(1))
     versions = collapse_runs(counted, FILE, DOWNLOAD_ORDER, "content_id", sums=["n_downloads"])
     return versions.selectExpr(
-        *FILE, "run AS version", "hash", "size", "fetched_at AS valid_from", "valid_to", "n_downloads"
+        *FILE,
+        "run AS version",
+        "hash",
+        "size",
+        "fetched_at AS valid_from",
+        "valid_to",
+        "n_downloads",
     )
 
 
@@ -77,7 +83,7 @@ def source_outages(
     wanted = filter_suffix(page_links(pages), "name", suffixes)
     usable = wanted.select("page_id", F.lit(True).alias("usable")).distinct()
     counted = pages.selectExpr(
-        "directory", "fetched_at", "page_id", "1 AS n_pages", "int(http_status <=> 403) AS n_forbidden"
+        "directory", *PAGE_ORDER, "1 AS n_pages", "int(http_status <=> 403) AS n_forbidden"
     )
     stretches = collapse_runs(
         enrich_by_key(counted, usable, ["page_id"]),

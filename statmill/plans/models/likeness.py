@@ -56,16 +56,20 @@ def series_clusters(
     """
     target = target or scratch_path(spark, "clusters")
     profiles = series_profiles(read_input(spark, data_dir, "observations"), start_year, end_year)
-    profiles, shapes_differ = materialize_measuring(profiles, F.min("profile") != F.max("profile"))
-    # MLlib's k-means fails when it finds only one centre.
-    if shapes_differ and clusters > 1:
+    profiles, n_series = materialize_measuring(profiles, F.count("*"))
+    if n_series and clusters > 1:
         features = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(predictionCol="cluster", k=clusters, maxIter=iterations, seed=seed)
+        # The default block solver fails when there are fewer distinct profiles than clusters.
+        kmeans = KMeans(
+            predictionCol="cluster", k=clusters, maxIter=iterations, seed=seed, solver="row"
+        )
         assigned = kmeans.fit(features).transform(features)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
 
-    means = (F.expr(f"avg(profile[{quarter}])") for quarter in range(4 * (end_year - start_year + 1)))
+    means = (
+        F.expr(f"avg(profile[{quarter}])") for quarter in range(4 * (end_year - start_year + 1))
+    )
     centres = assigned.groupBy("cluster").agg(
         F.count("*").alias("n_series"), F.array(*means).alias("centre")
     )

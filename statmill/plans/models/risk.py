@@ -47,8 +47,9 @@ def revision_risk(
 ) -> DataFrame:
     """Learn from the points released before ``cutoff``, and give each later point its ``risk``.
 
-    The model is saved and the saved one does the scoring. ``revised`` says what really happened; the
-    area under the ROC curve against it is logged and stored, with the model's path, in ``model_runs``.
+    The model is saved and the saved one does the scoring. ``revised`` says what really happened;
+    the area under the ROC curve against it is logged and stored, with the model's path, in
+    ``model_runs``.
     """
     target = target or scratch_path(spark, "revision-risk")
     points = _labelled_points(spark, data_dir)
@@ -81,7 +82,9 @@ def held_out_quality(risks: DataFrame) -> DataFrame:
     return levels.withColumn("kept_below", kept_below).agg(
         F.expr("sum(revised + kept) AS n_points"),
         F.expr("sum(revised) AS n_revised"),
-        F.expr("try_divide(sum(revised * kept_below), double(sum(revised)) * sum(kept)) AS roc_auc"),
+        F.expr(
+            "try_divide(sum(revised * kept_below), double(sum(revised)) * sum(kept)) AS roc_auc"
+        ),
     )
 
 
@@ -90,7 +93,8 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = point_lines(read_input(spark, data_dir, "observations")).withColumns(
         {"stated": F.isnotnull("value"), "footnotes": F.trim("footnote_codes")}
     )
-    points = latest_per_key(lines, KEY, ["stated", "released_at", "value", "footnotes"]).where("stated")
+    precedence = ["stated", "released_at", "value", "footnotes"]
+    points = latest_per_key(lines, KEY, precedence).where("stated")
     restated = (
         point_lines(read_input(spark, data_dir, "observation_updates"))
         .groupBy(*KEY)
@@ -99,7 +103,9 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = enrich_by_key(points, restated, KEY).withColumn(
         "revised", F.expr("coalesce(least <> value OR greatest <> value, false)")
     )
-    described = enrich_by_key(labelled, read_input(spark, data_dir, "series_catalog"), ["series_id"])
+    described = enrich_by_key(
+        labelled, read_input(spark, data_dir, "series_catalog"), ["series_id"]
+    )
     return described.withColumns({name: F.expr(trait) for name, trait in TRAITS.items()})
 
 

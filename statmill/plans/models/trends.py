@@ -37,7 +37,8 @@ def trend_cycle_split(
         return pd.Series([trend[: len(path)] for trend, path in zip(solved, paths)])
 
     paths = series_paths(read_year_rows(spark, data_dir, duration_code=INDEX_DURATION))
-    fitted = paths.where(F.col("n_points") >= max(min_points, 2)).withColumn("trends", trends("path"))
+    long_enough = paths.where(F.col("n_points") >= max(min_points, 2))
+    fitted = long_enough.withColumn("trends", trends("path"))
     return path_points(fitted).selectExpr(*KEY, "value", "trends[position] AS trend")
 
 
@@ -46,8 +47,8 @@ def series_forecast(
 ) -> DataFrame:
     """Forecast the quarters of ``year`` for each index series that has the four years before it.
 
-    The model sees nothing of ``year`` itself, so its points test the forecasts. The median errors of
-    the model and of repeating the year before are stored beside them, and logged.
+    The model sees nothing of ``year`` itself, so its points test the forecasts. The median errors
+    of the model and of repeating the year before are stored beside them, and logged.
     """
 
     @F.pandas_udf("array<double>")
@@ -56,7 +57,9 @@ def series_forecast(
         return pd.Series(list(forecast_year(aligned_at_end).T))
 
     target = target or scratch_path(spark, "forecasts")
-    years = read_year_rows(spark, data_dir, (PLAUSIBLE_YEARS[0], year), duration_code=INDEX_DURATION)
+    years = read_year_rows(
+        spark, data_dir, (PLAUSIBLE_YEARS[0], year), duration_code=INDEX_DURATION
+    )
     recent = F.array_compact(F.slice("history", -RECENT_QUARTERS, RECENT_QUARTERS))
     series = (
         series_paths(years)
@@ -65,7 +68,7 @@ def series_forecast(
         .where((F.size("path") >= F.col("known")) & (F.size(recent) == RECENT_QUARTERS))
         .withColumn("forecasts", forecasts("history"))
     )
-    quarters = series.select("*", F.posexplode_outer("forecasts").alias("q", "forecast")).selectExpr(
+    quarters = series.selectExpr("*", "posexplode_outer(forecasts) AS (q, forecast)").selectExpr(
         "series_id",
         "concat('Q0', q + 1) AS period",
         "forecast",
@@ -87,8 +90,8 @@ def series_forecast(
 def hodrick_prescott(values: np.ndarray, smoothing: float) -> np.ndarray:
     """The trend of each column of a quarters-by-series matrix in which NaN marks a missing quarter.
 
-    The trend solves ``(W + smoothing * D'D) trend = W values``, where ``W`` marks the points and ``D``
-    takes second differences. That matrix has five bands, so elimination takes linear time.
+    The trend solves ``(W + smoothing * D'D) trend = W values``, where ``W`` marks the points and
+    ``D`` takes second differences. That matrix has five bands, so elimination takes linear time.
     """
     length = len(values)
     observed = ~np.isnan(values)
@@ -118,8 +121,8 @@ def hodrick_prescott(values: np.ndarray, smoothing: float) -> np.ndarray:
 def forecast_year(history: np.ndarray) -> np.ndarray:
     """The next four quarters of each column of a matrix of whole years, NaN where one is missing.
 
-    From its last sound value a series takes its mean step for each quarter of the year. To that comes
-    the surprise in its last step, which fades as fast as its surprises have faded before.
+    From its last sound value a series takes its mean step for each quarter of the year. To that
+    comes the surprise in its last step, which fades as fast as its surprises have faded before.
     """
     values = np.ma.masked_invalid(history)
     usual = np.abs(np.ma.median(values[-RECENT_QUARTERS:], axis=0))
@@ -136,7 +139,7 @@ def forecast_year(history: np.ndarray) -> np.ndarray:
     memory = np.ma.divide((surprise[1:] * surprise[:-1]).sum(axis=0), (surprise**2).sum(axis=0))
     fading = memory.filled(0).clip(0, 0.9) ** np.arange(1, 5)[:, None]
 
-    # Carry each value forward to the last quarter by the expected steps, and take the latest sound one.
+    # Carry each value on to the last quarter by the expected steps, and take the latest sound one.
     carried = values + (expected.sum(axis=0) - expected.cumsum(axis=0))
     latest = len(values) - 1 - np.ma.getmaskarray(values)[::-1].argmin(axis=0)
     level = carried.filled(np.nan)[latest, np.arange(values.shape[1])]

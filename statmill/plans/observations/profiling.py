@@ -22,7 +22,9 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     years = (
         series_years(read_input(spark, data_dir, "observations"))
         .groupBy("year")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("series_id", SKETCH_BITS).alias("series"))
+        .agg(
+            F.count("*").alias("n_rows"), F.hll_sketch_agg("series_id", SKETCH_BITS).alias("series")
+        )
     )
     overall = years.agg(
         F.expr("coalesce(sum(n_rows), 0) AS n_rows"), F.hll_union_agg("series").alias("series")
@@ -44,7 +46,9 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*kind)
         .agg(F.count("value").alias("n_values"), quantiles.alias("quantiles"))
         .where("n_values > 0")
-        .select(*kind, "n_values", *(F.get("quantiles", i).alias(q) for i, q in enumerate(QUANTILES)))
+        .select(
+            *kind, "n_values", *(F.get("quantiles", i).alias(q) for i, q in enumerate(QUANTILES))
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.functions.numerals import SUM_DECIMALS, is_decimal, is_integer
-from statmill.operators.cleaning import with_parsed
+from statmill.operators.cleaning import with_column_once
 from statmill.operators.ranking import preview
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import (
@@ -25,7 +25,9 @@ from statmill.storage.tables import Table
 WITHHELD = "-"
 
 
-def clean_observations(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def clean_observations(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Trim and type every raw observation once, and store the result. No row is dropped."""
     table = Table(spark, f"{target or scratch_path(spark, 'observations')}/clean_observations")
     return table.replace(typed_observations(read_input(spark, data_dir, "observations"))).read()
@@ -56,7 +58,9 @@ def validate_observations(
     The counts are taken from the two stored tables, so they also show that no line was lost.
     """
     target = target or scratch_path(spark, "observations")
-    judged = with_parsed(read_input(spark, data_dir, "observations"), "verdict", line_verdict())
+    judged = with_column_once(
+        read_input(spark, data_dir, "observations"), "verdict", line_verdict()
+    )
     passed = judged.where("verdict = 'ok'").withColumns(
         {"year": F.col("year").try_cast("int"), "value": F.col("value").try_cast("double")}
     )
@@ -67,9 +71,8 @@ def validate_observations(
         lambda: valid.replace(typed_observations(passed.drop("verdict"), verbatim=["file_name"])),
         lambda: quarantine.replace(judged.where("verdict <> 'ok'")),
     )
-    verdicts = valid.read().selectExpr("file_name", "'ok' AS verdict").unionByName(
-        quarantine.read().select("file_name", "verdict")
-    )
+    accepted = valid.read().selectExpr("file_name", "'ok' AS verdict")
+    verdicts = accepted.unionByName(quarantine.read().select("file_name", "verdict"))
     return verdicts.groupBy("file_name", "verdict").agg(F.count("*").alias("n_rows"))
 
 
@@ -90,7 +93,8 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     crowded = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, pmod(hash(period), 64))))")
     years = lines.groupBy(*SERIES_YEAR).agg(crowded.alias("crowded"))
     suspects = materialize(years.where("crowded").drop("crowded"))
-    keys = lines.join(broadcast_if_small(suspects), SERIES_YEAR, "left_semi").groupBy(*KEY).agg(
+    suspect_lines = lines.join(broadcast_if_small(suspects), SERIES_YEAR, "left_semi")
+    keys = suspect_lines.groupBy(*KEY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name").alias("n_files"),
         F.count_distinct("value").alias("n_values"),
@@ -100,7 +104,9 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.where("n_rows > 1").withColumn("conflict", F.col("n_values") > 1)
 
 
-def annual_average_check(spark: SparkSession, data_dir: str, *, tolerance: float = 0.05) -> DataFrame:
+def annual_average_check(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.05
+) -> DataFrame:
     """Find published annual means that are further than ``tolerance`` from their four quarters'.
 
     The default is the most that rounding to one decimal explains.

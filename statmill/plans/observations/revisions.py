@@ -44,8 +44,9 @@ def merge_updates(
 ) -> DataFrame:
     """Upsert later releases into a table that has one current value per series, year and period.
 
-    Each batch writes only the figures that it changes. Lines without a key are quarantined. ``origin``
-    says whether a figure is from the ``base`` table, or was ``updated`` or ``inserted`` since.
+    Each batch writes only the figures that it changes. Lines without a key are quarantined.
+    ``origin`` says whether a figure is from the ``base`` table, or was ``updated`` or ``inserted``
+    since.
     """
     target = target or scratch_path(spark, "merged")
     base, updates = _base_and_updates(spark, data_dir)
@@ -134,13 +135,17 @@ def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def best_year_changes(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def best_year_changes(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Refresh the stored best-year report after later releases, and show the series it changed for.
 
     The answers with and without the updates are worked out side by side, in one pass.
     """
     target = target or scratch_path(spark, "best-years")
-    answers = materialize(_best_years_before_and_after(statements(*_base_and_updates(spark, data_dir))))
+    answers = materialize(
+        _best_years_before_and_after(statements(*_base_and_updates(spark, data_dir)))
+    )
     changed = answers.where("NOT old <=> new")
 
     def report(rows: DataFrame, side: str) -> DataFrame:
@@ -159,7 +164,7 @@ def best_year_changes(spark: SparkSession, data_dir: str, *, target: str | None
 
 
 def _best_years_before_and_after(stated: DataFrame) -> DataFrame:
-    """Per series, the best ``(total, year)`` without updates as ``old`` and with them as ``new``."""
+    """Per series, the best ``(total, year)``: ``old`` without the updates, ``new`` with them."""
     sides = ("old", "new")
     statement = F.struct(*PRECEDENCE)
     figures = stated.groupBy(*KEY).agg(
@@ -171,7 +176,7 @@ def _best_years_before_and_after(stated: DataFrame) -> DataFrame:
     )
     return years.groupBy("series_id").agg(
         *(
-            F.max(F.when(F.isnotnull(side), F.struct(F.col(side).alias("total"), "year"))).alias(side)
+            F.expr(f"max(struct({side} AS total, year)) FILTER (WHERE {side} IS NOT NULL) {side}")
             for side in sides
         )
     )

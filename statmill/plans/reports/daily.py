@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.actions import run_together
-from statmill.plans.indicators.ingest import SnapshotStore
+from statmill.plans.indicators.ingest import SnapshotStore, superseding
 from statmill.plans.mirror.contents import load_files
-from statmill.plans.mirror.sync import Mirror
+from statmill.plans.mirror.sync import Mirror, read_source
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
     END_YEAR,
@@ -43,8 +43,8 @@ def daily_refresh(
 ) -> DataFrame:
     """Sync the mirror and ingest the indicators, then report from what they have committed.
 
-    ``run_id`` names the run, by default after today's date in UTC. Started again with the same id, the
-    job skips the stages that it has finished.
+    ``run_id`` names the run, by default after today's date in UTC. Started again with the same id,
+    the job skips the stages that it has finished.
     """
     target = target or scratch_path(spark, "daily")
     run_id = run_id or datetime.now(UTC).date().isoformat()
@@ -53,15 +53,15 @@ def daily_refresh(
     reports = Reports(spark, f"{target}/reports")
 
     def sync() -> None:
-        pages = read_input(spark, data_dir, "listing_pages")
-        mirror.adopt(data_dir).sync(pages, read_input(spark, data_dir, "downloads"), suffixes)
+        entries, downloads = read_source(spark, data_dir, suffixes)
+        mirror.adopt(data_dir).sync(entries, downloads)
 
     def ingest() -> None:
         store.ingest(read_input(spark, data_dir, "api_responses"))
 
     def report() -> None:
         earlier = read_input(spark, data_dir, "snapshot_files", optional=True)
-        snapshots = _all_snapshots(earlier, store)
+        snapshots = superseding(earlier, store.parts.read())
         files = data_files(mirror.objects.read(), [CURRENT_SUFFIX])
         snapshot, observations = run_together(
             spark,
@@ -87,9 +87,3 @@ def daily_refresh(
     run_together(spark, lambda: once(sync), lambda: once(ingest))
     once(report)
     return reports.read()
-
-
-def _all_snapshots(earlier: DataFrame, store: SnapshotStore) -> DataFrame:
-    """The ingested snapshots, and the earlier ones that they do not replace."""
-    ingested = store.parts.read().select(*earlier.columns)
-    return earlier.join(ingested, "object_key", "left_anti").unionByName(ingested)

@@ -10,6 +10,7 @@ from statmill.actions import run_together
 from statmill.operators.aggregation import argmax_by_group, mean_stddev, sum_by_period
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import filter_equals, filter_range, rename_project
+from statmill.plans.indicators.ingest import stored_snapshots
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
     END_YEAR,
@@ -18,9 +19,10 @@ from statmill.plans.reports.defaults import (
     SERIES_ID,
     START_YEAR,
 )
+from statmill.sources.files import newest_file, read_delimited, read_json_records
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import KEY, SERIES_YEAR, typed_observations
-from statmill.sources.snapshots import latest_snapshot, snapshot_records
+from statmill.sources.snapshots import RAW_RECORD, latest_snapshot, snapshot_records, typed_record
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import Table
 
@@ -28,7 +30,7 @@ STATISTIC_NAMES = {"mean_value": "mean_population", "stddev_value": "stddev_popu
 
 
 def range_stats(records: DataFrame, start_year: int, end_year: int) -> DataFrame:
-    """One row: the mean and sample standard deviation of the records' values in a range of years."""
+    """One row: the mean and sample deviation of the records' values in a range of years."""
     statistics = mean_stddev(filter_range(records, "year", start_year, end_year), "value")
     return rename_project(statistics, [], STATISTIC_NAMES)
 
@@ -54,7 +56,8 @@ def series_lines(observations: DataFrame, series_id: str, period: str) -> DataFr
 
 def series_report(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Each line beside the ``population`` of its year, or null if no record has that year."""
-    return enrich_by_key(lines, rename_project(records, ["year"], {"value": "population"}), ["year"])
+    population = rename_project(records, ["year"], {"value": "population"})
+    return enrich_by_key(lines, population, ["year"])
 
 
 class Reports:
@@ -90,30 +93,25 @@ class Reports:
         best_years = self.best_years.read().selectExpr(
             "'best_year' AS report", "series_id", "best_year AS year", "max_value AS value"
         )
-        return (
-            self.series.read()
-            .selectExpr("'series' AS report", "*")
-            .unionByName(best_years, allowMissingColumns=True)
-            .unionByName(self.stats.read().selectExpr("'stats' AS report", "*"), allowMissingColumns=True)
-        )
-
-
-def _feed_records(spark: SparkSession, data_dir: str, indicator: str, country_code: str) -> DataFrame:
-    snapshots = read_input(spark, data_dir, "snapshot_files")
-    return snapshot_records(latest_snapshot(snapshots, indicator, country_code))
+        series = self.series.read().selectExpr("'series' AS report", "*")
+        stats = self.stats.read().selectExpr("'stats' AS report", "*")
+        per_series = series.unionByName(best_years, allowMissingColumns=True)
+        return per_series.unionByName(stats, allowMissingColumns=True)
 
 
 def population_stats(
     spark: SparkSession,
     data_dir: str,
     *,
+    ingested: str | None = None,
     indicator: str = INDICATOR,
     country_code: str = COUNTRY_CODE,
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
 ) -> DataFrame:
     """Give the mean and sample deviation of a feed's yearly values, from its newest snapshot."""
-    return range_stats(_feed_records(spark, data_dir, indicator, country_code), start_year, end_year)
+    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    return range_stats(snapshot_records(snapshot), start_year, end_year)
 
 
 def yearly_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +128,7 @@ def series_population_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    ingested: str | None = None,
     series_id: str = SERIES_ID,
     period: str = PERIOD,
     indicator: str = INDICATOR,
@@ -137,13 +136,15 @@ def series_population_report(
 ) -> DataFrame:
     """Show one series and period year by year, beside that year's population where it is known."""
     lines = series_lines(read_input(spark, data_dir, "observations"), series_id, period)
-    return series_report(lines, _feed_records(spark, data_dir, indicator, country_code))
+    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    return series_report(lines, snapshot_records(snapshot))
 
 
 def run_reports(
     spark: SparkSession,
     data_dir: str,
     *,
+    ingested: str | None = None,
     target: str | None = None,
     series_id: str = SERIES_ID,
     period: str = PERIOD,
@@ -154,11 +155,43 @@ def run_reports(
 ) -> DataFrame:
     """Produce and store all three reports. Nothing is written if either input is missing."""
     observations = read_input(spark, data_dir, "observations")
-    records = _feed_records(spark, data_dir, indicator, country_code)
+    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    reports = Reports(spark, target or scratch_path(spark, "reports"))
+    reports.publish(
+        observations,
+        snapshot_records(snapshot),
+        series_id=series_id,
+        period=period,
+        start_year=start_year,
+        end_year=end_year,
+    )
+    return reports.read()
+
+
+def report_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    data_files: str,
+    snapshot_folder: str,
+    target: str | None = None,
+    series_id: str = SERIES_ID,
+    period: str = PERIOD,
+    start_year: int = START_YEAR,
+    end_year: int = END_YEAR,
+) -> DataFrame:
+    """Produce and store all three reports straight from published files, without input tables.
+
+    Below ``data_dir``, ``data_files`` is a tab-separated file, or a folder or pattern of them, and
+    ``snapshot_folder`` holds one feed's JSON snapshots, of which only the newest is read.
+    """
+    observations = read_delimited(spark, f"{data_dir}/{data_files}")
+    snapshot = newest_file(spark, f"{data_dir}/{snapshot_folder}")
+    records = read_json_records(spark, snapshot, schema=RAW_RECORD)
     reports = Reports(spark, target or scratch_path(spark, "reports"))
     reports.publish(
         observations,
-        records,
+        records.select(*typed_record("year", "value", "country")),
         series_id=series_id,
         period=period,
         start_year=start_year,

@@ -7,6 +7,7 @@ from statmill.functions.numerals import STATISTIC_DECIMALS
 from statmill.operators.aggregation import sum_by_period
 from statmill.operators.joins import as_of_join, enrich_by_key
 from statmill.operators.selection import filter_equals, rename_project
+from statmill.plans.indicators.ingest import stored_snapshots
 from statmill.plans.reports.defaults import INDICATOR
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import KEY, SERIES_YEAR, series_years, typed_observations
@@ -22,27 +23,24 @@ from statmill.storage.scratch import broadcast_if_small, materialize
 COUNTRY_YEAR = ["country_code", "year"]
 
 
-def _snapshots(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
-    return filter_equals(read_input(spark, data_dir, "snapshot_files"), indicator=indicator)
-
-
 def _with_country(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     countries = read_input(spark, data_dir, "series_catalog").select("series_id", "country_code")
     return enrich_by_key(rows, countries, ["series_id"])
 
 
 def enrich_with_population(
-    spark: SparkSession, data_dir: str, *, indicator: str = INDICATOR
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None, indicator: str = INDICATOR
 ) -> DataFrame:
     """Set every observation beside its country's population that year, from the newest snapshot."""
     lines = typed_observations(read_input(spark, data_dir, "observations")).select(*KEY, "value")
-    records = snapshot_records(newest_snapshots(_snapshots(spark, data_dir, indicator)))
+    snapshots = filter_equals(stored_snapshots(spark, data_dir, ingested), indicator=indicator)
+    records = snapshot_records(newest_snapshots(snapshots))
     population = broadcast_if_small(rename_project(records, COUNTRY_YEAR, {"value": "population"}))
     return enrich_by_key(_with_country(spark, data_dir, lines), population, COUNTRY_YEAR)
 
 
 def population_as_of_release(
-    spark: SparkSession, data_dir: str, *, indicator: str = INDICATOR
+    spark: SparkSession, data_dir: str, *, ingested: str | None = None, indicator: str = INDICATOR
 ) -> DataFrame:
     """Set each release's yearly sums beside the population as it was known at that release.
 
@@ -53,7 +51,7 @@ def population_as_of_release(
     sums = sum_by_period(lines, release, "value", "yearly_sum").select(*release, "yearly_sum")
     located = materialize(_with_country(spark, data_dir, sums))
 
-    snapshots = _snapshots(spark, data_dir, indicator)
+    snapshots = filter_equals(stored_snapshots(spark, data_dir, ingested), indicator=indicator)
     timeline = snapshots.withColumnRenamed("last_modified", "released_at")
     dated = as_of_join(located, timeline, ["country_code"], "released_at", "object_key")
     figures = with_figures(snapshots).select(
@@ -63,12 +61,18 @@ def population_as_of_release(
 
 
 def series_population_correlation(
-    spark: SparkSession, data_dir: str, *, indicator: str = INDICATOR, min_years: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ingested: str | None = None,
+    indicator: str = INDICATOR,
+    min_years: int = 3,
 ) -> DataFrame:
-    """Correlate each series' complete years with its country's population; null if either is flat."""
+    """Correlate each series' complete years with its country's population; null if one is flat."""
     complete = year_rows(read_input(spark, data_dir, "observations")).dropna()
     sums = complete.selectExpr(*SERIES_YEAR, f"{COMPLETE_SUM} AS total")
-    figures = current_figures(_snapshots(spark, data_dir, indicator))
+    snapshots = filter_equals(stored_snapshots(spark, data_dir, ingested), indicator=indicator)
+    figures = current_figures(snapshots)
 
     both_move = F.expr("min(total) < max(total) AND min(value) < max(value)")
     pearson = F.expr("try_divide(covar_pop(total, value), stddev_pop(total) * stddev_pop(value))")

@@ -1,6 +1,6 @@
 """What stands out within a series: outliers, the seasonal pattern and lasting breaks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmill.functions.numerals import STATISTIC_DECIMALS, SUM_DECIMALS
@@ -30,14 +30,17 @@ def value_outliers(
     series = Window.partitionBy("series_id")
     paths = series_paths(read_year_rows(spark, data_dir)).where(F.col("n_points") >= min_points)
     distance = F.abs(F.col("value") - F.col("median"))
+    limit = F.col("mad") * threshold
     measured = (
         path_points(paths)
         .select(*KEY, "value", F.median("value").over(series).alias("median"))
         .withColumn("mad", F.median(distance).over(series))
-        .withColumns({name: F.round(name, SUM_DECIMALS) for name in ("median", "mad")})
     )
-    far = F.round(distance, SUM_DECIMALS) > F.round(F.col("mad") * threshold, SUM_DECIMALS)
-    return measured.where((F.col("mad") != 0) & far)
+    # Rounding is slow, so it is spared the points that no rounding could carry over the limit.
+    suspects = measured.where(distance > limit - (threshold + 3) * 10.0**-SUM_DECIMALS)
+    rounded = suspects.withColumns({c: F.round(c, SUM_DECIMALS) for c in ("median", "mad")})
+    far = F.round(distance, SUM_DECIMALS) > F.round(limit, SUM_DECIMALS)
+    return rounded.where((F.col("mad") != 0) & far)
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +50,13 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points = path_points(series_paths(read_year_rows(spark, data_dir, seasonal=UNADJUSTED)))
     weighted = sum(value_at(offset) * weight for offset, weight in TREND_WEIGHTS.items())
-    trended = points.select(*KEY, "quarter", "value", (weighted / sum(TREND_WEIGHTS.values())).alias("trend"))
+    trend = weighted / sum(TREND_WEIGHTS.values())
+    trended = points.select(*KEY, "quarter", "value", trend.alias("trend"))
 
     series = Window.partitionBy("series_id")
-    effects = [F.avg(F.expr(f"if(period = '{q}', value - trend, NULL)")).over(series) for q in QUARTERS]
+    effects = [
+        F.avg(F.expr(f"if(period = '{q}', value - trend, NULL)")).over(series) for q in QUARTERS
+    ]
     seasonal = "effects[quarter % 4] - (effects[0] + effects[1] + effects[2] + effects[3]) / 4"
     parts = (
         trended.withColumn("effects", F.array(*effects))
@@ -72,10 +78,11 @@ def series_break_detection(
 ) -> DataFrame:
     """Find lasting level shifts, such as changes of method, that make a series' years incomparable.
 
-    A break is a jump of more than ``threshold`` times the series' usual noise, once drift and season
-    are taken out, that lasts: the ``hold`` points from it on stay at least half the jump away from all
-    of the ``hold`` points before. A slipped decimal point fails that test. Index series are judged by
-    ratios and their ``shift`` is in ``percent``; other series by differences, in ``points``.
+    A break is a jump of more than ``threshold`` times the series' usual noise, once drift and
+    season are taken out, that lasts: the ``hold`` points from it on stay at least half the jump
+    away from all of the ``hold`` points before. A slipped decimal point fails that test. Index
+    series are judged by ratios and their ``shift`` is in ``percent``; other series by differences,
+    in ``points``.
     """
     kinds = read_input(spark, data_dir, "series_catalog").select("series_id", "duration_code")
     paths = enrich_by_key(series_paths(read_year_rows(spark, data_dir)), kinds, ["series_id"])
@@ -100,7 +107,9 @@ def series_break_detection(
     ).withColumn("pace", F.abs("jump") / F.col("quarters"))
     noise = F.percentile("pace", 0.75).over(series) / UPPER_QUARTILE_SIGMAS
     # The floor keeps rounding error from passing for a break in a perfectly regular series.
-    scored = jumps.withColumn("score", F.col("pace") / F.greatest(noise, F.lit(10.0**-SUM_DECIMALS)))
+    scored = jumps.withColumn(
+        "score", F.col("pace") / F.greatest(noise, F.lit(10.0**-SUM_DECIMALS))
+    )
     lasting = (F.col("support") == 2 * hold) & (F.col("clearance") >= F.abs("jump") / 2)
     return scored.where(lasting & (F.col("score") > threshold) & ~F.isnan("score")).selectExpr(
         *KEY,
@@ -115,7 +124,7 @@ def series_break_detection(
 def _residual_levels(points: DataFrame) -> DataFrame:
     """Add ``level``: how far each point lies from the path of its series' typical steps."""
 
-    def scaled(value):
+    def scaled(value: Column) -> Column:
         return F.when(F.col("relative"), F.ln(value)).otherwise(value)
 
     steps = points.select(
@@ -126,7 +135,9 @@ def _residual_levels(points: DataFrame) -> DataFrame:
         (scaled(F.col("value")) - scaled(value_at(-1))).alias("step"),
     )
     series = Window.partitionBy("series_id")
-    typical = {q: F.median(F.expr(f"if(period = '{q}', step, NULL)")).over(series) for q in QUARTERS}
+    typical = {
+        q: F.median(F.expr(f"if(period = '{q}', step, NULL)")).over(series) for q in QUARTERS
+    }
     expected = sum(F.col(q) * F.expr(f"year + int(period >= '{q}')") for q in QUARTERS)
     levels = steps.withColumns(typical).withColumn("level", scaled(F.col("value")) - expected)
     return levels.drop("step", *QUARTERS)

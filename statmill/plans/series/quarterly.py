@@ -40,7 +40,9 @@ def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing quarter is never bridged: what would need it is null.
     """
-    points = path_points(series_paths(read_year_rows(spark, data_dir, duration_code=INDEX_DURATION)))
+    points = path_points(
+        series_paths(read_year_rows(spark, data_dir, duration_code=INDEX_DURATION))
+    )
     value = F.col("value")
     return points.select(
         *KEY,

@@ -72,7 +72,9 @@ def sector_tree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Points are summed in their own sector first, so only those sums climb the tree.
     """
-    catalog = filter_equals(read_input(spark, data_dir, "series_catalog"), duration_code=INDEX_DURATION)
+    catalog = filter_equals(
+        read_input(spark, data_dir, "series_catalog"), duration_code=INDEX_DURATION
+    )
     sectors = filter_equals(read_input(spark, data_dir, "code_lists"), kind="sector")
     own_sums = (
         _registered_points(read_year_rows(spark, data_dir), catalog)
@@ -110,7 +112,9 @@ def series_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = catalog.selectExpr("series_id AS target", "true AS listed")
     return enrich_by_key(follow_links(links), listed, ["target"]).selectExpr(
         "node AS series_id",
-        "CASE WHEN hops IS NULL THEN 'loop' WHEN listed THEN 'resolved' ELSE 'unknown' END AS status",
+        """CASE WHEN hops IS NULL THEN 'loop'
+                WHEN listed THEN 'resolved'
+                ELSE 'unknown' END AS status""",
         "target AS final_id",
         "int(hops) AS hops",
     )

@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached batch have few partitions, so that it is not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 CLUSTER_DEFAULTS = {

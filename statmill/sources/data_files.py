@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.text import collapse_white_space, first_line, text_lines
-from statmill.operators.cleaning import with_parsed
+from statmill.operators.cleaning import with_column_once
 from statmill.operators.selection import filter_suffix
 
 # Files with the recent years, and files with the full history.
@@ -30,7 +30,9 @@ def data_files(
 
 def header_fields() -> Column:
     """The fields of the first line of ``content`` as they stand; none if that line is empty."""
-    return F.regexp_extract_all(first_line(F.col("content")), F.lit(r"(?:\A(?!\z)|(?<=\t))[^\t]*"), 0)
+    return F.regexp_extract_all(
+        first_line(F.col("content")), F.lit(r"(?:\A(?!\z)|(?<=\t))[^\t]*"), 0
+    )
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def check_headers(files: DataFrame) -> DataFrame:
         F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
     ).when(F.size(F.array_distinct(header)) < F.size(header), "repeated column name")
     names = F.transform(header_fields(), lambda field: collapse_white_space(field))
-    return with_parsed(files, "header", names).withColumn("rejection", rejection)
+    return with_column_once(files, "header", names).withColumn("rejection", rejection)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from statmill.errors import MissingInputError
 from statmill.storage import filesystem
@@ -53,7 +54,9 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, *, optional: bool = False) -> DataFrame:
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, *, optional: bool = False
+) -> DataFrame:
     """Scan an input table with its declared schema.
 
     An absent table raises ``MissingInputError``, or is empty if it is ``optional``.
@@ -64,3 +67,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, *, optional: bool
     if optional:
         return no_rows(spark, SCHEMAS[name])
     raise MissingInputError(f"The input table {name} is missing: nothing is at {path}.")
+
+
+def append_input(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table that is a folder, or start the table with them."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    rows.select(*schema.names).to(schema).write.mode("append").parquet(input_path(data_dir, name))

@@ -28,6 +28,7 @@ PARENT_LINK = "[To Parent Directory]"
 FIRST_PRE = r"(?is)\A(?>.*?<pre(?:\s[^>]*)?>)(.*?)</pre\s*>"
 LINK_START = r"(?i)<a(?=\s)"
 LINK_END = r"(?i)</a\s*>"
+# Both read what follows "<a": the href value, however it is quoted, and all that is not link text.
 LINK_TARGET = r"""(?i)\A[^>]*?\shref\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 LINK_MARKUP = r"""\A(?:"[^"]*+"|'[^']*+'|[^>])*+>|<[^<>]*+>"""
 LINE_BREAK = r"(?i)<br\s*/?>"
@@ -37,14 +38,14 @@ LISTED_TIME = r"(?i)(?<!\S)\d+/\d+/\d+ \d+:\d+ [AP]M"
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per file link of every page that did not fail, repeats included.
 
-    Besides the page's columns there are ``position``, ``name``, the ``link`` markup and the ``lead``
-    text before it.
+    Besides the page's columns there are ``position``, ``name``, the ``link`` markup and the
+    ``lead`` text before it.
     """
     chunks = F.split(F.regexp_extract("html", FIRST_PRE, 1), LINK_END)
     halves = F.split("chunk", LINK_START, 2)
     return (
         pages.where(SUCCEEDED)
-        .select("page_id", "directory", "fetched_at", F.posexplode(chunks).alias("position", "chunk"))
+        .select("directory", *PAGE_ORDER, F.posexplode(chunks).alias("position", "chunk"))
         .withColumns({"lead": F.get(halves, 0), "link": F.get(halves, 1)})
         .withColumn("name", F.regexp_replace("link", LINK_MARKUP, ""))
         .withColumn("name", decode_entities(F.col("name")))

@@ -44,13 +44,16 @@ def has_key() -> Column:
 
 def series_years(raw: DataFrame) -> DataFrame:
     """The lines with a series id and an integer year, with those two typed and the rest raw."""
-    return raw.where(_has_series_year()).withColumns({"series_id": F.trim("series_id"), "year": _year()})
+    return raw.where(_has_series_year()).withColumns(
+        {"series_id": F.trim("series_id"), "year": _year()}
+    )
 
 
 def keyed_observations(raw: DataFrame) -> DataFrame:
     """The lines that have a key, typed. A value that is no decimal numeral, or is NaN, is null.
 
-    Lines without ``received_at`` get a null one, so that they lose to an update of the same release.
+    Lines without ``received_at`` get a null one, so that they lose to an update of the same
+    release.
     """
     if "received_at" not in raw.columns:
         raw = raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))

@@ -1,8 +1,8 @@
 """Quarterly series made of *points*: one usable number per series and calendar quarter.
 
 A point comes from a line with a series id, a plausible year and a decimal value. Where lines
-compete, the latest release wins and then the greatest value. However often a series is reprinted, it
-has at most 800 points, so everything that follows ``year_rows`` may treat a series as one group.
+compete, the latest release wins and then the greatest value. However often a series is reprinted,
+it has at most 800 points, so everything that follows ``year_rows`` may treat a series as one group.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.functions.numerals import SUM_DECIMALS
+from statmill.operators.cleaning import with_column_once
 from statmill.operators.selection import filter_equals, filter_range
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import PLAUSIBLE_YEARS, QUARTERS, SERIES_YEAR, keyed_observations
@@ -64,12 +65,14 @@ def read_year_rows(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = PLAUSIBLE_YEARS, **codes: str
 ) -> DataFrame:
     """The ``year_rows`` of all series, or of those that the register lists with the given codes."""
-    listed = filter_equals(read_input(spark, data_dir, "series_catalog"), **codes) if codes else None
+    listed = None
+    if codes:
+        listed = filter_equals(read_input(spark, data_dir, "series_catalog"), **codes)
     return year_rows(read_input(spark, data_dir, "observations"), years, series=listed)
 
 
 def series_paths(years: DataFrame) -> DataFrame:
-    """One row per series: ``path`` holds a value or null for every quarter from ``first_year`` on."""
+    """One row per series: ``path`` has a value or null for each quarter from ``first_year`` on."""
     by_year = years.groupBy("series_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -88,7 +91,7 @@ def series_paths(years: DataFrame) -> DataFrame:
 
 
 def path_points(paths: DataFrame) -> DataFrame:
-    """One row per point of each path, with ``position``, ``quarter``, ``year``, ``period``, ``value``.
+    """One row per point, with ``position``, ``quarter``, ``year``, ``period`` and ``value``.
 
     The rows stay partitioned by series, so windows over a series need no further shuffle.
     """
@@ -114,17 +117,13 @@ def series_profiles(raw: DataFrame, first_year: int, last_year: int) -> DataFram
 
     Only series that have every quarter of the range, and are not flat, have a shape.
     """
-    complete = year_rows(raw, (first_year, last_year)).dropna()
-    points = complete.select(*SERIES_YEAR, F.posexplode(F.expr(YEAR_VALUES)).alias("q", "value"))
-    series = points.groupBy("series_id").agg(
-        F.sort_array(F.collect_list(F.struct("year", "q", "value"))).alias("points"),
-        F.count("*").alias("n_points"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("spread"),
-        (F.min("value") < F.max("value")).alias("moves"),
-    )
     n_quarters = 4 * (last_year - first_year + 1)
-    shaped = series.where(f"n_points = {n_quarters} AND moves")
-    return shaped.where("spread > 0 AND spread < double('inf')").selectExpr(
-        "series_id", "transform(points, point -> (point.value - mean) / spread) AS profile"
+    paths = series_paths(year_rows(raw, (first_year, last_year))).where(f"n_points = {n_quarters}")
+    total = F.expr("aggregate(path, 0D, (total, value) -> total + value)")
+    squares = F.expr("aggregate(path, 0D, (total, value) -> total + pow(value - mean, 2))")
+    moves = F.array_min("path") < F.array_max("path")
+    paths = with_column_once(paths, "mean", total / n_quarters)
+    paths = with_column_once(paths, "spread", F.when(moves, F.sqrt(squares / (n_quarters - 1))))
+    return paths.where("spread > 0 AND spread < double('inf')").selectExpr(
+        "series_id", "transform(path, value -> (value - mean) / spread) AS profile"
     )

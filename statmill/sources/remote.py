@@ -33,7 +33,8 @@ class Client:
     """How to approach a source.
 
     ``contact`` goes into the User-Agent header, because publishers block robots whose owner they
-    cannot reach. No more than ``connections`` requests are ever open at once, however large the cluster.
+    cannot reach. No more than ``connections`` requests are ever open at once, however large the
+    cluster.
     """
 
     contact: str
@@ -59,17 +60,22 @@ class Client:
         try:
             request = Request(url, headers={"User-Agent": f"statmill ({self.contact})"})
             with self.open_url(request, timeout=self.timeout_seconds) as response:
-                return {"http_status": response.status or HTTPStatus.OK, "content": response.read()}, False
+                status = response.status or HTTPStatus.OK
+                return {"http_status": status, "content": response.read()}, False
         except HTTPError as error:
             return {"http_status": error.code, "error": str(error)}, error.code in RETRIED_STATUSES
         except (OSError, HTTPException, ValueError) as error:
             cause = getattr(error, "reason", error)
-            return {"error": str(error)}, isinstance(cause, (ConnectionError, TimeoutError, HTTPException))
+            return {"error": str(error)}, isinstance(
+                cause, (ConnectionError, TimeoutError, HTTPException)
+            )
 
 
 def url_below(base_url: str, path: Column) -> Column:
     """The URL of a relative path; null if the path would lead out from under ``base_url``."""
-    encoded = F.replace(F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
+    encoded = F.replace(
+        F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/")
+    )
     safe = is_safe_key(F.regexp_replace(path, r"/\z", ""))
     return F.when(safe, F.concat(F.lit(base_url.rstrip("/") + "/"), encoded))
 

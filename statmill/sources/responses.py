@@ -1,7 +1,7 @@
 """Responses of the indicator API.
 
-A body is ``[{"page", "pages", ...}, [{"date", "value", "country": {"value"}}, ...]]``. The pages and
-retries that share a feed and a second of ``requested_at`` make up one *fetch*.
+A body is ``[{"page", "pages", ...}, [{"date", "value", "country": {"value"}}, ...]]``. The pages
+and retries that share a feed and a second of ``requested_at`` make up one *fetch*.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statmill.functions.documents import is_json, parse_document
 from statmill.functions.numerals import to_integer
 from statmill.functions.times import whole_seconds
-from statmill.operators.cleaning import with_parsed
+from statmill.operators.cleaning import with_column_once
 from statmill.operators.selection import SUCCEEDED
 from statmill.sources.snapshots import FEED, typed_record
 
@@ -35,10 +35,12 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     succeeded = F.expr(SUCCEEDED)
     parts, listed, records = F.col("_parts"), F.col("_listed"), F.col("_records")
-    parsed = with_parsed(
+    parsed = with_column_once(
         responses, "_parts", F.when(succeeded, parse_document("body", "array<string>"))
     ).withColumn("_listed", _record_list_text(F.col("body"), F.get(parts, 1)))
-    parsed = with_parsed(parsed, "_records", F.from_json(listed, RECORD_LIST.format(leaf="string")))
+    parsed = with_column_once(
+        parsed, "_records", F.from_json(listed, RECORD_LIST.format(leaf="string"))
+    )
 
     verdict = (
         F.when(~succeeded, "request_failed")
@@ -59,7 +61,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         "expected_pages": to_integer(F.get_json_object(F.get(parts, 0), "$.pages")),
         "records": F.when(F.expr(GOOD), typed),
     }
-    checked = with_parsed(parsed, "verdict", verdict).withColumns(details)
+    checked = with_column_once(parsed, "verdict", verdict).withColumns(details)
     return checked.drop("_parts", "_listed", "_records")
 
 

@@ -18,8 +18,9 @@ from statmill.operators.selection import filter_equals
 FEED = ["indicator", "country_code"]
 SNAPSHOT_ORDER = ["last_modified", "object_key"]
 
-RAW_RECORD = "struct<year: string, value: string, country: string>"
+RAW_RECORD = "year string, value string, country string"
 KEY_FORMAT = "%1$s_data/%2$s/%1$s_data_%3$s.json"
+KEY_PATTERN = r"\A([^/]+)_data/([^/]+)/\1_data_\d{8}_\d{6}\.json\z"
 
 
 def snapshot_key(taken_at: Column) -> Column:
@@ -38,7 +39,7 @@ def typed_record(year: Column | str, value: Column | str, country: Column | str)
 
 def raw_records() -> Column:
     """The records in ``body``, as text; null unless it is a complete JSON array of objects."""
-    parsed = F.array(parse_document("body", f"array<{RAW_RECORD}>"))
+    parsed = F.array(parse_document("body", f"array<struct<{RAW_RECORD}>>"))
     return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)
 
 
@@ -59,7 +60,9 @@ def with_figures(snapshots: DataFrame) -> DataFrame:
         raw_records(), lambda raw: F.struct(*typed_record(raw.year, raw.value, raw.country)[:2])
     )
     filled = F.filter(pairs, lambda pair: pair.year.isNotNull() & pair.value.isNotNull())
-    last_of_year = F.expr("filter(_sorted, (pair, i) -> NOT pair.year <=> get(_sorted, i + 1).year)")
+    last_of_year = F.expr(
+        "filter(_sorted, (pair, i) -> NOT pair.year <=> get(_sorted, i + 1).year)"
+    )
     return (
         snapshots.withColumn("_sorted", F.sort_array(filled))
         .withColumn("figures", F.map_from_entries(last_of_year))

@@ -1,7 +1,7 @@
 """Plain SQL that states what each job returns, for checking the jobs with DuckDB.
 
-The statements lie in the ``sql`` folders beside the jobs, named after them, and read the input tables
-as views. A first line ``-- uses: a, b`` names the other statements that one builds on.
+The statements lie in the ``sql`` folders beside the jobs, named after them, and read the input
+tables as views. A first line ``-- uses: a, b`` names the other statements that one builds on.
 """
 
 from functools import cache

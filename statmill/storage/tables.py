@@ -80,6 +80,12 @@ class Table:
         """The rows as they stand now."""
         return self._scan(self._live_commits(), self.schema)
 
+    def read_existing(self) -> DataFrame:
+        """Like ``read``, but raises ``MissingInputError`` if the table was never written."""
+        if not self.exists():
+            raise MissingInputError(f"No table has been written at {self.path}.")
+        return self.read()
+
     def replace(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> Self:
         """Make ``rows`` the table's only rows."""
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
@@ -165,13 +171,14 @@ class KeyedTable(Table):
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, label: str = "") -> Self:
-        """Replace the stored rows of every key in ``rows``, and drop the other keys in ``remove``."""
+        """Replace the stored rows of each key in ``rows``; drop the other keys in ``remove``."""
         self._compact_if_due()
         change = self._conform(rows).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        return self._commit(change.withColumn("_commit", F.lit(self._next_number())), PARTIAL, label)
+        numbered = change.withColumn("_commit", F.lit(self._next_number()))
+        return self._commit(numbered, PARTIAL, label)
 
     def read(self) -> DataFrame:
         """The rows as they stand now: for each key, those of the last write that touched it."""
@@ -180,18 +187,18 @@ class KeyedTable(Table):
         if not partial:
             return self._scan(commits, self.schema)
 
-        changes = self._scan(partial, self._change_schema())
-        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        if sum(filesystem.size(self.spark, commit.path) for commit in commits) > LARGE_TABLE_BYTES:
-            newest = broadcast_if_small(newest)
-
-        current = changes.where("NOT _removed")
-        if len(partial) > 1:
-            current = current.join(newest, [*self.keys, "_commit"], "left_semi")
+        rows = changes = self._scan(partial, self._change_schema())
         if commits[0].kind == FULL:
-            untouched = self._scan(commits[:1], self.schema).join(newest, self.keys, "left_anti")
-            current = untouched.unionByName(current.drop("_removed", "_commit"))
-        return current.select(*changes.drop("_removed", "_commit").columns)
+            base = self._scan(commits[:1], self.schema)
+            rows = base.selectExpr("*", "false AS _removed", "0 AS _commit").unionByName(changes)
+        if len(commits) > 1:
+            newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+            size = sum(filesystem.size(self.spark, commit.path) for commit in commits)
+            newest = broadcast_if_small(newest) if size > LARGE_TABLE_BYTES else newest
+            same_key = " AND ".join(f"old.{key} = new.{key}" for key in self.keys)
+            superseded = F.expr(f"{same_key} AND old._commit < new._commit")
+            rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
+        return rows.where("NOT _removed").drop("_removed", "_commit")
 
     def _change_schema(self) -> StructType | None:
         if self.schema is None:

@@ -2,5 +2,6 @@
 
 Each works through everything that has arrived, stops, and returns its table as it then stands.
 Started again on the same ``target`` it goes on where it stopped, even after a crash. No job drops a
-row for being late, so none uses a watermark, and the result does not depend on the order of arrival.
+row for being late, so none uses a watermark, and the result does not depend on the order of
+arrival.
 """

@@ -1,4 +1,4 @@
-"""Streams that watch the downloads as they complete. Contents are measured and hashed at the scan."""
+"""Streams that watch the downloads. Contents are measured and hashed at the scan."""
 
 from collections.abc import Sequence
 
@@ -32,7 +32,7 @@ ALERT_SCHEMA = "page_id bigint, name string, directory string, listed_at timesta
 def stream_file_changes(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep each file's latest hash, its number of distinct contents and its state against the store."""
+    """Keep each file's latest hash, its number of contents and its state against the store."""
     target = target or scratch_path(spark, "file-stream")
     objects = read_input(spark, data_dir, "store_objects")
 
@@ -62,7 +62,7 @@ def stream_fetch_health(
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> DataFrame:
-    """Count failed, forbidden and empty downloads in sliding windows, to see when the source blocks."""
+    """Count failed, forbidden and empty downloads in sliding windows, to notice being blocked."""
     target = target or scratch_path(spark, "health-stream")
     table = KeyedTable(spark, f"{target}/fetch_health", ["window_start"], HEALTH_SCHEMA)
     attempts = read_stream(spark, data_dir, "downloads", target, batches).selectExpr(
@@ -95,8 +95,8 @@ def stream_missed_downloads(
 ) -> DataFrame:
     """Alert on the listed files that were not fetched within ``limit_minutes`` of their listing.
 
-    Only the recorded times decide. If the record of a timely download arrives after its listing, however
-    long after, the alert is withdrawn.
+    Only the recorded times decide. If the record of a timely download arrives after its listing,
+    however long after, the alert is withdrawn.
     """
     target = target or scratch_path(spark, "alert-stream")
     pages, downloads = run_together(
@@ -119,4 +119,4 @@ def stream_missed_downloads(
 
     events = listings.unionByName(deliveries, allowMissingColumns=True)
     alerts = KeyedTable(spark, f"{target}/alerts", LISTED_FILE, ALERT_SCHEMA)
-    return maintain_view(events, target, alerts, lambda batch: batch.distinct(), unserved)
+    return maintain_view(events, target, alerts, lambda rows: rows.distinct(), unserved)

@@ -52,8 +52,8 @@ def stream_current_figures(
 ) -> DataFrame:
     """Keep each feed's current figures as snapshots land, in any order.
 
-    The stream's state is the newest snapshot of each feed. A feed is one row of the stored table, so a
-    newer snapshot replaces its figures as a whole.
+    The stream's state is the newest snapshot of each feed. A feed is one row of the stored table,
+    so a newer snapshot replaces its figures as a whole.
     """
     target = target or scratch_path(spark, "snapshot-stream")
     feeds = KeyedTable(spark, f"{target}/feed_figures", FEED, FEED_SCHEMA)

@@ -29,7 +29,7 @@ LATEST_VALUE_SCHEMA = """
 def stream_latest_values(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Track the latest released value of every updated figure, and in how many releases it stood."""
+    """Track the latest released value of every updated figure, and its number of releases."""
     target = target or scratch_path(spark, "value-stream")
 
     def one_per_release(stated: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def stream_best_year(
 ) -> DataFrame:
     """Keep the best-year report current while revisions and new quarters stream in.
 
-    A revision can lower the best year's sum, so all yearly sums are kept. Each batch adds up again the
-    years that it touches, and then picks again among the years of the series that it touches.
+    A revision can lower the best year's sum, so all yearly sums are kept. Each batch adds up again
+    the years that it touches, and then picks again among the years of the series that it touches.
     """
     target = target or scratch_path(spark, "best-year-stream")
     seen = LogTable(spark, f"{target}/statements")
@@ -69,7 +69,7 @@ def stream_best_year(
         known = seen.read().unionByName(batch)
         run_together(
             spark,
-            lambda: seen.append(current_statements(batch), label),
+            lambda: seen.append(batch, label),
             lambda: refresh_keys(sums, known, batch, _current_sums, label),
         )
         refresh_keys(report, sums.read(), batch, best_year, label)
@@ -79,7 +79,7 @@ def stream_best_year(
         lambda: read_stream(spark, data_dir, "observation_updates", target, batches),
         start_from_observations,
     )
-    drain(statements(updates), target, handle)
+    drain(statements(updates), target, handle, condense=current_statements)
     return report.read()
 
 

@@ -45,9 +45,9 @@ def reports_on_arrival(
 ) -> DataFrame:
     """Report on each announced snapshot of a feed once, however often or late it is announced.
 
-    Every snapshot gets its statistics and its series report; those without records are set aside. The
-    best-year report depends on no snapshot and is made once per run. Returns all series reports so
-    far, each row with its snapshot's statistics.
+    Every snapshot gets its statistics and its series report; those without records are set aside.
+    The best-year report depends on no snapshot and is made once per run. Returns all series reports
+    so far, each row with its snapshot's statistics.
     """
     target = target or scratch_path(spark, "report-stream")
     observations = read_input(spark, data_dir, "observations")
@@ -55,7 +55,9 @@ def reports_on_arrival(
     feed = filter_equals(snapshots, indicator=indicator, country_code=country_code)
     stats = LogTable(spark, f"{target}/population_stats", STATS_SCHEMA)
     series = LogTable(spark, f"{target}/series_reports", SERIES_SCHEMA)
-    set_aside = LogTable(spark, f"{target}/snapshots_without_records", "object_key string, body string")
+    set_aside = LogTable(
+        spark, f"{target}/snapshots_without_records", "object_key string, body string"
+    )
 
     def report(lines: DataFrame, announced: DataFrame, label: str) -> None:
         arrived = feed.join(announced, "object_key", "left_semi").select(
@@ -63,7 +65,8 @@ def reports_on_arrival(
         )
         records = snapshot_records(arrived.where("has_records"))
         in_range = F.when(F.col("year").between(start_year, end_year), F.col("value"))
-        statistics = mean_stddev(records, in_range, ["object_key"]).withColumnsRenamed(STATISTIC_NAMES)
+        per_snapshot = mean_stddev(records, in_range, ["object_key"])
+        statistics = rename_project(per_snapshot, ["object_key"], STATISTIC_NAMES)
         with cached(arrived):
             run_together(
                 spark,
@@ -78,12 +81,14 @@ def reports_on_arrival(
             lambda: read_stream(spark, data_dir, "queue_messages", target, batches),
             lambda: materialize(series_lines(observations, series_id, period)),
         )
-        # A key is remembered only once its snapshot exists, so an early message blocks no later one.
+        # A key is remembered only if its snapshot exists, so an early message blocks no later one.
         stored = announcements(messages).select("object_key").join(feed, "object_key", "left_semi")
         drain(drop_copies(stored, "object_key"), target, partial(report, lines))
 
     best_years = best_year(sums_by_year(observations))
-    run_together(spark, follow_queue, lambda: Table(spark, f"{target}/best_years").replace(best_years))
+    run_together(
+        spark, follow_queue, lambda: Table(spark, f"{target}/best_years").replace(best_years)
+    )
     return series.read().join(stats.read(), "object_key")
 
 

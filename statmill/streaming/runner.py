@@ -12,6 +12,7 @@ from statmill.storage import filesystem
 from statmill.storage.tables import KeyedTable, Table
 
 BatchHandler = Callable[[DataFrame, str], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BATCHES = 3
 # A large backlog is cut into more batches than asked for, so that a failure repeats little work.
@@ -23,8 +24,8 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream, with its declared schema, that takes about ``batches`` batches.
 
-    A folder is followed in place, and later runs pick up the files that have been added. A single file
-    cannot arrive in parts, so it is cut into deliveries, once, in the ``target`` folder.
+    A folder is followed in place, and later runs pick up the files that have been added. A single
+    file cannot arrive in parts, so it is cut into deliveries, once, in the ``target`` folder.
     """
     table = read_input(spark, data_dir, name)
     folder = input_path(data_dir, name)
@@ -43,21 +44,25 @@ def read_stream(
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let only the first row of each key through, however much later its copies arrive.
 
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle. A first round salted by input
-    split does that, so that a flood of copies is not left to a single task.
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle. A first pass salted by
+    input split does that, so that a flood of copies is not left to a single task.
     """
     salted = stream.withColumn("_split", F.spark_partition_id())
     return salted.dropDuplicates([key, "_split"]).drop("_split").dropDuplicates([key])
 
 
-def drain(stream: DataFrame, target: str, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame, target: str, handle: BatchHandler, condense: Transform | None = None
+) -> None:
     """Call ``handle(batch, label)`` for each batch of new rows, until the stream has no more.
 
-    The batch that was under way when a run stopped comes again with the same label. Passing that label
-    to the tables' writes makes each of them happen once.
+    Each batch is first shrunk by ``condense``, if given, and then cached. The batch that was under
+    way when a run stopped comes again with the same label. Passing that label to the tables' writes
+    makes each of them happen once.
     """
 
     def handle_cached(batch: DataFrame, label: str) -> None:
+        batch = condense(batch) if condense else batch
         with cached(batch) as n_rows:
             if n_rows:
                 handle(batch, label)
@@ -66,7 +71,7 @@ def drain(stream: DataFrame, target: str, handle: BatchHandler) -> None:
 
 
 def drain_into(aggregate: DataFrame, target: str, table: KeyedTable) -> DataFrame:
-    """Upsert the changed groups of a streaming aggregate into a table, and return the table's rows."""
+    """Upsert the changed groups of a streaming aggregate into a table, and return its rows."""
 
     def upsert(batch: DataFrame, label: str) -> None:
         if table.has(label):

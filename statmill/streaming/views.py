@@ -4,22 +4,18 @@ This serves results that a streaming aggregate cannot hold, such as exact distin
 values that get replaced, and alerts that are withdrawn.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from statmill.actions import run_together
 from statmill.operators.joins import rows_with_keys
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import drain
-
-Transform = Callable[[DataFrame], DataFrame]
+from statmill.streaming.runner import Transform, drain
 
 
 def refresh_keys(
     view: KeyedTable, source: DataFrame, batch: DataFrame, derive: Transform, label: str
 ) -> None:
-    """Set the view's rows for the keys in ``batch`` to what ``derive`` makes of their source rows."""
+    """Set the view's rows for the keys in ``batch`` to what ``derive`` makes of the source's."""
     touched = batch.select(*view.keys)
     view.upsert(derive(rows_with_keys(source, touched)), remove=touched.distinct(), label=label)
 
@@ -33,15 +29,17 @@ def maintain_view(
     ``derive`` must give the same result when rows are repeated.
     """
     spark = stream.sparkSession
-    log = LogTable(spark, f"{target}/seen", stream.schema.toNullable(), max_changes=view.max_changes)
+    log = LogTable(
+        spark, f"{target}/seen", stream.schema.toNullable(), max_changes=view.max_changes
+    )
 
     def handle(batch: DataFrame, label: str) -> None:
         known = log.read().unionByName(batch)
         run_together(
             spark,
-            lambda: log.append(condense(batch), label),
+            lambda: log.append(batch, label),
             lambda: refresh_keys(view, known, batch, derive, label),
         )
 
-    drain(stream, target, handle)
+    drain(stream, target, handle, condense)
     return view.read()

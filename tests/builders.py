@@ -46,7 +46,9 @@ def bag(rows: DataFrame | list) -> Counter:
 
 def files_in(folder: str) -> dict[str, int]:
     """Every file below a folder, with the time at which it was written."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()
+    }
 
 
 def day(number: float) -> datetime:
@@ -90,7 +92,8 @@ def page(page_id, names, directory="d/", at=None, status=200) -> tuple:
 
 
 def download(download_id, page_id, name, content, directory="d/", at=None, status=200) -> tuple:
-    return download_id, page_id, directory, name, day(page_id if at is None else at), status, content
+    fetched_at = day(page_id if at is None else at)
+    return download_id, page_id, directory, name, fetched_at, status, content
 
 
 def stored(object_key: str, content: bytes, etag: str | None = None) -> tuple:

@@ -54,14 +54,24 @@ def test_failed_cut_and_bare_pages_list_nothing(spark, inputs):
 
 def test_a_very_long_page_is_read_whole(spark, inputs):
     html = listing_html([f"{i}.txt" for i in range(30_000)] + ["x" * 100_000])
-    assert parse_listings(spark, inputs.add(listing_pages=[(1, "d/", day(0), 200, html)])).count() == 30_001
+    inputs.add(listing_pages=[(1, "d/", day(0), 200, html)])
+    assert parse_listings(spark, inputs.dir).count() == 30_001
 
 
 def test_manifest_entries_survive_bad_fields(spark, inputs, target):
     body = """{"files": {
         "a": {"hash": "first"}, "m\\u00e9": {"hash": null, "size": "1.0", "last_modified": "soon"},
-        "null": null, "text": "x", "a": {"hash": "H", "size": 12, "last_modified": "5/8/2025 8:30 AM"}}}"""
-    unreadable = [body[:-1], body + "}", '{"files": []}', '{"files": "{}"}', "[" + body + "]", "{}", ""]
+        "null": null, "text": "x",
+        "a": {"hash": "H", "size": 12, "last_modified": "5/8/2025 8:30 AM"}}}"""
+    unreadable = [
+        body[:-1],
+        body + "}",
+        '{"files": []}',
+        '{"files": "{}"}',
+        "[" + body + "]",
+        "{}",
+        "",
+    ]
     states = [(f"bad{i}/", day(0), text) for i, text in enumerate(unreadable)]
     states += [("d/", day(0), body), ("empty/", day(0), '{"files": {}}')]
 
@@ -75,7 +85,9 @@ def test_data_files_are_read_by_their_own_headers(spark, inputs, target):
     header = b"series_id \tyear\tperiod\t value"
     files = {
         "plain.Current": header + b"\tfootnote_codes\nS \t2013\tQ01\t 1.5\t  \n\nshort\t13x\n \n",
-        "mixed.AllData": b'\xef\xbb\xbfvalue\tx\tperiod\tyear\tseries_id\r\n-\t\t\t2014\t"T\xff\r\n',
+        "mixed.AllData": (
+            b'\xef\xbb\xbfvalue\tx\tperiod\tyear\tseries_id\r\n-\t\t\t2014\t"T\xff\r\n'
+        ),
         "ignored.current": header + b"\nS\t2013\tQ01\t1",
         "commas.Current": b"series_id,year,period,value\nS,2013,Q01,1",
         "twice.Current": header + b"\tvalue \nS\t2013\tQ01\t1\t2",
@@ -151,9 +163,18 @@ def test_response_records_keep_their_order_and_nulls(spark, inputs):
 
 def test_a_snapshot_is_read_whole_or_not_at_all(spark, inputs, target):
     body = '[{"value": " 7 ", "year": 2018, "country": " C\\u00f4te ", "x": []}, {"value": 1e3}]'
-    unreadable = [body[:-1], body + ",", body[:-1] + ", 1]", body[:-1] + ", null]", '{"year": 1}', ""]
+    unreadable = [
+        body[:-1],
+        body + ",",
+        body[:-1] + ", 1]",
+        body[:-1] + ", null]",
+        '{"year": 1}',
+        "",
+    ]
     snapshots = [snapshot(f"bad{i}", text) for i, text in enumerate(unreadable)]
-    data_dir = inputs.add(snapshot_files=[*snapshots, snapshot("good", body), snapshot("empty", "[]")])
+    data_dir = inputs.add(
+        snapshot_files=[*snapshots, snapshot("good", body), snapshot("empty", "[]")]
+    )
 
     records = load_snapshot_records(spark, data_dir, target=target)
     assert bag(records.select("object_key", "year", "value", "country")) == bag(

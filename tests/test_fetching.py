@@ -54,7 +54,9 @@ def test_passing_faults_are_retried_and_lasting_ones_recorded(spark):
     answers = {"x:ok": [b"a"], "x:busy": [503, None, b"b"], "x:gone": [404, b"c"], "x:dead": [None]}
     client = Client(CONTACT, connections=2, backoff_seconds=0, open_url=Site(answers))
     urls = spark.createDataFrame([(url,) for url in [*answers, "no url", None]], "url string")
-    fetched = fetch_contents(urls, client).selectExpr("url", "http_status", "content", "error IS NULL")
+    fetched = fetch_contents(urls, client).selectExpr(
+        "url", "http_status", "content", "error IS NULL"
+    )
     assert bag(fetched) == bag(
         [
             ("x:ok", 200, b"a", True),
@@ -70,10 +72,15 @@ def test_passing_faults_are_retried_and_lasting_ones_recorded(spark):
 def test_each_listed_file_and_api_page_is_requested_once(spark, inputs, serve):
     serve({f"{FILES}/d/a%20%2B%C3%A9.txt": b"text", f"{FEED_URL}&page=2": b"[]"})
     inputs.add(
-        listing_pages=[page(1, ["old.txt"]), page(2, ["a +é.txt", "gone.txt", "../up.txt", "b.csv"])],
+        listing_pages=[
+            page(1, ["old.txt"]),
+            page(2, ["a +é.txt", "gone.txt", "../up.txt", "b.csv"]),
+        ],
         api_responses=[response(1, {}, page_no=2), response(2, {}, page_no=2, at=1)],
     )
-    log = fetching.fetch_remote_sources(spark, inputs.dir, contact=CONTACT, files_url=FILES, api_url=API)
+    log = fetching.fetch_remote_sources(
+        spark, inputs.dir, contact=CONTACT, files_url=FILES, api_url=API
+    )
     assert bag(log.select("kind", "resource", "http_status", "hash")) == bag(
         [
             ("file", "d/a +é.txt", 200, md5(b"text")),
@@ -93,9 +100,13 @@ def test_from_an_empty_folder_to_the_reports(spark, inputs, serve):
             f"{FEED_URL}&page=2": response_body({2017: 10}, pages=2).encode(),
         }
     )
-    fetching.collect_files(spark, inputs.dir, contact=CONTACT, files_url=FILES, directories=["d/", "e/"])
+    fetching.collect_files(
+        spark, inputs.dir, contact=CONTACT, files_url=FILES, directories=["d/", "e/"]
+    )
     fetching.collect_files(spark, inputs.dir, contact=CONTACT, files_url=FILES)
-    fetching.collect_indicators(spark, inputs.dir, contact=CONTACT, api_url=API, feeds=["population/XAA"])
+    fetching.collect_indicators(
+        spark, inputs.dir, contact=CONTACT, api_url=API, feeds=["population/XAA"]
+    )
 
     assert read_input(spark, inputs.dir, "listing_pages").select("page_id").distinct().count() == 4
     reports = {row.report: row for row in daily_refresh(spark, inputs.dir).collect()}

@@ -70,7 +70,13 @@ def test_entities_are_decoded_once(spark):
 
 
 def test_first_line_drops_the_mark_and_the_line_end(spark):
-    cases = {b"\xef\xbb\xbfa\tb\r\nc": "a\tb", b"only": "only", b"\nb": "", b"": "", b"\xe9\nb": "�"}
+    cases = {
+        b"\xef\xbb\xbfa\tb\r\nc": "a\tb",
+        b"only": "only",
+        b"\nb": "",
+        b"": "",
+        b"\xe9\nb": "�",
+    }
     check(spark, first_line, cases, "binary")
 
 
@@ -80,7 +86,14 @@ def test_suffixes_are_case_sensitive(spark):
 
 
 def test_listing_times(spark):
-    unreal = ["2/30/2025 8:30 AM", "1/2/2025 13:00 PM", "1/2/2025 0:30 AM", "1/2/25 8:30 AM", "x", ""]
+    unreal = [
+        "2/30/2025 8:30 AM",
+        "1/2/2025 13:00 PM",
+        "1/2/2025 0:30 AM",
+        "1/2/25 8:30 AM",
+        "x",
+        "",
+    ]
     real = {
         " 5/8/2025  8:30 AM": datetime(2025, 5, 8, 8, 30),
         "11/17/2011 12:05 AM": datetime(2011, 11, 17, 0, 5),
@@ -94,12 +107,26 @@ def test_a_time_that_summer_time_skips_is_left_alone(spark):
     skipped = datetime(2025, 3, 9, 2, 30, 0, 999999)
     check(spark, whole_seconds, {skipped: datetime(2025, 3, 9, 2, 30)}, "timestamp_ntz")
     check(spark, snapshot_stamp, {skipped: "20250309_023000"}, "timestamp_ntz")
-    check(spark, lambda _: time_literal("2025-03-09T04:30+02:00"), {"": datetime(2025, 3, 9, 2, 30)})
+    check(
+        spark, lambda _: time_literal("2025-03-09T04:30+02:00"), {"": datetime(2025, 3, 9, 2, 30)}
+    )
 
 
 def test_only_one_complete_value_is_json(spark):
     whole = ["null", " 1 ", '"a"', "[]", '{"a": 1, "a": 2}\n']
-    broken = ["", " ", "[1", "[1] x", "[1]]", "[1],[2]", "[1,]", "{'a': 1}", "[NaN]", '["\\x"]', None]
+    broken = [
+        "",
+        " ",
+        "[1",
+        "[1] x",
+        "[1]]",
+        "[1],[2]",
+        "[1,]",
+        "{'a': 1}",
+        "[NaN]",
+        '["\\x"]',
+        None,
+    ]
     check(spark, is_json, dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
 
 

@@ -20,14 +20,18 @@ def test_links_are_followed_to_their_end_or_found_to_loop(spark, chain_length):
     links |= {"self": "self", "x": "y", "y": "z", "z": "x", "into": "x", "short": "nowhere"}
     trails = [trail(node, links) for node in links]
     expected = [(t[0], None, None) if t[-1] in links else (t[0], t[-1], len(t) - 1) for t in trails]
-    assert bag(follow_links(spark.createDataFrame(links.items(), ["node", "target"]))) == bag(expected)
+    ends = follow_links(spark.createDataFrame(links.items(), ["node", "target"]))
+    assert bag(ends) == bag(expected)
 
 
 def test_ancestors_are_listed_once_even_in_a_loop(spark):
     parents = {f"n{i}": f"n{i + 1}" for i in range(20)} | {"n20": None, "orphan": "unknown"}
     parents |= {"self": "self", "into": "r0"} | {f"r{i}": f"r{(i + 1) % 6}" for i in range(6)}
-    expected = {(node, above) for node in parents for above in trail(node, parents) if above in parents}
-    assert bag(ancestors(spark.createDataFrame(parents.items(), ["node", "parent"]))) == bag(expected)
+    expected = {
+        (node, above) for node in parents for above in trail(node, parents) if above in parents
+    }
+    pairs = ancestors(spark.createDataFrame(parents.items(), ["node", "parent"]))
+    assert bag(pairs) == bag(expected)
 
 
 def test_components_agree_with_merging_sets(spark):

@@ -5,7 +5,7 @@ from statmill.plans.indicators.figures import (
     indicator_growth,
     upsert_indicator_values,
 )
-from statmill.plans.indicators.history import compact_snapshots
+from statmill.plans.indicators.history import compact_snapshots, latest_snapshot_per_feed
 from statmill.plans.indicators.ingest import SnapshotStore, ingest_snapshots
 from statmill.storage.tables import Table
 from tests.builders import bag, files_in, response, snapshot
@@ -45,12 +45,24 @@ def test_a_late_retry_replaces_only_its_page(spark, inputs, target):
     ]
 
 
+def test_ingested_snapshots_count_beside_the_earlier_ones(spark, inputs, target):
+    inputs.add(
+        snapshot_files=[snapshot("old", {2018: 1}, at=-1), snapshot(KEY, "[]", at=5)],
+        api_responses=[response(1, {2018: 2}), response(2, {2017: 3}, page_no=2)],
+    )
+    ingest_snapshots(spark, inputs.dir, target=target)
+    (feed,) = latest_snapshot_per_feed(spark, inputs.dir, ingested=target).collect()
+    assert (feed.object_key, feed.n_records, feed.n_snapshots) == (KEY, 2, 2)
+
+
 def test_the_latest_response_wins_however_often_and_late_others_come(spark, inputs, target):
     inputs.add(
         snapshot_files=[snapshot("s", {2013: 10, 2014: 20, 2015: 30})],
         api_responses=[response(2, {2013: 9, 2014: None, 2015: 30, 2016: 40}, at=2)],
     )
-    expected = bag([(2013, 9, "updated"), (2014, 20, "kept"), (2015, 30, "kept"), (2016, 40, "inserted")])
+    expected = bag(
+        [(2013, 9, "updated"), (2014, 20, "kept"), (2015, 30, "kept"), (2016, 40, "inserted")]
+    )
     for _ in range(2):
         figures = upsert_indicator_values(spark, inputs.dir, target=target)
         assert bag(figures.select("year", "value", "action")) == expected

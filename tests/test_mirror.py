@@ -2,10 +2,12 @@ import random
 
 import pytest
 
+from statmill.errors import MissingInputError
 from statmill.plans.mirror.contents import reload_changed_files
 from statmill.plans.mirror.daily_runs import sync_daily_runs
+from statmill.plans.mirror.inventory import mirror_audit
 from statmill.plans.mirror.manifests import merge_manifests
-from statmill.plans.mirror.planning import renamed_files
+from statmill.plans.mirror.planning import change_summary, renamed_files
 from statmill.plans.mirror.sync import Mirror, sync_mirror
 from tests.builders import bag, data_file, day, download, files_in, manifest, md5, page, stored
 
@@ -39,7 +41,9 @@ def source(inputs) -> str:
     return inputs.add(
         listing_pages=[page(1, ["same.txt"]), page(2, [*listed, "unwanted.csv"])],
         downloads=downloads * 2 + superseded,
-        store_objects=[stored(f"d/{name}", OLD) for name in [*recorded, "adopted.txt", "_stray.txt"]],
+        store_objects=[
+            stored(f"d/{name}", OLD) for name in [*recorded, "adopted.txt", "_stray.txt"]
+        ],
         sync_states=[manifest(dict.fromkeys([*recorded, "lost.txt"], OLD))],
     )
 
@@ -96,6 +100,16 @@ def test_an_unusable_page_leaves_its_directory_alone(spark, source, inputs, targ
     assert files_in(target) == written
 
 
+def test_audits_and_dry_runs_can_look_at_a_maintained_mirror(spark, source, target):
+    with pytest.raises(MissingInputError):
+        mirror_audit(spark, source, mirror=target)
+    sync_mirror(spark, source, target=target)
+
+    problems = mirror_audit(spark, source, mirror=target).select("object_key", "problem")
+    assert bag(problems) == bag([("d/_stray.txt", "stray")])
+    assert change_summary(spark, source, mirror=target).first()[2:5] == ([], [], [])
+
+
 def test_a_mirror_can_start_from_nothing_and_take_any_suffix(spark, inputs, target):
     inputs.add(listing_pages=[page(1, ["a.csv"])], downloads=[download(1, 1, "a.csv", NEW)])
     sync_mirror(spark, inputs.dir, target=target, suffixes=[""])
@@ -110,7 +124,9 @@ def test_merging_manifests_twice_equals_merging_once(spark, source, target):
 def test_every_match_of_a_rename_is_reported(spark, inputs):
     inputs.add(
         listing_pages=[page(1, ["b.txt", "c.txt", "kept.txt"])],
-        downloads=[download(i, 1, name, OLD) for i, name in enumerate(["b.txt", "c.txt", "kept.txt"])],
+        downloads=[
+            download(i, 1, name, OLD) for i, name in enumerate(["b.txt", "c.txt", "kept.txt"])
+        ],
         sync_states=[manifest({"a.txt": OLD, "kept.txt": OLD}), manifest({"x.txt": OLD}, "other/")],
     )
     pairs = renamed_files(spark, inputs.dir).select("old_name", "new_name")
@@ -185,11 +201,19 @@ def test_reloading_replaces_all_rows_of_a_changed_file_once(spark, inputs, targe
     one_row = data_file(("S", 2013, "Q01", 5))
     served = {"same": two_rows, "shrunk": one_row, "spoilt": b"no header", "new": one_row}
     inputs.add(
-        store_objects=[stored(f"d/{name}.Current", two_rows) for name in ("same", "shrunk", "spoilt")],
-        downloads=[download(i, 1, f"{name}.Current", served[name]) for i, name in enumerate(served)],
+        store_objects=[
+            stored(f"d/{name}.Current", two_rows) for name in ("same", "shrunk", "spoilt")
+        ],
+        downloads=[
+            download(i, 1, f"{name}.Current", served[name]) for i, name in enumerate(served)
+        ],
     )
     expected = bag(
-        [("d/same.Current", 2, 3.0, False), ("d/shrunk.Current", 1, 5.0, True), ("d/new.Current", 1, 5.0, True)]
+        [
+            ("d/same.Current", 2, 3.0, False),
+            ("d/shrunk.Current", 1, 5.0, True),
+            ("d/new.Current", 1, 5.0, True),
+        ]
     )
     assert bag(reload_changed_files(spark, inputs.dir, target=target)) == expected
 

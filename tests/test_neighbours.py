@@ -11,7 +11,9 @@ def search(spark, points: np.ndarray, **options) -> float:
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(str(i), point.tolist()) for i, point in enumerate(points)]
     vectors = spark.createDataFrame(rows, "id string, vector array<double>")
-    found = nearest_neighbours(vectors, 5, **options).toPandas().astype({"id": int, "neighbour": int})
+    found = nearest_neighbours(vectors, 5, **options).toPandas().astype(
+        {"id": int, "neighbour": int}
+    )
     found = found.sort_values(["id", "place"])
 
     count = min(5, len(points) - 1)

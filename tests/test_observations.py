@@ -47,7 +47,13 @@ def test_merging_does_not_depend_on_batches_or_reruns(spark, revised_dir, target
 
 def test_a_past_moment_knows_only_what_had_arrived(spark, revised_dir):
     known = revisions.observations_as_of(spark, revised_dir, moment=day(2)).where("year = 2020")
-    assert dict(known.select("series_id", "value").collect()) == {"A": 5, "B": 5, "C": 5, "D": 5, "E": 7}
+    assert dict(known.select("series_id", "value").collect()) == {
+        "A": 5,
+        "B": 5,
+        "C": 5,
+        "D": 5,
+        "E": 7,
+    }
 
 
 def test_the_refreshed_report_equals_a_full_rebuild(spark, revised_dir, target):
@@ -57,7 +63,9 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, revised_dir, target):
     assert bag(report) == bag([("A", 2019, 4), ("C", 2020, 1), ("D", 2020, 5), ("E", 2020, 6)])
 
 
-def test_a_history_with_very_many_releases_is_split_with_the_same_result(spark, small_dir, monkeypatch):
+def test_a_history_with_very_many_releases_is_split_with_the_same_result(
+    spark, small_dir, monkeypatch
+):
     monkeypatch.setattr(revisions, "MAX_UNSPLIT_RELEASES", 0)
     assert_matches_spec(revisions.revision_history(spark, small_dir), "revision_history", small_dir)
 
@@ -70,7 +78,9 @@ def test_valid_lines_are_typed_and_the_others_kept_raw(spark, inputs, target):
         "missing_value": line("S", 2013, "Q05", " -"),
         "bad_value": line("S", 2013, "Q01", "NaN"),
     }
-    inputs.add(observations=[line("S  ", " 2013", "Q01 ", " +1.5", file_name=" f "), *faulty.values()])
+    inputs.add(
+        observations=[line("S  ", " 2013", "Q01 ", " +1.5", file_name=" f "), *faulty.values()]
+    )
     counts = validate_observations(spark, inputs.dir, target=target)
 
     assert bag(counts) == bag([(" f ", "ok", 1), *(("f", verdict, 1) for verdict in faulty)])
@@ -87,7 +97,8 @@ def test_a_preview_shows_up_to_five_real_rows_of_each_file(spark, inputs):
 
     numbers = [("big", n) for n in range(1, 6)] + [(" big", 1), (" big", 2)]
     assert bag(shown.select("file_name", "row_no")) == bag(numbers)
-    held = [("big", "S", 2000 + i, "Q01", None) for i in range(50)] + [(" big", None, None, None, 1)] * 2
+    held = [("big", "S", 2000 + i, "Q01", None) for i in range(50)]
+    held += [(" big", None, None, None, 1)] * 2
     assert bag(shown.drop("row_no")) <= bag(held)
 
 

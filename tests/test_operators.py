@@ -14,7 +14,9 @@ from tests.builders import bag, day
 
 
 def test_column_names_lose_their_padding_but_keep_case_and_dots(spark):
-    padded = spark.range(1).select("id", "id", "id").toDF("series_id   ", "\t Std.  error", "  value")
+    padded = spark.range(1).select("id", "id", "id").toDF(
+        "series_id   ", "\t Std.  error", "  value"
+    )
     cleaned = normalize_columns(padded)
     assert cleaned.columns == ["series_id", "Std. error", "value"]
     assert normalize_columns(cleaned).columns == cleaned.columns
@@ -40,7 +42,9 @@ def test_casting_never_fails_and_can_be_repeated(spark):
 
 
 def test_filters_and_projection(spark):
-    rows = spark.createDataFrame([(2012, "a"), (2013, "a"), (2018, "A"), (None, "a")], ["year", "id"])
+    rows = spark.createDataFrame(
+        [(2012, "a"), (2013, "a"), (2018, "A"), (None, "a")], ["year", "id"]
+    )
     assert bag(filter_range(rows, "year", 2013, 2018)) == bag([(2013, "a"), (2018, "A")])
     assert bag(filter_equals(rows, id="A", year=2018)) == bag([(2018, "A")])
     assert rename_project(rows, ["id"], {"year": "when"}).columns == ["id", "when"]
@@ -59,10 +63,22 @@ def test_one_value_has_no_deviation_and_none_has_no_mean(spark):
 
 
 def test_argmax_ranks_null_lowest_nan_highest_and_ties_by_label(spark):
-    totals = {"tie": (5.0, 5.0), "none": (None, None), "low": (-1.0, None), "nan": (float("nan"), 9.0)}
+    totals = {
+        "tie": (5.0, 5.0),
+        "none": (None, None),
+        "low": (-1.0, None),
+        "nan": (float("nan"), 9.0),
+    }
     rows = [(key, 2001 + i, total) for key, pair in totals.items() for i, total in enumerate(pair)]
-    best = argmax_by_group(spark.createDataFrame(rows, ["key", "year", "total"]), ["key"], "total", "year")
-    assert dict(best.select("key", "year").collect()) == {"tie": 2002, "none": 2002, "low": 2001, "nan": 2001}
+    best = argmax_by_group(
+        spark.createDataFrame(rows, ["key", "year", "total"]), ["key"], "total", "year"
+    )
+    assert dict(best.select("key", "year").collect()) == {
+        "tie": 2002,
+        "none": 2002,
+        "low": 2001,
+        "nan": 2001,
+    }
 
 
 def test_group_totals_are_exact_for_a_hot_group(spark):
@@ -91,7 +107,9 @@ def test_enriching_keeps_unmatched_facts_and_repeats_for_each_match(spark):
 
 def test_as_of_join_agrees_with_a_search_of_all_versions(spark):
     draw = random.Random(1)
-    facts = [(draw.choice(["a", "b", "c", None]), day(draw.randrange(60) / 400)) for _ in range(200)]
+    facts = [
+        (draw.choice(["a", "b", "c", None]), day(draw.randrange(60) / 400)) for _ in range(200)
+    ]
     versions = [(draw.choice("ab"), day(draw.randrange(5, 60) / 400), f"v{i}") for i in range(50)]
 
     def current(key, time):
@@ -110,7 +128,9 @@ def test_as_of_join_agrees_with_a_search_of_all_versions(spark):
 
 def test_only_rows_that_outrank_the_stored_ones_are_upserted(spark):
     stored = spark.createDataFrame([(key, 5, "old") for key in "abc"], ["key", "rank", "note"])
-    incoming = spark.createDataFrame([("a", 4), ("b", 5), ("c", 6), ("c", 7), ("d", 1)], ["key", "rank"])
+    incoming = spark.createDataFrame(
+        [("a", 4), ("b", 5), ("c", 6), ("c", 7), ("d", 1)], ["key", "rank"]
+    )
     winners = winning_rows(stored, incoming, ["key"], ["rank"])
     assert bag(winners) == bag([("c", 7, "old"), ("d", 1, None)])
 

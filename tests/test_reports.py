@@ -30,7 +30,8 @@ def test_the_best_year_has_the_greatest_sum(spark, inputs):
 
 def test_rounding_error_does_not_decide_a_tie(spark, inputs):
     lines = series_lines(" S ", 2000, [0.1, 0.2]) + series_lines("S", 2001, [0.3])
-    assert bag(best_year_per_series(spark, inputs.add(observations=lines))) == bag([("S", 2001, 0.3)])
+    best = best_year_per_series(spark, inputs.add(observations=lines))
+    assert bag(best) == bag([("S", 2001, 0.3)])
 
 
 def test_statistics_cover_the_range_in_the_newest_snapshot(spark, inputs):
@@ -43,7 +44,9 @@ def test_statistics_cover_the_range_in_the_newest_snapshot(spark, inputs):
 def test_years_without_a_population_stay_in_the_report(spark, inputs):
     wanted = [line("PRS30006032   ", year, "Q01", "  1.9") for year in (2018, 2019, "FY13")]
     others = [line("PRS300060321", 2018, "Q01", 5), line("PRS30006032", 2018, "q01", 5)]
-    inputs.add(observations=wanted + others, snapshot_files=[snapshot("s", {2018: 327167439, "?": 1})])
+    inputs.add(
+        observations=wanted + others, snapshot_files=[snapshot("s", {2018: 327167439, "?": 1})]
+    )
     report = series_population_report(spark, inputs.dir).select("year", "value", "population")
     assert bag(report) == bag([(2018, 1.9, 327167439), (2019, 1.9, None), (None, 1.9, None)])
 
@@ -58,7 +61,9 @@ def test_nothing_is_written_if_an_input_is_missing(spark, inputs, target):
 
 
 def test_a_run_replaces_the_reports_of_the_one_before(spark, inputs, target):
-    inputs.add(observations=series_lines("S", 2018, [1, 2]), snapshot_files=[snapshot("s", {2018: 7})])
+    inputs.add(
+        observations=series_lines("S", 2018, [1, 2]), snapshot_files=[snapshot("s", {2018: 7})]
+    )
     run_reports(spark, inputs.dir, target=target, series_id="S")
     assert bag(run_reports(spark, inputs.dir, target=target, series_id="S", period="Q02")) == bag(
         [

@@ -16,7 +16,9 @@ ORDER = ["time", "id"]
 def events() -> list[tuple]:
     """Sorted rows with one hot key, equal times, nulls and runs of all lengths."""
     draw = random.Random(2)
-    slots = sorted((draw.choice("aaaaabcd"), day(draw.randrange(400) / 2000), i) for i in range(600))
+    slots = sorted(
+        (draw.choice("aaaaabcd"), day(draw.randrange(400) / 2000), i) for i in range(600)
+    )
     rows, value = [("0", day(-30000), 0, None, 1)], None
     for slot in slots:
         value = draw.choice(["x", "y", None]) if draw.random() < 0.4 else value
@@ -32,7 +34,8 @@ def test_previous_values(spark, events, span_seconds):
         last[row[0]] = row[3] or last.get(row[0])
 
     rows = spark.createDataFrame(events[::-1], SCHEMA)
-    assert bag(with_previous(rows, ["key"], ORDER, {"before": "value"}, span_seconds)) == bag(expected)
+    found = with_previous(rows, ["key"], ORDER, {"before": "value"}, span_seconds)
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("span_seconds", [None, 1, 600, 5000, 10**9])
@@ -45,4 +48,5 @@ def test_runs(spark, events, span_seconds):
             expected.append((*run[0][:4], sum(row[4] for row in run), number, end))
 
     rows = spark.createDataFrame(events[::-1], SCHEMA)
-    assert bag(collapse_runs(rows, ["key"], ORDER, "value", ["weight"], span_seconds)) == bag(expected)
+    found = collapse_runs(rows, ["key"], ORDER, "value", ["weight"], span_seconds)
+    assert bag(found) == bag(expected)

@@ -9,7 +9,9 @@ SEASON = np.array([3.0, -1.0, -4.0, 2.0])
 
 
 def test_the_latest_number_is_the_point_and_gaps_are_not_bridged(spark, inputs):
-    rivals = [line("S", 2000, "Q04", value, released) for value, released in [(9, -1), (3, 0), ("-", 1)]]
+    rivals = [
+        line("S", 2000, "Q04", value, released) for value, released in [(9, -1), (3, 0), ("-", 1)]
+    ]
     lines = series_lines("S", 2000, [0, 1, 2, 4, 5, None, 3]) + rivals
     inputs.add(observations=lines, series_catalog=[registered("S")])
     rates = growth_rates(spark, inputs.dir).sort("year", "period").collect()
@@ -20,7 +22,8 @@ def test_the_latest_number_is_the_point_and_gaps_are_not_bridged(spark, inputs):
 
 def test_gaps_are_filled_across_whole_years_but_not_beyond_the_ends(spark, inputs):
     lines = series_lines("S", 2000, [None, 0, *[None] * 7, 8, "-", 0, "-"])
-    filled = fill_series_gaps(spark, inputs.add(observations=lines)).sort("year", "period").collect()
+    inputs.add(observations=lines)
+    filled = fill_series_gaps(spark, inputs.dir).sort("year", "period").collect()
     assert [row[3:] for row in filled] == [(7, 0, step) for step in range(1, 8)] + [(1, 8, 4)]
     assert (filled[0][1:3], filled[-1][1:3]) == ((2000, "Q03"), (2002, "Q03"))
 
@@ -28,7 +31,9 @@ def test_gaps_are_filled_across_whole_years_but_not_beyond_the_ends(spark, input
 def test_rebasing_needs_a_whole_base_year_that_is_not_zero(spark, inputs):
     paths = {"whole": [1, 2, 2, 3, 5], "holed": [1, None, 2, 3, 5], "zero": [1, -1, 1, -1, 5]}
     inputs.add(
-        observations=[row for name, path in paths.items() for row in series_lines(name, 2001, path)],
+        observations=[
+            row for name, path in paths.items() for row in series_lines(name, 2001, path)
+        ],
         series_catalog=[registered(name) for name in paths],
     )
     rebased = rebase_indexes(spark, inputs.dir, base_year=2001).select("series_id", "rebased")
@@ -37,7 +42,8 @@ def test_rebasing_needs_a_whole_base_year_that_is_not_zero(spark, inputs):
 
 def test_a_pure_seasonal_pattern_is_removed_exactly(spark, inputs):
     trend = 100 + np.arange(16.0)
-    lines = series_lines("S", 2000, trend + np.tile(SEASON, 4)) + series_lines("short", 2000, trend[:7])
+    lines = series_lines("S", 2000, trend + np.tile(SEASON, 4))
+    lines += series_lines("short", 2000, trend[:7])
     inputs.add(observations=lines, series_catalog=[registered("S"), registered("short")])
     adjusted = seasonal_adjustment(spark, inputs.dir).sort("year", "period").collect()
     assert [row.adjusted for row in adjusted] == pytest.approx(trend)

@@ -70,7 +70,13 @@ def test_job_gives_the_rows_of_its_sql(checks, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["renamed_files", "duplicate_files", "file_lineage_groups", "series_successors", "source_outages"],
+    [
+        "renamed_files",
+        "duplicate_files",
+        "file_lineage_groups",
+        "series_successors",
+        "source_outages",
+    ],
 )
 def test_rare_findings_match_on_the_larger_sample(spark, medium_dir, name):
     result = JOBS[name](spark, medium_dir)

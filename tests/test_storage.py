@@ -35,7 +35,9 @@ def test_replacing_leaves_earlier_readers_and_files_alone(spark, target, rows):
 
 def test_a_write_that_fails_halfway_is_never_seen(spark, target):
     table = Table(spark, target).replace(spark.range(1))
-    breaks_late = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken for the test"))
+    breaks_late = F.when(F.col("id") < 7, F.col("id")).otherwise(
+        F.raise_error("broken for the test")
+    )
     with pytest.raises(Exception, match="broken for the test"):
         table.replace(spark.range(8).select(breaks_late.alias("id")), label="second")
     assert table.read().count() == 1

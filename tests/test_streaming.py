@@ -41,7 +41,9 @@ def test_a_crash_and_a_late_delivery_lose_and_repeat_nothing(
     streamed, last_table = STREAMS[name]
     late = {}
     for table in SCHEMAS:
-        rows = [tuple(row.values()) for row in pq.read_table(input_path(small_dir, table)).to_pylist()]
+        rows = [
+            tuple(row.values()) for row in pq.read_table(input_path(small_dir, table)).to_pylist()
+        ]
         if table in streamed:
             rows += [] if table in UNIQUE_ROWS else rows[::5]
             np.random.default_rng(8).shuffle(rows)
@@ -84,15 +86,26 @@ def test_a_rejected_response_is_quarantined_once(spark, inputs, target):
 
 
 def test_an_empty_snapshot_clears_its_feed_for_good(spark, inputs):
-    for arrival in [snapshot("a", {2013: 1}, at=1), snapshot("c", "[]", at=3), snapshot("b", {2014: 2}, at=2)]:
+    for arrival in [
+        snapshot("a", {2013: 1}, at=1),
+        snapshot("c", "[]", at=3),
+        snapshot("b", {2014: 2}, at=2),
+    ]:
         inputs.add(snapshot_files=[arrival])
     assert stream_current_figures(spark, inputs.dir).isEmpty()
 
 
 def test_a_revision_can_dethrone_a_year_or_withdraw_a_series(spark, inputs):
     inputs.add(
-        observations=[line("A", 2019, "Q01", 4), line("A", 2020, "Q01", 5), line("B", 2020, "Q01", 5)],
-        observation_updates=[update("A", 2020, "Q01", 3, released=1), update("B", 2020, "Q01", "-", 1)],
+        observations=[
+            line("A", 2019, "Q01", 4),
+            line("A", 2020, "Q01", 5),
+            line("B", 2020, "Q01", 5),
+        ],
+        observation_updates=[
+            update("A", 2020, "Q01", 3, released=1),
+            update("B", 2020, "Q01", "-", 1),
+        ],
     )
     assert bag(stream_best_year(spark, inputs.dir)) == bag([("A", 2019, 4.0)])
 
@@ -102,7 +115,9 @@ def test_only_a_timely_download_withdraws_an_alert(spark, inputs, target):
     inputs.add(listing_pages=[page(1, list(delays), at=0)], downloads=[])
     assert stream_missed_downloads(spark, inputs.dir, target=target).count() == 4
 
-    inputs.add(downloads=[download(i, 1, n, b"x", at=delays[n] * MINUTE) for i, n in enumerate(delays)])
+    inputs.add(
+        downloads=[download(i, 1, n, b"x", at=delays[n] * MINUTE) for i, n in enumerate(delays)]
+    )
     alerts = stream_missed_downloads(spark, inputs.dir, target=target)
     assert bag(alerts.select("name")) == bag([("early.txt",), ("late.txt",)])
 
@@ -110,8 +125,17 @@ def test_only_a_timely_download_withdraws_an_alert(spark, inputs, target):
 def test_announced_snapshots_are_reported_once_or_set_aside(spark, inputs, target):
     inputs.add(
         observations=[line("PRS30006032", 2018, "Q01", 1.5)],
-        snapshot_files=[snapshot("a", {2018: 7}), snapshot("empty", "[]"), snapshot("quiet", {2018: 1})],
-        queue_messages=[message(1, "a"), message(2, "empty"), message(3, "quiet", "test"), message(4, "b")],
+        snapshot_files=[
+            snapshot("a", {2018: 7}),
+            snapshot("empty", "[]"),
+            snapshot("quiet", {2018: 1}),
+        ],
+        queue_messages=[
+            message(1, "a"),
+            message(2, "empty"),
+            message(3, "quiet", "test"),
+            message(4, "b"),
+        ],
     )
     reports_on_arrival(spark, inputs.dir, target=target)
     inputs.add(
