@@ -27,6 +27,8 @@ TRIAL_QUERIES = 256
 BLOCK_ROWS = 50_000
 # The most similarities that a task holds at once.
 MATRIX_ENTRIES = 4_000_000
+# Vectors whose coordinates are this close have dot products that a double cannot tell from 1.
+ROUNDING_ERROR = 1e-8
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,13 @@ def nearest_neighbours(
     count: int,
     *,
     recall: float = 0.95,
-    copy_distance: float = 0.004,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each ``id`` and ``vector``: ``count`` others as ``place``, ``neighbour``, ``similarity``.
 
-    Similarities are exact; about ``recall`` of the true neighbours are found. Vectors less than
-    ``copy_distance`` apart may stand in for each other as neighbours, which changes no similarity
-    by more than that, and keeps a crowd of copies from being compared with itself.
+    Similarities are exact, and about ``recall`` of the true neighbours are found. Copies of a
+    vector tie as neighbours, so ``count + 1`` of them answer for all, and a crowd of copies is
+    never compared with itself.
     """
     vectors, n_vectors = materialize_measuring(vectors.select("id", "vector"), F.count("*"))
     if n_vectors < 2:
@@ -56,7 +57,7 @@ def nearest_neighbours(
         )
 
     members, n_members = materialize_measuring(
-        _without_surplus_copies(vectors, count + 1, copy_distance), F.count("*")
+        _without_surplus_copies(vectors, count + 1), F.count("*")
     )
     centres, (trials, answers) = run_together(
         vectors.sparkSession,
@@ -75,11 +76,11 @@ def nearest_neighbours(
     return best.select("id", "place", "neighbour", "similarity")
 
 
-def _without_surplus_copies(vectors: DataFrame, keep: int, distance: float) -> DataFrame:
-    """Keep ``keep`` vectors of each box of a grid whose diagonal is ``distance``."""
-    side = distance / F.sqrt(F.size("vector"))
-    boxed = vectors.withColumn("box", F.transform("vector", lambda x: F.floor(x / side + 0.5)))
-    return top_per_group(boxed, ["box"], ["id"], keep).select("id", "vector")
+def _without_surplus_copies(vectors: DataFrame, keep: int) -> DataFrame:
+    """Keep ``keep`` of the vectors that are equal but for rounding error."""
+    rounded = F.transform("vector", lambda x: F.floor(x / ROUNDING_ERROR + 0.5))
+    kept = top_per_group(vectors.withColumn("rounded", rounded), ["rounded"], ["id"], keep)
+    return kept.select("id", "vector")
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> _Sample:
@@ -177,6 +178,7 @@ def _search_cells(members: DataFrame, queries: DataFrame, count: int, block_rows
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}"))
 
+    # One row per cell, so at most MAX_CELLS.
     cuts = F.broadcast(pieces(members, "block").join(pieces(queries, "shard"), "cell"))
 
     def spread(rows: DataFrame, split_over: str, copied_to: str):

@@ -5,9 +5,10 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.functions.times import time_literal
@@ -16,7 +17,7 @@ from statmill.operators.ranking import latest_per_key
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import KEY
 from statmill.sources.points import point_lines
-from statmill.storage.scratch import materialize, scratch_path
+from statmill.storage.scratch import broadcast_if_small, materialize, scratch_path
 from statmill.storage.tables import LogTable
 
 logger = logging.getLogger(__name__)
@@ -64,28 +65,22 @@ def revision_risk(
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
     risks = materialize(predicted.select(*TRAITS, "revised", "n", risk))
 
-    quality = held_out_quality(risks).withColumn("model_path", F.lit(model_path))
-    runs = LogTable(spark, f"{target}/model_runs").append(quality)
-    logger.info("Held-out quality: %s", runs.read_commit(runs.commits()[-1]).first().asDict())
+    roc_auc = _roc_auc(risks)
+    logger.info("Held-out area under the ROC curve: %s", roc_auc)
+    run = risks.agg(F.sum("n").alias("n_points"), F.expr("sum(if(revised, n, 0)) AS n_revised"))
+    quality = {"roc_auc": F.lit(roc_auc).cast("double"), "model_path": F.lit(model_path)}
+    LogTable(spark, f"{target}/model_runs").append(run.withColumns(quality))
 
-    per_kind = risks.groupBy(*TRAITS).agg(F.max("risk").alias("risk"))
+    per_kind = broadcast_if_small(risks.select(*TRAITS, "risk").distinct())
     return points.where("scored").join(per_kind, list(TRAITS)).select(*KEY, "revised", "risk")
 
 
-def held_out_quality(risks: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve of ``n`` points per ``risk`` and ``revised``."""
-    levels = risks.groupBy(F.round("risk", 6).alias("risk")).agg(
-        F.expr("sum(if(revised, n, 0)) AS revised"), F.expr("sum(if(revised, 0, n)) AS kept")
-    )
-    # The rounding leaves at most a million and one rows for this window.
-    kept_below = F.sum("kept").over(Window.orderBy("risk")) - F.col("kept") / 2
-    return levels.withColumn("kept_below", kept_below).agg(
-        F.expr("sum(revised + kept) AS n_points"),
-        F.expr("sum(revised) AS n_revised"),
-        F.expr(
-            "try_divide(sum(revised * kept_below), double(sum(revised)) * sum(kept)) AS roc_auc"
-        ),
-    )
+def _roc_auc(risks: DataFrame) -> float | None:
+    """The area under the ROC curve of ``n`` points per row; none unless both outcomes occur."""
+    if risks.select("revised").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="n", numBins=0)
+    return evaluator.evaluate(risks.withColumn("label", F.col("revised").cast("double")))
 
 
 def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from statmill.sources.points import year_rows
 from statmill.storage.scratch import broadcast_if_small, materialize, scratch_path
 from statmill.storage.tables import Table
 
+CLEAN_TABLE = "clean_observations"
 # How the publisher writes a value that it withholds.
 WITHHELD = "-"
 
@@ -29,8 +30,16 @@ def clean_observations(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Trim and type every raw observation once, and store the result. No row is dropped."""
-    table = Table(spark, f"{target or scratch_path(spark, 'observations')}/clean_observations")
-    return table.replace(typed_observations(read_input(spark, data_dir, "observations"))).read()
+    target = target or scratch_path(spark, "observations")
+    typed = typed_observations(read_input(spark, data_dir, "observations"))
+    return Table(spark, f"{target}/{CLEAN_TABLE}").replace(typed).read()
+
+
+def stored_observations(spark: SparkSession, data_dir: str, cleaned: str | None) -> DataFrame:
+    """The observations that were ``cleaned`` into that target or, without one, the raw ones."""
+    if cleaned is None:
+        return read_input(spark, data_dir, "observations")
+    return Table(spark, f"{cleaned}/{CLEAN_TABLE}").read()
 
 
 def line_verdict() -> Column:

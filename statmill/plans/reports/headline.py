@@ -1,6 +1,7 @@
 """The three headline reports: population statistics, best years, and one series year by year.
 
 They take the observations as published: every line counts, repeats and annual means included.
+Given ``cleaned``, the target of ``clean_observations``, they read that table and parse nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from statmill.operators.aggregation import argmax_by_group, mean_stddev, sum_by_
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import filter_equals, filter_range, rename_project
 from statmill.plans.indicators.ingest import stored_snapshots
+from statmill.plans.observations.quality import stored_observations
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
     END_YEAR,
@@ -20,7 +22,6 @@ from statmill.plans.reports.defaults import (
     START_YEAR,
 )
 from statmill.sources.files import newest_file, read_delimited, read_json_records
-from statmill.sources.inputs import read_input
 from statmill.sources.observations import KEY, SERIES_YEAR, typed_observations
 from statmill.sources.snapshots import RAW_RECORD, latest_snapshot, snapshot_records, typed_record
 from statmill.storage.scratch import scratch_path
@@ -114,20 +115,23 @@ def population_stats(
     return range_stats(snapshot_records(snapshot), start_year, end_year)
 
 
-def yearly_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_sums(spark: SparkSession, data_dir: str, *, cleaned: str | None = None) -> DataFrame:
     """Sum every series by year: the table behind the best-year report."""
-    return sums_by_year(read_input(spark, data_dir, "observations"))
+    return sums_by_year(stored_observations(spark, data_dir, cleaned))
 
 
-def best_year_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_year_per_series(
+    spark: SparkSession, data_dir: str, *, cleaned: str | None = None
+) -> DataFrame:
     """Find for every series the year with the largest sum of values, and that sum."""
-    return best_year(yearly_sums(spark, data_dir))
+    return best_year(yearly_sums(spark, data_dir, cleaned=cleaned))
 
 
 def series_population_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    cleaned: str | None = None,
     ingested: str | None = None,
     series_id: str = SERIES_ID,
     period: str = PERIOD,
@@ -135,7 +139,7 @@ def series_population_report(
     country_code: str = COUNTRY_CODE,
 ) -> DataFrame:
     """Show one series and period year by year, beside that year's population where it is known."""
-    lines = series_lines(read_input(spark, data_dir, "observations"), series_id, period)
+    lines = series_lines(stored_observations(spark, data_dir, cleaned), series_id, period)
     snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
     return series_report(lines, snapshot_records(snapshot))
 
@@ -144,6 +148,7 @@ def run_reports(
     spark: SparkSession,
     data_dir: str,
     *,
+    cleaned: str | None = None,
     ingested: str | None = None,
     target: str | None = None,
     series_id: str = SERIES_ID,
@@ -154,7 +159,7 @@ def run_reports(
     end_year: int = END_YEAR,
 ) -> DataFrame:
     """Produce and store all three reports. Nothing is written if either input is missing."""
-    observations = read_input(spark, data_dir, "observations")
+    observations = stored_observations(spark, data_dir, cleaned)
     snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
     reports = Reports(spark, target or scratch_path(spark, "reports"))
     reports.publish(

@@ -1,6 +1,7 @@
 import pytest
 
 from statmill.errors import MissingInputError
+from statmill.plans.observations.quality import clean_observations
 from statmill.plans.reports.daily import daily_refresh
 from statmill.plans.reports.headline import (
     best_year_per_series,
@@ -19,6 +20,7 @@ from tests.builders import (
     series_lines,
     snapshot,
 )
+from tests.comparison import assert_matches_spec
 
 
 def test_the_best_year_has_the_greatest_sum(spark, inputs):
@@ -28,6 +30,11 @@ def test_the_best_year_has_the_greatest_sum(spark, inputs):
     assert bag(best) == bag([("PRS30006011", 1996, 7.0), ("PRS30006012", 2000, 8.0)])
 
 
+def test_the_cleaned_table_gives_the_same_reports(spark, small_dir, target):
+    clean_observations(spark, small_dir, target=target)
+    assert_matches_spec(run_reports(spark, small_dir, cleaned=target), "run_reports", small_dir)
+
+
 def test_rounding_error_does_not_decide_a_tie(spark, inputs):
     lines = series_lines(" S ", 2000, [0.1, 0.2]) + series_lines("S", 2001, [0.3])
     best = best_year_per_series(spark, inputs.add(observations=lines))
