@@ -1,9 +1,12 @@
 """From API responses to stored snapshots."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.actions import cached, run_together
+from statmill.functions.times import time_literal
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.ranking import latest_per_key
 from statmill.sources.inputs import SCHEMAS, read_input
@@ -35,11 +38,14 @@ class SnapshotStore:
         self.parts = KeyedTable(spark, f"{target}/snapshots", PART, PART_SCHEMA)
         self.rejected = LogTable(spark, f"{target}/rejected_responses", REJECTED_SCHEMA)
 
-    def ingest(self, responses: DataFrame) -> None:
+    def ingest(self, responses: DataFrame, since: str | datetime | None = None) -> None:
         """Store a snapshot for each fetch that has a good response, and quarantine the bad ones.
 
-        Responses that were ingested before add nothing. A later retry replaces its page.
+        Responses that were ingested before add nothing. A later retry replaces its page. With
+        ``since``, earlier requests are not even read.
         """
+        if since:
+            responses = responses.where(F.col("requested_at") >= time_literal(since))
         checked = check_responses(responses).drop("n_records", "expected_pages")
         flattened = F.to_json("records", {"ignoreNullFields": "false"})
         checked = checked.withColumn("body", F.coalesce(flattened, "body")).drop("records")
@@ -91,10 +97,16 @@ def counted_pages(good: DataFrame) -> DataFrame:
     return latest_per_key(by_fetch(good), [*FETCH, "page"], ["response_id"])
 
 
-def ingest_snapshots(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def ingest_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    since: str | datetime | None = None,
+) -> DataFrame:
     """Turn API responses into validated, timestamp-named snapshots, and return their records."""
     store = SnapshotStore(spark, target or scratch_path(spark, "snapshots"))
-    store.ingest(read_input(spark, data_dir, "api_responses"))
+    store.ingest(read_input(spark, data_dir, "api_responses"), since)
     return snapshot_records(store.parts.read().select("object_key", "body"))
 
 

@@ -33,6 +33,7 @@ def daily_refresh(
     *,
     target: str | None = None,
     run_id: str | None = None,
+    since: str | datetime | None = None,
     suffixes: Sequence[str] = WANTED_SUFFIXES,
     series_id: str = SERIES_ID,
     period: str = PERIOD,
@@ -44,7 +45,8 @@ def daily_refresh(
     """Sync the mirror and ingest the indicators, then report from what they have committed.
 
     ``run_id`` names the run, by default after today's date in UTC. Started again with the same id,
-    the job skips the stages that it has finished.
+    the job skips the stages that it has finished. ``since`` spares the ingest the responses to
+    earlier requests.
     """
     target = target or scratch_path(spark, "daily")
     run_id = run_id or datetime.now(UTC).date().isoformat()
@@ -57,7 +59,7 @@ def daily_refresh(
         mirror.adopt(data_dir).sync(entries, downloads)
 
     def ingest() -> None:
-        store.ingest(read_input(spark, data_dir, "api_responses"))
+        store.ingest(read_input(spark, data_dir, "api_responses"), since)
 
     def report() -> None:
         earlier = read_input(spark, data_dir, "snapshot_files", optional=True)

@@ -25,32 +25,28 @@ PAGE_ORDER = ["fetched_at", "page_id"]
 WANTED_SUFFIXES = (".txt", ".Current", ".AllData")
 PARENT_LINK = "[To Parent Directory]"
 
-FIRST_PRE = r"(?is)\A(?>.*?<pre(?:\s[^>]*)?>)(.*?)</pre\s*>"
-LINK_START = r"(?i)<a(?=\s)"
+FIRST_PRE = r"(?i)<pre(?:\s[^>]*+)?>((?:[^<]++|<(?!/pre\s*>))*+)</pre"
 LINK_END = r"(?i)</a\s*>"
-# Both read what follows "<a": the href value, however it is quoted, and all that is not link text.
-LINK_TARGET = r"""(?i)\A[^>]*?\shref\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-LINK_MARKUP = r"""\A(?:"[^"]*+"|'[^']*+'|[^>])*+>|<[^<>]*+>"""
-LINE_BREAK = r"(?i)<br\s*/?>"
+# The rest read a *chunk*: a link without its end tag, and all the text since the link before.
+# A link's groups are its href, however that is quoted, and its text.
+LINK = (
+    r"(?is)<a\s(?:[^>]*?\s)??href\s*=\s*"
+    r"""["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)[^>]*+>(.*)"""
+)
+LINE_BEFORE_LINK = r"(?is)\A(?:.*<br\s*/?>)?(.*?)<a\s"
+TAG = r"<[^<>]*+>"
 LISTED_TIME = r"(?i)(?<!\S)\d+/\d+/\d+ \d+:\d+ [AP]M"
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """One row per file link of every page that did not fail, repeats included.
-
-    Besides the page's columns there are ``position``, ``name``, the ``link`` markup and the
-    ``lead`` text before it.
-    """
+    """``position``, ``name`` and ``chunk`` of every file link on the pages that did not fail."""
     chunks = F.split(F.regexp_extract("html", FIRST_PRE, 1), LINK_END)
-    halves = F.split("chunk", LINK_START, 2)
     return (
         pages.where(SUCCEEDED)
         .select("directory", *PAGE_ORDER, F.posexplode(chunks).alias("position", "chunk"))
-        .withColumns({"lead": F.get(halves, 0), "link": F.get(halves, 1)})
-        .withColumn("name", F.regexp_replace("link", LINK_MARKUP, ""))
+        .withColumn("name", F.regexp_replace(F.regexp_extract("chunk", LINK, 2), TAG, ""))
         .withColumn("name", decode_entities(F.col("name")))
-        .where((F.col("name") != PARENT_LINK) & F.col("link").rlike(LINK_TARGET))
-        .drop("chunk")
+        .where(~F.col("name").isin("", PARENT_LINK))
     )
 
 
@@ -60,15 +56,15 @@ def parse_listing(pages: DataFrame) -> DataFrame:
     A name listed twice keeps its last entry. A size or date that is absent or malformed is null.
     """
     entries = latest_per_key(page_links(pages), ["page_id", "name"], ["position"])
-    own_line = collapse_white_space(F.element_at(F.split("lead", LINE_BREAK), -1))
+    own_line = collapse_white_space(F.regexp_extract("chunk", LINE_BEFORE_LINK, 1))
     return entries.withColumn("line", own_line).select(
         "page_id",
         "directory",
         "fetched_at",
         "name",
-        F.regexp_extract("link", LINK_TARGET, 1).alias("uri"),
+        F.regexp_extract("chunk", LINK, 1).alias("uri"),
         to_integer(F.substring_index("line", " ", -1), "bigint").alias("size"),
-        listing_time(F.regexp_substr("line", F.lit(LISTED_TIME))).alias("last_modified"),
+        listing_time(F.regexp_extract("line", LISTED_TIME, 0)).alias("last_modified"),
     )
 
 

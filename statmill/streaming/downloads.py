@@ -15,7 +15,7 @@ from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES, page_links
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain_into, drop_copies, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
 from statmill.streaming.views import maintain_view
 
 FILE_STATE_SCHEMA = """
@@ -34,6 +34,7 @@ def stream_file_changes(
 ) -> DataFrame:
     """Keep each file's latest hash, its number of contents and its state against the store."""
     target = target or scratch_path(spark, "file-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     objects = read_input(spark, data_dir, "store_objects")
 
     def one_per_content(downloads: DataFrame) -> DataFrame:
@@ -46,11 +47,11 @@ def stream_file_changes(
         )
         return classify_changes(files.select(*FILE, "latest.*", "n_contents"), objects)
 
-    hashed = filter_fetched(read_stream(spark, data_dir, "downloads", target, batches)).select(
+    hashed = filter_fetched(runner.read("downloads")).select(
         *FILE, *DOWNLOAD_ORDER, content_id("content"), F.md5("content").alias("hash")
     )
     view = KeyedTable(spark, f"{target}/file_states", FILE, FILE_STATE_SCHEMA)
-    return maintain_view(hashed, target, view, one_per_content, file_states)
+    return maintain_view(runner, hashed, view, one_per_content, file_states)
 
 
 def stream_fetch_health(
@@ -64,8 +65,9 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count failed, forbidden and empty downloads in sliding windows, to notice being blocked."""
     target = target or scratch_path(spark, "health-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     table = KeyedTable(spark, f"{target}/fetch_health", ["window_start"], HEALTH_SCHEMA)
-    attempts = read_stream(spark, data_dir, "downloads", target, batches).selectExpr(
+    attempts = runner.read("downloads").selectExpr(
         *DOWNLOAD_ORDER,
         "http_status",
         f"if({SUCCEEDED}, coalesce(octet_length(content), 0), NULL) AS size",
@@ -81,7 +83,7 @@ def stream_fetch_health(
             F.expr("sum(coalesce(size, 0)) AS total_bytes"),
         )
     )
-    return drain_into(health, target, table)
+    return runner.drain_into(health, table)
 
 
 def stream_missed_downloads(
@@ -99,10 +101,11 @@ def stream_missed_downloads(
     however long after, the alert is withdrawn.
     """
     target = target or scratch_path(spark, "alert-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     pages, downloads = run_together(
         spark,
-        lambda: read_stream(spark, data_dir, "listing_pages", target, batches),
-        lambda: read_stream(spark, data_dir, "downloads", target, batches),
+        lambda: runner.read("listing_pages"),
+        lambda: runner.read("downloads"),
     )
     listings = filter_suffix(page_links(pages), "name", suffixes).selectExpr(
         *LISTED_FILE, "directory", "fetched_at AS listed_at"
@@ -119,4 +122,4 @@ def stream_missed_downloads(
 
     events = listings.unionByName(deliveries, allowMissingColumns=True)
     alerts = KeyedTable(spark, f"{target}/alerts", LISTED_FILE, ALERT_SCHEMA)
-    return maintain_view(events, target, alerts, lambda rows: rows.distinct(), unserved)
+    return maintain_view(runner, events, alerts, lambda rows: rows.distinct(), unserved)

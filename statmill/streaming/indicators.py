@@ -14,7 +14,7 @@ from statmill.sources.responses import (
 from statmill.sources.snapshots import FEED, SNAPSHOT_ORDER, with_figures
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, drain_into, drop_copies, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
 
 RECORD_SCHEMA = """
     response_id bigint, position int, indicator string, country_code string,
@@ -31,6 +31,7 @@ def stream_ingest_responses(
     Responses that are not good go to a quarantine table with their verdict.
     """
     target = target or scratch_path(spark, "response-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     records = LogTable(spark, f"{target}/records", RECORD_SCHEMA)
     rejected = LogTable(spark, f"{target}/rejected_responses", REJECTED_SCHEMA)
 
@@ -41,9 +42,9 @@ def stream_ingest_responses(
             lambda: rejected.append(rejected_responses(batch), label),
         )
 
-    checked = check_responses(read_stream(spark, data_dir, "api_responses", target, batches))
+    checked = check_responses(runner.read("api_responses"))
     slim = checked.withColumn("body", F.when(~F.expr(GOOD), F.col("body")))
-    drain(drop_copies(slim.drop("n_records", "expected_pages"), "response_id"), target, handle)
+    runner.drain(drop_copies(slim.drop("n_records", "expected_pages"), "response_id"), handle)
     return records.read()
 
 
@@ -56,12 +57,13 @@ def stream_current_figures(
     so a newer snapshot replaces its figures as a whole.
     """
     target = target or scratch_path(spark, "snapshot-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     feeds = KeyedTable(spark, f"{target}/feed_figures", FEED, FEED_SCHEMA)
     newest = (
-        read_stream(spark, data_dir, "snapshot_files", target, batches)
+        runner.read("snapshot_files")
         .groupBy(*FEED)
         .agg(F.max(F.struct(*SNAPSHOT_ORDER, "body")).alias("newest"))
         .select(*FEED, "newest.*")
     )
-    current = drain_into(with_figures(newest), target, feeds)
+    current = runner.drain_into(with_figures(newest), feeds)
     return current.select(*FEED, F.explode("figures").alias("year", "value"), "object_key")

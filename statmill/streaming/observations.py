@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.operators.aggregation import sum_by_period
-from statmill.operators.ranking import latest_per_key
 from statmill.plans.reports.headline import best_year
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import (
@@ -17,8 +16,8 @@ from statmill.sources.observations import (
 )
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, read_stream
-from statmill.streaming.views import maintain_view, refresh_keys
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
+from statmill.streaming.views import refresh_keys
 
 LATEST_VALUE_SCHEMA = """
     series_id string, year int, period string, value double, released_at timestamp_ntz,
@@ -29,22 +28,24 @@ LATEST_VALUE_SCHEMA = """
 def stream_latest_values(
     spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Track the latest released value of every updated figure, and its number of releases."""
-    target = target or scratch_path(spark, "value-stream")
-
-    def one_per_release(stated: DataFrame) -> DataFrame:
-        return latest_per_key(stated, [*KEY, "released_at"], PRECEDENCE)
-
-    def latest(stated: DataFrame) -> DataFrame:
-        figures = stated.groupBy(*KEY).agg(
-            F.max(F.struct(*PRECEDENCE)).alias("winner"),
-            F.count_distinct("released_at").alias("n_releases"),
-        )
-        return figures.select(*KEY, "winner.*", "n_releases")
+    """Track the latest released value of every updated figure, and its number of releases.
 
-    updates = statements(read_stream(spark, data_dir, "observation_updates", target, batches))
-    view = KeyedTable(spark, f"{target}/latest_values", KEY, LATEST_VALUE_SCHEMA)
-    return maintain_view(updates, target, view, one_per_release, latest)
+    A streaming aggregate cannot count distinct values, so each release of a figure is let through
+    once, beside the statements themselves, and counted as it passes.
+    """
+    target = target or scratch_path(spark, "value-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
+    stated = statements(runner.read("observation_updates"))
+    release = [*KEY, "released_at"]
+    releases = drop_copies(stated.select(*release), *release)
+    events = stated.select(*KEY, F.struct(*PRECEDENCE).alias("statement")).unionByName(
+        releases.select(*KEY, F.lit(True).alias("new_release")), allowMissingColumns=True
+    )
+    figures = events.groupBy(*KEY).agg(
+        F.max("statement").alias("winner"), F.count("new_release").alias("n_releases")
+    )
+    table = KeyedTable(spark, f"{target}/latest_values", KEY, LATEST_VALUE_SCHEMA)
+    return runner.drain_into(figures.select(*KEY, "winner.*", "n_releases"), table)
 
 
 def stream_best_year(
@@ -56,6 +57,7 @@ def stream_best_year(
     the years that it touches, and then picks again among the years of the series that it touches.
     """
     target = target or scratch_path(spark, "best-year-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     seen = LogTable(spark, f"{target}/statements")
     sums = KeyedTable(spark, f"{target}/yearly_sums", SERIES_YEAR)
     report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
@@ -76,10 +78,10 @@ def stream_best_year(
 
     updates, _ = run_together(
         spark,
-        lambda: read_stream(spark, data_dir, "observation_updates", target, batches),
+        lambda: runner.read("observation_updates"),
         start_from_observations,
     )
-    drain(statements(updates), target, handle, condense=current_statements)
+    runner.drain(statements(updates), handle, condense=current_statements)
     return report.read()
 
 

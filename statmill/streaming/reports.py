@@ -22,7 +22,7 @@ from statmill.sources.inputs import read_input
 from statmill.sources.snapshots import announcements, raw_records, snapshot_records
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import LogTable, Table
-from statmill.streaming.runner import DEFAULT_BATCHES, drain, drop_copies, read_stream
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
 
 STATS_SCHEMA = "object_key string, mean_population double, stddev_population double"
 SERIES_SCHEMA = """
@@ -50,6 +50,7 @@ def reports_on_arrival(
     so far, each row with its snapshot's statistics.
     """
     target = target or scratch_path(spark, "report-stream")
+    runner = StreamRunner(spark, data_dir, target, batches)
     observations = read_input(spark, data_dir, "observations")
     snapshots = read_input(spark, data_dir, "snapshot_files")
     feed = filter_equals(snapshots, indicator=indicator, country_code=country_code)
@@ -78,12 +79,12 @@ def reports_on_arrival(
     def follow_queue() -> None:
         messages, lines = run_together(
             spark,
-            lambda: read_stream(spark, data_dir, "queue_messages", target, batches),
+            lambda: runner.read("queue_messages"),
             lambda: materialize(series_lines(observations, series_id, period)),
         )
         # A key is remembered only if its snapshot exists, so an early message blocks no later one.
         stored = announcements(messages).select("object_key").join(feed, "object_key", "left_semi")
-        drain(drop_copies(stored, "object_key"), target, partial(report, lines))
+        runner.drain(drop_copies(stored, "object_key"), partial(report, lines))
 
     best_years = best_year(sums_by_year(observations))
     run_together(

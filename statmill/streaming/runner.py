@@ -1,10 +1,12 @@
-"""Reading an input table as a stream, and working a stream off exactly once."""
+"""Reading input tables as streams, and working a stream off exactly once."""
 
 import math
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from statmill.actions import cached
 from statmill.sources.inputs import input_path, read_input
@@ -17,81 +19,111 @@ Transform = Callable[[DataFrame], DataFrame]
 DEFAULT_BATCHES = 3
 # A large backlog is cut into more batches than asked for, so that a failure repeats little work.
 MAX_FILES_PER_BATCH = 10_000
+INPUT_BYTES_PER_PARTITION = 16 << 20
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, target: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """An input table as a stream, with its declared schema, that takes about ``batches`` batches.
 
-    A folder is followed in place, and later runs pick up the files that have been added. A single
-    file cannot arrive in parts, so it is cut into deliveries, once, in the ``target`` folder.
-    """
-    table = read_input(spark, data_dir, name)
-    folder = input_path(data_dir, name)
-    if not filesystem.is_folder(spark, folder):
-        deliveries = Table(spark, f"{target}/deliveries/{name}", table.schema)
-        if not deliveries.exists():
-            deliveries.replace(table, rows_per_file=math.ceil(table.count() / batches))
-        folder, table = deliveries.commits()[-1].path, deliveries.read()
-
-    files_per_batch = min(max(len(table.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default, files that are a week older than the newest one would be ignored.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+class StreamRunner:
+    """One streaming query over the tables in ``data_dir``, with its checkpoint in ``target``.
 
+    The batch that was under way when a run stopped comes again with the same *label*. Passing that
+    label to the tables' writes makes each of them happen once.
+    """
 
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    def __init__(self, spark: SparkSession, data_dir: str, target: str, batches: int):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.target = target
+        self.batches = batches
+        self._input_bytes: dict[str, int] = {}
+
+    def read(self, name: str) -> DataFrame:
+        """An input table as a stream, with its declared schema, in about ``batches`` batches.
+
+        A folder is followed in place, and later runs pick up the files that have been added. A
+        single file cannot arrive in parts, so it is cut into deliveries, once, in the target.
+        """
+        table = read_input(self.spark, self.data_dir, name)
+        folder = input_path(self.data_dir, name)
+        if not filesystem.is_folder(self.spark, folder):
+            deliveries = Table(self.spark, f"{self.target}/deliveries/{name}", table.schema)
+            if not deliveries.exists():
+                deliveries.replace(table, rows_per_file=math.ceil(table.count() / self.batches))
+            folder, table = deliveries.commits()[-1].path, deliveries.read()
+        self._input_bytes[name] = filesystem.size(self.spark, folder)
+
+        files = min(max(len(table.inputFiles()) // self.batches, 1), MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files)
+        # By default, files that are a week older than the newest one would be ignored.
+        return reader.option("maxFileAge", "36500d").parquet(folder)
+
+    def drain(
+        self, stream: DataFrame, handle: BatchHandler, condense: Transform | None = None
+    ) -> None:
+        """Call ``handle(batch, label)`` for each batch of new rows, until there are no more.
+
+        Each batch is first shrunk by ``condense``, if given, and then cached.
+        """
+
+        def handle_cached(batch: DataFrame, label: str) -> None:
+            batch = condense(batch) if condense else batch
+            with cached(batch) as n_rows:
+                if n_rows:
+                    handle(batch, label)
+
+        self._run(stream, "append", handle_cached)
+
+    def drain_into(self, aggregate: DataFrame, table: KeyedTable) -> DataFrame:
+        """Upsert the changed groups of a streaming aggregate into a table, and return its rows."""
+
+        def upsert(batch: DataFrame, label: str) -> None:
+            if table.has(label):
+                # The stream's state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, label=label)
+
+        self._run(aggregate, "update", upsert)
+        return table.read()
+
+    def _run(self, stream: DataFrame, mode: str, handle: BatchHandler) -> None:
+        query = self._start(
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
+            .option("checkpointLocation", f"{self.target}/checkpoint")
+            .trigger(availableNow=True)
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query with no more partitions than the cores or the size of its input call for.
+
+        Spark does not merge a stream's small partitions, and each one writes its state in every
+        batch. A query copies the session's settings as it starts, so they are restored at once.
+        """
+        needed = max(
+            self.spark.sparkContext.defaultParallelism,
+            math.ceil(sum(self._input_bytes.values()) / INPUT_BYTES_PER_PARTITION),
+        )
+        with _starting:
+            configured = int(self.spark.conf.get(PARTITIONS_SETTING))
+            self.spark.conf.set(PARTITIONS_SETTING, min(configured, needed))
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(PARTITIONS_SETTING, configured)
+
+
+def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
     """Let only the first row of each key through, however much later its copies arrive.
 
     On a stream, ``dropDuplicates`` combines nothing before its shuffle. A first pass salted by
     input split does that, so that a flood of copies is not left to a single task.
     """
     salted = stream.withColumn("_split", F.spark_partition_id())
-    return salted.dropDuplicates([key, "_split"]).drop("_split").dropDuplicates([key])
-
-
-def drain(
-    stream: DataFrame, target: str, handle: BatchHandler, condense: Transform | None = None
-) -> None:
-    """Call ``handle(batch, label)`` for each batch of new rows, until the stream has no more.
-
-    Each batch is first shrunk by ``condense``, if given, and then cached. The batch that was under
-    way when a run stopped comes again with the same label. Passing that label to the tables' writes
-    makes each of them happen once.
-    """
-
-    def handle_cached(batch: DataFrame, label: str) -> None:
-        batch = condense(batch) if condense else batch
-        with cached(batch) as n_rows:
-            if n_rows:
-                handle(batch, label)
-
-    _run(stream, target, "append", handle_cached)
-
-
-def drain_into(aggregate: DataFrame, target: str, table: KeyedTable) -> DataFrame:
-    """Upsert the changed groups of a streaming aggregate into a table, and return its rows."""
-
-    def upsert(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The stream's state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        table.upsert(batch, label=label)
-
-    _run(aggregate, target, "update", upsert)
-    return table.read()
-
-
-def _run(stream: DataFrame, target: str, mode: str, handle: BatchHandler) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return salted.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(list(keys))

@@ -1,7 +1,8 @@
 """Keyed tables that follow a stream by working out again only the keys that a batch touches.
 
-This serves results that a streaming aggregate cannot hold, such as exact distinct counts, sums of
-values that get replaced, and alerts that are withdrawn.
+This serves results that a streaming aggregate cannot hold, such as sums of values that get replaced
+and alerts that are withdrawn. Each batch scans the narrow rows seen so far once, and shuffles only
+those of its keys if these are few enough to broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from statmill.actions import run_together
 from statmill.operators.joins import rows_with_keys
 from statmill.storage.tables import KeyedTable, LogTable
-from statmill.streaming.runner import Transform, drain
+from statmill.streaming.runner import StreamRunner, Transform
 
 
 def refresh_keys(
@@ -21,25 +22,27 @@ def refresh_keys(
 
 
 def maintain_view(
-    stream: DataFrame, target: str, view: KeyedTable, condense: Transform, derive: Transform
+    runner: StreamRunner,
+    stream: DataFrame,
+    view: KeyedTable,
+    condense: Transform,
+    derive: Transform,
 ) -> DataFrame:
     """Keep ``view`` equal to ``derive`` of all rows of the stream so far, and return its rows.
 
     Earlier rows are remembered in a log, after ``condense`` has dropped those that cannot matter.
     ``derive`` must give the same result when rows are repeated.
     """
-    spark = stream.sparkSession
-    log = LogTable(
-        spark, f"{target}/seen", stream.schema.toNullable(), max_changes=view.max_changes
-    )
+    schema = stream.schema.toNullable()
+    log = LogTable(runner.spark, f"{runner.target}/seen", schema, view.max_changes)
 
     def handle(batch: DataFrame, label: str) -> None:
         known = log.read().unionByName(batch)
         run_together(
-            spark,
+            runner.spark,
             lambda: log.append(batch, label),
             lambda: refresh_keys(view, known, batch, derive, label),
         )
 
-    drain(stream, target, handle, condense)
+    runner.drain(stream, handle, condense)
     return view.read()

@@ -8,7 +8,7 @@ from statmill.plans.indicators.figures import (
 from statmill.plans.indicators.history import compact_snapshots, latest_snapshot_per_feed
 from statmill.plans.indicators.ingest import SnapshotStore, ingest_snapshots
 from statmill.storage.tables import Table
-from tests.builders import bag, files_in, response, snapshot
+from tests.builders import bag, day, files_in, response, snapshot
 
 KEY = "population_data/XAA/population_data_20250401_000000.json"
 HALF_A_SECOND = 0.5 / 86400
@@ -33,6 +33,11 @@ def test_a_fetch_becomes_one_snapshot_and_a_rerun_adds_nothing(spark, inputs, ta
     assert files_in(target) == written
 
 
+def test_requests_before_a_moment_can_be_left_unread(spark, inputs):
+    inputs.add(api_responses=[response(1, {2018: 1}, at=0), response(2, {2018: 2}, at=1)])
+    assert bag(ingest_snapshots(spark, inputs.dir, since=day(1)).select("value")) == bag([(2,)])
+
+
 def test_a_late_retry_replaces_only_its_page(spark, inputs, target):
     first = [response(1, {2018: 1}), response(2, {2017: None}, page_no=2)]
     ingest_snapshots(spark, inputs.add(api_responses=first), target=target)

@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from statmill.jobs import JOBS
 from statmill.sources.inputs import SCHEMAS, input_path
 from statmill.storage.tables import Table
-from statmill.streaming import runner
 from statmill.streaming.downloads import stream_missed_downloads
 from statmill.streaming.indicators import stream_current_figures, stream_ingest_responses
 from statmill.streaming.observations import stream_best_year
 from statmill.streaming.reports import reports_on_arrival
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner
 from tests.builders import bag, download, line, message, page, response, snapshot, update
 from tests.comparison import assert_matches_spec
 
@@ -61,20 +61,28 @@ def test_a_crash_and_a_late_delivery_lose_and_repeat_nothing(
 def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     spark, small_dir, target, monkeypatch, name
 ):
-    run = runner._run
+    run = StreamRunner._run
 
-    def dying_after_a_batch(stream, folder, mode, handle):
+    def dying_after_a_batch(runner, stream, mode, handle):
         def handle_and_die(batch, label):
             handle(batch, label)
             raise RuntimeError("killed for the test")
 
-        run(stream, folder, mode, handle_and_die)
+        run(runner, stream, mode, handle_and_die)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(runner, "_run", dying_after_a_batch)
+        patch.setattr(StreamRunner, "_run", dying_after_a_batch)
         JOBS[name](spark, small_dir, target=target)
     assert_matches_spec(JOBS[name](spark, small_dir, target=target), name, small_dir)
-    assert len(list(Path(target, "checkpoint", "commits").glob("[0-9]*"))) == runner.DEFAULT_BATCHES
+    assert len(list(Path(target, "checkpoint", "commits").glob("[0-9]*"))) == DEFAULT_BATCHES
+
+
+def test_a_small_stream_keeps_few_partitions_of_state(spark, inputs, target, sql_settings):
+    sql_settings({"spark.sql.shuffle.partitions": "2000"})
+    stream_current_figures(spark, inputs.add(snapshot_files=[snapshot("a", "[]")]), target=target)
+    partitions = list(Path(target, "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
 def test_a_rejected_response_is_quarantined_once(spark, inputs, target):
