@@ -44,7 +44,7 @@ def first_line(content: Column) -> Column:
 
 
 def decode_entities(html: Column) -> Column:
-    """Decode named and numeric HTML character references, such as ``&amp;`` and ``&#233;``."""
+    """Decode named and numeric HTML entities, such as ``&amp;`` and ``&#233;``."""
     # Commons Text ships with Spark. It knows the HTML 4 names, which lack &apos;.
     decoded = F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),

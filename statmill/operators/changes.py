@@ -31,7 +31,7 @@ def with_stored_hash(files: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def classify_changes(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add the ``action`` for each source file, judged only by its content ``hash``.
+    """Add the ``action`` for each source file, decided only by its content ``hash``.
 
     A file without a hash could not be fetched and is skipped: its copy stays as it is.
     """

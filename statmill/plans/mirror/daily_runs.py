@@ -79,6 +79,9 @@ def replay_runs(
     adopted = manifests.select(*FILE, F.lit(True).alias("adopted"))
     history = with_stored_hash(enrich_by_key(history, adopted, FILE), objects)
 
+    # The state before an event. After a fetch the file is stored and in the manifest. After
+    # dropping off it is neither, though a stray that no manifest ever listed stays stored. Before
+    # its first event it is as it was adopted.
     in_manifest = F.expr("coalesce(just_fetched, adopted, false)")
     stored_hash = F.expr(
         """CASE WHEN just_fetched THEN last_hash

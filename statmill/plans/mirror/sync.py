@@ -1,4 +1,4 @@
-"""Bring the mirror in line with the source, judging every file by its content hash.
+"""Bring the mirror in line with the source, telling changed files by their content hash.
 
 Four rules guard against losing data. A page that failed or lists nothing leaves its directory
 alone. A file that could not be fetched keeps its copy. Only files that a manifest lists are ever

@@ -88,6 +88,7 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = point_lines(read_input(spark, data_dir, "observations")).withColumns(
         {"stated": F.isnotnull("value"), "footnotes": F.trim("footnote_codes")}
     )
+    # Lines without a value are ranked last rather than filtered out, which would parse them twice.
     precedence = ["stated", "released_at", "value", "footnotes"]
     points = latest_per_key(lines, KEY, precedence).where("stated")
     restated = (
@@ -98,9 +99,8 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = enrich_by_key(points, restated, KEY).withColumn(
         "revised", F.expr("coalesce(least <> value OR greatest <> value, false)")
     )
-    described = enrich_by_key(
-        labelled, read_input(spark, data_dir, "series_catalog"), ["series_id"]
-    )
+    catalog = read_input(spark, data_dir, "series_catalog")
+    described = enrich_by_key(labelled, catalog, ["series_id"])
     return described.withColumns({name: F.expr(trait) for name, trait in TRAITS.items()})
 
 

@@ -67,10 +67,9 @@ def validate_observations(
     The counts are taken from the two stored tables, so they also show that no line was lost.
     """
     target = target or scratch_path(spark, "observations")
-    judged = with_column_once(
-        read_input(spark, data_dir, "observations"), "verdict", line_verdict()
-    )
-    passed = judged.where("verdict = 'ok'").withColumns(
+    raw = read_input(spark, data_dir, "observations")
+    checked = with_column_once(raw, "verdict", line_verdict())
+    passed = checked.where("verdict = 'ok'").withColumns(
         {"year": F.col("year").try_cast("int"), "value": F.col("value").try_cast("double")}
     )
     valid = Table(spark, f"{target}/valid_observations")
@@ -78,7 +77,7 @@ def validate_observations(
     run_together(
         spark,
         lambda: valid.replace(typed_observations(passed.drop("verdict"), verbatim=["file_name"])),
-        lambda: quarantine.replace(judged.where("verdict <> 'ok'")),
+        lambda: quarantine.replace(checked.where("verdict <> 'ok'")),
     )
     accepted = valid.read().selectExpr("file_name", "'ok' AS verdict")
     verdicts = accepted.unionByName(quarantine.read().select("file_name", "verdict"))

@@ -81,8 +81,8 @@ def series_break_detection(
     A break is a jump of more than ``threshold`` times the series' usual noise, once drift and
     season are taken out, that lasts: the ``hold`` points from it on stay at least half the jump
     away from all of the ``hold`` points before. A slipped decimal point fails that test. Index
-    series are judged by ratios and their ``shift`` is in ``percent``; other series by differences,
-    in ``points``.
+    series are measured by ratios and their ``shift`` is in ``percent``; other series by
+    differences, in ``points``.
     """
     kinds = read_input(spark, data_dir, "series_catalog").select("series_id", "duration_code")
     paths = enrich_by_key(series_paths(read_year_rows(spark, data_dir)), kinds, ["series_id"])

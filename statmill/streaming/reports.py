@@ -20,11 +20,12 @@ from statmill.plans.reports.defaults import (
 from statmill.plans.reports.headline import STATISTIC_NAMES, best_year, series_lines, sums_by_year
 from statmill.sources.inputs import read_input
 from statmill.sources.snapshots import announcements, raw_records, snapshot_records
-from statmill.storage.scratch import materialize, scratch_path
+from statmill.storage.scratch import broadcast_if_small, materialize, scratch_path
 from statmill.storage.tables import LogTable, Table
 from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
 
 STATS_SCHEMA = "object_key string, mean_population double, stddev_population double"
+SET_ASIDE_SCHEMA = "object_key string, body string"
 SERIES_SCHEMA = """
     object_key string, series_id string, year int, period string, value double, population bigint
 """
@@ -56,9 +57,7 @@ def reports_on_arrival(
     feed = filter_equals(snapshots, indicator=indicator, country_code=country_code)
     stats = LogTable(spark, f"{target}/population_stats", STATS_SCHEMA)
     series = LogTable(spark, f"{target}/series_reports", SERIES_SCHEMA)
-    set_aside = LogTable(
-        spark, f"{target}/snapshots_without_records", "object_key string, body string"
-    )
+    set_aside = LogTable(spark, f"{target}/snapshots_without_records", SET_ASIDE_SCHEMA)
 
     def report(lines: DataFrame, announced: DataFrame, label: str) -> None:
         arrived = feed.join(announced, "object_key", "left_semi").select(
@@ -77,13 +76,14 @@ def reports_on_arrival(
             )
 
     def follow_queue() -> None:
-        messages, lines = run_together(
+        messages, lines, keys = run_together(
             spark,
             lambda: runner.read("queue_messages"),
             lambda: materialize(series_lines(observations, series_id, period)),
+            lambda: broadcast_if_small(feed.select("object_key")),
         )
         # A key is remembered only if its snapshot exists, so an early message blocks no later one.
-        stored = announcements(messages).select("object_key").join(feed, "object_key", "left_semi")
+        stored = announcements(messages).select("object_key").join(keys, "object_key", "left_semi")
         runner.drain(drop_copies(stored, "object_key"), partial(report, lines))
 
     best_years = best_year(sums_by_year(observations))
