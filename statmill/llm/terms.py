@@ -24,8 +24,10 @@ MAX_WORD_LENGTH = 40
 MAX_CANDIDATES = 20_000
 # A candidate's share of positive texts must be this many times its share of negative ones.
 MIN_LIFT = 6
+# Densities are counts per usual text, and every text is taken to be a few words longer than it is.
+USUAL_WORDS, FEW_WORDS = 200, 50
 # The penalties on the sum of the weights and of their squares, in units of one text's log loss.
-SPARSITY, SHRINKAGE = 0.3, 0.005
+SPARSITY, SHRINKAGE = 0.1, 0.01
 
 ASCII_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # Latin-1, general and CJK punctuation and spaces.
@@ -49,14 +51,15 @@ class TermFinder:
 
     def counts(self, words: str) -> Counter[int]:
         """How often the term of each number occurs in a spaced text."""
-        return Counter(number for _, number in self.automaton.iter(words)) if self.automaton else Counter()
+        matches = self.automaton.iter(words) if self.automaton else ()
+        return Counter(number for _, number in matches)
 
     def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a text's terms, and values that grow with their density."""
         words = spaced(text)
         counts = self.counts(words)
-        dilution = (1 + words.count(" ") / 200) ** 0.5
-        return np.fromiter(counts, np.int32), np.sqrt(np.fromiter(counts.values(), float)) / dilution
+        density = np.fromiter(counts.values(), float) * USUAL_WORDS / (FEW_WORDS + words.count(" "))
+        return np.fromiter(counts, np.int32), np.sqrt(density)
 
 
 @dataclass(frozen=True)
@@ -93,15 +96,24 @@ def fit_term_model(sample: DataFrame, known_terms: Sequence[str] = ()) -> TermMo
     schema = "doc_id bigint, target double, found array<int>, values array<double>"
     table = sample.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     found, values = (table[name].combine_chunks() for name in ("found", "values"))
-    weights, intercept = _descend(
-        rows=pc.list_parent_indices(found).to_numpy(),
-        columns=found.flatten().to_numpy(),
-        values=values.flatten().to_numpy(),
-        targets=table["target"].to_numpy(),
-        width=len(terms),
-    )
+    rows, columns = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    values, targets = values.flatten().to_numpy(), table["target"].to_numpy()
+
+    # Scaling a term by its precision makes weight cheaper for the terms that mislead least.
+    holders = np.bincount(columns, minlength=len(terms))
+    precision = np.bincount(columns, targets[rows], len(terms)) / (holders + 2)
+    fingerprints = np.bincount(columns, values * np.log(rows + 2), len(terms))
+    scale = precision * _longest_of_alike(terms, fingerprints)
+    weights, intercept = _descend(rows, columns, values * scale[columns], targets, len(terms))
     used = np.flatnonzero(weights)
-    return TermModel([terms[number] for number in used], weights[used], intercept)
+    return TermModel([terms[number] for number in used], (weights * scale)[used], intercept)
+
+
+def _longest_of_alike(terms: Sequence[str], fingerprints: np.ndarray) -> np.ndarray:
+    """Mark the sorted terms, except stems that occur only as the start of one longer term."""
+    shortest_stems = (term[: 1 + min(STEM_LENGTHS)] for term in terms)
+    longest = {alike: number for number, alike in enumerate(zip(shortest_stems, fingerprints))}
+    return np.isin(np.arange(len(terms)), list(longest.values()))
 
 
 def _candidate_terms(sample: DataFrame) -> list[str]:
@@ -153,8 +165,10 @@ def _descend(
     for _ in range(60):
         errors = sigmoid(margins) - targets
         pull = -np.bincount(columns, errors[rows] * values, width) - SPARSITY
-        promising = np.argsort(-pull * (weights == 0), kind="stable")[: 20 + np.count_nonzero(weights) // 4]
-        for term in (*np.flatnonzero(weights), *promising[pull[promising] > 0]):
+        active = np.flatnonzero(weights)
+        pull[active] = 0
+        promising = np.argsort(-pull, kind="stable")[: 20 + len(active) // 4]
+        for term in (*active, *promising[pull[promising] > 0]):
             own, x = rows[bounds[term] : bounds[term + 1]], values[bounds[term] : bounds[term + 1]]
             chances = sigmoid(margins[own])
             slope = (chances - targets[own]) @ x + SPARSITY + SHRINKAGE * weights[term]

@@ -42,7 +42,7 @@ PATTERNS = {
 }
 LEARNED_LEXICONS = 8
 # The classifier weight from which a term learned from labels enters a lexicon.
-LEXICON_WEIGHT = 3.0
+LEXICON_WEIGHT = 0.3
 THRESHOLD = 0.3
 
 
@@ -120,8 +120,9 @@ def fit_toxicity(
     to learn from, the model finds nothing toxic.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    gold = _gold_labels(labels or no_rows(docs.sparkSession, "doc_id bigint, toxic int"), max_examples)
-    texts = texts.join(F.broadcast(gold), "doc_id", "left")
+    if labels is None:
+        labels = no_rows(docs.sparkSession, "doc_id bigint, toxic int")
+    texts = texts.join(F.broadcast(_gold_labels(labels, max_examples)), "doc_id", "left")
 
     labelled = _distinct_examples(texts.where("label IS NOT NULL"), max_examples)
     learned = _deal(fit_term_model(labelled.withColumn("target", F.col("label").cast("double"))))
