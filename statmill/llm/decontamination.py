@@ -128,25 +128,20 @@ def _scan(blocks: DataFrame, windows: DataFrame, with_clean: bool) -> DataFrame:
     openers = windows.groupBy(F.xxhash64("word").alias("opener")).agg(
         F.collect_set("length").alias("lengths")
     )
-    hashes = windows.select("hash", "words", "item_ids")
+    hashes = windows.select("hash", "words", "length", "item_ids")
     step, window = F.col("step"), F.col("window")
     place = F.col("block_start") + F.coalesce(step, F.lit(0))
     marks_text = F.lit(with_clean) & (place == 0)
     # Comparing by "between" keeps the words out of the join key, which stays a single number.
     words = F.col("words")
     verified = (F.xxhash64(window) == F.col("hash")) & window.between(words, words)
-    is_hit = F.col("hash").isNotNull()
     return (
         blocks.select("*", F.posexplode_outer(F.slice("block", 1, BLOCK_WORDS)).alias("step", "word"))
         .join(F.broadcast(openers), F.xxhash64("word") == F.col("opener"), "left")
         .where(F.col("opener").isNotNull() | marks_text)
-        .withColumn("length", F.explode_outer("lengths"))
-        .withColumn("window", _window_at(step, F.col("length")))
+        .withColumn("tried", F.explode_outer("lengths"))
+        .withColumn("window", _window_at(step, F.col("tried")))
         .join(F.broadcast(hashes), verified, "left")
-        .where(is_hit | marks_text)
-        .select(
-            *("doc_id", "text_id", "n_words", "item_ids"),
-            place.alias("place"),
-            F.when(is_hit, F.col("length")).alias("length"),
-        )
+        .where(F.col("hash").isNotNull() | marks_text)
+        .select("doc_id", "text_id", "n_words", place.alias("place"), "length", "item_ids")
     )

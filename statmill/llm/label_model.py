@@ -14,6 +14,7 @@ from statmill.llm.training import sigmoid
 
 MAX_VOTERS = 18
 UNKNOWN = -1
+TREE_FITS, STEPS_PER_TREE = 8, 40
 # Counts of imagined rows: those that a voter's rate starts from, and those that tie the rate given
 # its partner's vote to its plain rate.
 RATE_PRIOR, PARTNER_PRIOR = 1.0, 10.0
@@ -58,9 +59,9 @@ def fit_label_model(
         weights[~known] *= counts[known].sum() / counts[~known].sum()
 
     chances = np.where(known, labels, patterns & trusted > 0).astype(float)
-    for _ in range(3):
+    for _ in range(TREE_FITS):
         partners = _dependence_tree(_correlations(votes, weights, chances))
-        for _ in range(10):
+        for _ in range(STEPS_PER_TREE):
             model = _maximise(votes, weights, chances, partners)
             chances = np.where(known, labels, model.posterior(patterns))
     return model

@@ -63,7 +63,7 @@ def _judge(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
         }
     ).withColumns(
         {
-            "site": F.substring_index("host", ".", max(shapes.host_labels, default=0)),
+            "site": F.substring_index("host", ".", -max(shapes.host_labels, default=0)),
             "head": F.substring("path", 1, max([0, *shapes.folder_lengths, *shapes.other_lengths])),
         }
     )
