@@ -58,6 +58,15 @@ class LanguageModel:
         plus, minus = self.reliability * (self.code > 0), self.reliability * (self.code < 0)
         return np.logaddexp(0, -margins) @ plus.T + np.logaddexp(0, margins) @ minus.T
 
+    def confidence(self, distances: np.ndarray) -> np.ndarray:
+        """The chance that each text's nearest codeword is the right one.
+
+        All classifiers read the same n-grams, so the positions in which two codewords differ, about
+        half of them, are averaged instead of being taken for independent witnesses.
+        """
+        lead = (distances - distances.min(axis=1, keepdims=True)) / math.ceil(self.code.shape[1] / 2)
+        return 1 / np.exp(-lead).sum(axis=1)
+
 
 def codewords(n_languages: int) -> np.ndarray:
     """A row of signs per language: an exhaustive code, or the best of many random dense ones."""
@@ -113,8 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
                 has_letter = np.array(pc.match_substring_regex(batch["text"].fill_null(""), LETTER))
                 distances = model.distances(model.margins(batch))[has_letter]
                 names[has_letter] = np.array(model.languages, object)[distances.argmin(axis=1)]
-                closeness = np.exp(distances.min(axis=1, keepdims=True) - distances)
-                scores[has_letter] = 1 / closeness.sum(axis=1)
+                scores[has_letter] = model.confidence(distances)
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(names, pa.string()), scores, scores < min_score],
                 names=["doc_id", "lang_pred", "score", "ambiguous"],
