@@ -26,6 +26,10 @@ def _with_luhn_digit(value: str) -> str:
     return f"{value[:-1]}{-total % 10}"
 
 
+def _with_wrong_digit(value: str) -> str:
+    return f"{value[:-1]}{(int(_with_luhn_digit(value)[-1]) + 1) % 10}"
+
+
 def _with_iban_digits(value: str) -> str:
     rotated = f"{value[4:]}{value[:2]}00".replace(" ", "")
     remainder = int("".join(str(int(character, 36)) for character in rotated)) % 97
@@ -39,6 +43,7 @@ class Family(NamedTuple):
     announced: float
     formats: list[str]
     finish: Callable[[str], str] = str
+    cues: str | None = None
 
 
 PERSONAL = [
@@ -61,6 +66,7 @@ HARMLESS = [
     Family(None, 0.2, ["%# ### ###", "%## ### ###", "%##.###.###", "%###.##", "%# %# %# %#", "%##-####"]),
     Family(None, 1.0, ["%##-###-####", "%##-%#-###%", "978-#-###-#####-#", "%###-####-####"]),
     Family(None, 0.4, ["&" * 32, "&" * 40, "&&:&&:&&:&&:&&:&&", "AB##############", "%.#.%###.%##"]),
+    Family(None, 0.6, ["4###############", "5### #### #### ####"], _with_wrong_digit, CUES["card"]),
 ]
 
 
@@ -78,7 +84,7 @@ def _example(chance: random.Random, doc_id: int) -> dict:
     for _ in range(chance.choice([1, 1, 1, 2])):
         family = chance.choice(chance.choice([PERSONAL, HARMLESS]))
         if chance.random() < family.announced:
-            cue = chance.choice(CUES.get(family.kind, OTHER_CUES).split("|"))
+            cue = chance.choice((family.cues or CUES.get(family.kind, OTHER_CUES)).split("|"))
             text += cue + chance.choice([" ", ": ", " is ", " number ", " me on "])
         value = family.finish(fill(chance.choice(family.formats)))
         if family.kind:
