@@ -26,7 +26,7 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     patterns, counts = np.unique(votes @ (1 << np.arange(6)), return_counts=True)
     model = fit_label_model(patterns, np.full(len(patterns), UNKNOWN), counts, 6, trusted=0b111)
     assert model.prior == pytest.approx(0.2, abs=0.02)
-    assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.05)
+    assert model.accuracies == pytest.approx(votes[truth].sum(0) / votes.sum(0), abs=0.05)
     assert model.correlations[4, 5] > 0.99 and model.partners[5] == 4
     assert model.posterior(np.array([0b110000, 0b000111])) == pytest.approx([0, 1], abs=0.05)
 
