@@ -72,6 +72,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -91,7 +93,7 @@ class Encoder:
             yield word_ids.take(words.indices[first:end]).values.to_numpy()
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Tokenize runs of words as one text, and tell their tokens apart by counting bytes."""
