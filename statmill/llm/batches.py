@@ -5,15 +5,32 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+PORTION_BYTES = 2 << 20
 
-def portions(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes of ``text`` besides its first row."""
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session names a size itself.
+
+    By default a batch of long texts takes tens of megabytes, of which each task holds several
+    copies outside the heap. No result depends on this setting.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, PORTION_BYTES)
+
+
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``PORTION_BYTES`` of ``text`` besides its last row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        offsets = np.cumsum(sizes, dtype=np.int64) - sizes
+        starts = np.flatnonzero(np.diff(offsets // PORTION_BYTES, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, length)
+    # The worker outlives its task, and should not keep that task's memory while it waits.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(rows: pa.RecordBatch | pa.Table) -> list[bytes]:

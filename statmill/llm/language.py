@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.batches import portions, text_bytes
+from statmill.llm.batches import portions, prefer_small_batches, text_bytes
 from statmill.llm.training import bounded_sample, calibrate
 from statmill.storage.scratch import materialize
 
@@ -88,6 +88,7 @@ def fit_languages(docs: DataFrame, max_per_language: int = 5_000) -> LanguageMod
     Rows with a null ``lang`` or without a letter are ignored, and repeated rows count as often as
     they occur. At most 256 languages are taken. Without any, every text is undetermined.
     """
+    prefer_small_batches(docs.sparkSession)
     examples = docs.select("doc_id", "text", "lang")
     sample = bounded_sample(examples, max_per_language, ["doc_id"], F.col("lang"))
     sample = materialize(sample.where(F.col("text").rlike(LETTER)))
@@ -111,6 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     equally near languages the first by name is given. A null text, or one without a letter, is
     ``und`` with score 0. Repeated rows and null ids each get their row, and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.batches import portions, text_bytes
+from statmill.llm.batches import portions, prefer_small_batches, text_bytes
 from statmill.llm.bloom import might_contain, seen_twice
 from statmill.llm.expressions import bind, or_empty
 from statmill.llm.joins import edit_texts, join_lookup, text_id, with_edits
@@ -94,6 +94,7 @@ def _lines_to_drop(docs: DataFrame, rule: LineRule) -> DataFrame:
 
 def _suspects(docs: DataFrame, rule: LineRule) -> DataFrame:
     """One row per text and key that may be in another text too, with the key's ``lines``."""
+    prefer_small_batches(docs.sparkSession)
     min_chars = rule.min_chars
 
     def hash_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.batches import portions, text_bytes
+from statmill.llm.batches import portions, prefer_small_batches, text_bytes
 from statmill.llm.joins import join_lookup, text_id, without_documents
 from statmill.llm.sketches import Similarity, sketch_texts
 from statmill.operators.graphs import connected_components
@@ -40,6 +40,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     document, for which the text with the largest set stands. Rows with a null ``doc_id`` cannot be
     named and are left out. No rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_id(), "text").dropna(subset="doc_id")
     sets = _with_originals(_sketch_documents(texts, similarity))
     members = materialize(_shared_buckets(sets.where("doc_id = original")))

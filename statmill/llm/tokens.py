@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statmill.llm.batches import portions
+from statmill.llm.batches import portions, prefer_small_batches
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-# Words are tokenized once for each portion of this many bytes.
-PORTION_BYTES = 32 << 20
+# Words are tokenized once for each bundle of about this many bytes.
+BUNDLE_BYTES = 32 << 20
 WORDS_PER_CALL = 256
 # The bytes with which a white-space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -37,13 +37,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     is one piece of one token, and repeated rows give repeated pieces. The ``tokenizers`` file is
     read where the job starts and sent to the executors.
     """
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for portion in portions(batches, PORTION_BYTES):
-            encoded = encoder.encode(portion["text"].fill_null(""))
-            for batch in portions([portion]):
+        for bundle in _bundles(portions(batches)):
+            encoded = encoder.encode(*(batch["text"].fill_null("") for batch in bundle))
+            for batch in bundle:
                 rows = [
                     (doc_id, *piece)
                     for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
@@ -54,10 +55,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
                     [*map(pa.array, zip(*rows), types)],
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
+            encoded.close()
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
+def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    bundle, size = [], 0
+    for batch in batches:
+        bundle.append(batch)
+        size += batch.nbytes
+        if size >= BUNDLE_BYTES:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
 def _pieces(ids: np.ndarray, max_tokens: int) -> Iterator[tuple[int, int, int, bytes]]:
     ends = range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)
     for number, (start, end) in enumerate(pairwise([0, *ends])):
@@ -82,14 +97,15 @@ class Encoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in turn."""
+    def encode(self, *texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of the arrays in turn."""
         if not self.by_word:
-            yield from (np.array(self._ids(text.as_py()), ID_TYPE) for text in texts)
+            yield from (np.array(self._ids(text.as_py()), ID_TYPE) for text in chain(*texts))
             return
-        words, first_words = _words(texts.cast(pa.string()))
+        parts, counts = zip(*(_words(part.cast(pa.string())) for part in texts))
+        words = pa.chunked_array(parts).dictionary_encode().combine_chunks()
         word_ids = self._encode_words(words.dictionary)
-        for first, end in pairwise(first_words.tolist()):
+        for first, end in pairwise([0, *np.concatenate(counts).cumsum().tolist()]):
             yield word_ids.take(words.indices[first:end]).values.to_numpy()
 
     def _ids(self, text: str) -> list[int]:
@@ -137,12 +153,12 @@ def _begins_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (data[places] == ord(" ")) & ~MAY_BEGIN_SPACE[data.take(places + 1, mode="clip")]
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the space before it, and the number of words before each text."""
+def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All words, each with the space before it, and the number of words in each text."""
     offsets, data = _buffers(texts)
     cuts = np.append(data == ord(" "), True)
     cuts[:-2] &= ~MAY_BEGIN_SPACE[data[1:]]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return words.dictionary_encode(), np.searchsorted(starts, offsets)
+    return words, np.diff(np.searchsorted(starts, offsets))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.batches import portions, text_bytes
+from statmill.llm.batches import portions, prefer_small_batches, text_bytes
 from statmill.llm.label_model import MAX_VOTERS, UNKNOWN, LabelModel, fit_label_model
 from statmill.llm.sketches import Similarity
 from statmill.llm.terms import TermFinder, TermModel, fit_term_model, spaced
@@ -119,6 +119,7 @@ def fit_toxicity(
     and labels of no document are ignored, and of clashing labels the toxic one holds. With nothing
     to learn from, the model finds nothing toxic.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     if labels is None:
         labels = no_rows(docs.sparkSession, "doc_id bigint, toxic int")
@@ -136,12 +137,14 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For each row, repeated or not, whatever is null: ``doc_id``, ``score`` and ``predicted``."""
+    prefer_small_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(model.score("text") < threshold)
 
 
