@@ -3,5 +3,6 @@
 Documents are rows with a ``doc_id`` (bigint) and a ``text``. An operator that *judges* documents
 reads only the columns that it names and returns columns of its own. One that *filters* or *edits*
 them returns the columns that it was given, whatever they are called. ``statmill.llm.queries``
-applies each operator to the tables of a data folder. Nothing else in the library needs this package.
+applies each operator to the tables of a data folder. Nothing else in the library needs this
+package.
 """

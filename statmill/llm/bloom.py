@@ -1,9 +1,9 @@
 """A pair of Bloom filters, built in parallel, that tells which hashes may have been seen twice.
 
-Every task fills a *once* and a *twice* filter of its own. Two pairs merge bit by bit: a bit has been
-set twice if either pair says so, or if both have set it once. The filters are cut into segments that
-merge in different tasks, and a task sends only the places of its set bits, so that no machine ever
-holds the whole once filter and traffic follows the number of hashes.
+Every task fills a *once* and a *twice* filter of its own. Two pairs merge bit by bit: a bit has
+been set twice if either pair says so, or if both have set it once. The filters are cut into
+segments that merge in different tasks, and a task sends only the places of its set bits, so that no
+machine ever holds the whole once filter and traffic follows the number of hashes.
 """
 
 import zlib

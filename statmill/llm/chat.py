@@ -2,8 +2,8 @@
 
 A turn is ``<|turn|>role<|says|>text<|end|>`` and a line break. Inside roles and texts, a backslash
 is put after the first character of every control string: anything that begins with ``<|``, and the
-``<s>``, ``</s>``, ``[INST]`` and ``[/INST]`` of other templates. What already looks escaped gets one
-more backslash, so escaping can always be undone, and all other text is left as it is.
+``<s>``, ``</s>``, ``[INST]`` and ``[/INST]`` of other templates. What already looks escaped gets
+one more backslash, so escaping can always be undone, and all other text is left as it is.
 """
 
 from collections.abc import Sequence
@@ -30,10 +30,10 @@ def unescape(text: Column) -> Column:
 def format_branches(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """One row per ``conv_id`` and ``branch``, with its formatted ``text`` and its ``loss_mask``.
 
-    ``turns`` is what ``reply_trees.best_branches`` returns. The mask lists the ``start`` and ``end``,
-    in code points, of what the ``trained_roles`` say. A null role or text is empty, equal turns are
-    ordered by role and text, and no rows give no rows. A branch becomes one training example and so
-    one cell, which Spark limits to 2 GB.
+    ``turns`` is what ``reply_trees.best_branches`` returns. The mask lists the ``start`` and
+    ``end``, in code points, of what the ``trained_roles`` say. A null role or text is empty, equal
+    turns are ordered by role and text, and no rows give no rows. A branch becomes one training
+    example and so one cell, which Spark limits to 2 GB.
     """
     part = F.struct(
         "turn",
@@ -41,7 +41,9 @@ def format_branches(turns: DataFrame, trained_roles: Sequence[str] = ("assistant
         escape(or_empty("text")).alias("body"),
         or_empty("role").isin(*trained_roles).alias("trained"),
     )
-    gathered = turns.groupBy("conv_id", "branch").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    gathered = turns.groupBy("conv_id", "branch").agg(
+        F.sort_array(F.collect_list(part)).alias("parts")
+    )
 
     def written(own: Column) -> Column:
         return F.concat(own["header"], own["body"], F.lit(END))

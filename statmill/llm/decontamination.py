@@ -1,8 +1,8 @@
 """Finding and removing passages of test sets in training documents.
 
-The benchmark's word windows are hashed and broadcast. Documents are scanned where they lie: a window
-is hashed only if its first word begins one of the benchmark's, and a matching hash counts only if the
-words are equal too. Only the hits are shuffled, and only built-in functions are used.
+The benchmark's word windows are hashed and broadcast. Documents are scanned where they lie: a
+window is hashed only if its first word begins one of the benchmark's, and a matching hash counts
+only if the words are equal too. Only the hits are shuffled, and only built-in functions are used.
 """
 
 from functools import reduce
@@ -26,9 +26,9 @@ def find_contamination(
 ) -> DataFrame:
     """For each document: ``doc_id``, ``n_words``, ``hit_words`` and ``item_ids``.
 
-    A window is ``window_words`` words in a row of a ``benchmark`` item's ``text``, or all words of a
-    shorter item; case (A to Z) and punctuation are ignored. ``hit_words`` lists the places, from 0,
-    of the words inside any occurrence of a window, and ``item_ids`` the items that have one.
+    A window is ``window_words`` words in a row of a ``benchmark`` item's ``text``, or all words of
+    a shorter item; case (A to Z) and punctuation are ignored. ``hit_words`` lists the places, from
+    0, of the words inside any occurrence of a window, and ``item_ids`` the items that have one.
 
     Null and empty texts have no words. An item with a null id causes hits but is not listed. Rows
     that are equal in ``doc_id``, null or not, and in text give one row. Without items nothing is
@@ -136,7 +136,9 @@ def _scan(blocks: DataFrame, windows: DataFrame, with_clean: bool) -> DataFrame:
     words = F.col("words")
     verified = (F.xxhash64(window) == F.col("hash")) & window.between(words, words)
     return (
-        blocks.select("*", F.posexplode_outer(F.slice("block", 1, BLOCK_WORDS)).alias("step", "word"))
+        blocks.select(
+            "*", F.posexplode_outer(F.slice("block", 1, BLOCK_WORDS)).alias("step", "word")
+        )
         .join(F.broadcast(openers), F.xxhash64("word") == F.col("opener"), "left")
         .where(F.col("opener").isNotNull() | marks_text)
         .withColumn("tried", F.explode_outer("lengths"))

@@ -51,7 +51,8 @@ def fit_label_model(
     """Fit by expectation maximisation to ``counts`` of rows, whose ``labels`` may be ``UNKNOWN``.
 
     Rows start as label 1 where a voter in the bit mask ``trusted`` fires. Labelled rows together
-    weigh at least as much as the others, so that they anchor the hidden label in a corpus of any size.
+    weigh at least as much as the others, so that they anchor the hidden label in a corpus of any
+    size.
     """
     votes, known = _votes(patterns, n_voters), labels != UNKNOWN
     weights = counts.astype(float)

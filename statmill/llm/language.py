@@ -1,9 +1,10 @@
 """Identifying languages with error-correcting output codes.
 
-Every language has a codeword of signs. For each position a binary naive Bayes classifier over hashed
-byte n-grams tells the languages marked plus from those marked minus. A text's calibrated margins are
-decoded by the loss-weighted rule of Escalera, Pujol and Radeva (2010): the nearest codeword wins,
-and each position counts for a language as much as its classifier is right about that language.
+Every language has a codeword of signs. For each position a binary naive Bayes classifier over
+hashed byte n-grams tells the languages marked plus from those marked minus. A text's calibrated
+margins are decoded by the loss-weighted rule of Escalera, Pujol and Radeva (2010): the nearest
+codeword wins, and each position counts for a language as much as its classifier is right about that
+language.
 """
 
 import math
@@ -64,8 +65,8 @@ class LanguageModel:
         All classifiers read the same n-grams, so the positions in which two codewords differ, about
         half of them, are averaged instead of being taken for independent witnesses.
         """
-        lead = (distances - distances.min(axis=1, keepdims=True)) / math.ceil(self.code.shape[1] / 2)
-        return 1 / np.exp(-lead).sum(axis=1)
+        lead = distances - distances.min(axis=1, keepdims=True)
+        return 1 / np.exp(-lead / math.ceil(self.code.shape[1] / 2)).sum(axis=1)
 
 
 def codewords(n_languages: int) -> np.ndarray:
@@ -181,7 +182,7 @@ def _count_grams(sample: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Scale each classifier's margins to log-odds, and measure how often it is right per language."""
+    """Scale each classifier's margins to log-odds, and measure its accuracy per language."""
     shared = sample.sparkSession.sparkContext.broadcast(vars(model))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +190,9 @@ def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
             margins = pa.array(list(LanguageModel(**shared.value).margins(batch)))
             yield batch.select(["doc_id", "lang"]).append_column("margins", margins)
 
-    table = sample.mapInArrow(measure, "doc_id bigint, lang string, margins array<double>").toArrow()
+    table = sample.mapInArrow(
+        measure, "doc_id bigint, lang string, margins array<double>"
+    ).toArrow()
     table = table.sort_by("doc_id")
     length = model.code.shape[1]
     margins = table["margins"].combine_chunks().flatten().to_numpy().reshape(-1, length)

@@ -28,7 +28,7 @@ from statmill.storage.scratch import materialize
 
 # A block holds about this many shingles, counting some extra for each text in it.
 BLOCK_WEIGHT, TEXT_WEIGHT = 100_000, 200
-# The blocks of leaders that a bucket may have in its first pass, and their growth from pass to pass.
+# The blocks of leaders that a bucket may have in its first pass, and their growth per pass.
 LEADER_BLOCKS = 8
 
 
@@ -169,7 +169,9 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
             shingles, first, holders = np.unique(
                 np.concatenate(sets).view(np.int64), return_index=True, return_counts=True
             )
-            yield pa.record_batch({"shingle": shingles, "doc_id": owners[first], "holders": holders})
+            yield pa.record_batch(
+                {"shingle": shingles, "doc_id": owners[first], "holders": holders}
+            )
 
     private = (
         join_lookup(texts, members.select("doc_id").distinct(), ["doc_id"])

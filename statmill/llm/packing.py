@@ -23,8 +23,9 @@ SEQUENCE_BITS = 32
 class OpenBins:
     """At most ``limit`` sequences that still take pieces, found by their free space.
 
-    Bit ``n`` of ``spaces`` is set while some open bin has exactly ``n`` tokens free, so the best fit
-    for a piece is the lowest set bit from its length up, and the fullest bin is the lowest of all.
+    Bit ``n`` of ``spaces`` is set while some open bin has exactly ``n`` tokens free, so the best
+    fit for a piece is the lowest set bit from its length up, and the fullest bin is the lowest of
+    all.
     """
 
     def __init__(self, capacity: int, limit: int):
@@ -59,10 +60,11 @@ class OpenBins:
 def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 8192) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps and from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns are carried along, except that
-    the two new ones replace any of their names. A null length, or one outside 1 to ``capacity``,
-    raises ``ValueError``. Repeated pieces each get a place, null ids are ids like any other, and no
-    pieces give no rows. The same pieces get the same places however they are partitioned.
+    ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns are carried along, except
+    that the two new ones replace any of their names. A null length, or one outside 1 to
+    ``capacity``, raises ``ValueError``. Repeated pieces each get a place, null ids are ids like any
+    other, and no pieces give no rows. The same pieces get the same places however they are
+    partitioned.
 
     A packer sees one piece at a time. It is fed in waves that about fill its open bins, longest
     pieces first, so that the short ones arrive while the gaps that they can fill are still open.
@@ -100,14 +102,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 8192) -> Data
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -27,7 +27,7 @@ CALIBRATION_FOLDS = 3
 
 @dataclass(frozen=True)
 class PiiModel:
-    """SQL for the trees' margin of a candidate ``c``, its calibration, and each kind's threshold."""
+    """SQL for the trees' margin of a candidate ``c``, its calibration, and the thresholds."""
 
     margin_sql: str
     slope: float
@@ -72,17 +72,20 @@ def fit_pii_model(
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """For each row: ``doc_id`` and its ``spans`` of ``kind``, ``start``, ``end``, ``base``, ``score``.
+    """For each row: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end``, ``base``, ``score``.
 
-    Places count code points from 0, ends are exclusive, and spans are ordered by their start. *Base*
-    spans are always selected: plain e-mail addresses, IPv4 addresses, runs of 16 to 19 digits that
-    pass the Luhn test, and phone numbers with a country code. The model adds others, except where a
-    selected span already covers them; of two equal ones the base or higher-scored stays.
+    Places count code points from 0, ends are exclusive, and spans are ordered by their start.
+    *Base* spans are always selected: plain e-mail addresses, IPv4 addresses, runs of 16 to 19
+    digits that pass the Luhn test, and phone numbers with a country code. The model adds others,
+    except where a selected span already covers them; of two equal ones the base or higher-scored
+    stays.
 
     A null or empty text has no spans. Repeated rows and null ids each get their row, and no rows
     give no rows.
     """
-    return _with_spans(docs.select("doc_id", "text"), F.col("text"), model).select("doc_id", "spans")
+    return _with_spans(docs.select("doc_id", "text"), F.col("text"), model).select(
+        "doc_id", "spans"
+    )
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:

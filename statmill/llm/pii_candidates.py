@@ -48,7 +48,9 @@ def passes_luhn(value: Column, shortest: int, longest: int) -> Column:
             return total + F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
         total = F.aggregate(F.sequence(F.lit(1), F.length(backwards)), F.lit(0), add)
-        return F.when(F.length(backwards).between(shortest, longest), total % 10 == 0).otherwise(False)
+        return F.when(
+            F.length(backwards).between(shortest, longest), total % 10 == 0
+        ).otherwise(False)
 
     return bind(F.reverse(digits_of(value)), check)
 
@@ -108,7 +110,8 @@ GENERATORS = (
     # An address spelled out to escape harvesters: name [at] host [dot] org.
     Generator(
         "email",
-        r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT) (?=[\w-]{1,63} (?:dot|DOT) ))"
+        r"(?<![\w.+-])[\w.+-]{1,64}+"
+        r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT) (?=[\w-]{1,63} (?:dot|DOT) ))"
         r"[\w-]{1,63}+(?:(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)[\w-]{1,63}+){1,6}+",
         lambda value: value.rlike(r"\W[A-Za-z]{2,7}$"),
         needs=["[at", "(at", "[AT", "(AT", " dot ", " DOT "],

@@ -17,7 +17,9 @@ from statmill.llm.pii_candidates import CUES, OTHER_CUES, UNITS
 EXAMPLE_SCHEMA = "doc_id bigint, text string, spans array<struct<kind string, start int, end int>>"
 
 # What the placeholders in a format stand for.
-ALPHABETS = {"#": string.digits, "%": "1234578", "?": string.ascii_lowercase, "&": "0123456789abcdef"}
+ALPHABETS = {
+    "#": string.digits, "%": "1234578", "?": string.ascii_lowercase, "&": "0123456789abcdef"
+}
 
 
 def _with_luhn_digit(value: str) -> str:
@@ -50,8 +52,15 @@ PERSONAL = [
     Family("email", 0.4, ["?????@????.com", "???.????##@????.example.org"]),
     Family("email", 0.5, ["???? [at] ????? [dot] com", "?????(at)????.de", "???? at ??? dot org"]),
     Family("ip", 0.4, ["1##.%#.#.1##", "2&&&:&&&::&&:&&&&", "2&&&:&&&:&&&&:&:&:&&&&:&&&:&&&&"]),
-    Family("card", 0.4, ["4###############", "5### #### #### ####", "6###-####-####-####"], _with_luhn_digit),
-    Family("card", 0.6, ["37#############", "34## ###### #####", "%###############"], _with_luhn_digit),
+    Family(
+        "card",
+        0.4,
+        ["4###############", "5### #### #### ####", "6###-####-####-####"],
+        _with_luhn_digit,
+    ),
+    Family(
+        "card", 0.6, ["37#############", "34## ###### #####", "%###############"], _with_luhn_digit
+    ),
     Family("phone", 0.4, ["+1 (%##) ###-####", "+4# %# #######", "(%##) ###-####", "%##-###-####"]),
     Family("phone", 0.6, ["%##.###.####", "0% ## ## ## ##", "0%# #### ####", "0%## ######"]),
     Family("phone", 1.0, ["%#########", "%## ### ###", "%##-####"]),
@@ -63,9 +72,15 @@ HARMLESS = [
     Family(None, 0.3, ["20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:3#:4#"]),
     Family(None, 0.4, ["%" + "#" * length for length in range(5, 19)]),
     Family(None, 0.4, ["%########", "%#########", "1############", "%###############"]),
-    Family(None, 0.2, ["%# ### ###", "%## ### ###", "%##.###.###", "%###.##", "%# %# %# %#", "%##-####"]),
+    Family(
+        None,
+        0.2,
+        ["%# ### ###", "%## ### ###", "%##.###.###", "%###.##", "%# %# %# %#", "%##-####"],
+    ),
     Family(None, 1.0, ["%##-###-####", "%##-%#-###%", "978-#-###-#####-#", "%###-####-####"]),
-    Family(None, 0.4, ["&" * 32, "&" * 40, "&&:&&:&&:&&:&&:&&", "AB##############", "%.#.%###.%##"]),
+    Family(
+        None, 0.4, ["&" * 32, "&" * 40, "&&:&&:&&:&&:&&:&&", "AB##############", "%.#.%###.%##"]
+    ),
     Family(None, 0.6, ["4###############", "5### #### #### ####"], _with_wrong_digit, CUES["card"]),
 ]
 

@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts whose documents keep failing them.
 
 A host's failure rate is shrunk towards that of hosts in general, by a beta prior fitted to all of
-them, so that a few bad pages do not condemn a small host. Only built-in functions are used, and each
-text is measured inside its own row.
+them, so that a few bad pages do not condemn a small host. Only built-in functions are used, and
+each text is measured inside its own row.
 """
 
 from collections.abc import Callable
@@ -69,7 +69,7 @@ def judge_quality(
 
 
 def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
-    """Count each ``host``'s rows with ``failed_rules``, shrink its rate and say if it is blocked."""
+    """Count each ``host``'s rows with ``failed_rules``, shrink its rate and judge it."""
     failed = F.count_if(F.col("failed_rules") != "")
     hosts = materialize(
         judged.where("host IS NOT NULL")
@@ -145,7 +145,9 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+            lambda entry, i: key(entry).isin(
+                key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))
+            ),
         )
 
     return bind(F.sort_array(entries), with_equal_neighbour)

@@ -1,9 +1,9 @@
 """Turning trees of replies into linear conversations.
 
 Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Repeated
-self-joins double how far each message sees towards its root, so a tree of depth d takes log d passes.
-The passes carry only ids and totals: branches are ranked first, only the chosen ones are spelled
-out, and texts are joined last.
+self-joins double how far each message sees towards its root, so a tree of depth d takes log d
+passes. The passes carry only ids and totals: branches are ranked first, only the chosen ones are
+spelled out, and texts are joined last.
 """
 
 from functools import reduce
@@ -32,12 +32,13 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The turns of each conversation's ``per_tree`` best paths from a root to a leaf.
 
-    Returns ``conv_id``, ``branch`` (its rank, from 1), ``turn`` (from 0), ``role`` and ``text``. Paths
-    rank by mean score, then by length, then by the lower leaf id.
+    Returns ``conv_id``, ``branch`` (its rank, from 1), ``turn`` (from 0), ``role`` and ``text``.
+    Paths rank by mean score, then by length, then by the lower leaf id.
 
-    A null score is 0, and a null ``conv_id`` is a conversation like any other. A message whose parent
-    is null or missing is a root. Messages without an id, and those that lead into a loop, are on no
-    path. Of rows with one id, the greatest parent, score, role and text hold. No rows give no rows.
+    A null score is 0, and a null ``conv_id`` is a conversation like any other. A message whose
+    parent is null or missing is a root. Messages without an id, and those that lead into a loop,
+    are on no path. Of rows with one id, the greatest parent, score, role and text hold. No rows
+    give no rows.
     """
     messages = messages.select(*MESSAGE_KEY, "parent_id", "role", "text", "score")
     links = (

@@ -1,8 +1,9 @@
 """Fast similarity sketches of word shingles, cut into bands for locality-sensitive hashing.
 
-The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). Two sketches
-agree in each coordinate with the Jaccard similarity of their sets, with Chernoff-style concentration
-as for MinHash, but a set of n elements takes O(n + t log t) hashes for t coordinates, not O(n t).
+The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). Two
+sketches agree in each coordinate with the Jaccard similarity of their sets, with Chernoff-style
+concentration as for MinHash, but a set of n elements takes O(n + t log t) hashes for t coordinates,
+not O(n t).
 """
 
 import math

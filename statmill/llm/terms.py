@@ -1,7 +1,7 @@
 """A sparse linear classifier over the words and word stems of a text.
 
-A *term* is a string looked for in the spaced form of a text: ``" word "`` is a whole word or phrase,
-and ``" stem"`` is any word that begins so, which covers the endings of inflected languages.
+A *term* is a string looked for in the spaced form of a text: ``" word "`` is a whole word or
+phrase, and ``" stem"`` is any word that begins so, which covers the endings of inflected languages.
 """
 
 import re

@@ -115,9 +115,9 @@ def fit_toxicity(
     """Learn from ``docs`` and from any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Votes are counted over all of ``docs``. At most ``max_examples`` labels are used, and the
-    classifier is fitted on at most that many documents, of which near copies count once. Null labels
-    and labels of no document are ignored, and of clashing labels the toxic one holds. With nothing
-    to learn from, the model finds nothing toxic.
+    classifier is fitted on at most that many documents, of which near copies count once. Null
+    labels and labels of no document are ignored, and of clashing labels the toxic one holds. With
+    nothing to learn from, the model finds nothing toxic.
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -135,7 +135,9 @@ def fit_toxicity(
     return ToxicityModel(voters, label_model, fit_term_model(examples, voters.terms))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """For each row, repeated or not, whatever is null: ``doc_id``, ``score`` and ``predicted``."""
     prefer_small_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.score("text").alias("score"))

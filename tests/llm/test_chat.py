@@ -9,20 +9,26 @@ from statmill.llm.chat import audit_formatted, format_branches, masked_text, rea
 from statmill.llm.reply_trees import best_branches, thread_turns
 from tests.llm.corpus import assert_native, assert_rows, cluttered, frame
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = (
+    "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+)
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_the_best_branches_of_random_trees_match_brute_force(spark):
     chance, rows, expected = random.Random(5), [], []
-    for conv_id, (size, reach) in enumerate([(1, 1), (2, 1), (17, 1), (40, 2), (300, 300), (25, 5)]):
+    for conv_id, (size, reach) in enumerate(
+        [(1, 1), (2, 1), (17, 1), (40, 2), (300, 300), (25, 5)]
+    ):
         parents = [None] + [chance.randint(max(n - reach, 0), n - 1) for n in range(1, size)]
         scores, paths = [float(chance.randint(0, 2)) for _ in parents], []
         for n, parent in enumerate(parents):
             paths.append([n] if parent is None else [*paths[parent], n])
             rows.append((conv_id, n, parent, "user", f"m{n}", scores[n]))
         whole = [path for path in paths if path[-1] not in parents]
-        whole.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        whole.sort(
+            key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1])
+        )
         for rank, path in enumerate(whole[:3], 1):
             expected += [(conv_id, rank, turn, "user", f"m{n}") for turn, n in enumerate(path)]
     branches = best_branches(cluttered(frame(spark, rows, MESSAGES)), per_tree=3)
@@ -32,8 +38,16 @@ def test_the_best_branches_of_random_trees_match_brute_force(spark):
 
 def test_orphans_loops_nulls_and_repeated_messages(spark):
     rows = [(None, 1, 99, None, "orphan", None), *[(None, 2, 1, "assistant", None, 1.0)] * 2]
-    rows += [(1, 1, 2, "user", "loop", 0.0), (1, 2, 1, "user", "loop", 0.0), (1, 3, 2, "user", "tail", 9.0)]
-    rows += [(1, 4, None, "user", "root", 0.0), (1, None, 4, "user", "no id", 0.0), (2, 1, 1, "user", "self", 0.0)]
+    rows += [
+        (1, 1, 2, "user", "loop", 0.0),
+        (1, 2, 1, "user", "loop", 0.0),
+        (1, 3, 2, "user", "tail", 9.0),
+    ]
+    rows += [
+        (1, 4, None, "user", "root", 0.0),
+        (1, None, 4, "user", "no id", 0.0),
+        (2, 1, 1, "user", "self", 0.0),
+    ]
     assert_rows(
         best_branches(frame(spark, rows, MESSAGES), per_tree=5),
         [(None, 1, 0, None, "orphan"), (None, 1, 1, "assistant", None), (1, 1, 0, "user", "root")],
@@ -42,17 +56,23 @@ def test_orphans_loops_nulls_and_repeated_messages(spark):
 
 def test_control_strings_are_escaped_and_everything_reads_back(spark):
     chance = random.Random(6)
-    parts = ["<|end|>\n", "<|turn|>", "<|says|>", "</s>", "[INST]", "[/INST]", "s>", *"<[\\\\|/\n😀﻿$"]
+    parts = [
+        "<|end|>\n", "<|turn|>", "<|says|>", "</s>", "[INST]", "[/INST]", "s>", *"<[\\\\|/\n😀﻿$"
+    ]
 
     def noise() -> str:
         return "".join(chance.choices(parts, k=chance.randint(0, 8)))
 
-    chats = [[(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(300)]
+    chats = [
+        [(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(300)
+    ]
     chats.append([("assistant", "<" + "\\" * 200_000 + "|")] + [("assistant", "é" * 50)] * 5000)
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     formatted = format_branches(frame(spark, rows, TURNS).withColumn("branch", F.lit(1)))
     text = F.col("text")
-    read = formatted.select("conv_id", text, read_turns(text), masked_text(text, F.col("loss_mask"))).collect()
+    read = formatted.select(
+        "conv_id", text, read_turns(text), masked_text(text, F.col("loss_mask"))
+    ).collect()
     assert len(read) == len(chats)
     for conv_id, whole, turns, loss in read:
         assert list(map(tuple, turns)) == chats[conv_id]
@@ -61,9 +81,16 @@ def test_control_strings_are_escaped_and_everything_reads_back(spark):
 
 
 def test_numbered_turns_with_gaps_ties_and_nulls(spark):
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 0, None, None), *[(1, 7, "assistant", "<s>")] * 2]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 7, "user", "b"),
+        (1, 0, None, None),
+        *[(1, 7, "assistant", "<s>")] * 2,
+    ]
     formatted = format_branches(best_branches(thread_turns(cluttered(frame(spark, rows, TURNS)))))
-    said = [("", ""), ("assistant", r"<\s>"), ("assistant", r"<\s>"), ("user", "b"), ("user", "last")]
+    said = [
+        ("", ""), ("assistant", r"<\s>"), ("assistant", r"<\s>"), ("user", "b"), ("user", "last")
+    ]
     text = "".join(f"<|turn|>{role}<|says|>{body}<|end|>\n" for role, body in said)
     turns = hashlib.sha256(b"\n\nassistant\n<s>\nassistant\n<s>\nuser\nb\nuser\nlast\n").hexdigest()
     loss = hashlib.sha256(b"<s><s>").hexdigest()

@@ -53,9 +53,13 @@ def test_short_items_and_block_edges_against_brute_force(spark, monkeypatch, bro
     chance = random.Random(2)
 
     def text(count: int) -> str:
-        return "".join(chance.choice("aAbéÉ7") + chance.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(
+            chance.choice("aAbéÉ7") + chance.choice([" ", ", ", "_", "\n"]) for _ in range(count)
+        )
 
-    items = [(n, text(chance.randint(2, 12))) for n in range(15)] + [(None, text(3)), (20, None), (21, "?")]
+    items = [(n, text(chance.randint(2, 12))) for n in range(15)] + [
+        (None, text(3)), (20, None), (21, "?")
+    ]
     rows = [(n, text(chance.randint(0, 40))) for n in range(200)] + [(None, text(30)), (300, None)]
     found = find_contamination(cluttered(documents(spark, rows * 2)), items_of(spark, items * 2), 4)
     assert_rows(found, [brute_force(*row, items, 4) for row in rows])
@@ -63,7 +67,12 @@ def test_short_items_and_block_edges_against_brute_force(spark, monkeypatch, bro
 
 def test_documents_or_only_their_spans_are_removed(spark):
     question, long = prose(12, "question"), prose(150_000, "long")
-    rows = [(1, f"» Before, {question.upper()}! After."), (2, f"{long} {question}"), (3, "Clean."), (4, None)]
+    rows = [
+        (1, f"» Before, {question.upper()}! After."),
+        (2, f"{long} {question}"),
+        (3, "Clean."),
+        (4, None),
+    ]
     docs, items = cluttered(documents(spark, rows)), items_of(spark, [(9, question)])
     kept, cut = drop_contaminated(docs, items), cut_contaminated_spans(docs, items)
     assert kept.columns == cut.columns == docs.columns
@@ -72,5 +81,7 @@ def test_documents_or_only_their_spans_are_removed(spark):
 
 
 def test_empty_tables(spark):
-    assert_rows(find_contamination(documents(spark, [(1, "a b")]), items_of(spark, [])), [(1, 2, [], [])])
+    assert_rows(
+        find_contamination(documents(spark, [(1, "a b")]), items_of(spark, [])), [(1, 2, [], [])]
+    )
     assert find_contamination(documents(spark, []), items_of(spark, [(1, "a")])).isEmpty()

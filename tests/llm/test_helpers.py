@@ -25,15 +25,21 @@ def test_substrings_count_code_points(spark):
 
 
 def test_a_sample_is_bounded_per_stratum_and_ignores_partitioning(spark):
-    rows = spark.range(3000).withColumn("kind", F.expr("if(id < 7, 'rare', if(id < 9, NULL, 'hot'))"))
+    rows = spark.range(3000).withColumn(
+        "kind", F.expr("if(id < 7, 'rare', if(id < 9, NULL, 'hot'))")
+    )
     sample = bounded_sample(rows, 50, ["id"], F.col("kind"))
     assert rows_of(sample.groupBy("kind").count()) == [("hot", 50), ("rare", 7)]
-    assert rows_of(bounded_sample(rows.repartition(3), 50, ["id"], F.col("kind"))) == rows_of(sample)
+    assert rows_of(
+        bounded_sample(rows.repartition(3), 50, ["id"], F.col("kind"))
+    ) == rows_of(sample)
 
 
 def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark, monkeypatch, sql_settings):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
-    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sql_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    )
     rows = spark.range(9000).withColumn("key", F.expr("if(id < 6000, NULL, id)"))
     lookup = frame(spark, [(None, "hot"), (8000, "cold")], "key bigint, value string")
     joined = joins.join_lookup(rows, lookup, ["key"], "left", spread="id")

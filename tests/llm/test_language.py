@@ -14,7 +14,9 @@ ALPHABETS = {f"l{n}": (string.ascii_lowercase + "éñßжд")[2 * n : 2 * n + 12
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [(prose(80, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(25)]
+    texts = [
+        (prose(80, n, letters), lang) for lang, letters in ALPHABETS.items() for n in range(25)
+    ]
     texts += [(None, "l0"), ("123", "digits"), (prose(50, 0), None), *[texts[0]] * 120]
     rows = [(n or None, *row) for n, row in enumerate(texts)]
     return fit_languages(cluttered(frame(spark, rows, SCHEMA)), max_per_language=100)
@@ -49,7 +51,9 @@ def test_odd_texts_are_judged_whole_and_on_their_own(spark, model):
     expected = [(1, "und"), (2, "und"), (3, "und"), (None, "l7"), (5, "l0"), (5, "l0")]
     assert_rows(found.select("doc_id", "lang_pred"), expected)
     together = identify_languages(docs.coalesce(1), model)
-    assert [row[2] for row in rows_of(together)] == pytest.approx([row[2] for row in rows_of(found)])
+    assert [row[2] for row in rows_of(together)] == pytest.approx(
+        [row[2] for row in rows_of(found)]
+    )
 
 
 def test_no_language_or_only_one(spark):

@@ -15,7 +15,9 @@ def test_the_report_gives_the_rows_of_its_sql(spark, medium_dir):
 
 
 def test_the_twice_filter_misses_no_repeat_and_suspects_few_others(spark):
-    ids = spark.range(50_000).union(spark.range(300)).union(spark.range(-600, 0).select(F.expr("-1 + id DIV 3")))
+    ids = spark.range(50_000).union(spark.range(300)).union(
+        spark.range(-600, 0).select(F.expr("-1 + id DIV 3"))
+    )
     twice = seen_twice(ids.select(F.xxhash64("id").alias("hash")), 70_000, max_bytes=1 << 20)
     counted = ids.groupBy(F.xxhash64("id")).count().collect()
     hashes, repeated = np.array([h for h, _ in counted]), np.array([n > 1 for _, n in counted])
@@ -29,7 +31,9 @@ def test_keys_ignore_padding_and_ascii_case_and_count_documents(spark, either_jo
     short, accented, rare = "é" * 39, "É" * 40, "r" * 40
     rows = [(n, f"{short}\n{accented.lower() if n else accented}\nown {n}") for n in range(5)]
     rows += [(n, f"{rare}\n{rare}") for n in range(5, 9)]
-    shared = [(10, f" \t{NOTICE}\r\na"), (11, f"b\n{NOTICE.upper()}\n"), (12, f"{NOTICE}\n{NOTICE}")]
+    shared = [
+        (10, f" \t{NOTICE}\r\na"), (11, f"b\n{NOTICE.upper()}\n"), (12, f"{NOTICE}\n{NOTICE}")
+    ]
     shared += [(13, NOTICE), (14, f"{NOTICE}\nc\n{NOTICE}")]
     expected = [(n, text.count("\n") + 1, 0, text) for n, text in [*rows, shared[-1]]]
     expected += [(10, 2, 1, "a"), (11, 3, 1, "b\n"), (12, 2, 2, ""), (13, 1, 1, "")]
@@ -56,7 +60,12 @@ def test_dropping_keeps_all_columns_and_removes_only_emptied_documents(spark):
     assert kept.dtypes == docs.dtypes
     assert_rows(
         kept.select("doc_id", "text", "n_chars", "dropped"),
-        [(2, "own", 3, "extra"), (3, NOTICE, 99, "extra"), (4, None, 99, "extra"), (5, "", 99, "extra")],
+        [
+            (2, "own", 3, "extra"),
+            (3, NOTICE, 99, "extra"),
+            (4, None, 99, "extra"),
+            (5, "", 99, "extra"),
+        ],
     )
 
 

@@ -91,7 +91,9 @@ def test_odd_rows_a_hot_group_and_the_exact_threshold(spark, either_join):
 
 
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
-    rows = [(3, prose(90, 0)), (1, prose(88, 0)), (2, prose(90, 1)), (4, None), (None, prose(90, 0))]
+    rows = [
+        (3, prose(90, 0)), (1, prose(88, 0)), (2, prose(90, 1)), (4, None), (None, prose(90, 0))
+    ]
     docs = cluttered(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -85,7 +85,10 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (4, "twice"), (4, "twice"), (5, prose(20_000, 1))]
     pieces = token_pieces(cluttered(documents(spark, rows)), tokenizer_file(TOKENIZER), 64, 50256)
     packed = pack_pieces(cluttered(pieces), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(packed).collect()
+    }
     ids = defaultdict(list)
     for piece in packed.orderBy("piece").collect():
         ids[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
@@ -97,6 +100,8 @@ def test_odd_documents_come_back_from_their_sequences(spark):
 
 
 def test_no_documents_and_pieces_that_do_not_fit(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(TOKENIZER), 8, 0), 8).isEmpty()
+    assert pack_pieces(
+        token_pieces(documents(spark, []), tokenizer_file(TOKENIZER), 8, 0), 8
+    ).isEmpty()
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(frame(spark, [(1, 0, 9)], "doc_id bigint, piece int, length bigint"), 8)

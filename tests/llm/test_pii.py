@@ -57,7 +57,9 @@ def test_the_report_matches_plain_patterns_and_adds_little(spark, medium_dir, mo
 
 def test_base_spans_of_random_and_very_long_texts(spark, model):
     chance = random.Random(4)
-    parts = [*"0129.. -+@a😀(\n", "255", "256", "007", ".1", "a@b.c", "4111 1111 1111 1111", "+49 30"]
+    parts = [
+        *"0129.. -+@a😀(\n", "255", "256", "007", ".1", "a@b.c", "4111 1111 1111 1111", "+49 30"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(1500)]
     texts += ["1 " * 100_000, "a@b" + ".c" * 50_000, "é 10.0.0.1" * 5000]
     rows = find_pii(documents(spark, enumerate([*texts, "7" * 300_000 + " @"])), model).collect()
@@ -70,7 +72,9 @@ def test_base_spans_of_random_and_very_long_texts(spark, model):
 def test_precision_and_recall_on_examples_that_were_not_trained_on(spark, model):
     fresh = made_up_examples(spark, 5500).where("doc_id >= 4000")
     truth = {(row.doc_id, *span) for row in fresh.collect() for span in row.spans}
-    found = {(row.doc_id, *span[:3]) for row in find_pii(fresh, model).collect() for span in row.spans}
+    found = {
+        (row.doc_id, *span[:3]) for row in find_pii(fresh, model).collect() for span in row.spans
+    }
     assert len(truth & found) > 0.95 * max(len(truth), len(found))
 
 

@@ -18,7 +18,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     texts |= {n: f"{clean(n)}\n{footer}" for n in range(400, 406)}
     texts |= {500: texts[0], 501: f"{texts[1]} and more", 600: f"{clean(600)} {question}"}
     tables = {
-        "documents": ("doc_id bigint, text string, n_chars bigint", [(n, t, len(t or "")) for n, t in texts.items()]),
+        "documents": (
+            "doc_id bigint, text string, n_chars bigint",
+            [(n, t, len(t or "")) for n, t in texts.items()],
+        ),
         "labels": ("doc_id bigint, toxic int", [(n, int(300 <= n < 330)) for n in texts if n % 2]),
         "benchmark": ("item_id bigint, text string", [(1, question)]),
     }
@@ -39,5 +42,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     for output, gone, edited in zip(outputs, removed, edits):
         texts = {n: text for n, text in texts.items() if n not in gone} | edited
         assert output.dtypes == read_table(spark, str(tmp_path), "documents").dtypes
-        assert sorted(map(tuple, output.collect())) == [(n, t, len(t or "")) for n, t in texts.items()]
+        assert sorted(map(tuple, output.collect())) == [
+            (n, t, len(t or "")) for n, t in texts.items()
+        ]
     assert sorted(row.doc_id for row in packed.collect()) == list(texts)

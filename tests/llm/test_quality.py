@@ -30,24 +30,32 @@ def test_measures_of_odd_texts(spark):
     rows = [(n, case[0], None) for n, case in enumerate(cases)] + [(None, None, None)] * 2
     judged = judge_quality(cluttered(frame(spark, rows, SCHEMA)))
     expected = [(n, *case[1:], not case[-1]) for n, case in enumerate(cases)]
-    assert_rows(judged.select(judged.columns[:8]), expected + [(None, 0, 0, 0, 0, 0, True, False)] * 2)
+    assert_rows(
+        judged.select(judged.columns[:8]), expected + [(None, 0, 0, 0, 0, 0, True, False)] * 2
+    )
 
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_spared(spark, either_join):
     hosts = {f"sound{n}": (1 + n % 3, 18) for n in range(30)}
     hosts |= {"farm": (60, 20), "small": (3, 1), "hot": (30, 400), None: (9, 1)}
     texts = [
-        (text, host) for host, (bad, good) in hosts.items() for text in ["junk"] * bad + [prose(60, 0)] * good
+        (text, host)
+        for host, (bad, good) in hosts.items()
+        for text in ["junk"] * bad + [prose(60, 0)] * good
     ]
     judged = judge_quality(frame(spark, [(n, *row) for n, row in enumerate(texts)], SCHEMA))
-    assert_rows(judged.where("NOT kept AND NOT base_failed").groupBy("host").count(), [("farm", 20)])
+    assert_rows(
+        judged.where("NOT kept AND NOT base_failed").groupBy("host").count(), [("farm", 20)]
+    )
 
 
 def test_the_prior_is_recovered_from_hosts_of_any_size(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 8000)
     failed = chance.binomial(sizes, chance.beta(3, 12, len(sizes)))
-    hosts = frame(spark, list(zip(sizes.tolist(), failed.tolist())), "n_docs bigint, n_failed bigint")
+    hosts = frame(
+        spark, list(zip(sizes.tolist(), failed.tolist())), "n_docs bigint, n_failed bigint"
+    )
     assert fit_prior(hosts) == pytest.approx((0.2, 15), rel=0.15)
 
 

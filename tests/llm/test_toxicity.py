@@ -60,7 +60,9 @@ def test_labels_teach_stems_amid_odd_rows_and_copies(spark):
     toxic = [(-4, "«ZORBLESS»"), (-4, "«ZORBLESS»"), (-5, " ".join(VOCABULARY * 200 + abuse * 10))]
     labels = [(n, int(n % 6 == 0)) for n, _ in rows] + [(None, 1), (1, None), (0, 0), (9999, 1)]
     model = fit_toxicity(
-        cluttered(documents(spark, rows + odd)), cluttered(frame(spark, labels, "doc_id bigint, toxic int"))
+        cluttered(documents(spark, rows + odd)), cluttered(
+            frame(spark, labels, "doc_id bigint, toxic int")
+        )
     )
     docs = cluttered(documents(spark, odd + toxic))
     assert drop_toxic(docs, model).columns == docs.columns

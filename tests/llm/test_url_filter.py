@@ -44,7 +44,12 @@ def test_colliding_prefixes_change_nothing_against_brute_force(spark, monkeypatc
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("Net", "/es/", "block"), ("net", "/es/", "allow"), (None, "/", "block"), ("org", None, "block")]
+    rules = [
+        ("Net", "/es/", "block"),
+        ("net", "/es/", "allow"),
+        (None, "/", "block"),
+        ("org", None, "block"),
+    ]
     deep = "a." * 20_000 + "net"
     cases = [
         (None, "", "", None),
@@ -65,7 +70,9 @@ def test_odd_urls_and_rules(spark):
     )
     allowed = drop_blocked(pages, rules_of(spark, rules))
     assert allowed.columns == pages.columns
-    assert_rows(allowed.select("url", "verdict"), [(case[0], "extra") for case in cases if not case[3]])
+    assert_rows(
+        allowed.select("url", "verdict"), [(case[0], "extra") for case in cases if not case[3]]
+    )
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
