@@ -2,32 +2,38 @@
 
 On its own ``from_json`` ignores text after the first value, returns the readable part of a broken
 document and takes a lone object for an array of one. The text is therefore parsed inside an
-envelope whose last field is reached only if the text was exactly one well-formed value.
+envelope, which has just its two fields only if the text was exactly one well-formed value. Their
+names are drawn at random, so that no text can close the envelope and open another.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = f"seal_{uuid4().hex}"
 
 
-def _intact_envelope(text: Column | str, data_type: str) -> Column:
+def _held_values(text: Column | str, data_type: str) -> Column:
+    """An array of the text's one value, or null."""
     envelope = F.from_json(
-        F.concat(F.lit('{"held":['), text, F.lit('],"closed":true}')),
-        f"held array<{data_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{SEAL}":{{"held":['), text, F.lit(f'],"{SEAL}":null}}}}')),
+        f"{SEAL} map<string, array<{data_type}>>, corrupt string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
-    # Filtering an array of one names the parsed value, so that it is parsed once and tested thrice.
-    intact = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed.closed & parsed.corrupt.isNull() & (F.size(parsed.held) == 1),
-    )
-    return F.get(intact, 0)
+
+    def held_if_intact(parsed: Column) -> Column:
+        held, sealed = parsed[SEAL]["held"], F.map_keys(parsed[SEAL]) == F.lit(["held", SEAL])
+        return F.when(sealed & parsed.corrupt.isNull() & (F.size(held) == 1), held)
+
+    # Mapping an array of one names the parsed value, so that it is parsed once and tested thrice.
+    return F.get(F.transform(F.array(envelope), held_if_intact), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is one complete JSON value of any kind."""
-    return _intact_envelope(text, "string").isNotNull()
+    return _held_values(text, "string").isNotNull()
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
@@ -35,4 +41,10 @@ def parse_document(text: Column | str, data_type: str) -> Column:
 
     Where ``data_type`` asks for a string, any other JSON value is given as its JSON text.
     """
-    return F.get(_intact_envelope(text, data_type).held, 0)
+    return F.get(_held_values(text, data_type), 0)
+
+
+def parse_records(text: Column | str, fields: str) -> Column:
+    """The document as structs of ``fields``; null unless it is a complete JSON array of objects."""
+    parsed = F.array(parse_document(text, f"array<struct<{fields}>>"))
+    return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.errors import MissingInputError
-from statmill.functions.documents import parse_document
+from statmill.functions.documents import parse_records
 from statmill.functions.numerals import to_integer
 from statmill.functions.times import snapshot_stamp
 from statmill.operators.ranking import latest_per_key
@@ -39,8 +39,7 @@ def typed_record(year: Column | str, value: Column | str, country: Column | str)
 
 def raw_records() -> Column:
     """The records in ``body``, as text; null unless it is a complete JSON array of objects."""
-    parsed = F.array(parse_document("body", f"array<struct<{RAW_RECORD}>>"))
-    return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)
+    return parse_records("body", RAW_RECORD)
 
 
 def snapshot_records(snapshots: DataFrame, *, keep_empty: bool = False) -> DataFrame:

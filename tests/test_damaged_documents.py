@@ -19,6 +19,7 @@ SPLINTERS = [
     '"value":3,',
     "9" * 20,
 ]
+FORGED_ENDINGS = ['],"x":[', '],"closed":true}', '],"held":[[]', ']},"x":{"held":[', "]}}"]
 BROKEN = object()
 
 
@@ -28,7 +29,7 @@ def damaged(text: str) -> list[str]:
         start = draw.randrange(len(text) + 1)
         splinter = draw.choice(SPLINTERS) if draw.random() < 0.8 else ""
         documents.append(text[:start] + splinter + text[start + draw.randrange(3) :])
-    return documents
+    return documents + [text + ending for ending in FORGED_ENDINGS]
 
 
 def parse(text: str) -> object:
