@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmill.functions.numerals import STATISTIC_DECIMALS, SUM_DECIMALS
 from statmill.operators.joins import enrich_by_key
 from statmill.sources.inputs import read_input
-from statmill.sources.observations import KEY, QUARTERS
+from statmill.sources.observations import KEY, PLAUSIBLE_YEARS, QUARTERS, keyed_observations
 from statmill.sources.points import (
     INDEX_DURATION,
     path_points,
@@ -14,6 +14,8 @@ from statmill.sources.points import (
     series_paths,
     value_at,
 )
+from statmill.storage.scratch import materialize, scratch_path
+from statmill.storage.tables import Table
 
 # The register's code for series that are not seasonally adjusted.
 UNADJUSTED = "U"
@@ -21,6 +23,8 @@ UNADJUSTED = "U"
 TREND_WEIGHTS = {-2: 1, -1: 2, 0: 2, 1: 2, 2: 1}
 # Three quarters of normal noise lie within this many standard deviations of zero.
 UPPER_QUARTILE_SIGMAS = 1.15
+# With fewer steps into a quarter than this, their median could be a break instead of the season.
+MIN_SEASONAL_STEPS = 4
 
 
 def value_outliers(
@@ -72,9 +76,9 @@ def series_break_detection(
     spark: SparkSession,
     data_dir: str,
     *,
+    target: str | None = None,
     threshold: float = 6.0,
     hold: int = 4,
-    min_points: int = 20,
 ) -> DataFrame:
     """Find lasting level shifts, such as changes of method, that make a series' years incomparable.
 
@@ -83,14 +87,23 @@ def series_break_detection(
     away from all of the ``hold`` points before. A slipped decimal point fails that test. Index
     series are measured by ratios and their ``shift`` is in ``percent``; other series by
     differences, in ``points``.
+
+    A series without quarters is judged by its annual means. Those with fewer than twice ``hold``
+    points cannot show a break, and are listed in the table ``unjudged_series`` of the ``target``.
     """
     kinds = read_input(spark, data_dir, "series_catalog").select("series_id", "duration_code")
-    paths = enrich_by_key(series_paths(read_year_rows(spark, data_dir)), kinds, ["series_id"])
-    relative = F.col("duration_code").eqNullSafe(INDEX_DURATION) & (F.array_min("path") > 0)
-    long_enough = paths.where(F.col("n_points") >= min_points)
-    levels = _residual_levels(path_points(long_enough.withColumn("relative", relative)))
+    observations = keyed_observations(read_input(spark, data_dir, "observations"))
+    points = materialize(_with_annual_series(read_year_rows(spark, data_dir), observations))
+    sizes = points.groupBy("series_id").agg(F.count("*").alias("n_points"))
+    observed = enrich_by_key(observations.select("series_id").distinct(), sizes, ["series_id"])
+    unjudged = observed.fillna(0).where(F.col("n_points") < 2 * hold)
+    Table(spark, f"{target or scratch_path(spark, 'breaks')}/unjudged_series").replace(unjudged)
 
     series = Window.partitionBy("series_id")
+    relative = F.col("duration_code").eqNullSafe(INDEX_DURATION) & (F.min("value").over(series) > 0)
+    levels = _residual_levels(
+        enrich_by_key(points, kinds, ["series_id"]).withColumn("relative", relative)
+    )
     in_order = series.orderBy("quarter")
     before, after = in_order.rowsBetween(-hold, -1), in_order.rowsBetween(0, hold - 1)
     jumps = levels.withColumns(
@@ -121,23 +134,43 @@ def series_break_detection(
     )
 
 
-def _residual_levels(points: DataFrame) -> DataFrame:
-    """Add ``level``: how far each point lies from the path of its series' typical steps."""
+def _with_annual_series(year_rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """The quarterly points and, for the series that have none, the greatest mean of each year."""
+    quarterly = path_points(series_paths(year_rows)).select(*KEY, "quarter", "value")
+    means = observations.where("period = 'Q05' AND value IS NOT NULL")
+    annual = (
+        means.where(F.col("year").between(*PLAUSIBLE_YEARS))
+        .groupBy(*KEY)
+        .agg(F.max("value").alias("value"))
+        .join(quarterly.select("series_id").distinct(), "series_id", "left_anti")
+    )
+    return quarterly.unionByName(annual.withColumn("quarter", 4 * F.col("year")))
 
-    def scaled(value: Column) -> Column:
-        return F.when(F.col("relative"), F.ln(value)).otherwise(value)
 
-    steps = points.select(
-        *KEY,
-        "quarter",
-        "value",
-        "relative",
-        (scaled(F.col("value")) - scaled(value_at(-1))).alias("step"),
-    )
+def _residual_levels(points: DataFrame) -> DataFrame:
+    """Add ``level``: how far each point lies from the path of its series' typical steps.
+
+    The typical step into a quarter is learned from adjacent points or, failing that, across gaps.
+    Where there are too few of either, it is the series' overall drift.
+    """
     series = Window.partitionBy("series_id")
+    in_order = series.orderBy("quarter")
+    scaled = F.when(F.col("relative"), F.ln("value")).otherwise(F.col("value"))
+    steps = points.withColumns(
+        {
+            "step": scaled - F.lag(scaled).over(in_order),
+            "gap": F.col("quarter") - F.lag("quarter").over(in_order),
+        }
+    ).withColumn("drift", F.median(F.expr("step / gap")).over(series))
+
+    def usual(condition: str) -> Column:
+        own = F.expr(f"if({condition}, step - drift * (gap - 1), NULL)")
+        return F.when(F.count(own).over(series) >= MIN_SEASONAL_STEPS, F.median(own).over(series))
+
     typical = {
-        q: F.median(F.expr(f"if(period = '{q}', step, NULL)")).over(series) for q in QUARTERS
+        q: F.coalesce(usual(f"period = '{q}' AND gap = 1"), usual(f"period = '{q}'"), "drift")
+        for q in QUARTERS
     }
     expected = sum(F.col(q) * F.expr(f"year + int(period >= '{q}')") for q in QUARTERS)
-    levels = steps.withColumns(typical).withColumn("level", scaled(F.col("value")) - expected)
-    return levels.drop("step", *QUARTERS)
+    levels = steps.withColumns(typical).withColumn("level", scaled - expected)
+    return levels.drop("step", "gap", "drift", *QUARTERS)

@@ -3,6 +3,7 @@ import pytest
 
 from statmill.plans.series.patterns import seasonal_adjustment, series_break_detection
 from statmill.plans.series.quarterly import fill_series_gaps, growth_rates, rebase_indexes
+from statmill.storage.tables import Table
 from tests.builders import bag, line, registered, series_lines
 
 SEASON = np.array([3.0, -1.0, -4.0, 2.0])
@@ -67,3 +68,23 @@ def test_planted_breaks_are_found_and_slips_and_gaps_are_not(spark, inputs):
     breaks = series_break_detection(spark, inputs.dir).collect()
     found = {(row.series_id, row.year, row.period, row.unit): row.shift for row in breaks}
     assert found == pytest.approx(planted, abs=3)
+
+
+def test_breaks_show_in_short_patchy_and_annual_series_and_the_rest_is_listed(
+    spark, inputs, target
+):
+    path = 100 + np.random.default_rng(1).normal(0.5, 0.8, 40).cumsum() + 40 * (np.arange(40) >= 8)
+    seasonal = path + np.tile(SEASON, 10)
+    lines = series_lines(
+        "no Q03", 2000, [None if i % 4 == 2 else v for i, v in enumerate(seasonal)]
+    )
+    lines += series_lines("short", 2000, path[:14]) + series_lines("tiny", 2000, path[5:11])
+    lines += [line("annual", 1994 + i, "Q05", value) for i, value in enumerate(path[:30])]
+    inputs.add(observations=[*lines, line("withheld", 2000, "Q01", "-")], series_catalog=[])
+
+    breaks = series_break_detection(spark, inputs.dir, target=target)
+    assert bag(breaks.select("series_id", "year", "period")) == bag(
+        [("no Q03", 2002, "Q01"), ("short", 2002, "Q01"), ("annual", 2002, "Q05")]
+    )
+    unjudged = Table(spark, f"{target}/unjudged_series").read()
+    assert bag(unjudged) == bag([("tiny", 6), ("withheld", 0)])
