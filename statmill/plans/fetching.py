@@ -12,11 +12,16 @@ from statmill.functions.times import time_literal
 from statmill.plans.reports.defaults import END_YEAR, START_YEAR
 from statmill.sources.inputs import append_input, read_input
 from statmill.sources.listings import WANTED_SUFFIXES, current_entries
-from statmill.sources.remote import Client, fetch_contents, url_below
+from statmill.sources.remote import (
+    CHUNK_REQUESTS,
+    Client,
+    fetch_contents,
+    fetch_in_chunks,
+    url_below,
+)
 from statmill.sources.responses import GOOD, YEAR_RANGE_QUERY, check_responses
 from statmill.sources.snapshots import FEED
 from statmill.storage.scratch import materialize, scratch_path
-from statmill.storage.tables import Table
 
 API_REQUEST = [*FEED, "start_year", "end_year", "page"]
 # Where the API serves a country's indicator, below its base URL.
@@ -50,11 +55,12 @@ def fetch_remote_sources(
     target: str | None = None,
     suffixes: Sequence[str] = WANTED_SUFFIXES,
     connections: int = Client.connections,
+    chunk_size: int = CHUNK_REQUESTS,
 ) -> DataFrame:
     """Fetch the listed files and every API page on record afresh, and store what came back.
 
     Returns one row per request, with the size and MD5 of the answer or the reason why there is
-    none.
+    none. A fetch that was stopped goes on after its last finished chunk.
     """
     target = target or scratch_path(spark, "fetches")
     files = file_requests(read_input(spark, data_dir, "listing_pages"), files_url, suffixes)
@@ -62,18 +68,12 @@ def fetch_remote_sources(
     requests = files.selectExpr("'file' AS kind", "directory || name AS resource", "url").union(
         pages.selectExpr("'api'", "indicator || '/' || country_code", "url")
     )
-    fetched = fetch_contents(requests, Client(contact, connections))
-    return (
-        Table(spark, f"{target}/fetches")
-        .replace(fetched)
-        .read()
-        .selectExpr(
-            *requests.columns,
-            "http_status",
-            "bigint(octet_length(content)) AS size",
-            "md5(content) AS hash",
-            "error",
-        )
+    return fetch_in_chunks(requests, Client(contact, connections), target, chunk_size).selectExpr(
+        *requests.columns,
+        "http_status",
+        "bigint(octet_length(content)) AS size",
+        "md5(content) AS hash",
+        "error",
     )
 
 

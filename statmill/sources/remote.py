@@ -1,5 +1,6 @@
 """Fetching a table of URLs from the executors."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from statmill.functions.objects import is_safe_key
 from statmill.sources.files import BATCH_BYTES
+from statmill.storage.scratch import materialize_measuring
+from statmill.storage.tables import LogTable
 
 OUTCOME_SCHEMA = "fetched_at timestamp_ntz, http_status int, content binary, error string"
 OUTCOME_TYPES = {
@@ -26,6 +29,7 @@ OUTCOME_TYPES = {
 }
 # Answers that ask the client to come back later.
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
+CHUNK_REQUESTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class Client:
     """How to approach a source.
 
     ``contact`` goes into the User-Agent header, because publishers block robots whose owner they
-    cannot reach. No more than ``connections`` requests are ever open at once, however large the
-    cluster.
+    cannot reach. No more than ``connections`` requests to one host are ever open at once, however
+    large the cluster.
     """
 
     contact: str
@@ -102,4 +106,32 @@ def fetch_contents(requests: DataFrame, client: Client) -> DataFrame:
                     outcomes, held = [], 0
 
     schema = StructType([*requests.schema, *StructType.fromDDL(OUTCOME_SCHEMA)])
-    return requests.repartition(client.connections, "url").mapInArrow(fetch, schema)
+    # Each host has its own run of tasks, so that many hosts use the whole cluster.
+    tasks = max(client.connections, requests.sparkSession.sparkContext.defaultParallelism)
+    first_task = F.pmod(F.hash(F.try_parse_url("url", F.lit("HOST"))), F.lit(tasks))
+    connection = F.pmod(F.hash("url"), F.lit(client.connections))
+    return requests.repartitionById(tasks, first_task + connection).mapInArrow(fetch, schema)
+
+
+def fetch_in_chunks(
+    requests: DataFrame, client: Client, target: str, chunk_size: int = CHUNK_REQUESTS
+) -> DataFrame:
+    """Fetch the requests into a table in ``target``, about ``chunk_size`` to a commit.
+
+    If the last call stopped halfway, the URLs that it had fetched are not asked for again.
+    """
+    spark = requests.sparkSession
+    finished = LogTable(spark, f"{target}/finished_passes")
+    schema = StructType([*requests.schema, *StructType.fromDDL(OUTCOME_SCHEMA)]).toNullable()
+    fetched = LogTable(spark, f"{target}/fetches/{len(finished.commits()) + 1}", schema)
+    url = F.coalesce("url", F.lit(""))
+    done = fetched.read().select(url.alias("done"))
+    left, n_left = materialize_measuring(
+        requests.join(done, url == F.col("done"), "left_anti"), F.count("*")
+    )
+    chunks = math.ceil(n_left / chunk_size)
+    for chunk in range(chunks):
+        in_chunk = F.pmod(F.xxhash64(url), F.lit(chunks)) == chunk
+        fetched.append(fetch_contents(left.where(in_chunk), client))
+    finished.append(spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("finished_at")))
+    return fetched.read()

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from statmill.plans import fetching
 from statmill.plans.reports.daily import daily_refresh
 from statmill.sources.inputs import read_input
-from statmill.sources.remote import Client, fetch_contents
+from statmill.sources.remote import Client, fetch_contents, fetch_in_chunks
 from tests.builders import bag, data_file, listing_html, md5, page, response, response_body
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,3 +112,20 @@ def test_from_an_empty_folder_to_the_reports(spark, inputs, serve):
     reports = {row.report: row for row in daily_refresh(spark, inputs.dir).collect()}
     assert (reports["series"].value, reports["series"].population) == (1.5, 10)
     assert reports["stats"].mean_population == 15
+
+
+def test_a_stopped_fetch_keeps_its_finished_chunks(spark, target, fail_write):
+    urls = [f"https://host{n % 3}.example/{n}" for n in range(20)]
+
+    def fetch(answer: bytes) -> set[bytes]:
+        client = Client(CONTACT, open_url=Site({url: [answer] for url in urls}))
+        requests = spark.createDataFrame([(url,) for url in urls], "url string")
+        rows = fetch_in_chunks(requests, client, target, chunk_size=10).collect()
+        assert sorted(row.url for row in rows) == sorted(urls)
+        return {row.content for row in rows}
+
+    fail_write("fetches/1", nth=2)
+    with pytest.raises(RuntimeError, match="killed"):
+        fetch(b"first")
+    assert fetch(b"second") == {b"first", b"second"}
+    assert fetch(b"third") == {b"third"}
