@@ -19,8 +19,8 @@ from statmill.actions import run_together
 from statmill.operators.ranking import top_per_group
 from statmill.storage.scratch import materialize, materialize_measuring
 
-# These two bound all that is collected or broadcast.
-MAX_CELLS = 32_768
+# Only the trial queries and the √n centres are collected and broadcast. For 10^11 vectors of 24
+# coordinates, that is 60 MB.
 TRIAL_QUERIES = 256
 
 # A crowded cell is split until no task holds more than about this many members, or queries.
@@ -61,7 +61,7 @@ def nearest_neighbours(
     )
     centres, (trials, answers) = run_together(
         vectors.sparkSession,
-        lambda: _sample(members, n_members, min(math.isqrt(n_members), MAX_CELLS), "centres"),
+        lambda: _sample(members, n_members, math.isqrt(n_members), "centres"),
         lambda: _exact_pairs(members, _sample(vectors, n_vectors, TRIAL_QUERIES, "trials"), count),
     )
     # Every cell holds at least its centre, so count + 1 cells always hold enough other vectors.
@@ -148,10 +148,12 @@ def _probes_needed(
     centres: np.ndarray, queries: np.ndarray, answers: np.ndarray, recall: float
 ) -> int:
     """How many of its nearest cells a query must search to reach ``recall`` of the answers."""
-    answer_cells = (answers @ centres.T).argmax(axis=1, keepdims=True)
-    closeness = queries @ centres.T
-    ranks = (closeness >= np.take_along_axis(closeness, answer_cells, axis=1)).sum(axis=1)
-    return int(np.quantile(ranks, recall, method="higher"))
+
+    def rank(query: np.ndarray, answer: np.ndarray) -> int:
+        closeness = centres @ query
+        return np.sum(closeness >= closeness[(centres @ answer).argmax()])
+
+    return int(np.quantile([*map(rank, queries, answers)], recall, method="higher"))
 
 
 def _route(vectors: DataFrame, centres: _Sample, count: int) -> DataFrame:
@@ -178,7 +180,7 @@ def _search_cells(members: DataFrame, queries: DataFrame, count: int, block_rows
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}"))
 
-    # One row per cell, so at most MAX_CELLS.
+    # One row per centre.
     cuts = F.broadcast(pieces(members, "block").join(pieces(queries, "shard"), "cell"))
 
     def spread(rows: DataFrame, split_over: str, copied_to: str):
