@@ -1,8 +1,9 @@
 """Operators over the time-ordered rows of each key, for keys of any size.
 
-A window partitioned by key sorts a hot key in one task. These operators cut every key into short
-*spans* of time and work on the spans in parallel; only a row or two per span meet again, to carry
-the result across the cuts.
+A window partitioned by key sorts a hot key in one task. These operators cut the rows, in the order
+of key and time, into *spans* of about equal size, and work on the spans in parallel. A large key
+fills many spans, even if all its rows share one instant, and only a row or two per span meet again,
+to carry the result across the cuts. By default there are as many ``spans`` as shuffle partitions.
 
 ``order`` lists the columns that order a key's rows without ties. The first is a ``timestamp_ntz``.
 Neither it nor the keys may be null.
@@ -13,23 +14,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from statmill.functions.times import since_epoch
 from statmill.storage.scratch import materialize
 
-# Ten minutes: a key has at most about 53,000 spans for each year of history.
-SPAN_SECONDS = 600
-
 
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, str],
-    span_seconds: int = SPAN_SECONDS,
+    spans: int | None = None,
 ) -> DataFrame:
     """Add the last non-null value that a column had in the earlier rows of the same key.
 
-    ``columns`` maps each new column to the one it looks back on. ``rows`` is read twice.
+    ``columns`` maps each new column to the one it looks back on.
     """
 
     def look_back(window: WindowSpec, source: str) -> Column:
@@ -37,7 +34,7 @@ def with_previous(
         return F.last(source, ignorenulls=True).over(earlier)
 
     sources = list(columns.values())
-    spanned = _with_span(rows, order[0], span_seconds)
+    spanned = materialize(_with_span(rows, [*keys, *order], spans))
     closing_values = spanned.groupBy(*keys, "_span").agg(
         *(
             F.max_by(source, F.when(F.isnotnull(source), F.struct(*order))).alias(source)
@@ -64,25 +61,23 @@ def collapse_runs(
     order: Sequence[str],
     value: str,
     sums: Sequence[str] = (),
-    span_seconds: int | None = SPAN_SECONDS,
+    spans: int | None = None,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with equal ``value``.
 
     Two nulls are equal, and a value that returns starts a new run. The result holds each run's
     first row, with the ``sums`` columns added up over the run, its number ``run`` counted from 1,
     and ``valid_to``, the time at which the next run starts.
-
-    Pass ``span_seconds=None`` to skip the cutting where no key can be large.
     """
-    if span_seconds is None:
-        return _runs_within(rows, keys, order, value, sums)
-    spanned = _with_span(rows, order[0], span_seconds)
+    spanned = _with_span(rows, [*keys, *order], spans)
     pieces = materialize(_runs_within(spanned, [*keys, "_span"], order, value, sums))
     return _join_pieces(pieces, keys, order, value, sums).select(*rows.columns, "run", "valid_to")
 
 
-def _with_span(rows: DataFrame, time: str, span_seconds: int) -> DataFrame:
-    return rows.withColumn("_span", F.floor(since_epoch(F.col(time)).cast("bigint") / span_seconds))
+def _with_span(rows: DataFrame, columns: Sequence[str], spans: int | None) -> DataFrame:
+    """Number the spans in order. The cuts are sampled, so the result must be computed only once."""
+    layout = [spans, *columns] if spans else columns
+    return rows.repartitionByRange(*layout).withColumn("_span", F.spark_partition_id())
 
 
 def _repeats_previous(value: str, window: WindowSpec) -> Column:

@@ -57,17 +57,18 @@ def snapshot_revisions(
     retraction.
     """
     parsed = materialize(with_figures(stored_snapshots(spark, data_dir, ingested)))
-    stated = parsed.where("cardinality(figures) > 0").select(
-        *FEED, *SNAPSHOT_ORDER, F.struct("object_key", "figures").alias("later")
+    stated = parsed.where("cardinality(figures) > 0")
+    pairs = with_previous(
+        stated.select(*FEED, *SNAPSHOT_ORDER), FEED, SNAPSHOT_ORDER, {"previous_key": "object_key"}
     )
-    pairs = with_previous(stated, FEED, SNAPSHOT_ORDER, {"earlier": "later"})
-    years = pairs.where("earlier IS NOT NULL").selectExpr(
+    later = stated.selectExpr("object_key", "figures AS later")
+    earlier = stated.selectExpr("object_key AS previous_key", "figures AS earlier")
+    compared = pairs.join(later, "object_key").join(earlier, "previous_key")
+    years = compared.selectExpr(
         "object_key",
-        "earlier.object_key AS previous_key",
+        "previous_key",
         """explode(map_zip_with(
-               earlier.figures,
-               later.figures,
-               (year, old, new) -> named_struct('old', old, 'new', new)
+               earlier, later, (year, old, new) -> named_struct('old', old, 'new', new)
            )) AS (year, figure)""",
     )
     return years.where("NOT figure.old <=> figure.new").selectExpr(

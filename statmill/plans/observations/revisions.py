@@ -15,7 +15,7 @@ from statmill.actions import run_together
 from statmill.functions.numerals import STATISTIC_DECIMALS, SUM_DECIMALS
 from statmill.functions.times import since_epoch, time_literal
 from statmill.operators.changes import winning_rows
-from statmill.operators.sequences import SPAN_SECONDS, collapse_runs
+from statmill.operators.sequences import collapse_runs
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import (
     KEY,
@@ -28,9 +28,6 @@ from statmill.sources.observations import (
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import KeyedTable, Table
 
-# Up to this many releases, the history of one figure is short enough to sort in one piece.
-MAX_UNSPLIT_RELEASES = 100_000
-
 
 def _base_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
@@ -82,17 +79,12 @@ def _in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame
 
 def revision_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store every value that a figure has had, with the span of time in which it was current."""
-    base, updates = _base_and_updates(spark, data_dir)
-    release_times = base.select("released_at").union(updates.select("released_at"))
-    n_releases = release_times.agg(F.approx_count_distinct("released_at")).first()[0]
-
     per_release = (
-        statements(base, updates)
+        statements(*_base_and_updates(spark, data_dir))
         .groupBy(*KEY, "released_at")
         .agg(F.max(F.struct("received_at", "value")).value.alias("value"))
     )
-    span_seconds = SPAN_SECONDS if n_releases > MAX_UNSPLIT_RELEASES else None
-    versions = collapse_runs(per_release, KEY, ["released_at"], "value", span_seconds=span_seconds)
+    versions = collapse_runs(per_release, KEY, ["released_at"], "value")
     history = versions.selectExpr(
         *KEY, "run AS version", "value", "released_at AS valid_from", "valid_to"
     )

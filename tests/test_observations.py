@@ -63,10 +63,9 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, revised_dir, target):
     assert bag(report) == bag([("A", 2019, 4), ("C", 2020, 1), ("D", 2020, 5), ("E", 2020, 6)])
 
 
-def test_a_history_with_very_many_releases_is_split_with_the_same_result(
-    spark, small_dir, monkeypatch
-):
-    monkeypatch.setattr(revisions, "MAX_UNSPLIT_RELEASES", 0)
+def test_a_history_that_is_cut_into_many_spans_stays_the_same(spark, small_dir, sql_settings):
+    sql_settings({"spark.sql.shuffle.partitions": "60"})
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_matches_spec(revisions.revision_history(spark, small_dir), "revision_history", small_dir)
 
 

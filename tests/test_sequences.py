@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from statmill.operators.sequences import collapse_runs, with_previous
+from statmill.operators.sequences import _with_span, collapse_runs, with_previous
 from tests.builders import bag, day
 
 SCHEMA = "key string, time timestamp_ntz, id int, value string, weight int"
@@ -26,20 +26,20 @@ def events() -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("span_seconds", [1, 600, 10**9])
-def test_previous_values(spark, events, span_seconds):
+@pytest.mark.parametrize("spans", [None, 1, 7, 150])
+def test_previous_values(spark, events, spans):
     expected, last = [], {}
     for row in events:
         expected.append((*row, last.get(row[0])))
         last[row[0]] = row[3] or last.get(row[0])
 
     rows = spark.createDataFrame(events[::-1], SCHEMA)
-    found = with_previous(rows, ["key"], ORDER, {"before": "value"}, span_seconds)
+    found = with_previous(rows, ["key"], ORDER, {"before": "value"}, spans)
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("span_seconds", [None, 1, 600, 5000, 10**9])
-def test_runs(spark, events, span_seconds):
+@pytest.mark.parametrize("spans", [None, 1, 7, 40, 600])
+def test_runs(spark, events, spans):
     expected = []
     for _, own in groupby(events, key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(own, key=lambda row: row[3])]
@@ -48,5 +48,13 @@ def test_runs(spark, events, span_seconds):
             expected.append((*run[0][:4], sum(row[4] for row in run), number, end))
 
     rows = spark.createDataFrame(events[::-1], SCHEMA)
-    found = collapse_runs(rows, ["key"], ORDER, "value", ["weight"], span_seconds)
+    found = collapse_runs(rows, ["key"], ORDER, "value", ["weight"], spans)
     assert bag(found) == bag(expected)
+
+
+def test_a_burst_at_one_instant_is_spread_over_the_spans(spark):
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key", "TIMESTAMP_NTZ '2025-04-01' AS time", "id"
+    )
+    sizes = _with_span(rows, ["key", *ORDER], 30).groupBy("key", "_span").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 600
