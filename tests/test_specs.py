@@ -11,10 +11,19 @@ import pytest
 from statmill.jobs import JOBS
 from statmill.sources.inputs import SCHEMAS, input_path
 from statmill.specs import has_spec
-from tests.comparison import assert_matches_spec
+from tests.comparison import assert_matches_spec, assert_same_table, stated_table
 
 STATED_JOBS = [name for name in JOBS if has_spec(name)]
 
+# Only these may find nothing in the small sample, so they are checked on the larger one too.
+RARE_FINDINGS = [
+    "renamed_files",
+    "duplicate_files",
+    "file_lineage_groups",
+    "series_successors",
+    "source_outages",
+]
+
 RAW_FIELDS = ["series_id", "year", "period", "value", "footnote_codes"]
 NULLABLE = {
     "observations": RAW_FIELDS,
@@ -51,7 +60,9 @@ def checks(request, spark, rough_dir):
 
     def check(name: str) -> None:
         result = JOBS[name](spark, rough_dir)
-        assert_matches_spec(result, name, rough_dir)
+        expected = stated_table(name, rough_dir)
+        assert expected.num_rows or name in RARE_FINDINGS
+        assert_same_table(result.toArrow(), expected)
         plan = result._jdf.queryExecution().executedPlan().toString()
         for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert unwanted not in plan
@@ -68,16 +79,7 @@ def test_job_gives_the_rows_of_its_sql(checks, name):
     checks[name].result()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "renamed_files",
-        "duplicate_files",
-        "file_lineage_groups",
-        "series_successors",
-        "source_outages",
-    ],
-)
+@pytest.mark.parametrize("name", RARE_FINDINGS)
 def test_rare_findings_match_on_the_larger_sample(spark, medium_dir, name):
     result = JOBS[name](spark, medium_dir)
     assert not result.isEmpty()
