@@ -6,7 +6,7 @@ A job's keyword parameters become its options.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_origin
 
 from pyspark.sql import SparkSession
@@ -32,20 +32,23 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         settings["action"] = argparse.BooleanOptionalAction
     elif option.annotation in (int, float):
         settings["type"] = option.annotation
+    elif option.annotation == int | None:
+        settings["type"] = int
     elif get_origin(option.annotation) is Sequence:
         settings["nargs"] = "+"
     parser.add_argument("--" + option.name.replace("_", "-"), **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="statmill", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument(
             "--output", help="new folder for the result; without it, rows are shown"
@@ -58,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the chosen job, write or show its result, and return the exit status."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     try:
         result = job(spark, arguments.data_dir, **options)
@@ -72,9 +75,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
-def main() -> int:
+def main(jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the command line names, in a session of its own."""
-    arguments = build_parser().parse_args()
+    arguments = build_parser(jobs).parse_args()
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("statmill").setLevel(logging.INFO)
     with build_session() as spark:
