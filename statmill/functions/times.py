@@ -46,6 +46,16 @@ def listing_time(text: Column | str) -> Column:
     return as_utc(F.try_to_timestamp(in_utc, F.lit(f"{LISTING_TIME_FORMAT} X")))
 
 
+def listing_text(time: Column) -> Column:
+    """Write a time in the listing format."""
+    hour = F.hour(time)
+    clock = ((hour + 11) % 12 + 1, F.minute(time), F.when(hour < 12, "AM").otherwise("PM"))
+    text = F.format_string(
+        "%d/%d/%04d %d:%02d %s", F.month(time), F.day(time), F.year(time), *clock
+    )
+    return F.when(time.isNotNull(), text)
+
+
 def snapshot_stamp(time: Column) -> Column:
     """Write a time as ``YYYYMMDD_HHMMSS``."""
     return F.translate(F.substring_index(time.cast("string"), ".", 1), " -:", "_")

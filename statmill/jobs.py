@@ -2,6 +2,7 @@
 
 from statmill.plans import exports, extracts, fetching, imports
 from statmill.plans.indicators import figures, history, ingest
+from statmill.plans.indicators.folder import append_snapshot_files
 from statmill.plans.mirror import (
     contents,
     daily_runs,
@@ -11,11 +12,12 @@ from statmill.plans.mirror import (
     sync,
     transfers,
 )
+from statmill.plans.mirror.folder import keep_file_mirror, save_manifest_files
 from statmill.plans.models import likeness, risk, trends
 from statmill.plans.observations import profiling, quality, revisions
 from statmill.plans.reports import daily, headline, population
 from statmill.plans.series import patterns, quarterly, register
-from statmill.streaming import downloads, indicators, observations, reports
+from statmill.streaming import chain, downloads, indicators, observations, reports
 
 JOB_GROUPS = {
     "Reports": [
@@ -38,10 +40,14 @@ JOB_GROUPS = {
         imports.import_observations,
         exports.export_mirror,
         exports.export_snapshots,
+        keep_file_mirror,
+        save_manifest_files,
+        append_snapshot_files,
     ],
     "Mirror": [
         sync.sync_mirror,
         sync.sync_resume_after_stop,
+        sync.compact_mirror,
         daily_runs.sync_daily_runs,
         planning.change_summary,
         planning.plan_downloads,
@@ -118,6 +124,7 @@ JOB_GROUPS = {
     ],
     "Streams": [
         reports.reports_on_arrival,
+        chain.ingest_and_report,
         indicators.stream_ingest_responses,
         indicators.stream_current_figures,
         observations.stream_latest_values,

@@ -1,7 +1,7 @@
 """Joins of large tables with lookups.
 
-Nothing is broadcast on trust: either Spark compares the side with its own threshold, or
-``broadcast_if_small`` measures it. Larger sides are joined by a shuffle, in which adaptive
+Nothing is broadcast on trust: either Spark compares the side with its own threshold, or it is
+measured first. Larger sides are joined by a shuffle, in which adaptive
 execution splits the partitions of hot keys.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.operators.sequences import with_previous
-from statmill.storage.scratch import broadcast_if_small
+from statmill.storage.scratch import as_lookup, is_small
 
 
 def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,8 +24,15 @@ def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys``. Few keys are looked up without a shuffle."""
-    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+    """The rows that agree with some row of ``keys``. Few keys are looked up without a shuffle.
+
+    The range of the first key reaches the Parquet reader, which skips most of a table whose files
+    are sorted by it.
+    """
+    keys, leading = keys.distinct(), F.col(keys.columns[0])
+    small, least, greatest = keys.agg(is_small(keys), F.min(leading), F.max(leading)).first()
+    in_range = rows.where(leading.between(F.lit(least), F.lit(greatest)))
+    return in_range.join(as_lookup(keys, small), keys.columns, "left_semi")
 
 
 def as_of_join(

@@ -1,6 +1,6 @@
-"""Publishing the mirror and the snapshots as ordinary files, for readers that have no Spark.
+"""Publishing the mirror's and the snapshots' tables as ordinary files, for readers without Spark.
 
-Every export goes to a new folder, so it never has to overwrite or remove a published file.
+A folder can be used again and again. Only the files whose bytes differ are written.
 """
 
 from collections.abc import Sequence
@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.functions.objects import file_key
 from statmill.operators.joins import enrich_by_key
 from statmill.plans.indicators.ingest import SnapshotStore
+from statmill.plans.mirror.folder import load_states, save_states
 from statmill.plans.mirror.inventory import scan_inventory
-from statmill.plans.mirror.sync import Mirror, read_source
-from statmill.sources.files import read_objects, write_objects
+from statmill.plans.mirror.sync import Mirror
+from statmill.sources.folders import FileFolder
 from statmill.sources.inputs import read_input
 from statmill.sources.listings import WANTED_SUFFIXES
+from statmill.sources.manifests import manifest_documents, parse_manifests
 from statmill.sources.snapshots import raw_records
-from statmill.storage.scratch import scratch_path
+from statmill.storage.scratch import materialize, scratch_path
 
 
 def export_mirror(
@@ -27,36 +30,48 @@ def export_mirror(
     folder: str | None = None,
     suffixes: Sequence[str] = WANTED_SUFFIXES,
 ) -> DataFrame:
-    """Sync the mirror and write each of its objects to a file in the new ``folder``.
+    """Sync the mirror, and bring the files and JSON manifests in ``folder`` in line with it.
 
-    Returns the size and MD5 of each file as read back, or the ``error`` that kept it from being
-    written.
+    Returns each file's ``status`` (``written``, ``unchanged``, ``failed`` with an ``error``, or
+    ``pending_removal``) and its size and MD5 as read back. The manifests are saved last, and list
+    no write that failed.
     """
-    folder = folder or scratch_path(spark, "mirror-files")
-    entries, downloads = read_source(spark, data_dir, suffixes)
-    mirror = Mirror(spark, target or scratch_path(spark, "mirror")).adopt(data_dir)
-    mirror.sync(entries, downloads)
+    files = FileFolder(spark, folder or scratch_path(spark, "mirror-files"))
+    mirror = Mirror(spark, target or scratch_path(spark, "mirror"))
+    mirror.sync_from(data_dir, suffixes)
+    objects, manifests = mirror.objects.read(), mirror.manifests.read().select("*", file_key())
+    published = materialize(
+        parse_manifests(load_states(files, files.files())).select("*", file_key())
+    )
+
+    outcomes = files.write_changed(objects)
+    gone = published.join(objects, "object_key", "left_anti").select("object_key")
+    gone = gone.join(manifests, "object_key", "left_anti")
+    files.retire(gone)
+    recorded = manifests.join(outcomes.where("status = 'failed'"), "object_key", "left_anti")
+    save_states(files, manifest_documents(recorded, manifests.unionByName(published)))
 
-    written = write_objects(mirror.objects.read(), folder)
-    found = scan_inventory(read_objects(spark, folder)).select("object_key", "size", "hash")
-    return enrich_by_key(written, found, ["object_key"])
+    statuses = outcomes.union(gone.selectExpr("object_key", "'pending_removal'", "NULL"))
+    found = scan_inventory(files.read(files.files())).select("object_key", "size", "hash")
+    return enrich_by_key(statuses, found, ["object_key"])
 
 
 def export_snapshots(
     spark: SparkSession, data_dir: str, *, target: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Ingest the responses and write each snapshot as a JSON file in the new ``folder``.
+    """Ingest the responses, and publish each snapshot's typed records as a JSON file in ``folder``.
 
-    Returns the number of records in each file as read back, or the ``error`` that kept it from
-    being written.
+    Returns each file's ``status``, any ``error``, and its number of records as read back.
     """
-    folder = folder or scratch_path(spark, "snapshot-files")
+    files = FileFolder(spark, folder or scratch_path(spark, "snapshot-files"))
     store = SnapshotStore(spark, target or scratch_path(spark, "snapshots"))
     store.ingest(read_input(spark, data_dir, "api_responses"))
 
-    written = write_objects(
-        store.documents().withColumn("content", F.encode("body", "UTF-8")), folder
+    outcomes = files.write_changed(
+        store.documents().withColumn("content", F.encode("body", "UTF-8"))
+    )
+    read_back = files.read(files.files().join(outcomes, "object_key", "left_semi"))
+    found = read_back.withColumn("body", F.decode("content", "UTF-8")).select(
+        "object_key", F.array_size(raw_records()).alias("n_records")
     )
-    files = read_objects(spark, folder).withColumn("body", F.decode("content", "UTF-8"))
-    found = files.select("object_key", F.array_size(raw_records()).alias("n_records"))
-    return enrich_by_key(written, found, ["object_key"])
+    return enrich_by_key(outcomes, found, ["object_key"])

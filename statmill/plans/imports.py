@@ -1,5 +1,7 @@
 """Filling the input tables from files that already exist. Importing again adds only what is new."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,19 @@ from statmill.functions.text import utf8_text
 from statmill.functions.times import as_utc
 from statmill.sources.files import read_delimited, read_objects
 from statmill.sources.inputs import append_input, read_input
+from statmill.sources.manifests import MANIFEST_NAME
 from statmill.sources.snapshots import KEY_PATTERN
 from statmill.storage.scratch import broadcast_if_small, materialize
 
 
 def import_store(
-    spark: SparkSession, data_dir: str, *, folder: str, manifest_name: str = "sync_state.json"
+    spark: SparkSession, data_dir: str, *, folder: str, manifest_name: str = MANIFEST_NAME
 ) -> DataFrame:
     """Sort the files of a folder or bucket into mirrored objects, manifests and snapshots.
 
-    Returns the input table that each file belongs to.
+    Returns the input table that each file belongs to, and its ``status``: ``imported``, ``known``,
+    or ``changed`` since its import. These tables hold the state before the first sync, one row per
+    key, so a changed file is reported and not added again.
     """
     table = (
         F.when(name_of("object_key") == manifest_name, "sync_states")
@@ -34,23 +39,29 @@ def import_store(
             "country_code": F.regexp_extract("object_key", KEY_PATTERN, 2),
         }
     )
-    keys = {
-        "store_objects": "object_key",
-        "sync_states": "directory",
-        "snapshot_files": "object_key",
+    layouts = {
+        "store_objects": ("object_key", "content"),
+        "sync_states": ("directory", "body"),
+        "snapshot_files": ("object_key", "body"),
     }
-    for name, key in keys.items():
-        known = read_input(spark, data_dir, name, optional=True).select(key)
-        new = files.where(F.col("table") == name).join(broadcast_if_small(known), key, "left_anti")
-        append_input(new, data_dir, name)
-    return files.select("object_key", "table")
+    reports = []
+    for name, (key, content) in layouts.items():
+        known = read_input(spark, data_dir, name, optional=True)
+        hashes = materialize(known.select(key, F.md5(content).alias("known_hash")))
+        status = f"""CASE WHEN known_hash IS NULL THEN 'imported'
+                          WHEN known_hash = md5({content}) THEN 'known' ELSE 'changed' END"""
+        own = files.where(F.col("table") == name).join(broadcast_if_small(hashes), key, "left")
+        append_input(own.where("known_hash IS NULL"), data_dir, name)
+        reports.append(own.selectExpr("object_key", "`table`", f"{status} AS status"))
+    return reduce(DataFrame.union, reports)
 
 
 def import_observations(spark: SparkSession, data_dir: str, *, files: str) -> DataFrame:
     """Add the lines of tab-separated data files, of any size, to the observations.
 
-    ``files`` is a file, folder or pattern. A file counts as released when it was last modified.
-    Returns the number of lines of each file that was added.
+    ``files`` is a file, folder or pattern. A file counts as released when it was last modified, so
+    one that is published again under its name is a later release. Returns the number of lines of
+    each release that was added.
     """
     lines = read_delimited(spark, files).withColumns(
         {
@@ -59,9 +70,10 @@ def import_observations(spark: SparkSession, data_dir: str, *, files: str) -> Da
         }
     )
     known = read_input(spark, data_dir, "observations", optional=True)
-    names = materialize(known.select("file_name").distinct())
-    new = lines.join(broadcast_if_small(names), "file_name", "left_anti")
+    release = ["file_name", "released_at"]
+    earlier = materialize(known.select(*release).distinct())
+    new = lines.join(broadcast_if_small(earlier), release, "left_anti")
     append_input(new.to(known.schema), data_dir, "observations")
 
-    added = read_input(spark, data_dir, "observations").groupBy("file_name", "released_at")
-    return added.agg(F.count("*").alias("n_rows")).join(names, "file_name", "left_anti")
+    added = read_input(spark, data_dir, "observations").groupBy(*release)
+    return added.agg(F.count("*").alias("n_rows")).join(earlier, release, "left_anti")

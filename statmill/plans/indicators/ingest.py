@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statmill.actions import cached, run_together
 from statmill.functions.times import time_literal
-from statmill.operators.joins import enrich_by_key
+from statmill.operators.joins import enrich_by_key, rows_with_keys
 from statmill.operators.ranking import latest_per_key
 from statmill.sources.inputs import SCHEMAS, read_input
 from statmill.sources.responses import (
@@ -27,7 +27,7 @@ PART_SCHEMA = f"{SCHEMAS['snapshot_files']}, page int, response_id bigint"
 
 
 class SnapshotStore:
-    """Ingested snapshots and rejected responses, as two tables in the ``target`` folder.
+    """Ingested snapshots and rejected responses, as tables in the ``target`` folder.
 
     A snapshot is kept as one JSON array of records per page of its fetch, all under its
     ``object_key``, so a fetch of any length never has to fit into one row.
@@ -37,24 +37,31 @@ class SnapshotStore:
         self.spark = spark
         self.parts = KeyedTable(spark, f"{target}/snapshots", PART, PART_SCHEMA)
         self.rejected = LogTable(spark, f"{target}/rejected_responses", REJECTED_SCHEMA)
+        self.handled = LogTable(spark, f"{target}/handled_responses", "response_id bigint")
 
     def ingest(self, responses: DataFrame, since: str | datetime | None = None) -> None:
         """Store a snapshot for each fetch that has a good response, and quarantine the bad ones.
 
-        Responses that were ingested before add nothing. A later retry replaces its page. With
-        ``since``, earlier requests are not even read.
+        Responses that were ingested before are not parsed again. A later retry replaces its page.
+        With ``since``, earlier requests are not even read.
         """
         if since:
             responses = responses.where(F.col("requested_at") >= time_literal(since))
+        if self.handled.exists():
+            new = responses.join(self.handled.read(), "response_id", "left_anti")
+            responses = rows_with_keys(responses, new.select("response_id"))
         checked = check_responses(responses).drop("n_records", "expected_pages")
         flattened = F.to_json("records", {"ignoreNullFields": "false"})
         checked = checked.withColumn("body", F.coalesce(flattened, "body")).drop("records")
-        with cached(checked):
+        with cached(checked) as n_new:
+            if not n_new and self.handled.exists():
+                return
             run_together(
                 self.spark,
                 lambda: self._store(checked.where(GOOD)),
                 lambda: self._quarantine(rejected_responses(checked)),
             )
+            self.handled.append(checked)
 
     def documents(self) -> DataFrame:
         """The snapshots with their pages joined into one JSON array, for export as single files."""
@@ -92,6 +99,14 @@ def stored_snapshots(spark: SparkSession, data_dir: str, ingested: str | None) -
     return superseding(earlier, SnapshotStore(spark, ingested).documents()) if ingested else earlier
 
 
+def snapshot_parts(spark: SparkSession, data_dir: str, ingested: str | None) -> DataFrame:
+    """Like ``stored_snapshots``, but an ingested one stays a row per page, however long it is."""
+    earlier = read_input(spark, data_dir, "snapshot_files", optional=ingested is not None)
+    if ingested is None:
+        return earlier
+    return superseding(earlier, SnapshotStore(spark, ingested).parts.read_existing())
+
+
 def counted_pages(good: DataFrame) -> DataFrame:
     """Of the good responses, the last one for each page of each fetch."""
     return latest_per_key(by_fetch(good), [*FETCH, "page"], ["response_id"])

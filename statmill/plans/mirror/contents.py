@@ -34,12 +34,38 @@ def load_files(files: DataFrame, target: str) -> Table:
     rows = Table(spark, f"{target}/file_observations")
     run_together(
         spark,
-        lambda: rows.replace(typed_observations(file_rows(files))),
+        lambda: rows.replace(_typed_rows(files)),
         lambda: Table(spark, f"{target}/rejected_files").replace(rejected_files(files)),
     )
     return rows
 
 
+def refresh_files(files: DataFrame, target: str) -> DataFrame:
+    """Like ``load_files``, but parse only the files that were stored anew since the last call."""
+    spark = files.sparkSession
+    rows, rejected, loaded = (
+        KeyedTable(spark, f"{target}/{name}", OBJECT)
+        for name in ("file_observations", "rejected_files", "file_versions")
+    )
+    versions = files.select(*OBJECT, "etag", "last_modified")
+    if not loaded.exists():
+        first_rows = load_files(files, target).read()
+        loaded.replace(versions)
+        return first_rows
+
+    new = materialize(versions.subtract(loaded.read()))
+    stale = materialize(loaded.read().subtract(versions))
+    if not (new.isEmpty() and stale.isEmpty()):
+        changed = rows_with_keys(files, new.select(*OBJECT))
+        run_together(
+            spark,
+            lambda: rows.upsert(_typed_rows(changed), remove=stale),
+            lambda: rejected.upsert(rejected_files(changed), remove=stale),
+        )
+        loaded.upsert(new, remove=stale)
+    return rows.read()
+
+
 def load_data_files(
     spark: SparkSession, data_dir: str, *, mirror: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -84,12 +110,9 @@ def reload_changed_files(
         latest = enrich_by_key(_latest_versions(downloads), known, OBJECT)
         return materialize(latest.where("NOT content_id <=> loaded_id"))
 
-    changed, _ = run_together(
-        spark, find_changed, lambda: rows.initialize(typed_observations(file_rows(stored)))
-    )
+    changed, _ = run_together(spark, find_changed, lambda: rows.initialize(_typed_rows(stored)))
     if not changed.isEmpty():
-        fresh = file_rows(downloaded_objects(downloads, changed))
-        rows.upsert(typed_observations(fresh), remove=changed)
+        rows.upsert(_typed_rows(downloaded_objects(downloads, changed)), remove=changed)
         loaded.upsert(changed)
 
     numbers = rows.read().withColumn("value", F.nanvl("value", F.lit(None)))
@@ -138,6 +161,10 @@ def current_vs_history(
     return counts.where("n_equal + n_different + least(n_only_current, n_only_history) > 0")
 
 
+def _typed_rows(files: DataFrame) -> DataFrame:
+    return typed_observations(file_rows(files), verbatim=OBJECT)
+
+
 def _latest_versions(downloads: DataFrame) -> DataFrame:
     """Id, ``content_id`` and ``rejection`` of the latest usable download of each data file."""
     files = check_headers(data_files(filter_fetched(downloads).select("*", file_key())))

@@ -4,26 +4,30 @@ The runs are not made one after another. What a run does to a file depends only
 that happened to that file, so any number of runs is worked out in one pass over the files' events.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.actions import run_together
-from statmill.operators.changes import ACTION, FILE, with_stored_hash
-from statmill.operators.joins import enrich_by_key
+from statmill.operators.changes import ACTION, CHANGING_ACTIONS, FILE, with_stored_hash
+from statmill.operators.joins import enrich_by_key, rows_with_keys
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.sequences import with_previous
 from statmill.plans.mirror.sync import Mirror
-from statmill.sources.downloads import LISTED_FILE, since_first_page, with_payloads
+from statmill.sources.downloads import LISTED_FILE, downloads_for, with_payloads
 from statmill.sources.inputs import read_input
 from statmill.sources.listings import PAGE_ORDER, WANTED_SUFFIXES, wanted_entries
-from statmill.storage.scratch import materialize, scratch_path
+from statmill.storage.scratch import materialize, materialize_measuring, scratch_path
 from statmill.storage.tables import LogTable
 
+logger = logging.getLogger(__name__)
+
+# A row with a name is what a run did to that file. One without is the outcome of a page.
 LOG_SCHEMA = """
     page_id bigint, directory string, fetched_at timestamp_ntz, name string, action string,
-    hash string, download_id bigint, size bigint, last_modified timestamp_ntz
+    hash string, download_id bigint, size bigint, last_modified timestamp_ntz, outcome string
 """
 
 
@@ -37,15 +41,22 @@ def sync_daily_runs(
     """Sync once per index page, in order, and return every addition, update and deletion.
 
     The runs are logged before they are applied. A restart first finishes what the log holds and
-    then takes up only later pages, so no run is logged twice. A page must therefore be recorded
-    only once its downloads are, as ``collect_files`` does.
+    then takes up only the pages that it lacks, so no run is logged twice. A page must therefore be
+    recorded only once its downloads are, as ``collect_files`` does.
+
+    The log gives every page an ``outcome``: ``run``, ``idle`` if it failed or lists nothing wanted,
+    or ``late``. A late page was recorded after a newer one of its directory had been run. It is set
+    aside with a warning, since running it would undo newer changes.
     """
     target = target or scratch_path(spark, "mirror")
     downloads = read_input(spark, data_dir, "downloads")
     log = LogTable(spark, f"{target}/change_log", LOG_SCHEMA)
     pages = read_input(spark, data_dir, "listing_pages")
+    new, n_late = materialize_measuring(_new_pages(log.read(), pages), F.count_if("late"))
+    if n_late:
+        logger.warning("%d pages came after newer ones had been run, and are set aside.", n_late)
     if log.exists():
-        pages = _pages_after(log.read(), pages)
+        pages = rows_with_keys(pages, new.where("NOT late").select("page_id"))
     mirror, entries = run_together(
         spark,
         lambda: Mirror(spark, target).adopt(data_dir),
@@ -54,10 +65,15 @@ def sync_daily_runs(
     if log.exists():
         _apply_last_entry(log, mirror, downloads)
 
-    actions = replay_runs(entries, downloads, mirror.objects.read(), mirror.manifests.read())
-    if not (log.exists() and actions.isEmpty()):
-        _apply_last_entry(log.append(actions), mirror, downloads)
-    changes = log.read().where("action <> 'unchanged'")
+    if not new.isEmpty():
+        actions = replay_runs(entries, downloads, mirror.objects.read(), mirror.manifests.read())
+        listing = entries.select("page_id", F.lit(True).alias("lists")).distinct()
+        outcomes = enrich_by_key(new, listing, ["page_id"]).withColumn(
+            "outcome", F.expr("CASE WHEN late THEN 'late' WHEN lists THEN 'run' ELSE 'idle' END")
+        )
+        log.append(actions.unionByName(outcomes, allowMissingColumns=True))
+        _apply_last_entry(log, mirror, downloads)
+    changes = log.read().where(F.col("action").isin(*CHANGING_ACTIONS))
     return changes.select("page_id", "directory", "fetched_at", "name", "action", "hash")
 
 
@@ -69,7 +85,7 @@ def replay_runs(
     A file has two kinds of event: it is fetched, or it drops off the listing. Dropping off deletes
     it only if it is in the manifest by then. Files that a run skips give no row.
     """
-    fetched = with_payloads(entries, since_first_page(downloads, entries)).where("hash IS NOT NULL")
+    fetched = with_payloads(entries, downloads_for(downloads, entries)).where("hash IS NOT NULL")
     events = fetched.unionByName(_dropped_names(entries, manifests), allowMissingColumns=True)
     events = materialize(events.withColumn("fetched", F.isnotnull("hash")))
 
@@ -105,17 +121,19 @@ def _dropped_names(entries: DataFrame, manifests: DataFrame) -> DataFrame:
     return expected.join(entries, LISTED_FILE, "left_anti")
 
 
-def _pages_after(log: DataFrame, pages: DataFrame) -> DataFrame:
+def _new_pages(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages that the log lacks, each marked ``late`` or not."""
     position = F.struct(*PAGE_ORDER)
-    logged = materialize(log.groupBy("directory").agg(F.max(position).alias("last_run")))
-    pending = F.isnull("last_run") | (position > F.col("last_run"))
-    return enrich_by_key(pages, logged, ["directory"]).where(pending).drop("last_run")
+    last_runs = log.where("outcome = 'run'").groupBy("directory").agg(F.max(position).alias("last"))
+    new = pages.join(log.dropna(subset="outcome").select("page_id"), "page_id", "left_anti")
+    late = (position < F.col("last")).eqNullSafe(True).alias("late")
+    return enrich_by_key(new, last_runs, ["directory"]).select("directory", *PAGE_ORDER, late)
 
 
 def _apply_last_entry(log: LogTable, mirror: Mirror, downloads: DataFrame) -> None:
     """Give the mirror the net effect of the last logged runs: each file is written at most once."""
     commit = log.commits()[-1]
-    actions, label = log.read_commit(commit), f"runs-{commit.number}"
+    actions, label = log.read_commit(commit).dropna(subset="name"), f"runs-{commit.number}"
     last_changes = latest_per_key(actions.where("action <> 'unchanged'"), FILE, PAGE_ORDER)
-    mirror.apply_changes(materialize(last_changes), since_first_page(downloads, actions), label)
+    mirror.apply_changes(materialize(last_changes), downloads_for(downloads, actions), label)
     mirror.save_manifests(latest_per_key(actions, FILE, PAGE_ORDER), label)

@@ -6,6 +6,7 @@ deleted. And the manifest is saved last, so it never records a change that did n
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.functions.objects import etag_of, file_key
+from statmill.functions.times import time_literal
 from statmill.operators.changes import (
     CHANGING_ACTIONS,
     FILE,
@@ -21,9 +23,9 @@ from statmill.operators.changes import (
     detect_deletions,
     merge_manifest,
 )
-from statmill.sources.downloads import downloaded_objects, since_first_page, with_payloads
+from statmill.sources.downloads import downloaded_objects, downloads_for, with_payloads
 from statmill.sources.inputs import SCHEMAS, read_input
-from statmill.sources.listings import WANTED_SUFFIXES, current_entries, newest_pages
+from statmill.sources.listings import WANTED_SUFFIXES, current_entries
 from statmill.sources.manifests import MANIFEST_SCHEMA, parse_manifests
 from statmill.storage.scratch import materialize, scratch_path
 from statmill.storage.tables import KeyedTable, Table
@@ -33,13 +35,14 @@ class Mirror:
     """The mirrored files and their manifests, as two tables in the ``target`` folder.
 
     A file is a row under its ``object_key``. A listed name is thus never used as a path and cannot
-    lead outside the target, and all files of a sync appear together or not at all.
+    lead outside the target, and all files of a sync appear together or not at all. A sync writes
+    only its own changes; ``compact_mirror`` folds them together.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.objects = KeyedTable(
-            spark, f"{target}/objects", ["object_key"], SCHEMAS["store_objects"]
+            spark, f"{target}/objects", ["object_key"], SCHEMAS["store_objects"], max_changes=None
         )
         self.manifests = Table(spark, f"{target}/manifests", MANIFEST_SCHEMA)
 
@@ -66,6 +69,15 @@ class Mirror:
         self.save_manifests(changes)
         return changes
 
+    def sync_from(self, data_dir: str, suffixes: Sequence[str]) -> DataFrame:
+        """Adopt the folder's store if need be, and sync from its newest pages."""
+        source, _ = run_together(
+            self.spark,
+            lambda: read_source(self.spark, data_dir, suffixes),
+            lambda: self.adopt(data_dir),
+        )
+        return self.sync(*source)
+
     def apply_changes(self, changes: DataFrame, downloads: DataFrame, label: str = "") -> None:
         """Store the added and updated files with their MD5, and drop the deleted ones."""
         if changes.where(F.col("action").isin(*CHANGING_ACTIONS)).isEmpty():
@@ -86,12 +98,22 @@ class Mirror:
 
 
 def read_source(
-    spark: SparkSession, data_dir: str, suffixes: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    suffixes: Sequence[str],
+    before: str | datetime | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The wanted entries of each directory's newest page, and the downloads that may serve them."""
-    pages = read_input(spark, data_dir, "listing_pages")
-    downloads = since_first_page(read_input(spark, data_dir, "downloads"), newest_pages(pages))
-    return current_entries(pages, suffixes), downloads
+    """The wanted entries of each directory's newest page, parsed once, and their downloads.
+
+    With ``before``, pages fetched from that moment on are left for a later sync.
+    """
+    pages, downloads = (
+        read_input(spark, data_dir, name) for name in ("listing_pages", "downloads")
+    )
+    if before:
+        pages = pages.where(F.col("fetched_at") < time_literal(before))
+    entries = materialize(current_entries(pages, suffixes))
+    return entries, downloads_for(downloads, entries)
 
 
 def stored_objects(spark: SparkSession, data_dir: str, mirror: str | None) -> DataFrame:
@@ -128,9 +150,16 @@ def sync_mirror(
 
     A second run on the same target changes nothing and writes nothing there.
     """
-    entries, downloads = read_source(spark, data_dir, suffixes)
-    mirror = Mirror(spark, target or scratch_path(spark, "mirror")).adopt(data_dir)
-    return mirror.sync(entries, downloads).select(*FILE, "action", "hash")
+    mirror = Mirror(spark, target or scratch_path(spark, "mirror"))
+    return mirror.sync_from(data_dir, suffixes).select(*FILE, "action", "hash")
+
+
+def compact_mirror(
+    spark: SparkSession, data_dir: str, *, mirror: str, buckets: int = 8
+) -> DataFrame:
+    """Fold the changes of many syncs together, bucket by bucket, and list the obsolete folders."""
+    objects = Mirror(spark, mirror).adopt(data_dir).objects.compact_by_bucket(buckets)
+    return spark.createDataFrame([(path,) for path in objects.obsolete_paths()], "obsolete string")
 
 
 def sync_resume_after_stop(

@@ -1,5 +1,6 @@
 """The whole daily job, from the fetched pages, files and responses to the three reports."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.plans.indicators.ingest import SnapshotStore, superseding
-from statmill.plans.mirror.contents import load_files
-from statmill.plans.mirror.sync import Mirror, read_source
+from statmill.plans.mirror.contents import refresh_files
+from statmill.plans.mirror.sync import Mirror
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
     END_YEAR,
@@ -44,9 +45,10 @@ def daily_refresh(
 ) -> DataFrame:
     """Sync the mirror and ingest the indicators, then report from what they have committed.
 
-    ``run_id`` names the run, by default after today's date in UTC. Started again with the same id,
-    the job skips the stages that it has finished. ``since`` spares the ingest the responses to
-    earlier requests.
+    ``run_id`` names the run, by default after today's date in UTC. A run that was stopped skips its
+    finished stages if it is started again with the same id and options; any other call starts
+    afresh. Only new responses and changed files are parsed, and ``since`` spares the ingest even
+    the ids of earlier requests.
     """
     target = target or scratch_path(spark, "daily")
     run_id = run_id or datetime.now(UTC).date().isoformat()
@@ -55,8 +57,7 @@ def daily_refresh(
     reports = Reports(spark, f"{target}/reports")
 
     def sync() -> None:
-        entries, downloads = read_source(spark, data_dir, suffixes)
-        mirror.adopt(data_dir).sync(entries, downloads)
+        mirror.sync_from(data_dir, suffixes)
 
     def ingest() -> None:
         store.ingest(read_input(spark, data_dir, "api_responses"), since)
@@ -68,7 +69,7 @@ def daily_refresh(
         snapshot, observations = run_together(
             spark,
             lambda: latest_snapshot(snapshots, indicator, country_code),
-            lambda: load_files(files, f"{target}/observations").read(),
+            lambda: refresh_files(files, f"{target}/observations"),
         )
         reports.publish(
             observations,
@@ -79,12 +80,21 @@ def daily_refresh(
             end_year=end_year,
         )
 
+    def log_of(stage: Callable[[], None]) -> LogTable:
+        return LogTable(spark, f"{target}/finished/{stage.__name__}")
+
+    sources = (run_id, data_dir, since, list(suffixes), indicator, country_code)
+    options = repr((*sources, series_id, period, start_year, end_year)).encode()
+    this_run = f"{len(log_of(report).commits())}-{hashlib.sha256(options).hexdigest()[:16]}"
+
     def once(stage: Callable[[], None]) -> None:
-        finished = LogTable(spark, f"{target}/finished/{stage.__name__}")
-        if not finished.has(run_id):
+        finished = log_of(stage).commits()
+        if not (finished and finished[-1].label.startswith(this_run)):
             stage()
             note = [F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished_at")]
-            finished.append(spark.range(0, 1, 1, 1).select(*note), label=run_id)
+            log_of(stage).append(
+                spark.range(0, 1, 1, 1).select(*note), f"{this_run}-{len(finished)}"
+            )
 
     run_together(spark, lambda: once(sync), lambda: once(ingest))
     once(report)

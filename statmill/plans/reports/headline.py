@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.actions import run_together
+from statmill.errors import MissingInputError
 from statmill.operators.aggregation import argmax_by_group, mean_stddev, sum_by_period
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import filter_equals, filter_range, rename_project
-from statmill.plans.indicators.ingest import stored_snapshots
+from statmill.plans.indicators.ingest import snapshot_parts
 from statmill.plans.observations.quality import stored_observations
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
@@ -21,9 +22,15 @@ from statmill.plans.reports.defaults import (
     SERIES_ID,
     START_YEAR,
 )
-from statmill.sources.files import newest_file, read_delimited, read_json_records
+from statmill.sources.files import (
+    newest_file,
+    read_delimited,
+    read_json_records,
+    unreadable_json_files,
+)
 from statmill.sources.observations import KEY, SERIES_YEAR, typed_observations
 from statmill.sources.snapshots import RAW_RECORD, latest_snapshot, snapshot_records, typed_record
+from statmill.storage import filesystem
 from statmill.storage.scratch import scratch_path
 from statmill.storage.tables import Table
 
@@ -111,7 +118,7 @@ def population_stats(
     end_year: int = END_YEAR,
 ) -> DataFrame:
     """Give the mean and sample deviation of a feed's yearly values, from its newest snapshot."""
-    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    snapshot = latest_snapshot(snapshot_parts(spark, data_dir, ingested), indicator, country_code)
     return range_stats(snapshot_records(snapshot), start_year, end_year)
 
 
@@ -140,7 +147,7 @@ def series_population_report(
 ) -> DataFrame:
     """Show one series and period year by year, beside that year's population where it is known."""
     lines = series_lines(stored_observations(spark, data_dir, cleaned), series_id, period)
-    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    snapshot = latest_snapshot(snapshot_parts(spark, data_dir, ingested), indicator, country_code)
     return series_report(lines, snapshot_records(snapshot))
 
 
@@ -160,7 +167,7 @@ def run_reports(
 ) -> DataFrame:
     """Produce and store all three reports. Nothing is written if either input is missing."""
     observations = stored_observations(spark, data_dir, cleaned)
-    snapshot = latest_snapshot(stored_snapshots(spark, data_dir, ingested), indicator, country_code)
+    snapshot = latest_snapshot(snapshot_parts(spark, data_dir, ingested), indicator, country_code)
     reports = Reports(spark, target or scratch_path(spark, "reports"))
     reports.publish(
         observations,
@@ -188,10 +195,13 @@ def report_from_files(
     """Produce and store all three reports straight from published files, without input tables.
 
     Below ``data_dir``, ``data_files`` is a tab-separated file, or a folder or pattern of them, and
-    ``snapshot_folder`` holds one feed's JSON snapshots, of which only the newest is read.
+    ``snapshot_folder`` holds one feed's JSON snapshots, of which only the newest is read. If that
+    one is unreadable, nothing is written and ``MissingInputError`` is raised.
     """
     observations = read_delimited(spark, f"{data_dir}/{data_files}")
     snapshot = newest_file(spark, f"{data_dir}/{snapshot_folder}")
+    if not (filesystem.size(spark, snapshot) and unreadable_json_files(spark, snapshot).isEmpty()):
+        raise MissingInputError(f"The newest snapshot, {snapshot}, is unreadable.")
     records = read_json_records(spark, snapshot, schema=RAW_RECORD)
     reports = Reports(spark, target or scratch_path(spark, "reports"))
     reports.publish(

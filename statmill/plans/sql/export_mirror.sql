@@ -1,2 +1,2 @@
 -- uses: sync_resume_after_stop
-SELECT object_key, NULL::VARCHAR AS error, size, hash FROM sync_resume_after_stop
+SELECT object_key, 'written' AS status, NULL::VARCHAR AS error, size, hash FROM sync_resume_after_stop

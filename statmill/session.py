@@ -33,7 +33,7 @@ CLUSTER_DEFAULTS = {
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine that started the session."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(
@@ -52,6 +52,15 @@ def build_session(
     return spark
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A sibling session that differs only in ``settings``. The given one is left as it is."""
+    sibling = spark.newSession()
+    inherited = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),

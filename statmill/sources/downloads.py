@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import USABLE, filter_fetched
-from statmill.storage.scratch import broadcast_if_small
+from statmill.storage.scratch import broadcast_if_small, is_small
 
 LISTED_FILE = ["page_id", "name"]
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
@@ -34,12 +34,16 @@ def with_payloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     return enrich_by_key(entries, latest_per_key(hashed, LISTED_FILE, ["download_id"]), LISTED_FILE)
 
 
-def since_first_page(downloads: DataFrame, pages: DataFrame) -> DataFrame:
-    """Leave out the downloads whose ``page_id`` is below that of all the given pages.
+def downloads_for(downloads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Leave out, before anything is hashed, the downloads that serve no ``page_id`` in ``pages``.
 
-    The bound reaches the Parquet reader, which then skips the old part of a growing log unread.
+    The least id reaches the Parquet reader, which skips the old part of a growing log unread. If
+    the ids are too many to broadcast, only that bound applies: hashing costs less than shuffling.
     """
-    return downloads.where(F.col("page_id") >= pages.agg(F.min("page_id")).scalar())
+    ids = pages.select("page_id").distinct()
+    small, least = ids.agg(is_small(ids), F.min("page_id")).first()
+    recent = downloads.where(F.col("page_id") >= F.lit(least))
+    return recent.join(F.broadcast(ids), "page_id", "left_semi") if small else recent
 
 
 def downloaded_objects(downloads: DataFrame, chosen: DataFrame) -> DataFrame:

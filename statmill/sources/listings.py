@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from statmill.functions.numerals import to_integer
 from statmill.functions.text import collapse_white_space, decode_entities
 from statmill.functions.times import listing_time
+from statmill.operators.joins import rows_with_keys
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.selection import SUCCEEDED, filter_suffix
 
@@ -73,11 +74,11 @@ def wanted_entries(pages: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES)
     return filter_suffix(parse_listing(pages), "name", suffixes)
 
 
-def newest_pages(pages: DataFrame) -> DataFrame:
-    """The page of each directory that was fetched last, whether or not it failed."""
-    return latest_per_key(pages, ["directory"], PAGE_ORDER)
+def newest_page_ids(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` that each directory fetched last, failed or not. No HTML is read for it."""
+    return latest_per_key(pages, ["directory"], PAGE_ORDER).select("page_id")
 
 
 def current_entries(pages: DataFrame, suffixes: Sequence[str] = WANTED_SUFFIXES) -> DataFrame:
     """The wanted entries of each directory's newest page. Older pages never fill in."""
-    return wanted_entries(newest_pages(pages), suffixes)
+    return wanted_entries(rows_with_keys(pages, newest_page_ids(pages)), suffixes)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from statmill.functions.documents import parse_document
 from statmill.functions.numerals import to_integer
-from statmill.functions.times import listing_time
+from statmill.functions.times import listing_text, listing_time
 from statmill.operators.changes import FILE
 from statmill.operators.ranking import latest_per_key
 
+MANIFEST_NAME = "sync_state.json"
 MANIFEST_SCHEMA = (
     "directory string, name string, hash string, size bigint, last_modified timestamp_ntz"
 )
@@ -43,3 +44,21 @@ def parse_manifests(states: DataFrame) -> DataFrame:
 def unreadable_manifests(states: DataFrame) -> DataFrame:
     """The documents that are not complete JSON with a ``files`` object."""
     return states.where(_files().isNull())
+
+
+def file_count() -> Column:
+    """The number of distinct names in the document ``body``; null if it is unreadable."""
+    return F.array_size(F.array_distinct(F.map_keys(_files()))).cast("bigint")
+
+
+def manifest_documents(manifests: DataFrame, directories: DataFrame) -> DataFrame:
+    """The document ``body`` of each ``directory`` in ``directories``, even if it has no entries."""
+    entry = F.struct(
+        "hash",
+        F.col("size").cast("string").alias("size"),
+        listing_text(F.col("last_modified")).alias("last_modified"),
+    )
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", entry))))
+    body = F.to_json(F.struct(F.map_from_entries(entries).alias("files"))).alias("body")
+    wanted = directories.select("directory").distinct()
+    return wanted.join(manifests, "directory", "left").groupBy("directory").agg(body)

@@ -20,6 +20,7 @@ GOOD = "verdict = 'ok'"
 # The query string that asks the API for a range of years.
 YEAR_RANGE_QUERY = "format=json&date=%d:%d"
 RECORD_LIST = "array<struct<date: {leaf}, value: {leaf}, country: struct<value: {leaf}>>>"
+INDENTED_RECORD = '  {\n    "year": %s,\n    "value": %s,\n    "country": %s\n  }'
 REJECTED_SCHEMA = """
     response_id bigint, indicator string, country_code string, requested_at timestamp_ntz, page int,
     http_status int, verdict string, body string
@@ -91,6 +92,23 @@ def flatten_responses(checked: DataFrame) -> DataFrame:
     )
 
 
+def indented_records(body: Column | str) -> Column:
+    """The records of a good response as members of an indented JSON array, values unchanged."""
+
+    def as_json(text: Column, value: Column) -> Column:
+        # Only a variant tells a string from a number, and only the text keeps a number's digits.
+        written = F.to_json(value)
+        return F.coalesce(F.when(written.startswith('"'), written), text, F.lit("null"))
+
+    def member(texts: Column, values: Column) -> Column:
+        pairs = zip(*((own.date, own.value, own.country.value) for own in (texts, values)))
+        return F.format_string(INDENTED_RECORD, *(as_json(*pair) for pair in pairs))
+
+    listed = F.get(parse_document(body, "array<string>"), 1)
+    parsed = (F.from_json(listed, RECORD_LIST.format(leaf=leaf)) for leaf in ("string", "variant"))
+    return F.array_join(F.zip_with(*parsed, member), ",\n")
+
+
 def rejected_responses(checked: DataFrame) -> DataFrame:
     """The responses that are not good, with their verdict and their body as it came."""
     return checked.where(f"NOT {GOOD}").select(

@@ -1,5 +1,6 @@
 """The few file system questions that Spark's readers cannot answer, for any Hadoop path."""
 
+from fnmatch import fnmatchcase
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,27 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file is rewritten, or when the folder gains or loses files."""
+    filesystem, location = _locate(spark, path)
+    summary, status = filesystem.getContentSummary(location), filesystem.getFileStatus(location)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files with content that a folder, file or pattern names, but Spark passes over."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    found = []
+    for folder, names in ((path, "*"), (parent or ".", name)):
+        filesystem, pattern = _locate(spark, f"{folder}/[_.]*")
+        found += [
+            file.getPath().toString()
+            for file in filesystem.globStatus(pattern) or []
+            if file.isFile() and file.getLen() and fnmatchcase(file.getPath().getName(), names)
+        ]
+    return [file for file in found if not file.endswith((".crc", "/_SUCCESS"))]
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, with the scheme that Spark would assume for it."""
     filesystem, location = _locate(spark, path)

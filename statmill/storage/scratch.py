@@ -57,18 +57,30 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return written, written.agg(measure).first()[0]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure the lookup side of a join, and mark it for broadcast only if it is small enough.
-
-    This costs a pass over ``rows``, whose columns must be flat. It pays where Spark cannot estimate
-    their size and the other side is too heavy to shuffle without need. A large side is written out
-    instead: the join then shuffles both sides afresh, which lets Spark split its hot keys.
-    """
+def is_small(rows: DataFrame) -> Column:
+    """An aggregate that tells whether ``rows``, whose columns must be flat, may be broadcast."""
     lengths = [
         F.coalesce(F.octet_length(name), F.lit(0))
         for name, data_type in rows.dtypes
         if data_type in ("string", "binary")
     ]
     row_bytes = sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)).cast("bigint"))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else materialize(rows).hint("merge")
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= MAX_BROADCAST_BYTES
+
+
+def as_lookup(rows: DataFrame, small: bool) -> DataFrame:
+    """Mark the lookup side of a join for broadcast if it is ``small``.
+
+    A large side is written out instead: the join then shuffles both sides afresh, which lets Spark
+    split its hot keys.
+    """
+    return F.broadcast(rows) if small else materialize(rows).hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the lookup side of a join, and mark it for broadcast only if it is small enough.
+
+    This costs a pass over ``rows``. It pays where Spark cannot estimate their size and the other
+    side is too heavy to shuffle without need.
+    """
+    return as_lookup(rows, rows.agg(is_small(rows)).first()[0])

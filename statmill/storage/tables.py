@@ -23,6 +23,7 @@ from statmill.storage import filesystem
 from statmill.storage.scratch import broadcast_if_small
 
 FULL, PARTIAL = "full", "partial"
+COMPACTION = "compaction"
 # From this size on it is worth measuring the changed keys, to spare the table a shuffle.
 LARGE_TABLE_BYTES = 32 << 20
 
@@ -86,10 +87,9 @@ class Table:
             raise MissingInputError(f"No table has been written at {self.path}.")
         return self.read()
 
-    def replace(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> Self:
+    def replace(self, rows: DataFrame, label: str = "") -> Self:
         """Make ``rows`` the table's only rows."""
-        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        return self._commit(self._conform(rows), FULL, label, **options)
+        return self._commit(self._conform(rows), FULL, label)
 
     def initialize(self, rows: DataFrame) -> Self:
         """Write ``rows`` as the first contents, unless the table has been written before."""
@@ -129,11 +129,14 @@ class Table:
         if self.max_changes and len(self._live_commits()) > self.max_changes:
             self.compact()
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, **options: int) -> Self:
-        if label and self.has(label):
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, number: int | None = None, **options: int
+    ) -> Self:
+        if label and number is None and self.has(label):
             return self
+        number = number or self._next_number()
         # The random part keeps a retry clear of what a failed attempt left behind.
-        name = f"{self._next_number():08d}-{kind}-{uuid4().hex[:8]}-{quote(label, safe='')}"
+        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}-{quote(label, safe='')}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**options).parquet(f"{self.path}/{name}")
         return self
@@ -142,10 +145,11 @@ class Table:
 class LogTable(Table):
     """A table that grows by appending."""
 
-    def append(self, rows: DataFrame, label: str = "") -> Self:
+    def append(self, rows: DataFrame, label: str = "", rows_per_file: int | None = None) -> Self:
         """Add ``rows`` to those already there."""
         self._compact_if_due()
-        return self._commit(self._conform(rows), PARTIAL, label)
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        return self._commit(self._conform(rows), PARTIAL, label, **options)
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
@@ -165,7 +169,7 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         schema: StructType | str | None = None,
-        max_changes: int = 16,
+        max_changes: int | None = 16,
     ):
         super().__init__(spark, path, schema, max_changes)
         self.keys = list(keys)
@@ -200,6 +204,25 @@ class KeyedTable(Table):
             rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
         return rows.where("NOT _removed").drop("_removed", "_commit")
 
+    def compact_by_bucket(self, buckets: int) -> Self:
+        """Compact a share of the keys at a time. After a stop, finished buckets are skipped.
+
+        An empty change marks the start. Once all rows have been written after it, an empty full
+        commit with its number makes everything before it obsolete.
+        """
+        nothing = self.read().limit(0)
+        live = self._live_commits()
+        begun = [own for own in live if own.label == COMPACTION and own.number > live[0].number]
+        start = begun[-1].number if begun else self._next_number()
+        if not begun:
+            marker = nothing.selectExpr("*", "false AS _removed", "0 AS _commit")
+            self._commit(marker, PARTIAL, COMPACTION, start)
+        bucket_of_row = F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+        for bucket in range(buckets):
+            label = f"{COMPACTION}-{start}-{bucket}-of-{buckets}"
+            self.upsert(self.read().where(bucket_of_row == bucket), label=label)
+        return self._commit(nothing, FULL, "", start)
+
     def _change_schema(self) -> StructType | None:
         if self.schema is None:
             return None

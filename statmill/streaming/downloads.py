@@ -60,12 +60,13 @@ def stream_fetch_health(
     *,
     target: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> DataFrame:
     """Count failed, forbidden and empty downloads in sliding windows, to notice being blocked."""
     target = target or scratch_path(spark, "health-stream")
-    runner = StreamRunner(spark, data_dir, target, batches)
+    runner = StreamRunner(spark, data_dir, target, batches, state_partitions)
     table = KeyedTable(spark, f"{target}/fetch_health", ["window_start"], HEALTH_SCHEMA)
     attempts = runner.read("downloads").selectExpr(
         *DOWNLOAD_ORDER,

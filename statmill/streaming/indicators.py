@@ -24,14 +24,19 @@ FEED_SCHEMA = "indicator string, country_code string, object_key string, figures
 
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append the records of API responses to a table as they arrive, each response exactly once.
 
     Responses that are not good go to a quarantine table with their verdict.
     """
     target = target or scratch_path(spark, "response-stream")
-    runner = StreamRunner(spark, data_dir, target, batches)
+    runner = StreamRunner(spark, data_dir, target, batches, state_partitions)
     records = LogTable(spark, f"{target}/records", RECORD_SCHEMA)
     rejected = LogTable(spark, f"{target}/rejected_responses", REJECTED_SCHEMA)
 
@@ -49,7 +54,12 @@ def stream_ingest_responses(
 
 
 def stream_current_figures(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each feed's current figures as snapshots land, in any order.
 
@@ -57,7 +67,7 @@ def stream_current_figures(
     so a newer snapshot replaces its figures as a whole.
     """
     target = target or scratch_path(spark, "snapshot-stream")
-    runner = StreamRunner(spark, data_dir, target, batches)
+    runner = StreamRunner(spark, data_dir, target, batches, state_partitions)
     feeds = KeyedTable(spark, f"{target}/feed_figures", FEED, FEED_SCHEMA)
     newest = (
         runner.read("snapshot_files")

@@ -26,7 +26,12 @@ LATEST_VALUE_SCHEMA = """
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Track the latest released value of every updated figure, and its number of releases.
 
@@ -34,7 +39,7 @@ def stream_latest_values(
     once, beside the statements themselves, and counted as it passes.
     """
     target = target or scratch_path(spark, "value-stream")
-    runner = StreamRunner(spark, data_dir, target, batches)
+    runner = StreamRunner(spark, data_dir, target, batches, state_partitions)
     stated = statements(runner.read("observation_updates"))
     release = [*KEY, "released_at"]
     releases = drop_copies(stated.select(*release), *release)

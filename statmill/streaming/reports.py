@@ -1,6 +1,7 @@
 """The headline reports, made once for each snapshot that the queue announces."""
 
-from functools import partial
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from statmill.actions import cached, run_together
 from statmill.operators.aggregation import mean_stddev
 from statmill.operators.joins import enrich_by_key
 from statmill.operators.selection import filter_equals, rename_project
+from statmill.plans.indicators.ingest import snapshot_parts
 from statmill.plans.reports.defaults import (
     COUNTRY_CODE,
     END_YEAR,
@@ -18,11 +20,12 @@ from statmill.plans.reports.defaults import (
     START_YEAR,
 )
 from statmill.plans.reports.headline import STATISTIC_NAMES, best_year, series_lines, sums_by_year
-from statmill.sources.inputs import read_input
+from statmill.sources.inputs import input_path, read_input
 from statmill.sources.snapshots import announcements, raw_records, snapshot_records
+from statmill.storage import filesystem
 from statmill.storage.scratch import broadcast_if_small, materialize, scratch_path
-from statmill.storage.tables import LogTable, Table
-from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner, drop_copies
+from statmill.storage.tables import KeyedTable, LogTable, Table
+from statmill.streaming.runner import DEFAULT_BATCHES, StreamRunner
 
 STATS_SCHEMA = "object_key string, mean_population double, stddev_population double"
 SET_ASIDE_SCHEMA = "object_key string, body string"
@@ -31,10 +34,80 @@ SERIES_SCHEMA = """
 """
 
 
+@dataclass
+class SnapshotReports:
+    """The reports on every announced snapshot, as tables in the ``target`` folder.
+
+    Announced keys are remembered, so a message may come before its snapshot. A snapshot counts as
+    reported once its statistics are stored, which is done last.
+    """
+
+    spark: SparkSession
+    target: str
+    series_id: str = SERIES_ID
+    period: str = PERIOD
+    start_year: int = START_YEAR
+    end_year: int = END_YEAR
+
+    def __post_init__(self):
+        spark, target = self.spark, self.target
+        self.announced = LogTable(spark, f"{target}/announced", "object_key string")
+        self.stats = LogTable(spark, f"{target}/population_stats", STATS_SCHEMA)
+        self.series = KeyedTable(spark, f"{target}/series_reports", ["object_key"], SERIES_SCHEMA)
+        self.set_aside = LogTable(spark, f"{target}/snapshots_without_records", SET_ASIDE_SCHEMA)
+        self.best_years = Table(spark, f"{target}/best_years")
+
+    def follow(self, queue_dir: str, feed: DataFrame, data_dir: str, batches: int) -> None:
+        """Work off the messages in ``queue_dir`` for the snapshots in ``feed``.
+
+        The observations of ``data_dir`` are read only if a snapshot is due or they have changed.
+        """
+        runner = StreamRunner(self.spark, queue_dir, self.target, batches)
+        observations = read_input(self.spark, data_dir, "observations")
+        lines = cache(lambda: materialize(series_lines(observations, self.series_id, self.period)))
+
+        def report_due(keys: DataFrame) -> None:
+            done = self.stats.read().unionByName(self.set_aside.read(), allowMissingColumns=True)
+            due = broadcast_if_small(keys.join(done, "object_key", "left_anti"))
+            arrived = feed.join(due, "object_key", "left_semi").select(
+                "object_key", "body", F.isnotnull(F.get(raw_records(), 0)).alias("has_records")
+            )
+            with cached(arrived) as n_arrived:
+                if n_arrived:
+                    self._report(arrived, lines())
+
+        def handle(keys: DataFrame, label: str) -> None:
+            run_together(
+                self.spark, lambda: self.announced.append(keys, label), lambda: report_due(keys)
+            )
+
+        def follow_queue() -> None:
+            if self.announced.exists():
+                report_due(self.announced.read())
+            keys = announcements(runner.read("queue_messages")).select("object_key")
+            runner.drain(keys, handle, condense=lambda batch: batch.distinct())
+
+        version = filesystem.version(self.spark, input_path(data_dir, "observations"))
+        best_years = best_year(sums_by_year(observations))
+        run_together(self.spark, follow_queue, lambda: self.best_years.replace(best_years, version))
+
+    def _report(self, arrived: DataFrame, lines: DataFrame) -> None:
+        records = snapshot_records(arrived.where("has_records"))
+        run_together(
+            self.spark,
+            lambda: self.series.upsert(_series_reports(lines, records)),
+            lambda: self.set_aside.append(arrived.where("NOT has_records")),
+        )
+        in_range = F.when(F.col("year").between(self.start_year, self.end_year), F.col("value"))
+        per_snapshot = mean_stddev(records, in_range, ["object_key"])
+        self.stats.append(rename_project(per_snapshot, ["object_key"], STATISTIC_NAMES))
+
+
 def reports_on_arrival(
     spark: SparkSession,
     data_dir: str,
     *,
+    ingested: str | None = None,
     target: str | None = None,
     batches: int = DEFAULT_BATCHES,
     series_id: str = SERIES_ID,
@@ -47,50 +120,15 @@ def reports_on_arrival(
     """Report on each announced snapshot of a feed once, however often or late it is announced.
 
     Every snapshot gets its statistics and its series report; those without records are set aside.
-    The best-year report depends on no snapshot and is made once per run. Returns all series reports
-    so far, each row with its snapshot's statistics.
+    The best-year report depends on no snapshot and is made again only when the observations have
+    changed. Returns all series reports so far, each row with its snapshot's statistics.
     """
     target = target or scratch_path(spark, "report-stream")
-    runner = StreamRunner(spark, data_dir, target, batches)
-    observations = read_input(spark, data_dir, "observations")
-    snapshots = read_input(spark, data_dir, "snapshot_files")
+    snapshots = snapshot_parts(spark, data_dir, ingested)
     feed = filter_equals(snapshots, indicator=indicator, country_code=country_code)
-    stats = LogTable(spark, f"{target}/population_stats", STATS_SCHEMA)
-    series = LogTable(spark, f"{target}/series_reports", SERIES_SCHEMA)
-    set_aside = LogTable(spark, f"{target}/snapshots_without_records", SET_ASIDE_SCHEMA)
-
-    def report(lines: DataFrame, announced: DataFrame, label: str) -> None:
-        arrived = feed.join(announced, "object_key", "left_semi").select(
-            "object_key", "body", F.isnotnull(F.get(raw_records(), 0)).alias("has_records")
-        )
-        records = snapshot_records(arrived.where("has_records"))
-        in_range = F.when(F.col("year").between(start_year, end_year), F.col("value"))
-        per_snapshot = mean_stddev(records, in_range, ["object_key"])
-        statistics = rename_project(per_snapshot, ["object_key"], STATISTIC_NAMES)
-        with cached(arrived):
-            run_together(
-                spark,
-                lambda: stats.append(statistics, label),
-                lambda: series.append(_series_reports(lines, records), label),
-                lambda: set_aside.append(arrived.where("NOT has_records"), label),
-            )
-
-    def follow_queue() -> None:
-        messages, lines, keys = run_together(
-            spark,
-            lambda: runner.read("queue_messages"),
-            lambda: materialize(series_lines(observations, series_id, period)),
-            lambda: broadcast_if_small(feed.select("object_key")),
-        )
-        # A key is remembered only if its snapshot exists, so an early message blocks no later one.
-        stored = announcements(messages).select("object_key").join(keys, "object_key", "left_semi")
-        runner.drain(drop_copies(stored, "object_key"), partial(report, lines))
-
-    best_years = best_year(sums_by_year(observations))
-    run_together(
-        spark, follow_queue, lambda: Table(spark, f"{target}/best_years").replace(best_years)
-    )
-    return series.read().join(stats.read(), "object_key")
+    reports = SnapshotReports(spark, target, series_id, period, start_year, end_year)
+    reports.follow(data_dir, feed, data_dir, batches)
+    return reports.series.read().join(reports.stats.read(), "object_key")
 
 
 def _series_reports(lines: DataFrame, records: DataFrame) -> DataFrame:

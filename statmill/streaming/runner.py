@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from statmill.actions import cached
+from statmill.session import with_settings
 from statmill.sources.inputs import input_path, read_input
 from statmill.storage import filesystem
-from statmill.storage.tables import KeyedTable, Table
+from statmill.storage.tables import KeyedTable, LogTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -19,10 +18,6 @@ Transform = Callable[[DataFrame], DataFrame]
 DEFAULT_BATCHES = 3
 # A large backlog is cut into more batches than asked for, so that a failure repeats little work.
 MAX_FILES_PER_BATCH = 10_000
-INPUT_BYTES_PER_PARTITION = 16 << 20
-
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_starting = Lock()
 
 
 class StreamRunner:
@@ -30,32 +25,46 @@ class StreamRunner:
 
     The batch that was under way when a run stopped comes again with the same *label*. Passing that
     label to the tables' writes makes each of them happen once.
+
+    The first run fixes the number of ``state_partitions`` for good, so choose it for the state that
+    the stream will come to hold. By default it is the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, target: str, batches: int):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        target: str,
+        batches: int,
+        state_partitions: int | None = None,
+    ):
+        self.spark = self._session = spark
         self.data_dir = data_dir
         self.target = target
         self.batches = batches
-        self._input_bytes: dict[str, int] = {}
+        if state_partitions:
+            self._session = with_settings(spark, {"spark.sql.shuffle.partitions": state_partitions})
 
     def read(self, name: str) -> DataFrame:
         """An input table as a stream, with its declared schema, in about ``batches`` batches.
 
         A folder is followed in place, and later runs pick up the files that have been added. A
-        single file cannot arrive in parts, so it is cut into deliveries, once, in the target.
+        single file cannot arrive in parts, so whenever it has changed, the rows that it has gained
+        are cut into deliveries in the target.
         """
         table = read_input(self.spark, self.data_dir, name)
         folder = input_path(self.data_dir, name)
         if not filesystem.is_folder(self.spark, folder):
-            deliveries = Table(self.spark, f"{self.target}/deliveries/{name}", table.schema)
-            if not deliveries.exists():
-                deliveries.replace(table, rows_per_file=math.ceil(table.count() / self.batches))
-            folder, table = deliveries.commits()[-1].path, deliveries.read()
-        self._input_bytes[name] = filesystem.size(self.spark, folder)
+            deliveries = LogTable(self.spark, f"{self.target}/deliveries/{name}", table.schema)
+            version = filesystem.version(self.spark, folder)
+            if not deliveries.has(version):
+                new = table.exceptAll(deliveries.read()) if deliveries.exists() else table
+                deliveries.append(new, version, math.ceil(new.count() / self.batches))
+            finished = ",".join(commit.path.rpartition("/")[2] for commit in deliveries.commits())
+            folder, table = f"{deliveries.path}/{{{finished}}}", deliveries.read()
 
         files = min(max(len(table.inputFiles()) // self.batches, 1), MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files)
+        reader = self._session.readStream.schema(table.schema).option("maxFilesPerTrigger", files)
         # By default, files that are a week older than the newest one would be ignored.
         return reader.option("maxFileAge", "36500d").parquet(folder)
 
@@ -89,35 +98,18 @@ class StreamRunner:
         return table.read()
 
     def _run(self, stream: DataFrame, mode: str, handle: BatchHandler) -> None:
-        query = self._start(
+        query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(availableNow=True)
+            .start()
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query with no more partitions than the cores or the size of its input call for.
-
-        Spark does not merge a stream's small partitions, and each one writes its state in every
-        batch. A query copies the session's settings as it starts, so they are restored at once.
-        """
-        needed = max(
-            self.spark.sparkContext.defaultParallelism,
-            math.ceil(sum(self._input_bytes.values()) / INPUT_BYTES_PER_PARTITION),
-        )
-        with _starting:
-            configured = int(self.spark.conf.get(PARTITIONS_SETTING))
-            self.spark.conf.set(PARTITIONS_SETTING, min(configured, needed))
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(PARTITIONS_SETTING, configured)
-
 
 def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
     """Let only the first row of each key through, however much later its copies arrive.

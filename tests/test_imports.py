@@ -3,9 +3,11 @@
 import json
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from statmill.errors import MissingInputError
 from statmill.plans.imports import import_observations, import_store
 from statmill.plans.mirror.inventory import mirror_audit
 from statmill.plans.reports.headline import report_from_files, run_reports
@@ -56,3 +58,19 @@ def test_importing_twice_gives_the_tables_of_the_files_once(spark, published, in
     assert bag(run_reports(spark, inputs.dir)) == bag(REPORTS)
     problems = mirror_audit(spark, inputs.dir).select("object_key", "problem")
     assert bag(problems) == bag([("d/_stray.txt", "stray")])
+
+
+def test_a_broken_newest_snapshot_stops_the_reports(spark, published):
+    # Cut off on purpose for the test.
+    Path(published, SNAPSHOTS, "population_data_20250103_000000.json").write_text('[{"year": "20')
+    with pytest.raises(MissingInputError, match="unreadable"):
+        report_from_files(spark, published, data_files=DATA_FILE, snapshot_folder=SNAPSHOTS)
+
+
+def test_a_file_that_is_published_again_is_a_new_release(spark, published, inputs):
+    path = Path(published, DATA_FILE)
+    import_observations(spark, inputs.dir, files=str(path))
+    path.write_bytes(data_file(("S", 2019, "Q01", 1), ("S", 2019, "Q02", 2)))
+    assert bag(
+        import_observations(spark, inputs.dir, files=str(path)).select("n_rows")
+    ) == bag([(2,)])

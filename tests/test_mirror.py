@@ -9,6 +9,7 @@ from statmill.plans.mirror.inventory import mirror_audit
 from statmill.plans.mirror.manifests import merge_manifests
 from statmill.plans.mirror.planning import change_summary, renamed_files
 from statmill.plans.mirror.sync import Mirror, sync_mirror
+from statmill.storage.tables import Table
 from tests.builders import bag, data_file, day, download, files_in, manifest, md5, page, stored
 
 OLD, NEW = b"old", b"new"
@@ -220,3 +221,31 @@ def test_reloading_replaces_all_rows_of_a_changed_file_once(spark, inputs, targe
     written = files_in(target)
     assert bag(reload_changed_files(spark, inputs.dir, target=target)) == expected
     assert files_in(target) == written
+
+
+def test_keys_keep_their_spaces(spark, inputs):
+    inputs.add(
+        store_objects=[stored(" d/a.Current", data_file(("S", 2013, "Q01", 1)))], downloads=[]
+    )
+    assert bag(reload_changed_files(spark, inputs.dir)) == bag([(" d/a.Current", 1, 1.0, False)])
+
+
+def test_a_late_page_is_accounted_for(spark, inputs, target):
+    inputs.add(
+        listing_pages=[page(2, ["a.txt"]), page(3, [])], downloads=[download(2, 2, "a.txt", NEW)]
+    )
+    sync_daily_runs(spark, inputs.dir, target=target)
+    inputs.add(listing_pages=[page(1, ["a.txt"])], downloads=[download(1, 1, "a.txt", OLD)])
+    sync_daily_runs(spark, inputs.dir, target=target)
+
+    outcomes = Table(spark, f"{target}/change_log").read().select("page_id", "outcome").dropna()
+    assert bag(outcomes) == bag([(1, "late"), (2, "run"), (3, "idle")])
+    assert mirror_state(spark, target)[0] == {"d/a.txt": NEW}
+
+
+def test_many_syncs_never_rewrite_the_mirror(spark, source, target):
+    objects = Mirror(spark, target).adopt(source).objects
+    one_file = objects.read().where("object_key = 'd/same.txt'")
+    for _ in range(18):
+        objects.upsert(one_file)
+    assert not objects.obsolete_paths()

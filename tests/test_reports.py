@@ -105,3 +105,23 @@ def test_the_daily_job_goes_on_without_redoing_finished_stages(spark, inputs, ta
     serve(2)
     assert refresh("monday") == (1.0, 100)
     assert refresh("tuesday") == (2.0, 200)
+
+
+def test_a_second_run_on_one_day_follows_and_parses_only_what_is_new(spark, inputs, target):
+    for run, period in enumerate(["Q01", "Q02"], start=1):
+        files = {
+            "a.Current": data_file(("PRS30006032", 2018, period, run)),
+            "same.Current": data_file(("S", 2018, "Q01", 5)),
+        }
+        inputs.add(
+            listing_pages=[page(run, list(files))],
+            downloads=[download(10 * run + i, run, *file) for i, file in enumerate(files.items())],
+            api_responses=[response(run, {2018: 100 * run}, at=run)],
+        )
+        reports = daily_refresh(spark, inputs.dir, target=target, period=period)
+        series = reports.where("report = 'series'").select("period", "value", "population")
+        assert bag(series) == bag([(period, run, 100 * run)])
+
+    parsed = spark.read.parquet(f"{target}/observations/file_observations/*")
+    assert parsed.where("series_id = 'S'").count() == 1
+    assert spark.read.parquet(f"{target}/indicators/handled_responses/*").count() == 2

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from statmill.jobs import JOBS
-from statmill.operators import graphs
+from statmill.operators import graphs, sequences
 from statmill.operators.joins import rows_with_keys
 from statmill.plans.mirror.sync import read_source
 from statmill.storage import scratch, tables
-from tests.builders import line, page, registered, snapshot
+from tests.builders import download, line, page, registered, snapshot
 from tests.comparison import assert_matches_spec
 
 
@@ -61,14 +61,36 @@ def test_contents_are_hashed_before_any_shuffle(spark, small_dir, everything_is_
     assert shuffled and not any("content#" in columns for columns in shuffled)
 
 
-def test_a_sync_skips_the_old_part_of_the_download_log(spark, inputs):
-    inputs.add(listing_pages=[page(1, ["a.txt"]), page(7, ["a.txt"])], downloads=[])
-    _, downloads = read_source(spark, inputs.dir, [".txt"])
-    assert "GreaterThanOrEqual(page_id,ScalarSubquery" in final_plan(downloads)
+def test_a_stale_directory_does_not_bring_back_old_downloads(spark, inputs):
+    inputs.add(
+        listing_pages=[page(2, ["a.txt"], "stale/"), *(page(n, ["a.txt"]) for n in (1, 3, 4, 7))],
+        downloads=[download(n, n, "a.txt", b"x") for n in (1, 2, 3, 4, 7)],
+    )
+    entries, downloads = read_source(spark, inputs.dir, [".txt"])
+    assert sorted(row.page_id for row in downloads.collect()) == [2, 7]
+    assert "GreaterThanOrEqual(page_id,2)" in final_plan(downloads)
+    assert "html" not in final_plan(entries)
+
+
+def test_a_batch_of_one_key_is_pushed_into_the_scan_of_the_stored_table(spark, target):
+    table = tables.KeyedTable(spark, target, ["id"]).replace(spark.range(100)).upsert(
+        spark.range(3)
+    )
+    plan = final_plan(rows_with_keys(table.read(), spark.range(42, 43)))
+    assert "GreaterThanOrEqual(id,42), LessThanOrEqual(id,42)" in plan
+
+
+def test_the_transfer_summary_reads_the_contents_once(spark, small_dir, monkeypatch):
+    written = []
 
+    def recording(rows: DataFrame) -> DataFrame:
+        written.append(rows)
+        return scratch.materialize(rows)
 
-def test_the_transfer_summary_reads_the_contents_once(spark, small_dir):
-    assert "ReusedExchange" in final_plan(JOBS["daily_transfer_summary"](spark, small_dir))
+    monkeypatch.setattr(sequences, "materialize", recording)
+    result = JOBS["daily_transfer_summary"](spark, small_dir)
+    plans = (rows._jdf.queryExecution().sparkPlan().toString() for rows in (*written, result))
+    assert "".join(plans).count("downloads.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["preview_observations", "observations_as_of", "feed_range_stats"])

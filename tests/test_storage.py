@@ -74,3 +74,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_compaction_goes_on_after_its_last_finished_bucket(spark, target, rows, fail_write):
+    table = KeyedTable(spark, target, ["key"], SCHEMA, max_changes=None)
+    table.replace(rows(*zip("abcdef", range(6)))).upsert(rows(("a", 9)), remove=rows(("b", 0)))
+    fail_write("target", nth=3)
+    with pytest.raises(RuntimeError, match="killed"):
+        table.compact_by_bucket(2)
+    table.upsert(rows(("g", 6)), remove=rows(("c", 0), ("d", 0))).compact_by_bucket(2)
+
+    assert bag(table.read()) == bag([("a", 9), ("e", 4), ("f", 5), ("g", 6)])
+    assert table.obsolete_paths() == [commit.path for commit in table.commits()[:2]]
+    assert len(table.commits()) == 7

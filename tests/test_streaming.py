@@ -77,12 +77,38 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(
     assert len(list(Path(target, "checkpoint", "commits").glob("[0-9]*"))) == DEFAULT_BATCHES
 
 
-def test_a_small_stream_keeps_few_partitions_of_state(spark, inputs, target, sql_settings):
-    sql_settings({"spark.sql.shuffle.partitions": "2000"})
-    stream_current_figures(spark, inputs.add(snapshot_files=[snapshot("a", "[]")]), target=target)
-    partitions = list(Path(target, "checkpoint", "state", "0").glob("[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+@pytest.mark.parametrize("asked, expected", [(None, 11), (3, 3)])
+def test_state_has_the_partitions_asked_for(spark, inputs, target, sql_settings, asked, expected):
+    sql_settings({"spark.sql.shuffle.partitions": "11"})
+    inputs.add(snapshot_files=[snapshot("a", "[]")])
+    stream_current_figures(spark, inputs.dir, target=target, state_partitions=asked)
+    assert len(list(Path(target, "checkpoint", "state", "0").glob("[0-9]*"))) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+
+
+def test_rows_added_to_a_table_of_one_file_reach_the_stream(spark, inputs, target, tmp_path):
+    for at in (1, 2):
+        inputs.add(snapshot_files=[snapshot(f"s{at}", {2018: at}, at=at)])
+        rows = pq.read_table(input_path(inputs.dir, "snapshot_files"))
+        pq.write_table(rows, input_path(str(tmp_path), "snapshot_files"))
+        figures = stream_current_figures(spark, str(tmp_path), target=target)
+        assert bag(figures.select("value")) == bag([(at,)])
+    assert Table(spark, f"{target}/deliveries/snapshot_files").read().count() == 2
+
+
+def test_an_ingested_snapshot_is_reported_even_after_a_stop(spark, inputs, target, fail_write):
+    inputs.add(
+        observations=[line("PRS30006032", 2018, "Q01", 1.5)], api_responses=[response(1, {2018: 7})]
+    )
+    fail_write("handled_responses")
+    with pytest.raises(RuntimeError, match="killed"):
+        JOBS["ingest_and_report"](spark, inputs.dir, target=target)
+    inputs.add(api_responses=[response(2, {2018: 8}, at=1), response(3, {2018: 9}, country="XAB")])
+    rows = JOBS["ingest_and_report"](spark, inputs.dir, target=target)
+    assert bag(rows.selectExpr("report", "coalesce(population, mean_population, value)")) == bag(
+        [("series", 7), ("series", 8), ("stats", 7), ("stats", 8), ("best_year", 1.5)]
+        + [("announced", None)] * 3
+    )
 
 
 def test_a_rejected_response_is_quarantined_once(spark, inputs, target):
@@ -148,7 +174,7 @@ def test_announced_snapshots_are_reported_once_or_set_aside(spark, inputs, targe
     reports_on_arrival(spark, inputs.dir, target=target)
     inputs.add(
         snapshot_files=[snapshot("b", {2017: 9})],
-        queue_messages=[message(5, "a"), message(4, "b", at=9), message(2, "empty", at=9)],
+        queue_messages=[message(5, "a"), message(2, "empty", at=9)],
     )
     reports = reports_on_arrival(spark, inputs.dir, target=target)
 
@@ -156,3 +182,4 @@ def test_announced_snapshots_are_reported_once_or_set_aside(spark, inputs, targe
     assert bag(found) == bag([("a", 7, 7.0), ("b", None, 9.0)])
     assert bag(Table(spark, f"{target}/snapshots_without_records").read()) == bag([("empty", "[]")])
     assert bag(Table(spark, f"{target}/best_years").read()) == bag([("PRS30006032", 2018, 1.5)])
+    assert len(Table(spark, f"{target}/best_years").commits()) == 1
