@@ -1,12 +1,13 @@
 """Each operator applied to the whole tables of a data folder, as a report with a row per document.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``benchmark``, each as ``<name>.parquet``.
-Where an operator returns texts, spans or token ids, the report holds their digests.
+The folder holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``conversations``, each as
+``<name>.parquet``. In place of a document's text or token ids, a report holds their digest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.llm.chat import format_branches
 from statmill.llm.decontamination import find_contamination
 from statmill.llm.expressions import literal_rows
 from statmill.llm.language import fit_languages, identify_languages
@@ -17,6 +18,7 @@ from statmill.llm.pii import find_pii, fit_pii_model
 from statmill.llm.pii_candidates import GENERATORS, KINDS
 from statmill.llm.pii_examples import made_up_examples
 from statmill.llm.quality import judge_quality
+from statmill.llm.reply_trees import best_branches, thread_turns
 from statmill.llm.sketches import Similarity
 from statmill.llm.tokens import token_pieces, tokenizer_file
 from statmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -135,3 +137,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation in the chat template, with a loss mask on the assistant's turns."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_branches(best_branches(thread_turns(turns)))
