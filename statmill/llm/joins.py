@@ -39,7 +39,7 @@ def join_lookup(
     how: str = "inner",
     spread: Column | str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, broadcast only if it measures small.
+    """Join ``rows`` to a ``lookup``, which is broadcast only if it measures small.
 
     If one key may hold many of the rows, name in ``spread`` what tells them apart. A join with a
     large lookup is then salted by it, and a lookup row is copied only to the salts that occur.

@@ -30,6 +30,7 @@ from statmill.storage.scratch import materialize
 BLOCK_WEIGHT, TEXT_WEIGHT = 100_000, 200
 # The blocks of leaders that a bucket may have in its first pass, and their growth per pass.
 LEADER_BLOCKS = 8
+TILES_PER_SALT = 64
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -238,11 +239,22 @@ def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         columns = {"a": linked, "b": [*map(root, linked)]}
         return pa.table({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
 
-    # Only the texts of a large group sit in many tiles, and only those are spread over salts.
-    far_tiles = F.expr("(`row` + `column`) DIV 16")
-    seated = join_lookup(tiles, texts, ["doc_id"], spread=far_tiles)
-    links = seated.groupBy("group", "row", "column").applyInArrow(compare, "a bigint, b bigint")
-    return materialize(links)
+    seated = _with_texts(tiles, texts).groupBy("group", "row", "column")
+    return materialize(seated.applyInArrow(compare, "a bigint, b bigint"))
+
+
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each seat its text. The seats come to the text, which is shuffled only to its tiles.
+
+    A text of a large group sits in many tiles. It is first dealt out over salts, a few tiles to
+    each, so that no single task makes all its copies.
+    """
+    salt = F.expr(f"(`row` + `column`) DIV {TILES_PER_SALT} AS salt")
+    seat = F.struct("group", "row", "column", "component", "leads")
+    seats = tiles.groupBy("doc_id", salt).agg(F.collect_list(seat).alias("seats"))
+    joined = join_lookup(texts, seats, ["doc_id"])
+    dealt = joined.where("salt = 0").union(joined.where("salt > 0").repartition("doc_id", "salt"))
+    return dealt.select("text", F.inline("seats"))
 
 
 def _weight() -> Column:
