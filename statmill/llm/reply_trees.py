@@ -61,10 +61,18 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     for power, jumps in reversed(list(enumerate(passes[:-1]))):
         path = _with_ancestors(path, jumps, 2**power)
 
+    # One grouping both merges repeated messages and gives them their places on the paths.
+    placed = path.select(*MESSAGE_KEY, F.struct("branch", "turn").alias("place"))
     return (
-        join_on(path, messages, MESSAGE_KEY)
-        .groupBy("conv_id", "branch", "turn")
-        .agg(F.max("role").alias("role"), F.max("text").alias("text"))
+        placed.unionByName(messages, allowMissingColumns=True)
+        .dropna(subset="message_id")
+        .groupBy(*MESSAGE_KEY)
+        .agg(
+            F.collect_list("place").alias("places"),
+            F.max("role").alias("role"),
+            F.max("text").alias("text"),
+        )
+        .select("conv_id", F.inline("places"), "role", "text")
     )
 
 
