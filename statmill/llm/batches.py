@@ -1,5 +1,7 @@
 """Feeding texts to Python workers in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,8 +31,14 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(offsets // PORTION_BYTES, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, length)
-    # The worker outlives its task, and should not keep that task's memory while it waits.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def text_bytes(rows: pa.RecordBatch | pa.Table) -> list[bytes]:

@@ -7,7 +7,7 @@ machine ever holds the whole once filter and traffic follows the number of hashe
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -31,8 +31,15 @@ def might_contain(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (twice[segment[:, None], bits >> 3] & _masks(bits)).all(axis=1)
 
 
-def seen_twice(hashes: DataFrame, expected: int, max_bytes: int) -> np.ndarray:
-    """Build the filters from the bigint column ``hash``, sized for ``expected`` rows.
+def seen_twice(
+    rows: DataFrame,
+    expected: int,
+    max_bytes: int,
+    hashes_of: Callable[[pa.RecordBatch], np.ndarray] = lambda batch: batch["hash"].to_numpy(),
+) -> np.ndarray:
+    """Build the filters from the 64-bit ``hashes_of`` each batch, sized for ``expected`` in all.
+
+    Hashing and filling are one step, because each further step in a task takes a worker of its own.
 
     Returns the twice filter, a row of bytes per segment and at most ``max_bytes`` in all. Too few
     bytes or too low an estimate only cause more false positives.
@@ -43,7 +50,7 @@ def seen_twice(hashes: DataFrame, expected: int, max_bytes: int) -> np.ndarray:
     folded_bytes = min(segment_bits // 8 // MIN_FOLD, _power_of_two(max_bytes // segments))
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in _gathered(batches):
+        for values in _gathered(map(hashes_of, batches)):
             segment, bits = _places(values, segments, segment_bits)
             places, times = np.unique(segment[:, None] * segment_bits + bits, return_counts=True)
             numbers, starts = np.unique(places // segment_bits, return_index=True)
@@ -54,8 +61,8 @@ def seen_twice(hashes: DataFrame, expected: int, max_bytes: int) -> np.ndarray:
             )
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for segment, pairs in groupby(rows, itemgetter("segment")):
+        filled = (row for batch in batches for row in batch.to_pylist())
+        for segment, pairs in groupby(filled, itemgetter("segment")):
             once, twice = np.zeros((2, segment_bits // 8), np.uint8)
             for pair in pairs:
                 bits = _unpack(pair["once"])
@@ -66,7 +73,7 @@ def seen_twice(hashes: DataFrame, expected: int, max_bytes: int) -> np.ndarray:
             yield pa.record_batch({"segment": [segment], "twice": [folded.tobytes()]})
 
     merged = (
-        hashes.mapInArrow(fill, "segment bigint, once binary, twice binary")
+        rows.mapInArrow(fill, "segment bigint, once binary, twice binary")
         .repartition("segment")
         .sortWithinPartitions("segment")
         .mapInArrow(merge, "segment bigint, twice binary")
@@ -103,11 +110,11 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), "<u4").cumsum(dtype=np.int64)
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, count = [], 0
-    for batch in batches:
-        held.append(batch["hash"].to_numpy())
-        count += len(batch)
+    for hashes in parts:
+        held.append(hashes)
+        count += len(hashes)
         if count >= HASHES_PER_PAIR:
             yield np.concatenate(held)
             held, count = [], 0

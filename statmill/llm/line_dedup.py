@@ -97,15 +97,12 @@ def _suspects(docs: DataFrame, rule: LineRule) -> DataFrame:
     prefer_small_batches(docs.sparkSession)
     min_chars = rule.min_chars
 
-    def hash_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            keys = (key for text in text_bytes(batch) for key in _keyed_lines(text, min_chars))
-            yield pa.record_batch({"hash": _hashes(keys)})
+    def hash_keys(batch: pa.RecordBatch) -> np.ndarray:
+        return _hashes(key for text in text_bytes(batch) for key in _keyed_lines(text, min_chars))
 
     expected = rule.expected_lines or docs.agg(F.sum(_line_count(F.col("text")))).first()[0] or 0
-    hashes = docs.select("text").mapInArrow(hash_keys, "hash bigint")
     twice = docs.sparkSession.sparkContext.broadcast(
-        seen_twice(hashes, expected, rule.max_filter_bytes)
+        seen_twice(docs.select("text"), expected, rule.max_filter_bytes, hash_keys)
     )
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

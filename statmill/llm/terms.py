@@ -126,17 +126,11 @@ def _candidate_terms(sample: DataFrame) -> list[str]:
                 pa.list_(pa.string()),
             )
             marked = pc.binary_join_element_wise(" ", words.flatten(), " ", "")
-            rows = pc.list_parent_indices(words)
-            held = pa.concat_tables(
-                pa.table({"term": pc.utf8_slice_codeunits(marked, 0, 1 + length), "row": rows})
-                for length in (*STEM_LENGTHS, MAX_WORD_LENGTH)
-            )
-            held = held.group_by(["term", "row"], use_threads=False).aggregate([])
-            held = held.append_column("target", batch["target"].take(held["row"]))
-            totals = held.group_by("term", use_threads=False).aggregate(
-                [("target", "sum"), ("target", "count")]
-            )
-            yield from totals.rename_columns(["term", "positive", "texts"]).to_batches()
+            held = pa.table({"word": marked, "row": pc.list_parent_indices(words)})
+            for length in (*STEM_LENGTHS, MAX_WORD_LENGTH):
+                terms = pc.utf8_slice_codeunits(held["word"], 0, 1 + length)
+                yield from _term_totals(terms, held["row"], batch["target"]).to_batches()
+                held = held.filter(pc.not_equal(terms, held["word"]))
 
     positives, texts = sample.agg(F.sum("target"), F.count("*")).first()
     odds = ((positives or 0) + 1) / (texts - (positives or 0) + 1)
@@ -151,6 +145,17 @@ def _candidate_terms(sample: DataFrame) -> list[str]:
     return [row.term for row in best.take(MAX_CANDIDATES)]
 
 
+def _term_totals(terms: pa.ChunkedArray, rows: pa.ChunkedArray, targets: pa.Array) -> pa.Table:
+    """For each term, the summed targets and the number of the rows that hold it."""
+    pairs = pa.table({"term": terms, "row": rows}).group_by(["term", "row"], use_threads=False)
+    held = pairs.aggregate([])
+    held = held.append_column("target", targets.take(held["row"]))
+    totals = held.group_by("term", use_threads=False).aggregate(
+        [("target", "sum"), ("target", "count")]
+    )
+    return totals.rename_columns(["term", "positive", "texts"])
+
+
 def _descend(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray, width: int
 ) -> tuple[np.ndarray, float]:
