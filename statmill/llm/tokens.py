@@ -3,22 +3,27 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statmill.llm.batches import portions, prefer_small_batches
+from statmill.llm.batches import portions, prefer_small_batches, release_memory
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-# Words are tokenized once for each bundle of about this many bytes.
-BUNDLE_BYTES = 32 << 20
+# How a byte-level BPE splits a text, and the bytes that its vocabulary writes as themselves.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# On longer words tiktoken is slow, and on more white space its pattern can run out of stack.
+LONG_WORD, MUCH_SPACE = 2_000, 100_000
 WORDS_PER_CALL = 256
 # The bytes with which a white-space character can begin in UTF-8.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -42,21 +47,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for bundle in _bundles(portions(batches)):
-            encoded = encoder.encode(*(batch["text"].fill_null("") for batch in bundle))
-            for batch in bundle:
-                rows = [
-                    (doc_id, *piece)
-                    for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
-                    for piece in _pieces(np.append(ids, ID_TYPE.type(end_id)), max_tokens)
-                ]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.record_batch(
-                    [*map(pa.array, zip(*rows), types)],
-                    names=["doc_id", "piece", "start", "length", "ids"],
-                )
-            encoded.close()
-            pa.default_memory_pool().release_unused()
+        for batch in portions(batches):
+            encoded = encoder.encode(batch["text"].fill_null(""))
+            rows = [
+                (doc_id, *piece)
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
+                for piece in _pieces(np.append(ids, ID_TYPE.type(end_id)), max_tokens)
+            ]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.record_batch(
+                [*map(pa.array, zip(*rows), types)],
+                names=["doc_id", "piece", "start", "length", "ids"],
+            )
+        del encoder
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
@@ -82,35 +86,41 @@ def _pieces(ids: np.ndarray, max_tokens: int) -> Iterator[tuple[int, int, int, b
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, but faster.
 
-    A byte-level BPE never merges across a space that a word follows. Texts are therefore cut there
-    and each distinct word is tokenized once. Other kinds of tokenizer are given the whole texts.
+    A plain byte-level BPE never merges across a space that a word follows. Texts are therefore cut
+    there, and each distinct word is merged once, by ``tiktoken`` with the same vocabulary. Added
+    tokens, unprintable characters and very long runs, on which the two libraries might differ, go
+    to ``tokenizers`` itself, as do the whole texts for any other kind of tokenizer.
     """
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = _keeps_words_apart(json.loads(definition))
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
-
-    def encode(self, *texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text of the arrays in turn."""
-        if not self.by_word:
-            yield from (np.array(self._ids(text.as_py()), ID_TYPE) for text in chain(*texts))
+        self.definition = definition
+        parsed = json.loads(definition)
+        self.added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self.merger = _merger(parsed["model"]["vocab"]) if _is_plain_byte_bpe(parsed) else None
+        if self.merger:
+            added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+            vocabulary = parsed["model"]["vocab"] | added
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+            self.token_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer, loaded when it is first needed."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        if not self.merger:
+            yield from (np.array(self._ids(text.as_py()), ID_TYPE) for text in texts)
             return
-        parts, counts = zip(*(_words(part.cast(pa.string())) for part in texts))
-        words = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        words, first_words = _words(texts.cast(pa.string()))
         word_ids = self._encode_words(words.dictionary)
-        for first, end in pairwise([0, *np.concatenate(counts).cumsum().tolist()]):
+        for first, end in pairwise(first_words.tolist()):
             yield word_ids.take(words.indices[first:end]).values.to_numpy()
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Tokenize runs of words as one text, and tell their tokens apart by counting bytes."""
         offsets, data = _buffers(words)
@@ -123,9 +133,26 @@ class Encoder:
         token_ends = self.token_bytes[ids].cumsum(dtype=np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
 
+    def _ids(self, text: str) -> list[int]:
+        if self.merger and self._is_ordinary(text):
+            return self.merger.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _is_ordinary(self, text: str) -> bool:
+        words = text.split()
+        visible = "".join(words)
+        return (
+            visible.isprintable()
+            and len(text) - len(visible) < MUCH_SPACE
+            and (len(visible) < LONG_WORD or max(map(len, words)) < LONG_WORD)
+            and not any(token in text for token in self.added_tokens)
+        )
 
-def _keeps_words_apart(definition: dict) -> bool:
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether the 256 bytes come first, and the ids of all other tokens follow their merges."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    merged = ("".join(merge).replace(" ", "") for merge in model.get("merges", ()))
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -133,7 +160,8 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and all(model["vocab"].get(token) == rank for rank, token in enumerate(merged, 256))
         and all(
             token["content"].isascii()
             and token["content"].split() == [token["content"]]
@@ -143,6 +171,12 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    stand_ins = dict(enumerate((byte for byte in range(256) if byte not in VISIBLE_BYTES), 256))
+    ranks = {token.translate(stand_ins).encode("latin-1"): n for token, n in vocabulary.items()}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _buffers(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
@@ -153,12 +187,12 @@ def _begins_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (data[places] == ord(" ")) & ~MAY_BEGIN_SPACE[data.take(places + 1, mode="clip")]
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """All words, each with the space before it, and the number of words in each text."""
+def _words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the space before it, and the number of words before each text."""
     offsets, data = _buffers(texts)
     cuts = np.append(data == ord(" "), True)
     cuts[:-2] &= ~MAY_BEGIN_SPACE[data[1:]]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return words, np.diff(np.searchsorted(starts, offsets))
+    return words.dictionary_encode(), np.searchsorted(starts, offsets)

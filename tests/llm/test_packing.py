@@ -27,7 +27,7 @@ def encoder(request):
 
 @settings(max_examples=500, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
-def test_tokenizing_word_by_word_changes_no_id(encoder, texts):
+def test_the_faster_merging_changes_no_id(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     sliced = pa.array(["before", *texts], pa.string())[1:]
     assert [ids.tolist() for ids in encoder.encode(sliced)] == expected
@@ -105,3 +105,9 @@ def test_no_documents_and_pieces_that_do_not_fit(spark):
     ).isEmpty()
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(frame(spark, [(1, 0, 9)], "doc_id bigint, piece int, length bigint"), 8)
+
+
+def test_very_long_runs_are_tokenized_like_any_text(encoder):
+    texts = [" " * 99_000 + "a", "\n" * 150_000, "ab" * 100_000]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
