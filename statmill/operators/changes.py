@@ -43,8 +43,7 @@ def detect_deletions(manifest: DataFrame, listed: DataFrame) -> DataFrame:
 
     A directory that lists nothing is taken to be unreachable rather than empty, and loses nothing.
     """
-    unlisted = manifest.join(listed, FILE, "left_anti")
-    return unlisted.join(listed.select("directory").distinct(), "directory")
+    return rows_with_keys(manifest, listed.select("directory")).join(listed, FILE, "left_anti")
 
 
 def confirmed_entries(changes: DataFrame) -> DataFrame:

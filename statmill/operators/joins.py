@@ -1,11 +1,13 @@
 """Joins of large tables with lookups.
 
 Nothing is broadcast on trust: either Spark compares the side with its own threshold, or it is
-measured first. Larger sides are joined by a shuffle, in which adaptive
-execution splits the partitions of hot keys.
+measured first. Larger sides are joined by a shuffle, whose hot keys are salted here or split by
+adaptive execution.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,12 @@ from pyspark.sql import functions as F
 from statmill.operators.sequences import with_previous
 from statmill.storage.scratch import as_lookup, is_small
 
+# Up to this many keys are named to the Parquet reader one by one.
+FEW_KEYS = 64
+# A key is hot if it holds this share of the rows, so at most a thousand are.
+HOT_SHARE = 0.001
+SALTS = 256
+
 
 def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``lookup`` to ``facts``, losing no fact.
@@ -24,15 +32,36 @@ def enrich_by_key(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys``. Few keys are looked up without a shuffle.
+    """The rows that agree with some row of ``keys``, which are broadcast if they measure small.
 
-    The range of the first key reaches the Parquet reader, which skips most of a table whose files
-    are sorted by it.
+    The range of the first key reaches the Parquet reader, and so do its values if they are few.
+    The reader then skips most of a table that is sorted by that key.
     """
     keys, leading = keys.distinct(), F.col(keys.columns[0])
-    small, least, greatest = keys.agg(is_small(keys), F.min(leading), F.max(leading)).first()
-    in_range = rows.where(leading.between(F.lit(least), F.lit(greatest)))
-    return in_range.join(as_lookup(keys, small), keys.columns, "left_semi")
+    small, n_keys, least, greatest = keys.agg(
+        is_small(keys), F.count("*"), F.min(leading), F.max(leading)
+    ).first()
+    rows = rows.where(leading.between(F.lit(least), F.lit(greatest)))
+    if n_keys <= FEW_KEYS and least != greatest:
+        rows = rows.where(reduce(or_, (leading == key[0] for key in keys.collect())))
+    if small:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return _salted_semi_join(rows, keys)
+
+
+def _salted_semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Deal the rows of hot keys over salts by their other fields, and copy only those keys.
+
+    The hot keys are found by a frequent-items summary: one pass over the key columns, no shuffle.
+    """
+    key = F.xxhash64(*keys.columns)
+    hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    fields = [name for name, kind in rows.dtypes if kind != "binary" and "<" not in kind]
+    own_salt = F.when(hot, F.pmod(F.hash(*fields), F.lit(SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
+    copies = as_lookup(keys.withColumn("_salt", every_salt), small=False)
+    salted = rows.withColumn("_salt", own_salt)
+    return salted.join(copies, copies.columns, "left_semi").drop("_salt")
 
 
 def as_of_join(

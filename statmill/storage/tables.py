@@ -46,7 +46,9 @@ class Table:
     """A table whose rows are replaced as a whole.
 
     With a ``schema``, a table that was never written reads as empty instead of raising. With
-    ``max_changes``, the table is compacted whenever that many partial commits have piled up.
+    ``max_changes``, the table is compacted whenever that many partial commits have piled up. With
+    ``sorted_by``, each file holds its own range of those columns: writing costs a shuffle, and a
+    filter on the first of them skips the other files.
     """
 
     def __init__(
@@ -55,10 +57,12 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         max_changes: int | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.max_changes = max_changes
+        self.sorted_by = list(sorted_by)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def commits(self) -> list[Commit]:
@@ -137,6 +141,7 @@ class Table:
         number = number or self._next_number()
         # The random part keeps a retry clear of what a failed attempt left behind.
         name = f"{number:08d}-{kind}-{uuid4().hex[:8]}-{quote(label, safe='')}"
+        rows = rows.sort(self.sorted_by) if self.sorted_by else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**options).parquet(f"{self.path}/{name}")
         return self
@@ -170,8 +175,9 @@ class KeyedTable(Table):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         max_changes: int | None = 16,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, max_changes)
+        super().__init__(spark, path, schema, max_changes, sorted_by)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, label: str = "") -> Self:

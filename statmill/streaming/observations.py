@@ -63,8 +63,8 @@ def stream_best_year(
     """
     target = target or scratch_path(spark, "best-year-stream")
     runner = StreamRunner(spark, data_dir, target, batches)
-    seen = LogTable(spark, f"{target}/statements")
-    sums = KeyedTable(spark, f"{target}/yearly_sums", SERIES_YEAR)
+    seen = LogTable(spark, f"{target}/statements", sorted_by=SERIES_YEAR)
+    sums = KeyedTable(spark, f"{target}/yearly_sums", SERIES_YEAR, sorted_by=SERIES_YEAR)
     report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
 
     def start_from_observations() -> None:

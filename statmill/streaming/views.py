@@ -1,8 +1,8 @@
 """Keyed tables that follow a stream by working out again only the keys that a batch touches.
 
 This serves results that a streaming aggregate cannot hold, such as sums of values that get replaced
-and alerts that are withdrawn. Each batch scans the narrow rows seen so far once, and shuffles only
-those of its keys if these are few enough to broadcast.
+and alerts that are withdrawn. The narrow rows seen so far are stored sorted by key. A batch reads
+the parts that its keys span, and shuffles only their rows if the keys are few enough to broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,7 @@ def maintain_view(
     ``derive`` must give the same result when rows are repeated.
     """
     schema = stream.schema.toNullable()
-    log = LogTable(runner.spark, f"{runner.target}/seen", schema, view.max_changes)
+    log = LogTable(runner.spark, f"{runner.target}/seen", schema, view.max_changes, view.keys)
 
     def handle(batch: DataFrame, label: str) -> None:
         known = log.read().unionByName(batch)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statmill.jobs import JOBS
 from statmill.operators import graphs, sequences
@@ -80,6 +81,24 @@ def test_a_batch_of_one_key_is_pushed_into_the_scan_of_the_stored_table(spark, t
     assert "GreaterThanOrEqual(id,42), LessThanOrEqual(id,42)" in plan
 
 
+def test_scattered_keys_read_only_their_parts_of_a_sorted_table(spark, target, sql_settings):
+    sql_settings({"spark.sql.adaptive.enabled": "false"})
+    unordered = spark.range(8000).selectExpr("id * 7919 % 8000 AS id")
+    table = tables.Table(spark, target, sorted_by=["id"]).replace(unordered)
+    found = rows_with_keys(table.read(), spark.range(100, 8000, 7800))
+    assert sorted(row.id for row in found.collect()) == [100, 7900]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 3000
+
+
+def test_a_hot_key_is_salted_without_adaptive_execution(spark, everything_is_large, sql_settings):
+    sql_settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    found = rows_with_keys(rows, spark.range(6000).toDF("key"))
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 7000 and max(sizes) < 1500
+
+
 def test_the_transfer_summary_reads_the_contents_once(spark, small_dir, monkeypatch):
     written = []
 
