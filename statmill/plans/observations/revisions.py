@@ -6,6 +6,7 @@ received last, and then the greatest value. An old release that arrives late thu
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from statmill.actions import run_together
 from statmill.functions.numerals import STATISTIC_DECIMALS, SUM_DECIMALS
 from statmill.functions.times import since_epoch, time_literal
 from statmill.operators.changes import winning_rows
+from statmill.operators.joins import rows_with_keys
 from statmill.operators.sequences import collapse_runs
-from statmill.sources.inputs import read_input
+from statmill.sources.inputs import input_path, read_input
 from statmill.sources.observations import (
     KEY,
     PRECEDENCE,
@@ -25,8 +27,9 @@ from statmill.sources.observations import (
     has_key,
     statements,
 )
+from statmill.storage import filesystem
 from statmill.storage.scratch import materialize, scratch_path
-from statmill.storage.tables import KeyedTable, Table
+from statmill.storage.tables import KeyedTable, LogTable, Table
 
 
 def _base_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +50,7 @@ def merge_updates(
     """
     target = target or scratch_path(spark, "merged")
     base, updates = _base_and_updates(spark, data_dir)
-    table = KeyedTable(spark, f"{target}/merged_observations", KEY)
+    table = KeyedTable(spark, f"{target}/merged_observations", KEY, sorted_by=KEY)
     starting = current_statements(statements(base)).withColumn("in_base", F.lit(True))
     keyless = base.unionByName(updates, allowMissingColumns=True).where(~has_key().eqNullSafe(True))
     arrivals, _, _ = run_together(
@@ -132,43 +135,55 @@ def best_year_changes(
 ) -> DataFrame:
     """Refresh the stored best-year report after later releases, and show the series it changed for.
 
-    The answers with and without the updates are worked out side by side, in one pass.
+    The figures and best years before any update are stored once per version of the observations.
+    A refresh works out only the series that have updates, and writes only those whose line moves.
     """
     target = target or scratch_path(spark, "best-years")
+    base, updates = map(statements, _base_and_updates(spark, data_dir))
+    version = filesystem.version(spark, input_path(data_dir, "observations"))
+    figures = Table(spark, f"{target}/base_figures", sorted_by=KEY)
+    figures.replace(current_statements(base), version)
+    before = Table(spark, f"{target}/base_best_years").replace(_best_years(figures.read()), version)
+    report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
+    report.replace(before.read(), version)
+
+    # A series whose line was ever moved is looked at again, even if its updates are gone.
+    moved = LogTable(spark, f"{target}/moved_series", "series_id string")
+    touched = materialize(updates.select("series_id").union(moved.read()).distinct())
+    restated = current_statements(rows_with_keys(figures.read(), touched).unionByName(updates))
     answers = materialize(
-        _best_years_before_and_after(statements(*_base_and_updates(spark, data_dir)))
+        _side_by_side(
+            old=rows_with_keys(before.read(), touched),
+            stored=rows_with_keys(report.read(), touched),
+            new=_best_years(restated),
+        )
     )
-    changed = answers.where("NOT old <=> new")
-
-    def report(rows: DataFrame, side: str) -> DataFrame:
-        answered = rows.where(F.isnotnull(side))
-        return answered.selectExpr("series_id", f"{side}.year best_year", f"{side}.total max_value")
-
-    table = KeyedTable(spark, f"{target}/best_years", ["series_id"])
-    table.replace(report(answers, "old")).upsert(report(changed, "new"), remove=changed)
-    return changed.selectExpr(
+    stale = answers.where("NOT stored <=> new")
+    if not stale.isEmpty():
+        moved.append(stale)
+        report.upsert(stale.where("new IS NOT NULL").select("series_id", "new.*"), remove=stale)
+    return answers.where("NOT old <=> new").selectExpr(
         "series_id",
-        "old.year AS old_year",
-        "old.total AS old_value",
-        "new.year AS new_year",
-        "new.total AS new_value",
+        "old.best_year AS old_year",
+        "old.max_value AS old_value",
+        "new.best_year AS new_year",
+        "new.max_value AS new_value",
     )
 
 
-def _best_years_before_and_after(stated: DataFrame) -> DataFrame:
-    """Per series, the best ``(total, year)``: ``old`` without the updates, ``new`` with them."""
-    sides = ("old", "new")
-    statement = F.struct(*PRECEDENCE)
-    figures = stated.groupBy(*KEY).agg(
-        F.max(F.when(F.isnull("received_at"), statement)).value.alias("old"),
-        F.max(statement).value.alias("new"),
-    )
-    years = figures.groupBy(*SERIES_YEAR).agg(
-        *(F.round(F.sum(side), SUM_DECIMALS).alias(side) for side in sides)
-    )
-    return years.groupBy("series_id").agg(
-        *(
-            F.expr(f"max(struct({side} AS total, year)) FILTER (WHERE {side} IS NOT NULL) {side}")
-            for side in sides
-        )
+def _best_years(current: DataFrame) -> DataFrame:
+    """Per series with any value, the latest year with the greatest sum, and that sum."""
+    total = F.round(F.sum("value"), SUM_DECIMALS).alias("total")
+    years = current.where("value IS NOT NULL").groupBy(*SERIES_YEAR).agg(total)
+    best = years.groupBy("series_id").agg(F.max(F.struct("total", "year")).alias("best"))
+    return best.selectExpr("series_id", "best.year AS best_year", "best.total AS max_value")
+
+
+def _side_by_side(**reports: DataFrame) -> DataFrame:
+    """One row per series, with its line in each report as a struct under that report's name."""
+    lines = (
+        report.select("series_id", F.struct("best_year", "max_value").alias(name))
+        for name, report in reports.items()
     )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines)
+    return stacked.groupBy("series_id").agg(*(F.max(name).alias(name) for name in reports))

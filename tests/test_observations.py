@@ -63,6 +63,22 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, revised_dir, target):
     assert bag(report) == bag([("A", 2019, 4), ("C", 2020, 1), ("D", 2020, 5), ("E", 2020, 6)])
 
 
+def test_a_later_refresh_writes_only_the_lines_that_move(spark, inputs, target):
+    inputs.add(
+        observations=[line(s, year, "Q01", year - 2010) for s in "AB" for year in (2018, 2019)],
+        observation_updates=[update("A", 2019, "Q01", 1, released=1, received=1)],
+    )
+    changes = revisions.best_year_changes(spark, inputs.dir, target=target)
+    assert bag(changes) == bag([("A", 2019, 9, 2018, 8)])
+
+    inputs.add(observation_updates=[update("A", 2019, "Q01", 9, released=2, received=2)])
+    assert revisions.best_year_changes(spark, inputs.dir, target=target).isEmpty()
+    report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
+    assert bag(report.read()) == bag([("A", 2019, 9), ("B", 2019, 9)])
+    assert [commit.kind for commit in report.commits()] == ["full", "partial", "partial"]
+    assert len(Table(spark, f"{target}/base_figures").commits()) == 1
+
+
 def test_a_history_that_is_cut_into_many_spans_stays_the_same(spark, small_dir, sql_settings):
     sql_settings({"spark.sql.shuffle.partitions": "60"})
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
