@@ -15,13 +15,14 @@ from statmill.sources.listings import WANTED_SUFFIXES, current_entries
 from statmill.sources.remote import (
     CHUNK_REQUESTS,
     Client,
-    fetch_contents,
     fetch_in_chunks,
+    fetch_missing,
     url_below,
 )
 from statmill.sources.responses import GOOD, YEAR_RANGE_QUERY, check_responses
 from statmill.sources.snapshots import FEED
 from statmill.storage.scratch import materialize, scratch_path
+from statmill.storage.tables import LogTable
 
 API_REQUEST = [*FEED, "start_year", "end_year", "page"]
 # Where the API serves a country's indicator, below its base URL.
@@ -84,26 +85,35 @@ def collect_files(
     contact: str,
     files_url: str,
     directories: Sequence[str] = (),
+    target: str | None = None,
     suffixes: Sequence[str] = WANTED_SUFFIXES,
     connections: int = Client.connections,
+    chunk_size: int = CHUNK_REQUESTS,
 ) -> DataFrame:
     """Fetch index pages and their wanted files into ``listing_pages`` and ``downloads``.
 
     Visits every directory on record, and the new ``directories``, which end in a slash. Returns the
-    outcome of each download.
+    outcome of each download. With a ``target``, a stopped run goes on after its last whole chunk.
     """
     client = Client(contact, connections)
-    known = read_input(spark, data_dir, "listing_pages", optional=True).select("directory")
+    logged_pages = read_input(spark, data_dir, "listing_pages", optional=True)
+    logged_downloads = read_input(spark, data_dir, "downloads", optional=True)
+    run = _run_folder(target, "page_id", logged_pages)
+
+    known = logged_pages.select("directory")
     new = spark.createDataFrame([(directory,) for directory in directories], known.schema)
     visits = known.union(new).distinct().withColumn("url", url_below(files_url, F.col("directory")))
+    visited = LogTable(spark, f"{run}/pages", "page_id bigint")
+    page_id = _new_ids("page_id", logged_pages, logged_downloads, visited.read())
+    visits = materialize(visits.withColumn("page_id", page_id))
 
-    pages = fetch_contents(visits, client).withColumn("html", utf8_text(F.col("content")))
-    page_id = _new_ids(spark, data_dir, "page_id", ["listing_pages", "downloads"])
-    pages = materialize(pages.drop("content").withColumn("page_id", page_id))
-    downloads = materialize(fetch_contents(file_requests(pages, files_url, suffixes), client))
+    pages = fetch_missing(visits, client, visited.path, chunk_size)
+    pages = pages.withColumn("html", utf8_text(F.col("content"))).drop("content")
+    requests = file_requests(pages, files_url, suffixes)
+    downloads = fetch_missing(requests, client, f"{run}/files", chunk_size)
 
     # The pages go in last, so that no sync ever sees a page without its downloads.
-    download_id = _new_ids(spark, data_dir, "download_id", ["downloads"])
+    download_id = _new_ids("download_id", logged_downloads)
     append_input(downloads.withColumn("download_id", download_id), data_dir, "downloads")
     append_input(pages, data_dir, "listing_pages")
     return downloads.select("page_id", "directory", "name", "http_status", "error")
@@ -116,38 +126,52 @@ def collect_indicators(
     contact: str,
     api_url: str,
     feeds: Sequence[str] = (),
+    target: str | None = None,
     start_year: int = START_YEAR,
     end_year: int = END_YEAR,
     connections: int = Client.connections,
+    chunk_size: int = CHUNK_REQUESTS,
 ) -> DataFrame:
     """Request a range of years of each feed, page by page, into ``api_responses``.
 
     Asks for every feed on record, and for the new ``feeds``, written ``indicator/country_code``.
-    Returns the verdict on each response.
+    Returns the verdict on each response. With a ``target``, a stopped run for the same years goes
+    on after its last whole chunk.
     """
     client = Client(contact, connections)
     requested_at = time_literal(datetime.now(UTC))
+    logged = read_input(spark, data_dir, "api_responses", optional=True)
+    run = f"{_run_folder(target, 'response_id', logged)}/{start_year}-{end_year}"
 
-    def ask(asked: DataFrame) -> DataFrame:
-        answers = fetch_contents(api_requests(asked, api_url), client)
+    def ask(asked: DataFrame, step: str) -> DataFrame:
+        answers = fetch_missing(api_requests(asked, api_url), client, f"{run}/{step}", chunk_size)
         as_logged = {"requested_at": requested_at, "body": utf8_text(F.col("content"))}
-        return materialize(answers.withColumns(as_logged).drop("content"))
+        return answers.withColumns(as_logged).drop("content")
 
-    known = read_input(spark, data_dir, "api_responses", optional=True).select(*FEED)
+    known = logged.select(*FEED)
     new = spark.createDataFrame([feed.rsplit("/", 1) for feed in feeds], known.schema)
     first_page = {"start_year": F.lit(start_year), "end_year": F.lit(end_year), "page": F.lit(1)}
-    first = ask(known.union(new).withColumns(first_page))
+    first = ask(known.union(new).withColumns(first_page), "first_pages")
     longer = check_responses(first).where(f"{GOOD} AND expected_pages > 1")
-    further = ask(longer.withColumn("page", F.explode(F.sequence(F.lit(2), "expected_pages"))))
+    later_pages = F.explode(F.sequence(F.lit(2), "expected_pages"))
+    further = ask(longer.withColumn("page", later_pages), "further_pages")
 
     responses = first.unionByName(further)
-    response_id = _new_ids(spark, data_dir, "response_id", ["api_responses"])
+    response_id = _new_ids("response_id", logged)
     append_input(responses.withColumn("response_id", response_id), data_dir, "api_responses")
     return check_responses(responses).select(*API_REQUEST, "http_status", "verdict", "error")
 
 
-def _new_ids(spark: SparkSession, data_dir: str, column: str, tables: Sequence[str]) -> Column:
-    """Distinct ids above all those that ``column`` has in the input tables."""
-    recorded = (read_input(spark, data_dir, table, optional=True) for table in tables)
-    last_id = max(rows.agg(F.max(column)).first()[0] or 0 for rows in recorded)
-    return F.monotonically_increasing_id() + last_id + 1
+def _run_folder(target: str | None, column: str, log: DataFrame) -> str:
+    """Where a run keeps its answers. The name changes once the run has added them to its log."""
+    target = target or scratch_path(log.sparkSession, "fetches")
+    return f"{target}/after-{column}-{_last_id(column, log)}"
+
+
+def _new_ids(column: str, *tables: DataFrame) -> Column:
+    """Distinct ids above all those that ``column`` has in the tables."""
+    return F.monotonically_increasing_id() + max(_last_id(column, rows) for rows in tables) + 1
+
+
+def _last_id(column: str, rows: DataFrame) -> int:
+    return rows.agg(F.max(column)).first()[0] or 0

@@ -8,16 +8,19 @@ from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
+from urllib.parse import unquote
 from urllib.request import Request, urlopen
+from urllib.response import addinfourl
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.functions.objects import is_safe_key
 from statmill.sources.files import BATCH_BYTES
-from statmill.storage.scratch import materialize_measuring
+from statmill.storage.scratch import materialize, materialize_measuring
 from statmill.storage.tables import LogTable
 
 OUTCOME_SCHEMA = "fetched_at timestamp_ntz, http_status int, content binary, error string"
@@ -30,6 +33,17 @@ OUTCOME_TYPES = {
 # Answers that ask the client to come back later.
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
 CHUNK_REQUESTS = 20_000
+WEB_SCHEMES = ("http", "https", "ftp")
+
+
+def open_source(request: Request, timeout: float):
+    """Open a web address, or a file in a folder, HDFS or an object store that PyArrow knows."""
+    if request.type in WEB_SCHEMES:
+        return urlopen(request, timeout=timeout)
+    scheme = "s3" if request.type == "s3a" else request.type
+    store, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{request.host or ''}/")
+    file = store.open_input_file(root.rstrip("/") + unquote(request.selector))
+    return addinfourl(file, {}, request.full_url, HTTPStatus.OK)
 
 
 @dataclass(frozen=True)
@@ -46,7 +60,7 @@ class Client:
     attempts: int = 3
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
-    open_url: Callable = urlopen
+    open_url: Callable = open_source
 
     def get(self, url: str | None) -> dict:
         """The outcome of a request, repeated with growing pauses while the fault may pass."""
@@ -113,25 +127,40 @@ def fetch_contents(requests: DataFrame, client: Client) -> DataFrame:
     return requests.repartitionById(tasks, first_task + connection).mapInArrow(fetch, schema)
 
 
-def fetch_in_chunks(
-    requests: DataFrame, client: Client, target: str, chunk_size: int = CHUNK_REQUESTS
+def fetch_missing(
+    requests: DataFrame, client: Client, path: str, chunk_size: int = CHUNK_REQUESTS
 ) -> DataFrame:
-    """Fetch the requests into a table in ``target``, about ``chunk_size`` to a commit.
+    """Fetch the URLs that the table at ``path`` lacks, about ``chunk_size`` to a commit.
 
-    If the last call stopped halfway, the URLs that it had fetched are not asked for again.
+    Returns all rows of the table. A stop loses no more than the chunk that was under way.
     """
-    spark = requests.sparkSession
-    finished = LogTable(spark, f"{target}/finished_passes")
     schema = StructType([*requests.schema, *StructType.fromDDL(OUTCOME_SCHEMA)]).toNullable()
-    fetched = LogTable(spark, f"{target}/fetches/{len(finished.commits()) + 1}", schema)
+    fetched = LogTable(requests.sparkSession, path, schema)
     url = F.coalesce("url", F.lit(""))
     done = fetched.read().select(url.alias("done"))
     left, n_left = materialize_measuring(
         requests.join(done, url == F.col("done"), "left_anti"), F.count("*")
     )
     chunks = math.ceil(n_left / chunk_size)
+    left = left.withColumn("_chunk", F.pmod(F.xxhash64(url), F.lit(chunks)))
+    if chunks > 1:
+        # Sorted, each chunk reads its own requests instead of all of them.
+        left = materialize(left.sort("_chunk"))
     for chunk in range(chunks):
-        in_chunk = F.pmod(F.xxhash64(url), F.lit(chunks)) == chunk
-        fetched.append(fetch_contents(left.where(in_chunk), client))
-    finished.append(spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("finished_at")))
+        fetched.append(fetch_contents(left.where(F.col("_chunk") == chunk), client))
     return fetched.read()
+
+
+def fetch_in_chunks(
+    requests: DataFrame, client: Client, target: str, chunk_size: int = CHUNK_REQUESTS
+) -> DataFrame:
+    """Fetch all requests afresh into a table in ``target``, about ``chunk_size`` to a commit.
+
+    If the last call stopped halfway, the URLs that it had fetched are not asked for again.
+    """
+    spark = requests.sparkSession
+    finished = LogTable(spark, f"{target}/finished_passes")
+    path = f"{target}/fetches/{len(finished.commits()) + 1}"
+    fetched = fetch_missing(requests, client, path, chunk_size)
+    finished.append(spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("finished_at")))
+    return fetched

@@ -129,3 +129,55 @@ def test_a_stopped_fetch_keeps_its_finished_chunks(spark, target, fail_write):
         fetch(b"first")
     assert fetch(b"second") == {b"first", b"second"}
     assert fetch(b"third") == {b"third"}
+
+
+def test_a_stopped_collection_keeps_its_pages_and_finished_files(
+    spark, inputs, target, serve, fail_write
+):
+    names = [f"{n}.txt" for n in range(12)]
+
+    def collect(answer: bytes, directories: list[str]) -> None:
+        pages = {f"{FILES}/{own}": listing_html(names).encode() for own in directories}
+        serve(pages | {f"{url}{name}": answer for url in pages for name in names})
+        options = {"directories": directories, "target": target, "chunk_size": 9}
+        fetching.collect_files(spark, inputs.dir, contact=CONTACT, files_url=FILES, **options)
+
+    fail_write("files", nth=2)
+    with pytest.raises(RuntimeError, match="killed"):
+        collect(b"first", ["d/"])
+    collect(b"second", ["d/", "e/"])
+
+    pages = read_input(spark, inputs.dir, "listing_pages").collect()
+    downloads = read_input(spark, inputs.dir, "downloads")
+    assert len({own.page_id for own in pages}) == len(pages) == 2
+    assert bag(downloads.select("page_id", "directory", "name")) == bag(
+        [(own.page_id, own.directory, name) for own in pages for name in names]
+    )
+    assert {row.content for row in downloads.collect()} == {b"first", b"second"}
+
+
+def test_a_stopped_request_for_indicators_keeps_its_first_pages(
+    spark, inputs, target, serve, fail_write
+):
+    def collect(body: str) -> None:
+        serve({f"{FEED_URL}&page={number}": body.encode() for number in (1, 2)})
+        fetching.collect_indicators(
+            spark, inputs.dir, contact=CONTACT, api_url=API, feeds=["population/XAA"], target=target
+        )
+
+    early, late = (response_body({2018: value}, pages=2) for value in (1, 2))
+    fail_write("further_pages")
+    with pytest.raises(RuntimeError, match="killed"):
+        collect(early)
+    collect(late)
+    logged = read_input(spark, inputs.dir, "api_responses")
+    assert bag(logged.select("page", "body")) == bag([(1, early), (2, late)])
+
+
+def test_a_source_may_be_a_file_store(tmp_path):
+    (tmp_path / "a é.gz?page=1").write_bytes(b"as stored")
+    client = Client(CONTACT)
+    answer = client.get(f"{tmp_path.as_uri()}/a%20%C3%A9.gz?page=1")
+    assert (answer["http_status"], answer["content"]) == (200, b"as stored")
+    assert "error" in client.get(f"{tmp_path.as_uri()}/absent")
+    assert "error" in client.get("nostore://bucket/a")
