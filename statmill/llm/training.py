@@ -1,7 +1,7 @@
 """What the classifiers share: bounded training samples and calibration."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_STRATA = 256
@@ -27,12 +27,13 @@ def bounded_sample(
         chosen = [F.when(name == key, value) for key, value in values.items()]
         return F.coalesce(*chosen, F.lit(default))
 
-    # Only a few times the limit are ranked to find the first draw that is one too many.
-    generous = {name: DRAWS * min(2 * limit + 200, n) // n for name, n in sizes if n > limit}
-    shortlist = draws.where(F.col("draw") < by_stratum(F.col("stratum"), generous, 0))
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    first_out = shortlist.withColumn("place", place).where(F.col("place") == limit + 1)
-    cutoffs = generous and generous | dict(first_out.select("stratum", "draw").collect())
+    # About twice the limit of distinct draws is collected, to find the first that is one too many.
+    cutoffs = {name: DRAWS * min(2 * limit + 200, n) // n for name, n in sizes if n > limit}
+    if cutoffs:
+        shortlist = draws.where(F.col("draw") < by_stratum(F.col("stratum"), cutoffs, 0))
+        tally = shortlist.groupBy("stratum", "draw").count().toArrow().sort_by("draw").to_pandas()
+        surplus = tally[tally.groupby("stratum")["count"].cumsum() > limit]
+        cutoffs |= surplus.groupby("stratum")["draw"].min().to_dict()
     return rows.where(stratum.isNotNull() & (draw < by_stratum(stratum, cutoffs, DRAWS)))
 
 

@@ -53,3 +53,8 @@ def test_calibration_recovers_the_true_slope_and_offset():
     positive = chance.random(len(margins)) < sigmoid(3 * margins - 1)
     features = np.column_stack([margins, np.ones(len(margins))])
     assert calibrate(features, positive) == pytest.approx([3, -1], abs=0.15)
+
+
+def test_repeated_rows_count_against_the_bound_of_a_sample(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS doc_id")
+    assert bounded_sample(rows, 100, ["doc_id"]).count() == 99
