@@ -47,8 +47,8 @@ class Table:
 
     With a ``schema``, a table that was never written reads as empty instead of raising. With
     ``max_changes``, the table is compacted whenever that many partial commits have piled up. With
-    ``sorted_by``, each file holds its own range of those columns: writing costs a shuffle, and a
-    filter on the first of them skips the other files.
+    ``sorted_by``, a filter on the first of those columns skips most rows: every file is sorted, and
+    a full write spends a shuffle on giving each file a range of its own.
     """
 
     def __init__(
@@ -141,7 +141,8 @@ class Table:
         number = number or self._next_number()
         # The random part keeps a retry clear of what a failed attempt left behind.
         name = f"{number:08d}-{kind}-{uuid4().hex[:8]}-{quote(label, safe='')}"
-        rows = rows.sort(self.sorted_by) if self.sorted_by else rows
+        if order := self.sorted_by:
+            rows = rows.sort(order) if kind == FULL else rows.sortWithinPartitions(order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**options).parquet(f"{self.path}/{name}")
         return self
