@@ -1,40 +1,68 @@
 """Approximate nearest neighbours of unit vectors by dot product, without comparing all pairs.
 
-The space is divided into about √n cells around sampled centres (an inverted-file index), and each
-vector searches only the cells nearest to it. How many cells that must be depends on the data, so it
-is measured: a small sample of vectors is searched exactly, and enough cells are probed to reach the
-wanted share of their true neighbours.
+The index is a tree of cells. Every vector lies in the cell of a sampled centre near it, those
+centres lie in the cells of a smaller sample, and so on up to a few roots. The tree has as many
+levels as keep the mean cell within a fixed size, so a probe costs the same for any number of
+vectors. A search starts at the roots and follows the nearest centres down.
+
+How many centres it must follow depends on the data, so that is measured: a small sample of vectors
+is searched exactly, and enough cells are probed to reach the wanted share of their true neighbours.
+Only that sample, its neighbours and the roots are ever collected.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.operators.ranking import top_per_group
-from statmill.storage.scratch import materialize, materialize_measuring
+from statmill.storage.scratch import broadcast_if_small, materialize, materialize_measuring
 
-# Only the trial queries and the √n centres are collected and broadcast. For 10^11 vectors of 24
-# coordinates, that is 60 MB.
 TRIAL_QUERIES = 256
-
+# The most roots, and the most members that a level's cells have on average.
+CELL_ROWS = 1024
+# The centres that a vector follows on each level while it looks for a cell of its own.
+PLACING_PROBES = 4
 # A crowded cell is split until no task holds more than about this many members, or queries.
 BLOCK_ROWS = 50_000
 # The most similarities that a task holds at once.
 MATRIX_ENTRIES = 4_000_000
 # Vectors whose coordinates are this close have dot products that a double cannot tell from 1.
 ROUNDING_ERROR = 1e-8
+# Two ways of summing one dot product differ by less than this.
+PRODUCT_ERROR = 1e-14
+
+MATCH_SCHEMA = "id string, neighbour string, similarity double"
 
 
 @dataclass(frozen=True)
-class _Sample:
-    ids: list[str]
-    vectors: np.ndarray
+class _Level:
+    """The ``members`` of a level, each with the id of one of its ``centres`` as its ``cell``."""
+
+    centres: DataFrame
+    members: DataFrame
+
+
+@dataclass(frozen=True)
+class _Tree:
+    """The members of each level are the centres of the next. The first centres are the roots."""
+
+    roots: pd.DataFrame
+    block_rows: int
+    levels: tuple[_Level, ...] = ()
+
+    def descend(self, queries: DataFrame, probes: Sequence[int]) -> DataFrame:
+        """One row per query and ``cell`` reached by following ``probes`` centres on each level."""
+        asking = _by_cell(_with_nearest_roots(queries, self.roots, probes[0]))
+        for level, width in zip(self.levels, probes[1:]):
+            nearest = _search_cells(level.members, asking, width, self.block_rows, with_self=True)
+            cells = nearest.groupBy("id").agg(F.collect_list("neighbour").alias("cells"))
+            asking = _by_cell(queries.join(cells, "id"))
+        return asking
 
 
 def nearest_neighbours(
@@ -42,6 +70,7 @@ def nearest_neighbours(
     count: int,
     *,
     recall: float = 0.95,
+    cell_rows: int = CELL_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each ``id`` and ``vector``: ``count`` others as ``place``, ``neighbour``, ``similarity``.
@@ -59,23 +88,28 @@ def nearest_neighbours(
     members, n_members = materialize_measuring(
         _without_surplus_copies(vectors, count + 1), F.count("*")
     )
-    centres, (trials, answers) = run_together(
+    tree, pairs = run_together(
         vectors.sparkSession,
-        lambda: _sample(members, n_members, math.isqrt(n_members), "centres"),
+        lambda: _grow_tree(members, n_members, cell_rows, block_rows),
         lambda: _exact_pairs(members, _sample(vectors, n_vectors, TRIAL_QUERIES, "trials"), count),
     )
     # Every cell holds at least its centre, so count + 1 cells always hold enough other vectors.
-    probes = max(count + 1, _probes_needed(centres.vectors, trials, answers, recall))
-    placed, asking = run_together(
-        vectors.sparkSession,
-        lambda: _route(members, centres, 1),
-        lambda: _route(vectors, centres, probes),
-    )
-    found = _search_cells(placed, asking, count, block_rows)
-    best = top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+    probes = [max(count + 1, needed) for needed in _probes_needed(tree, pairs, recall)]
+    asking = tree.descend(vectors, probes)
+    best = _search_cells(tree.levels[-1].members, asking, count, block_rows, with_self=False)
     return best.select("id", "place", "neighbour", "similarity")
 
 
+def cells_per_level(n_members: int, cell_rows: int = CELL_ROWS) -> list[int]:
+    """From the roots down: the fewest levels, all branching alike, that keep to ``cell_rows``."""
+    if cell_rows < 2:
+        raise ValueError("A cell must have room for two vectors.")
+    steps = 2
+    while cell_rows**steps < n_members:
+        steps += 1
+    return [round(n_members ** (step / steps)) for step in range(1, steps)]
+
+
 def _without_surplus_copies(vectors: DataFrame, keep: int) -> DataFrame:
     """Keep ``keep`` of the vectors that are equal but for rounding error."""
     rounded = F.transform("vector", lambda x: F.floor(x / ROUNDING_ERROR + 0.5))
@@ -83,118 +117,156 @@ def _without_surplus_copies(vectors: DataFrame, keep: int) -> DataFrame:
     return kept.select("id", "vector")
 
 
-def _sample(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> _Sample:
-    """About ``size`` vectors, drawn by the hash of their id and so the same in every run."""
-    draw = F.abs(F.xxhash64("id", F.lit(purpose)) / 2.0**63)
-    rows = vectors.where(draw <= (2 * size + 50) / n_vectors).orderBy(draw).take(size)
-    return _Sample([row.id for row in rows], np.array([row.vector for row in rows]))
+def _draw(purpose: str) -> Column:
+    """A number from 0 to 1, made of the hash of the id and so the same in every run."""
+    return F.abs(F.xxhash64("id", F.lit(purpose)) / 2.0**63)
 
 
-def _greatest_products(
-    queries: np.ndarray, targets: np.ndarray, count: int, own: np.ndarray, own_value: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the indexes and values of its ``count`` greatest products, in no order.
+def _sample(vectors: DataFrame, n_vectors: int, size: int, purpose: str) -> pd.DataFrame:
+    """The ``size`` vectors with the lowest ``draw``."""
+    drawn = vectors.withColumn("draw", _draw(purpose))
+    shortlist = drawn.where(F.col("draw") <= (2 * size + 50) / n_vectors)
+    return pd.DataFrame(shortlist.orderBy("draw").take(size), columns=drawn.columns)
 
-    ``own`` is each query's own index among the targets, or -1. That product counts as
-    ``own_value``.
-    """
-    count = min(count, len(targets))
+
+def _grow_tree(members: DataFrame, n_members: int, cell_rows: int, block_rows: int) -> _Tree:
+    """Build from the roots down. Each level finds its cells by searching the levels above it."""
+    n_roots, *sizes = cells_per_level(n_members, cell_rows)
+    tree = _Tree(_sample(members, n_members, n_roots, "centres"), block_rows)
+    draw, share = _draw("centres"), float(tree.roots["draw"].max())
+    for size in (*sizes, n_members):
+        is_centre, share = draw <= share, max(share, size / n_members)
+        probes = [PLACING_PROBES] * len(tree.levels) + [1]
+        placed = tree.descend(members.where(draw <= share), probes)
+        cell = F.when(is_centre, F.col("id")).otherwise(F.col("cell"))
+        level = _Level(members.where(is_centre), placed.withColumn("cell", cell))
+        tree = replace(tree, levels=(*tree.levels, level))
+    return tree
+
+
+def _products(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The products of a few queries at a time with all targets."""
     step = max(1, MATRIX_ENTRIES // len(targets))
-    indexes, values = [], []
     for start in range(0, len(queries), step):
-        products = queries[start : start + step] @ targets.T
-        among_targets = np.flatnonzero(own[start : start + step] >= 0)
-        products[among_targets, own[start + among_targets]] = own_value
-        best = np.argpartition(products, -count, axis=1)[:, -count:].copy()
-        indexes.append(best)
-        values.append(np.take_along_axis(products, best, axis=1))
-    return np.concatenate(indexes), np.concatenate(values)
+        rows = slice(start, start + step)
+        yield rows, queries[rows] @ targets.T
 
 
-def _best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each query's ``count`` most similar other members, with their row number as ``member``."""
+def _best_matches(
+    queries: pd.DataFrame, members: pd.DataFrame, count: int, with_self: bool
+) -> pd.DataFrame:
+    """Query by query, its ``count`` most similar members, in no order."""
+    count = min(count, len(members))
     own = pd.Index(members["id"]).get_indexer(queries["id"])
-    indexes, values = _greatest_products(
-        np.stack(queries["vector"]), np.stack(members["vector"]), count, own, -np.inf
-    )
+    indexes, values = [], []
+    for rows, products in _products(np.stack(queries["vector"]), np.stack(members["vector"])):
+        if not with_self:
+            among_members = np.flatnonzero(own[rows] >= 0)
+            products[among_members, own[rows][among_members]] = -np.inf
+        best = np.argpartition(products, -count, axis=1)[:, -count:].copy()
+        indexes.append(best.ravel())
+        values.append(np.take_along_axis(products, best, axis=1).ravel())
     matches = pd.DataFrame(
         {
-            "id": np.repeat(queries["id"].to_numpy(), indexes.shape[1]),
-            "neighbour": members["id"].to_numpy()[indexes.ravel()],
-            "similarity": values.ravel(),
-            "member": indexes.ravel(),
+            "id": np.repeat(queries["id"].to_numpy(), count),
+            "neighbour": members["id"].to_numpy()[np.concatenate(indexes)],
+            "similarity": np.concatenate(values),
         }
     )
     return matches[matches["similarity"] > -np.inf]
 
 
-def _exact_pairs(members: DataFrame, trials: _Sample, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the trial queries and, row by row, of their true nearest neighbours."""
-    queries = pd.DataFrame({"id": trials.ids, "vector": list(trials.vectors)})
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], count)
+
+
+def _exact_pairs(members: DataFrame, trials: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The ``vector`` of a trial query beside each true nearest ``neighbour`` of it."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matches = _best_matches(queries, batch, count)
-            vectors = batch["vector"].to_numpy()[matches["member"]]
-            yield matches[["id", "similarity"]].assign(vector=vectors)
+        return (_best_matches(trials, batch, count, with_self=False) for batch in batches)
+
+    nearest = _ranked(members.mapInPandas(scan, MATCH_SCHEMA), count).select("id", "neighbour")
+    return pd.DataFrame(nearest.collect(), columns=nearest.columns).merge(trials, on="id")
+
+
+def _probes_needed(tree: _Tree, pairs: pd.DataFrame, recall: float) -> list[int]:
+    """How many centres a query must follow on each level to reach ``recall`` of its neighbours.
 
-    matches = members.mapInPandas(scan, "id string, similarity double, vector array<double>")
-    pairs = top_per_group(matches, ["id"], [F.desc("similarity")], count).collect()
-    asked = dict(zip(trials.ids, trials.vectors))
-    return np.array([asked[pair.id] for pair in pairs]), np.array([pair.vector for pair in pairs])
+    A neighbour is reached if every centre above it is followed. The levels share the misses.
+    """
+
+    def look_up(rows: DataFrame, ids: list[str], column: str) -> list:
+        found = dict(rows.where(F.col("id").isin(set(ids))).select("id", column).collect())
+        return [found[own] for own in ids]
+
+    queries, above, probes = np.stack(pairs["vector"]), pairs["neighbour"].tolist(), []
+    reached = 1 - (1 - recall) / len(tree.levels)
+    for level in reversed(tree.levels):
+        above = look_up(level.members, above, "cell")
+        closeness = np.sum(queries * look_up(level.centres, above, "vector"), axis=1)
+        ranks = _count_as_close(level.centres, queries, closeness - PRODUCT_ERROR)
+        probes.insert(0, int(np.quantile(ranks, reached, method="higher")))
+    return probes
 
 
-def _probes_needed(
-    centres: np.ndarray, queries: np.ndarray, answers: np.ndarray, recall: float
-) -> int:
-    """How many of its nearest cells a query must search to reach ``recall`` of the answers."""
+def _count_as_close(centres: DataFrame, queries: np.ndarray, closeness: np.ndarray) -> list[int]:
+    """For each query, in no order, the number of centres that have at least its ``closeness``."""
 
-    def rank(query: np.ndarray, answer: np.ndarray) -> int:
-        closeness = centres @ query
-        return np.sum(closeness >= closeness[(centres @ answer).argmax()])
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(len(queries), np.int64)
+        for batch in batches:
+            for rows, products in _products(queries, np.stack(batch["vector"])):
+                counts[rows] += np.sum(products >= closeness[rows, None], axis=1)
+        yield pd.DataFrame({"query": range(len(queries)), "centres": counts})
 
-    return int(np.quantile([*map(rank, queries, answers)], recall, method="higher"))
+    counted = centres.mapInPandas(scan, "query bigint, centres bigint")
+    return [total for _, total in counted.groupBy("query").sum("centres").collect()]
 
 
-def _route(vectors: DataFrame, centres: _Sample, count: int) -> DataFrame:
-    """One row per vector and each ``cell`` of its ``count`` nearest centres."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres.ids, centres.vectors))
+def _with_nearest_roots(vectors: DataFrame, roots: pd.DataFrame, count: int) -> DataFrame:
+    """Add the ids of each vector's ``count`` nearest roots as ``cells``."""
 
-    @F.pandas_udf("array<int>")
-    def nearest_cells(ids: pd.Series, values: pd.Series) -> pd.Series:
-        centre_ids, centre_vectors = shared.value
-        own = pd.Index(centre_ids).get_indexer(ids)
-        cells, _ = _greatest_products(np.stack(values), centre_vectors, count, own, np.inf)
-        return pd.Series(list(cells.astype(np.int32)))
+    @F.pandas_udf("array<string>")
+    def nearest_roots(queries: pd.DataFrame) -> pd.Series:
+        nearest = _best_matches(queries, roots, count, with_self=True)["neighbour"]
+        return pd.Series(list(nearest.to_numpy().reshape(len(queries), -1)))
 
-    routed = materialize(vectors.withColumn("cells", nearest_cells("id", "vector")))
-    return routed.select("id", "vector", F.explode("cells").alias("cell"))
+    return vectors.withColumn("cells", nearest_roots(F.struct("id", "vector")))
 
 
-def _search_cells(members: DataFrame, queries: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """The best matches of each query in each of its cells.
+def _by_cell(routed: DataFrame) -> DataFrame:
+    """Write each vector once, and read it back once for each of its ``cells``."""
+    return materialize(routed).select("id", "vector", F.explode("cells").alias("cell"))
 
-    A cell's members are cut into blocks and its queries into shards; each task takes one of each.
+
+def _search_cells(
+    members: DataFrame, queries: DataFrame, count: int, block_rows: int, with_self: bool
+) -> DataFrame:
+    """The ``count`` best matches of each query among the members of its cells.
+
+    A crowded cell's members are cut into blocks and its queries into shards, and each task takes
+    one of each.
     """
 
     def pieces(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}"))
+        cut = rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"n_{name}"))
+        return cut.where(F.col(f"n_{name}") > 1)
 
-    # One row per centre.
-    cuts = F.broadcast(pieces(members, "block").join(pieces(queries, "shard"), "cell"))
+    crowded = pieces(members, "block").join(pieces(queries, "shard"), "cell", "full")
+    cuts = broadcast_if_small(materialize(crowded))
 
     def spread(rows: DataFrame, split_over: str, copied_to: str):
         piece = F.pmod(F.xxhash64("id"), F.col(f"n_{split_over}"))
         copies = F.explode(F.expr(f"sequence(0, n_{copied_to} - 1)"))
-        tasks = rows.join(cuts, "cell").select(
-            "id", "vector", "cell", piece.alias(split_over), copies.alias(copied_to)
-        )
+        cut = rows.join(cuts, "cell", "left").fillna({"n_block": 1, "n_shard": 1})
+        tasks = cut.select("id", "vector", "cell", piece.alias(split_over), copies.alias(copied_to))
         return tasks.groupBy("cell", "block", "shard")
 
     def search(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if block.empty or shard.empty:
             return pd.DataFrame()
-        return _best_matches(shard, block, count).drop(columns="member")
+        return _best_matches(shard, block, count, with_self)
 
     tasks = spread(members, "block", "shard").cogroup(spread(queries, "shard", "block"))
-    return tasks.applyInPandas(search, "id string, neighbour string, similarity double")
+    return _ranked(tasks.applyInPandas(search, MATCH_SCHEMA), count)

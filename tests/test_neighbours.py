@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from statmill.operators.neighbours import nearest_neighbours
+from statmill.operators.neighbours import CELL_ROWS, cells_per_level, nearest_neighbours
 
 
 def search(spark, points: np.ndarray, **options) -> float:
@@ -38,6 +38,18 @@ def test_copies_and_crowded_cells_lose_nothing(spark):
     assert search(spark, np.vstack([walks, copies, near_copies]), block_rows=40) >= 0.93
 
 
+def test_a_tree_of_several_levels_finds_the_neighbours_too(spark):
+    walks = np.random.default_rng(3).normal(size=(2000, 24)).cumsum(axis=1)
+    assert cells_per_level(len(walks), cell_rows=8) == [7, 45, 299]
+    assert search(spark, np.vstack([walks, walks[:20], walks[:20]]), cell_rows=8) >= 0.93
+
+
+@pytest.mark.parametrize("size", [2, 10**3, 10**6, 10**7, 10**9, 10**12])
+def test_roots_and_cells_stay_small_for_any_number_of_vectors(size):
+    counts = np.array([1, *cells_per_level(size), size])
+    assert (counts[1:] / counts[:-1] <= CELL_ROWS).all() and len(counts) <= 5
+
+
 @pytest.mark.parametrize("size", [2, 6])
 def test_few_vectors_all_find_each_other(spark, size):
     assert search(spark, np.random.default_rng(2).normal(size=(size, 24))) == 1
