@@ -3,7 +3,7 @@
 Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Repeated
 self-joins double how far each message sees towards its root, so a tree of depth d takes log d
 passes. The passes carry only ids and totals: branches are ranked first, only the chosen ones are
-spelled out, and texts are joined last.
+spelled out, and only their texts are brought together, last.
 """
 
 from functools import reduce
@@ -11,22 +11,38 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmill.llm.joins import join_on
+from statmill.llm.joins import join_lookup, join_on
 from statmill.storage.scratch import materialize, materialize_measuring
 
-MESSAGE_KEY = ["conv_id", "message_id"]
+MESSAGE_KEY, TURN_KEY = ["conv_id", "message_id"], ["conv_id", "turn"]
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that reply in turn.
 
     Null turns come last, equal turns are ordered by role and text, and repeated rows all stay.
+
+    A conversation's ids count up from its first turn. They are worked out from the number of rows
+    in each turn, without the texts, and a row whose turn already is its id stays where it lies.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = materialize(turns.select("conv_id", place.alias("message_id"), "role", "text"))
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"))
+    first_turn = F.coalesce(F.min("turn").over(in_order), F.lit(0))
+    first_id = first_turn + (F.sum("count").over(in_order) - F.col("count"))
+    turns = turns.select(*TURN_KEY, "role", "text")
+    irregular = (
+        turns.groupBy(*TURN_KEY)
+        .count()
+        .withColumn("first_id", first_id)
+        .where("count > 1 OR first_id IS DISTINCT FROM turn")
+    )
+    marked = join_lookup(turns, irregular.drop("count"), TURN_KEY, "left")
+    among_equals = Window.partitionBy(*TURN_KEY).orderBy(*map(F.asc_nulls_last, ["role", "text"]))
+    tie = F.row_number().over(among_equals) - 1
+    regular = marked.where("first_id IS NULL").withColumn("message_id", F.col("turn"))
+    moved = marked.where("first_id IS NOT NULL").withColumn("message_id", F.col("first_id") + tie)
+    return regular.union(moved).selectExpr(
+        *MESSAGE_KEY, "message_id - 1 AS parent_id", "role", "text", "0D AS score"
+    )
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -41,14 +57,11 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     give no rows.
     """
     messages = messages.select(*MESSAGE_KEY, "parent_id", "role", "text", "score")
-    links = (
-        messages.dropna(subset="message_id")
-        .groupBy(*MESSAGE_KEY)
-        .agg(
-            F.max("parent_id").alias("above"),
-            F.lit(1).cast("bigint").alias("length"),
-            F.coalesce(F.max("score").cast("double"), F.lit(0.0)).alias("total"),
-        )
+    messages = messages.dropna(subset="message_id")
+    links = messages.groupBy(*MESSAGE_KEY).agg(
+        F.max("parent_id").alias("above"),
+        F.lit(1).cast("bigint").alias("length"),
+        F.coalesce(F.max("score").cast("double"), F.lit(0.0)).alias("total"),
     )
     passes = _climb(links)
     parents = passes[0].select("conv_id", F.col("above").alias("message_id")).distinct()
@@ -61,11 +74,14 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     for power, jumps in reversed(list(enumerate(passes[:-1]))):
         path = _with_ancestors(path, jumps, 2**power)
 
-    # One grouping both merges repeated messages and gives them their places on the paths.
-    placed = path.select(*MESSAGE_KEY, F.struct("branch", "turn").alias("place"))
+    placed = materialize(path.select(*MESSAGE_KEY, F.struct("branch", "turn").alias("place")))
+    passed_over = join_on(passes[0].select(*MESSAGE_KEY), placed, MESSAGE_KEY, "left_anti")
+    chosen = join_lookup(messages, passed_over, MESSAGE_KEY, "left_anti")
+    # However wide a tree is, only its chosen paths are left, and formatting needs those together.
+    # So one shuffle serves to merge repeated messages, to give them their places and to format.
     return (
-        placed.unionByName(messages, allowMissingColumns=True)
-        .dropna(subset="message_id")
+        placed.unionByName(chosen, allowMissingColumns=True)
+        .repartition("conv_id")
         .groupBy(*MESSAGE_KEY)
         .agg(
             F.collect_list("place").alias("places"),

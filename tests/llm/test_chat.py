@@ -98,5 +98,20 @@ def test_numbered_turns_with_gaps_ties_and_nulls(spark):
     assert_rows(audit_formatted(formatted), [(1, 5, turns, 6, loss, len(text), 1)])
 
 
+def test_turns_of_any_numbering_are_threaded_in_order(spark):
+    chance = random.Random(7)
+    numbers = [None, -3, 0, 1, 2, 3, 9]
+    rows = [
+        (conv_id, chance.choice(numbers), "user", chance.choice("abc"))
+        for conv_id in [None, *range(60)]
+        for _ in range(chance.randint(1, 7))
+    ]
+    expected = []
+    for conv_id in {row[0] for row in rows}:
+        own = sorted((turn is None, turn or 0, *said) for of, turn, *said in rows if of == conv_id)
+        expected += [(conv_id, 1, place, *row[2:]) for place, row in enumerate(own)]
+    assert_rows(best_branches(thread_turns(frame(spark, rows, TURNS))), expected)
+
+
 def test_no_turns(spark):
     assert format_branches(best_branches(thread_turns(frame(spark, [], TURNS)))).isEmpty()
