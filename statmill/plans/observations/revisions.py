@@ -24,6 +24,7 @@ from statmill.sources.observations import (
     PRECEDENCE,
     SERIES_YEAR,
     current_statements,
+    current_table,
     has_key,
     statements,
 )
@@ -51,12 +52,16 @@ def merge_updates(
     target = target or scratch_path(spark, "merged")
     base, updates = _base_and_updates(spark, data_dir)
     table = KeyedTable(spark, f"{target}/merged_observations", KEY, sorted_by=KEY)
-    starting = current_statements(statements(base)).withColumn("in_base", F.lit(True))
     keyless = base.unionByName(updates, allowMissingColumns=True).where(~has_key().eqNullSafe(True))
+
+    def start_from_observations() -> None:
+        if not table.exists():
+            table.initialize(current_table(statements(base)).withColumn("in_base", F.lit(True)))
+
     arrivals, _, _ = run_together(
         spark,
         lambda: list(_in_order_of_arrival(updates, batches)),
-        lambda: table.initialize(starting),
+        start_from_observations,
         lambda: Table(spark, f"{target}/keyless_observations").replace(keyless),
     )
     for batch in arrivals:
@@ -104,7 +109,7 @@ def observations_as_of(
     """
     known_at = F.greatest("released_at", "received_at")
     known = statements(*_base_and_updates(spark, data_dir)).where(known_at <= time_literal(moment))
-    return current_statements(known).select(*KEY, "value", "released_at")
+    return current_table(known).select(*KEY, "value", "released_at")
 
 
 def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statmill.functions.numerals import is_integer, to_decimal
 from statmill.operators.cleaning import cast_columns, trim_strings
-from statmill.operators.ranking import latest_per_key
+from statmill.operators.ranking import contenders_by_key, latest_per_key
 
 SERIES_YEAR = ["series_id", "year"]
 KEY = [*SERIES_YEAR, "period"]
@@ -78,3 +78,8 @@ def statements(*raw_tables: DataFrame) -> DataFrame:
 def current_statements(stated: DataFrame) -> DataFrame:
     """The statement that holds for each key. If its value is null, the figure is withdrawn."""
     return latest_per_key(stated, KEY, PRECEDENCE)
+
+
+def current_table(stated: DataFrame) -> DataFrame:
+    """``current_statements`` of a whole table, in key order and with one shuffle of its rows."""
+    return current_statements(contenders_by_key(stated, KEY, PRECEDENCE))
