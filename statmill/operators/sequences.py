@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from statmill.operators.ranking import latest_per_key
+from statmill.operators.skew import has_hot_key
 from statmill.storage.scratch import materialize
 
 
@@ -62,16 +64,28 @@ def collapse_runs(
     value: str,
     sums: Sequence[str] = (),
     spans: int | None = None,
+    precedence: Sequence[str] = (),
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with equal ``value``.
 
     Two nulls are equal, and a value that returns starts a new run. The result holds each run's
     first row, with the ``sums`` columns added up over the run, its number ``run`` counted from 1,
-    and ``valid_to``, the time at which the next run starts.
+    and ``valid_to``, the time at which the next run starts. With ``precedence``, rows may tie in
+    ``order``, and only the greatest by those columns counts.
+
+    Only hot keys are cut into spans and joined up again. All other rows are shuffled once.
     """
-    spanned = _with_span(rows, [*keys, *order], spans)
+
+    def untied(own: DataFrame) -> DataFrame:
+        return latest_per_key(own, [*keys, *order], precedence) if precedence else own
+
+    hot = has_hot_key(rows, keys)
+    whole_keys = rows.where(~hot).repartitionByRange(*keys)
+    runs = _runs_within(untied(whole_keys), keys, order, value, sums)
+    spanned = _with_span(untied(rows.where(hot)), [*keys, *order], spans)
     pieces = materialize(_runs_within(spanned, [*keys, "_span"], order, value, sums))
-    return _join_pieces(pieces, keys, order, value, sums).select(*rows.columns, "run", "valid_to")
+    hot_runs = _join_pieces(pieces, keys, order, value, sums)
+    return runs.unionByName(hot_runs).select(*rows.columns, "run", "valid_to")
 
 
 def _with_span(rows: DataFrame, columns: Sequence[str], spans: int | None) -> DataFrame:

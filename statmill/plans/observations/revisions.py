@@ -87,12 +87,10 @@ def _in_order_of_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame
 
 def revision_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Store every value that a figure has had, with the span of time in which it was current."""
-    per_release = (
-        statements(*_base_and_updates(spark, data_dir))
-        .groupBy(*KEY, "released_at")
-        .agg(F.max(F.struct("received_at", "value")).value.alias("value"))
+    stated = statements(*_base_and_updates(spark, data_dir))
+    versions = collapse_runs(
+        stated, KEY, ["released_at"], "value", precedence=["received_at", "value"]
     )
-    versions = collapse_runs(per_release, KEY, ["released_at"], "value")
     history = versions.selectExpr(
         *KEY, "run AS version", "value", "released_at AS valid_from", "valid_to"
     )

@@ -5,10 +5,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from statmill.operators import joins
+from statmill.operators import joins, sequences
+from statmill.plans.observations import revisions
 from statmill.sources import observations
 from statmill.storage import scratch, tables
-from tests.builders import bag
+from tests.builders import bag, line, update
+from tests.comparison import assert_matches_spec
 
 N_ROWS = 40_000
 
@@ -67,3 +69,43 @@ def test_a_sorted_table_of_figures_takes_one_shuffle_without_its_hot_key(spark):
     expected = {str(key): key for key in range(1, N_ROWS, 2)} | {"0": N_ROWS - 2}
     assert [(row.series_id, row.value) for row in current.collect()] == sorted(expected.items())
     assert rows_shuffled(current) < N_ROWS * 0.6
+
+
+def test_only_the_histories_of_hot_keys_are_joined_from_pieces(spark, inputs, monkeypatch):
+    n_keys, n_pieces = 8000, []
+    inputs.add(
+        observations=[line(f"S{i}", 2020, "Q01", 1) for i in range(n_keys)],
+        observation_updates=[
+            *(update("S0", 2020, "Q01", i // 7, released=i // 2, received=i) for i in range(300)),
+            *(
+                update(f"S{i}", 2020, "Q01", value, released, received)
+                for i in range(0, n_keys, 40)
+                for value, released, received in [(2, 0, 0), (9, 1, 1), ("-", 1, 2), ("-", 2, 2)]
+            ),
+        ],
+    )
+
+    def counting(rows: DataFrame) -> DataFrame:
+        written = scratch.materialize(rows)
+        n_pieces.append(written.count())
+        return written
+
+    monkeypatch.setattr(sequences, "materialize", counting)
+    history = revisions.revision_history(spark, inputs.dir)
+    assert_matches_spec(history, "revision_history", inputs.dir)
+    assert 0 < sum(n_pieces) < n_keys / 4
+
+
+def test_the_runs_of_ordinary_keys_take_one_shuffle(spark):
+    rows = spark.range(N_ROWS).selectExpr(
+        "id DIV 4 AS key", "id AS time", "id % 4 = 2 AS value", "1L AS weight"
+    )
+    runs = sequences.collapse_runs(rows, ["key"], ["time"], "value", ["weight"])
+    assert bag(runs) == bag(
+        [
+            (key, 4 * key + start, start == 2, weight, run, end and 4 * key + end)
+            for key in range(N_ROWS // 4)
+            for run, start, end, weight in [(1, 0, 2, 2), (2, 2, 3, 1), (3, 3, None, 1)]
+        ]
+    )
+    assert rows_shuffled(runs) < N_ROWS * 1.25
