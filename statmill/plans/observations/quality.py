@@ -86,7 +86,7 @@ def validate_observations(
 
 def preview_observations(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Show a few cleaned rows of each data file, for a check by eye."""
-    raw = read_input(spark, data_dir, "observations")
+    raw = read_input(spark, data_dir, "observations").select("file_name", *KEY, "value")
     shown = typed_observations(preview(raw, count, ["file_name"]), verbatim=["file_name"])
     return shown.select("file_name", "row_no", *KEY, "value")
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from statmill.operators import joins, sequences
+from statmill.operators import joins, ranking, sequences
 from statmill.plans.observations import revisions
 from statmill.sources import observations
 from statmill.storage import scratch, tables
@@ -109,3 +109,23 @@ def test_the_runs_of_ordinary_keys_take_one_shuffle(spark):
         ]
     )
     assert rows_shuffled(runs) < N_ROWS * 1.25
+
+
+def test_the_memory_of_a_preview_does_not_grow_with_its_groups(spark):
+    def sort_memory(n_rows: int) -> int:
+        rows = spark.range(n_rows, numPartitions=1).selectExpr("nullif(id % 3, 0) AS key", "id")
+        shown = ranking.preview(rows, 2, ["key"])
+        assert bag(shown) == bag([(i % 3 or None, i, i // 3 + 1) for i in range(6)])
+        steps = _steps(shown._jdf.queryExecution().executedPlan())
+        sorts = [step for step in steps if step.nodeName() == "Sort"]
+        return sum(step.metrics().apply("peakMemory").value() for step in sorts)
+
+    assert sort_memory(10 * N_ROWS) == sort_memory(N_ROWS)
+
+
+@pytest.mark.parametrize("key", ["id % 50", "struct(id % 50 AS part)"])
+def test_a_preview_stays_whole_when_it_forgets_its_counts(spark, monkeypatch, key):
+    monkeypatch.setattr(ranking, "MAX_COUNTED_GROUPS", 10)
+    rows = spark.range(N_ROWS, numPartitions=2).selectExpr(f"{key} AS key", "id")
+    shown = ranking.preview(rows, 3, ["key"]).selectExpr("id % 50", "row_no")
+    assert bag(shown) == bag([(group, row_no) for group in range(50) for row_no in (1, 2, 3)])
