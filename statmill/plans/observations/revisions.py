@@ -138,27 +138,36 @@ def best_year_changes(
 ) -> DataFrame:
     """Refresh the stored best-year report after later releases, and show the series it changed for.
 
-    The figures and best years before any update are stored once per version of the observations.
-    A refresh works out only the series that have updates, and writes only those whose line moves.
+    The figures, yearly sums and best years before any update are stored once per version of the
+    observations. A refresh adds up only the years that have updates, picks again only for their
+    series, and writes only those whose line moves.
     """
     target = target or scratch_path(spark, "best-years")
     base, updates = map(statements, _base_and_updates(spark, data_dir))
     version = filesystem.version(spark, input_path(data_dir, "observations"))
     figures = Table(spark, f"{target}/base_figures", sorted_by=KEY)
-    figures.replace(current_statements(base), version)
-    before = Table(spark, f"{target}/base_best_years").replace(_best_years(figures.read()), version)
+    if not figures.has(version):
+        figures.replace(current_table(base), version)
+    sums = Table(spark, f"{target}/base_yearly_sums", sorted_by=SERIES_YEAR)
+    sums.replace(_yearly_sums(figures.read()), version)
+    before = Table(spark, f"{target}/base_best_years").replace(_best_years(sums.read()), version)
     report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
     report.replace(before.read(), version)
 
     # A series whose line was ever moved is looked at again, even if its updates are gone.
     moved = LogTable(spark, f"{target}/moved_series", "series_id string")
-    touched = materialize(updates.select("series_id").union(moved.read()).distinct())
-    restated = current_statements(rows_with_keys(figures.read(), touched).unionByName(updates))
+    latest = materialize(current_statements(updates))
+    years = materialize(latest.select(*SERIES_YEAR).distinct())
+    touched = materialize(years.select("series_id").union(moved.read()).distinct())
+    rivals = rows_with_keys(figures.read(), years).unionByName(latest)
+    # A figure has at most two rivals, so one shuffle by year serves both the pick and the sums.
+    restated = current_statements(rivals.repartition(*SERIES_YEAR))
+    other_years = rows_with_keys(sums.read(), touched).join(years, SERIES_YEAR, "left_anti")
     answers = materialize(
         _side_by_side(
             old=rows_with_keys(before.read(), touched),
             stored=rows_with_keys(report.read(), touched),
-            new=_best_years(restated),
+            new=_best_years(_yearly_sums(restated).unionByName(other_years)),
         )
     )
     stale = answers.where("NOT stored <=> new")
@@ -174,10 +183,14 @@ def best_year_changes(
     )
 
 
-def _best_years(current: DataFrame) -> DataFrame:
-    """Per series with any value, the latest year with the greatest sum, and that sum."""
+def _yearly_sums(current: DataFrame) -> DataFrame:
+    """The rounded ``total`` of each series and year that has any value."""
     total = F.round(F.sum("value"), SUM_DECIMALS).alias("total")
-    years = current.where("value IS NOT NULL").groupBy(*SERIES_YEAR).agg(total)
+    return current.where("value IS NOT NULL").groupBy(*SERIES_YEAR).agg(total)
+
+
+def _best_years(years: DataFrame) -> DataFrame:
+    """Per series, the latest year with the greatest ``total``, and that total."""
     best = years.groupBy("series_id").agg(F.max(F.struct("total", "year")).alias("best"))
     return best.selectExpr("series_id", "best.year AS best_year", "best.total AS max_value")
 

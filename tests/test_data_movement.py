@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from statmill.operators import joins, ranking, sequences
 from statmill.plans.observations import revisions
@@ -129,3 +129,41 @@ def test_a_preview_stays_whole_when_it_forgets_its_counts(spark, monkeypatch, ke
     rows = spark.range(N_ROWS, numPartitions=2).selectExpr(f"{key} AS key", "id")
     shown = ranking.preview(rows, 3, ["key"]).selectExpr("id % 50", "row_no")
     assert bag(shown) == bag([(group, row_no) for group in range(50) for row_no in (1, 2, 3)])
+
+
+@pytest.fixture
+def one_year_revised(inputs) -> str:
+    """Many long series, each with one update that lowers or withdraws a figure."""
+    series = [f"S{i}" for i in range(N_ROWS // 200)]
+    return inputs.add(
+        observations=[
+            line(series_id, year, f"M{month:02}", year)
+            for series_id in series
+            for year in range(2000, 2020)
+            for month in range(1, 11)
+        ],
+        observation_updates=[
+            update(series_id, 2019 - i % 2, "M01", i % 3 or "-", released=1)
+            for i, series_id in enumerate(series)
+        ],
+    )
+
+
+@pytest.fixture
+def shuffled_by_writes(monkeypatch) -> list[int]:
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer: DataFrameWriter, path: str) -> None:
+        counts.append(rows_shuffled(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
+def test_a_refresh_does_not_shuffle_the_figures_of_unrevised_years(
+    spark, one_year_revised, keys_are_many, shuffled_by_writes
+):
+    changes = revisions.best_year_changes(spark, one_year_revised)
+    assert sum(shuffled_by_writes) < 2 * N_ROWS
+    assert_matches_spec(changes, "best_year_changes", one_year_revised)
