@@ -12,6 +12,7 @@ from statmill.sources.observations import (
     PRECEDENCE,
     SERIES_YEAR,
     current_statements,
+    current_table,
     statements,
 )
 from statmill.storage.scratch import scratch_path
@@ -68,7 +69,9 @@ def stream_best_year(
     report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
 
     def start_from_observations() -> None:
-        seen.initialize(current_statements(statements(read_input(spark, data_dir, "observations"))))
+        stated = statements(read_input(spark, data_dir, "observations"))
+        if not seen.exists():
+            seen.initialize(current_table(stated))
         sums.initialize(_yearly_sums(seen.read()))
         report.initialize(best_year(sums.read()))
 
@@ -96,4 +99,5 @@ def _yearly_sums(current: DataFrame) -> DataFrame:
 
 
 def _current_sums(stated: DataFrame) -> DataFrame:
-    return _yearly_sums(current_statements(stated))
+    # A figure has at most one row per batch, so one shuffle by year serves the pick and the sums.
+    return _yearly_sums(current_statements(stated.repartition(*SERIES_YEAR)))

@@ -9,6 +9,7 @@ from statmill.operators import joins, ranking, sequences
 from statmill.plans.observations import revisions
 from statmill.sources import observations
 from statmill.storage import scratch, tables
+from statmill.streaming.observations import stream_best_year
 from tests.builders import bag, line, update
 from tests.comparison import assert_matches_spec
 
@@ -167,3 +168,12 @@ def test_a_refresh_does_not_shuffle_the_figures_of_unrevised_years(
     changes = revisions.best_year_changes(spark, one_year_revised)
     assert sum(shuffled_by_writes) < 2 * N_ROWS
     assert_matches_spec(changes, "best_year_changes", one_year_revised)
+
+
+def test_a_stream_shuffles_the_stored_figures_only_at_its_start(
+    spark, one_year_revised, keys_are_many, shuffled_by_writes, monkeypatch
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 3000)
+    report = stream_best_year(spark, one_year_revised, batches=2)
+    assert sum(shuffled_by_writes) < 2 * N_ROWS
+    assert_matches_spec(report, "stream_best_year", one_year_revised)
