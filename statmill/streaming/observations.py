@@ -1,10 +1,13 @@
 """Streams of later releases, whose lines come late, repeated and out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.actions import run_together
 from statmill.operators.aggregation import sum_by_period
+from statmill.operators.ranking import latest_per_key
 from statmill.plans.reports.headline import best_year
 from statmill.sources.inputs import read_input
 from statmill.sources.observations import (
@@ -72,17 +75,18 @@ def stream_best_year(
         stated = statements(read_input(spark, data_dir, "observations"))
         if not seen.exists():
             seen.initialize(current_table(stated))
-        sums.initialize(_yearly_sums(seen.read()))
+        sums.initialize(_yearly_sums(seen.read()).where("yearly_sum IS NOT NULL"))
         report.initialize(best_year(sums.read()))
 
     def handle(batch: DataFrame, label: str) -> None:
-        known = seen.read().unionByName(batch)
+        earlier = seen.read()
+        add_up, pick = partial(_current_sums, batch), partial(_current_best_years, batch)
         run_together(
             spark,
             lambda: seen.append(batch, label),
-            lambda: refresh_keys(sums, known, batch, _current_sums, label),
+            lambda: refresh_keys(sums, earlier, batch, add_up, label, F.isnull("yearly_sum")),
         )
-        refresh_keys(report, sums.read(), batch, best_year, label)
+        refresh_keys(report, sums.read_versions(), batch, pick, label, F.isnull("max_value"))
 
     updates, _ = run_together(
         spark,
@@ -94,10 +98,20 @@ def stream_best_year(
 
 
 def _yearly_sums(current: DataFrame) -> DataFrame:
+    """The ``yearly_sum`` of each series and year; null if the year has no value."""
     sums = sum_by_period(current, SERIES_YEAR, "value", "yearly_sum")
-    return sums.where("n_values > 0").select(*SERIES_YEAR, "yearly_sum")
+    return sums.select(*SERIES_YEAR, "yearly_sum")
 
 
-def _current_sums(stated: DataFrame) -> DataFrame:
+def _current_sums(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     # A figure has at most one row per batch, so one shuffle by year serves the pick and the sums.
-    return _yearly_sums(current_statements(stated.repartition(*SERIES_YEAR)))
+    return _yearly_sums(current_statements(earlier.unionByName(batch).repartition(*SERIES_YEAR)))
+
+
+def _current_best_years(batch: DataFrame, sum_versions: DataFrame) -> DataFrame:
+    """The line of each series in the batch; its ``max_value`` is null if it has no sum left."""
+    # Once the sums are compacted, only the batch still names a series that it has emptied.
+    years = sum_versions.unionByName(batch.select(*SERIES_YEAR), allowMissingColumns=True)
+    # Compaction leaves a year few versions, so one shuffle by series serves both picks.
+    by_series = years.repartition("series_id")
+    return best_year(latest_per_key(by_series, SERIES_YEAR, ["_commit", "yearly_sum"]))

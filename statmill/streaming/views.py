@@ -5,7 +5,7 @@ and alerts that are withdrawn. The narrow rows seen so far are stored sorted by
 the parts that its keys span, and shuffles only their rows if the keys are few enough to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from statmill.actions import run_together
 from statmill.operators.joins import rows_with_keys
@@ -14,11 +14,21 @@ from statmill.streaming.runner import StreamRunner, Transform
 
 
 def refresh_keys(
-    view: KeyedTable, source: DataFrame, batch: DataFrame, derive: Transform, label: str
+    view: KeyedTable,
+    source: DataFrame,
+    batch: DataFrame,
+    derive: Transform,
+    label: str,
+    withdrawn: Column | None = None,
 ) -> None:
-    """Set the view's rows for the keys in ``batch`` to what ``derive`` makes of the source's."""
+    """Set the view's rows for the keys in ``batch`` to what ``derive`` makes of the source's.
+
+    Any of the keys may end up without rows, so a removal is written for each. That is spared if
+    ``derive`` gives a row for every key, and ``withdrawn`` tells which of them stand for none.
+    """
     touched = batch.select(*view.keys)
-    view.upsert(derive(rows_with_keys(source, touched)), remove=touched.distinct(), label=label)
+    remove = touched.distinct() if withdrawn is None else None
+    view.upsert(derive(rows_with_keys(source, touched)), remove, label, withdrawn)
 
 
 def maintain_view(

@@ -177,3 +177,29 @@ def test_a_stream_shuffles_the_stored_figures_only_at_its_start(
     report = stream_best_year(spark, one_year_revised, batches=2)
     assert sum(shuffled_by_writes) < 2 * N_ROWS
     assert_matches_spec(report, "stream_best_year", one_year_revised)
+
+
+@pytest.fixture
+def scanned_by_writes(monkeypatch) -> list[str]:
+    """For each scan that a write plans, the first path that it reads."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        steps = _steps(writer._df._jdf.queryExecution().sparkPlan())
+        scans = [step for step in steps if step.nodeName().startswith("Scan parquet")]
+        paths.extend(scan.relation().location().rootPaths().head().toString() for scan in scans)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return paths
+
+
+def test_a_batch_scans_the_sums_once_and_writes_each_changed_sum_once(
+    spark, one_year_revised, target, keys_are_many, scanned_by_writes
+):
+    report = stream_best_year(spark, one_year_revised, target=target)
+    # The first report takes one scan, and the only batch the other.
+    assert sum("/yearly_sums/" in path for path in scanned_by_writes) == 2
+    change = tables.Table(spark, f"{target}/yearly_sums").commits()[-1]
+    assert spark.read.parquet(change.path).count() == N_ROWS // 200
+    assert_matches_spec(report, "stream_best_year", one_year_revised)

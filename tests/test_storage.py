@@ -65,6 +65,15 @@ def test_keys_are_replaced_and_removed_as_a_whole(spark, target, rows, max_chang
     assert bool(table.obsolete_paths()) == (max_changes == 2)
 
 
+def test_a_withdrawn_row_removes_its_key(spark, target, rows):
+    table = KeyedTable(spark, target, ["key"]).replace(rows(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(rows(("a", -1), ("b", None), ("d", -1)), withdrawn=F.col("value") < 0)
+
+    assert bag(table.read()) == bag([("b", None), ("c", 1)])
+    versions = table.read_versions().where("key = 'a'")
+    assert bag(versions) == bag([("a", 1, None, None), ("a", -1, True, 2)])
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

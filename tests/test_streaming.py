@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from statmill.jobs import JOBS
 from statmill.sources.inputs import SCHEMAS, input_path
-from statmill.storage.tables import Table
+from statmill.storage.tables import KeyedTable, Table
 from statmill.streaming.downloads import stream_missed_downloads
 from statmill.streaming.indicators import stream_current_figures, stream_ingest_responses
 from statmill.streaming.observations import stream_best_year
@@ -144,6 +144,28 @@ def test_a_revision_can_dethrone_a_year_or_withdraw_a_series(spark, inputs):
     assert bag(stream_best_year(spark, inputs.dir)) == bag([("A", 2019, 4.0)])
 
 
+def test_a_withdrawal_outlasts_a_stop_and_a_compaction(spark, inputs, target, fail_write):
+    # The lines without a key or a value are made up for the test.
+    inputs.add(
+        observations=[
+            *(line(series_id, 2020, "Q01", 5) for series_id in ("A", "B", "B", None)),
+            line("C", 2020, "Q01", None),
+        ],
+        observation_updates=[
+            *(update(series_id, 2020, "Q01", "-", 1) for series_id in ("A", "A", "D", None)),
+            update("B", 2021, "Q01", None, 1),
+            update("B", None, "Q01", 9, 1),
+        ],
+    )
+    fail_write("best_years", nth=2)
+    with pytest.raises(StreamingQueryException, match="killed"):
+        stream_best_year(spark, inputs.dir, target=target)
+    sums = KeyedTable(spark, f"{target}/yearly_sums", ["series_id", "year"]).compact()
+
+    report = stream_best_year(spark, inputs.dir, target=target)
+    assert bag(report) == bag(sums.read()) == bag([("B", 2020, 5.0)])
+
+
 def test_only_a_timely_download_withdraws_an_alert(spark, inputs, target):
     delays = {"early.txt": -1, "at once.txt": 0, "just in time.txt": 15, "late.txt": 15.001}
     inputs.add(listing_pages=[page(1, list(delays), at=0)], downloads=[])
