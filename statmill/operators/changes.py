merge_updates: look the stored figures up once for all batches

Symptom: Every batch scanned the whole merged table again, and the updates three times.
Evidence: On 14.2 million observations the three batches read 48.6 million rows in 33 stages to write 0.75 million.
Fix: One lookup sets aside the stored figures that have any update. Each batch is ranked against those and the rows that earlier batches wrote, and is still its own commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2053 -> 1439 s, shuffle 4.83 -> 4.32 GB, spill 0.01 -> 0.01 GB, read 6.97 -> 4.35 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 11241 -> 7714 s, shuffle 36.21 -> 32.98 GB, spill 0.02 -> 0.02 GB, read 42.83 -> 27.64 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2121 -> 1660 s, shuffle 4.03 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.83 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -77,16 +77,22 @@ def summarize_changes(changes: DataFrame, *, with_names: bool = True) -> DataFra
 
 
 def winning_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    *,
+    looked_up: bool = False,
 ) -> DataFrame:
     """The rows to upsert: per key the greatest incoming row, if it outranks the stored one.
 
     Rows are ranked by the ``precedence`` columns in turn, null being lowest, so neither the order
     of arrival nor a replay changes the outcome. Columns that only ``stored`` has keep their value,
-    and are null for new keys.
+    and are null for new keys. If ``stored`` has been ``looked_up`` by key already, saying so spares
+    two passes over ``incoming``; the result is the same.
     """
     inherited = [column for column in stored.columns if column not in (*keys, *precedence)]
-    challenged = rows_with_keys(stored, incoming.select(*keys))
+    challenged = stored if looked_up else rows_with_keys(stored, incoming.select(*keys))
     rivals = challenged.withColumn("_stored", F.lit(True)).unionByName(
         incoming.select(*keys, *precedence, F.lit(False).alias("_stored")), allowMissingColumns=True
     )

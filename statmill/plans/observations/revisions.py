@@ -45,9 +45,9 @@ def merge_updates(
 ) -> DataFrame:
     """Upsert later releases into a table that has one current value per series, year and period.
 
-    Each batch writes only the figures that it changes. Lines without a key are quarantined.
-    ``origin`` says whether a figure is from the ``base`` table, or was ``updated`` or ``inserted``
-    since.
+    The stored figures that have updates are looked up once for all batches, and each batch writes
+    only those that it changes. Lines without a key are quarantined. ``origin`` says whether a
+    figure is from the ``base`` table, or was ``updated`` or ``inserted`` since.
     """
     target = target or scratch_path(spark, "merged")
     base, updates = _base_and_updates(spark, data_dir)
@@ -64,8 +64,13 @@ def merge_updates(
         start_from_observations,
         lambda: Table(spark, f"{target}/keyless_observations").replace(keyless),
     )
+    start = table.commits()[-1]
+    challenged = materialize(rows_with_keys(table.read(), statements(updates).select(*KEY)))
+    stored = challenged
     for batch in arrivals:
-        table.upsert(winning_rows(table.read(), statements(batch), KEY, PRECEDENCE))
+        table.upsert(winning_rows(stored, statements(batch), KEY, PRECEDENCE, looked_up=True))
+        # An upserted row outranks the one that it replaced, so the two need not be merged.
+        stored = challenged.unionByName(table.upserted_since(start))
     return table.read().selectExpr(
         *KEY,
         "value",

@@ -226,6 +226,12 @@ class KeyedTable(Table):
         """
         return self._scan(self._live_commits(), self._change_schema())
 
+    def upserted_since(self, start: Commit) -> DataFrame:
+        """All rows upserted after ``start``, superseded or not. Needs the schema."""
+        later = [own for own in self.commits() if own.kind == PARTIAL and own.number > start.number]
+        changes = self._scan(later, self._change_schema())
+        return changes.where("NOT _removed").drop("_removed", "_commit")
+
     def compact_by_bucket(self, buckets: int) -> Self:
         """Compact a share of the keys at a time. After a stop, finished buckets are skipped.
 

@@ -203,3 +203,13 @@ def test_a_batch_scans_the_sums_once_and_writes_each_changed_sum_once(
     change = tables.Table(spark, f"{target}/yearly_sums").commits()[-1]
     assert spark.read.parquet(change.path).count() == N_ROWS // 200
     assert_matches_spec(report, "stream_best_year", one_year_revised)
+
+
+def test_all_batches_of_a_merge_share_one_scan_of_the_table(spark, inputs, scanned_by_writes):
+    inputs.add(
+        observations=[line(series_id, 2020, "Q01", 1) for series_id in "ABC"],
+        observation_updates=[update("B", 2020, "Q01", i, released=i) for i in range(1, 7)],
+    )
+    merged = revisions.merge_updates(spark, inputs.dir, batches=3)
+    assert sum("/merged_observations/00000001-" in path for path in scanned_by_writes) == 1
+    assert_matches_spec(merged, "merge_updates", inputs.dir)

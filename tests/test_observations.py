@@ -45,6 +45,33 @@ def test_merging_does_not_depend_on_batches_or_reruns(spark, revised_dir, target
     assert bag(keyless.select("series_id", "year")) == bag([(" ", "2020"), ("E", "FY20")])
 
 
+def test_a_batch_writes_only_what_outranks_the_earlier_batches(spark, inputs, target):
+    # The repeated lines, and those without a key or a value, are made up for the test.
+    inputs.add(
+        observations=[line(series_id, 2020, "Q01", 5) for series_id in ("A", "A", "B", None)],
+        observation_updates=[
+            *(update(series_id, 2020, "Q01", 6, released=2) for series_id in ("A", "C", None)),
+            update("A", 2020, "Q01", 9, released=1, received=3),
+            update("B", 2020, None, 9, released=3),
+            update("C", 2020, "Q01", 7, released=3),
+            *[update("A", 2020, "Q01", None, released=4)] * 2,
+            update("C", 2020, "Q01", 9, released=2, received=4),
+        ],
+    )
+    for _ in range(2):
+        merged = revisions.merge_updates(spark, inputs.dir, target=target)
+        found = merged.select("series_id", "value", "origin")
+        assert bag(found) == bag([("A", None, "updated"), ("B", 5, "base"), ("C", 7, "inserted")])
+    commits = Table(spark, f"{target}/merged_observations").commits()
+    assert [spark.read.parquet(commit.path).count() for commit in commits] == [2, 2, 1, 1, 0, 0, 0]
+
+
+def test_merging_no_updates_gives_the_base_table(spark, inputs):
+    inputs.add(observations=[line("A", 2020, "Q01", 5)], observation_updates=[])
+    merged = revisions.merge_updates(spark, inputs.dir)
+    assert bag(merged) == bag([("A", 2020, "Q01", 5, day(0), "base")])
+
+
 def test_a_past_moment_knows_only_what_had_arrived(spark, revised_dir):
     known = revisions.observations_as_of(spark, revised_dir, moment=day(2)).where("year = 2020")
     assert dict(known.select("series_id", "value").collect()) == {
