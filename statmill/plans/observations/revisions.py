@@ -16,7 +16,8 @@ from statmill.actions import run_together
 from statmill.functions.numerals import STATISTIC_DECIMALS, SUM_DECIMALS
 from statmill.functions.times import since_epoch, time_literal
 from statmill.operators.changes import winning_rows
-from statmill.operators.joins import rows_with_keys
+from statmill.operators.joins import rows_with_keys, rows_with_keys_in_each
+from statmill.operators.ranking import latest_per_key
 from statmill.operators.sequences import collapse_runs
 from statmill.sources.inputs import input_path, read_input
 from statmill.sources.observations import (
@@ -154,7 +155,7 @@ def best_year_changes(
     if not figures.has(version):
         figures.replace(current_table(base), version)
     sums = Table(spark, f"{target}/base_yearly_sums", sorted_by=SERIES_YEAR)
-    sums.replace(_yearly_sums(figures.read()), version)
+    sums.replace(_yearly_sums(figures.read().where("value IS NOT NULL")), version)
     before = Table(spark, f"{target}/base_best_years").replace(_best_years(sums.read()), version)
     report = KeyedTable(spark, f"{target}/best_years", ["series_id"])
     report.replace(before.read(), version)
@@ -162,23 +163,19 @@ def best_year_changes(
     # A series whose line was ever moved is looked at again, even if its updates are gone.
     moved = LogTable(spark, f"{target}/moved_series", "series_id string")
     latest = materialize(current_statements(updates))
-    years = materialize(latest.select(*SERIES_YEAR).distinct())
-    touched = materialize(years.select("series_id").union(moved.read()).distinct())
-    rivals = rows_with_keys(figures.read(), years).unionByName(latest)
+    touched = materialize(latest.select("series_id").union(moved.read()).distinct())
+    rivals = rows_with_keys(figures.read(), latest.select(*SERIES_YEAR)).unionByName(latest)
     # A figure has at most two rivals, so one shuffle by year serves both the pick and the sums.
     restated = current_statements(rivals.repartition(*SERIES_YEAR))
-    other_years = rows_with_keys(sums.read(), touched).join(years, SERIES_YEAR, "left_anti")
-    answers = materialize(
-        _side_by_side(
-            old=rows_with_keys(before.read(), touched),
-            stored=rows_with_keys(report.read(), touched),
-            new=_best_years(_yearly_sums(restated).unionByName(other_years)),
-        )
+    old_sums, old, stored = rows_with_keys_in_each(
+        [sums.read(), before.read(), report.read()], touched
     )
+    new = _best_years(_current_sums(old_sums, _yearly_sums(restated)))
+    answers = materialize(_side_by_side(old=old, stored=stored, new=new))
     stale = answers.where("NOT stored <=> new")
     if not stale.isEmpty():
         moved.append(stale)
-        report.upsert(stale.where("new IS NOT NULL").select("series_id", "new.*"), remove=stale)
+        report.upsert(stale.select("series_id", "new.*"), withdrawn=F.isnull("max_value"))
     return answers.where("NOT old <=> new").selectExpr(
         "series_id",
         "old.best_year AS old_year",
@@ -189,9 +186,17 @@ def best_year_changes(
 
 
 def _yearly_sums(current: DataFrame) -> DataFrame:
-    """The rounded ``total`` of each series and year that has any value."""
+    """The rounded ``total`` of each series and year; null if the year has no value."""
     total = F.round(F.sum("value"), SUM_DECIMALS).alias("total")
-    return current.where("value IS NOT NULL").groupBy(*SERIES_YEAR).agg(total)
+    return current.groupBy(*SERIES_YEAR).agg(total)
+
+
+def _current_sums(old: DataFrame, restated: DataFrame) -> DataFrame:
+    """The totals once the ``restated`` ones replace the ``old``, without the years left empty."""
+    both = old.unionByName(restated.withColumn("_restated", F.lit(True)), allowMissingColumns=True)
+    # A year has at most two totals, so one shuffle by series serves this pick and the best year's.
+    current = latest_per_key(both.repartition("series_id"), SERIES_YEAR, ["_restated"])
+    return current.where("total IS NOT NULL").drop("_restated")
 
 
 def _best_years(years: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from statmill.operators import joins, ranking, sequences
 from statmill.plans.observations import revisions
@@ -213,3 +213,20 @@ def test_all_batches_of_a_merge_share_one_scan_of_the_table(spark, inputs, scann
     merged = revisions.merge_updates(spark, inputs.dir, batches=3)
     assert sum("/merged_observations/00000001-" in path for path in scanned_by_writes) == 1
     assert_matches_spec(merged, "merge_updates", inputs.dir)
+
+
+def test_a_refresh_measures_its_years_and_its_series_once_each(spark, inputs, monkeypatch):
+    inputs.add(
+        observations=[line(series_id, 2020, "Q01", 1) for series_id in "AB"],
+        observation_updates=[update("B", 2020, "Q01", 2, released=1)],
+    )
+    measured = []
+
+    def recording(keys: DataFrame) -> Column:
+        measured.append(keys.columns)
+        return scratch.is_small(keys)
+
+    monkeypatch.setattr(joins, "is_small", recording)
+    changes = revisions.best_year_changes(spark, inputs.dir)
+    assert sorted(measured) == [["series_id"], ["series_id", "year"]]
+    assert_matches_spec(changes, "best_year_changes", inputs.dir)

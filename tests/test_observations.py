@@ -90,6 +90,28 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, revised_dir, target):
     assert bag(report) == bag([("A", 2019, 4), ("C", 2020, 1), ("D", 2020, 5), ("E", 2020, 6)])
 
 
+def test_a_refresh_drops_emptied_years_and_brings_them_back(spark, inputs, target):
+    # The repeated lines, and those without a key or a value, are made up for the test.
+    inputs.add(
+        observations=[
+            *(line(series_id, 2020, "Q01", 5) for series_id in ("A", "A", "B", None)),
+            line("A", 2019, "Q01", -4),
+            line("C", 2020, "Q01", None),
+        ],
+        observation_updates=[],
+    )
+    assert revisions.best_year_changes(spark, inputs.dir, target=target).isEmpty()
+
+    inputs.add(observation_updates=[update(s, 2020, "Q01", None, 1) for s in (*"AABCD", None)])
+    changes = revisions.best_year_changes(spark, inputs.dir, target=target)
+    assert bag(changes) == bag([("A", 2020, 5, 2019, -4), ("B", 2020, 5, None, None)])
+
+    inputs.add(observation_updates=[update("B", 2020, "Q01", 5, released=2)])
+    revisions.best_year_changes(spark, inputs.dir, target=target)
+    report = KeyedTable(spark, f"{target}/best_years", ["series_id"]).read()
+    assert bag(report) == bag([("A", 2019, -4), ("B", 2020, 5)])
+
+
 def test_a_later_refresh_writes_only_the_lines_that_move(spark, inputs, target):
     inputs.add(
         observations=[line(s, year, "Q01", year - 2010) for s in "AB" for year in (2018, 2019)],
